@@ -1,14 +1,14 @@
 """Strict reading and lossless writing of JSON message payloads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallylake.functions import ColumnOrName, as_column
+from tallylake.functions import ColumnOrName
 from tallylake.functions.measures import finite
 
-_READ_OPTIONS = {"allowSingleQuotes": "false"}
+_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -23,33 +23,33 @@ def encode(*columns: ColumnOrName) -> Column:
 
 
 def decode(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
-    """Parse a payload into a struct of the declared fields; null unless it is one whole JSON object.
+    """Parse a payload into a struct of the declared string, double, bigint and boolean fields.
 
-    Fields other than strings stay variants, to be narrowed by :func:`typed`. That way one value of
-    the wrong type costs only its own field, and of a repeated name the last always counts.
+    A field is null if it is absent, has another JSON type or isn't finite; of a repeated name the last
+    counts. All fields are null unless the text is exactly one JSON object.
     """
-    loose = (f"`{name}` {'string' if kind == 'string' else 'variant'}" for name, kind in fields.items())
-    return _whole_object(text, f"struct<{', '.join(loose)}>")
 
+    def narrowed(loose: Column) -> Column:
+        return F.struct(*(_narrowed(loose[name], kind).alias(name) for name, kind in fields.items()))
 
-def typed(value: ColumnOrName, kind: str) -> Column:
-    """Narrow a decoded field to its declared type; null if it has another JSON type or isn't finite."""
-    value = as_column(value)
-    if kind == "string":
-        return value
-    if kind == "double":
-        return finite(_unquoted_text(value).try_cast("double"))
-    if kind == "boolean":
-        literals = F.create_map(F.lit("true"), F.lit(True), F.lit("false"), F.lit(False))
-        return F.try_element_at(literals, _unquoted_text(value))
-    if kind == "bigint":
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-    raise ValueError(f"payload fields cannot be of type {kind}")
+    def cleaned(values: Column) -> Column:
+        kept = {name: finite(values[name]) if kind == "double" else values[name] for name, kind in fields.items()}
+        return F.struct(*(value.alias(name) for name, value in kept.items()))
+
+    # After a fault Spark's partial result may hold an earlier value of a repeated name. Those few
+    # payloads are read again as variants, which accept any value but take three times as long.
+    as_variants = {name: "string" if kind == "string" else "variant" for name, kind in fields.items()}
+    second_reading = _let(_let(_envelope(text, _struct_of(as_variants)), _only_object), narrowed)
+    values = _let(
+        _envelope(text, _struct_of(fields)),
+        lambda parsed: F.when(parsed["fault"].isNull(), _only_object(parsed)).otherwise(second_reading),
+    )
+    return _let(values, cleaned)
 
 
 def top_level_entries(text: ColumnOrName) -> Column:
     """The ``(key, value)`` pairs of a payload, the last of each name; null unless it is one whole object."""
-    return F.transform(F.array(_whole_object(text, "map<string, variant>")), _last_entries)[0]
+    return _let(_let(_envelope(text, "map<string, variant>"), _only_object), _last_entries)
 
 
 def json_type(value: ColumnOrName) -> Column:
@@ -60,31 +60,47 @@ def json_type(value: ColumnOrName) -> Column:
     return F.coalesce(F.try_element_at(lookup, family), F.lit("number"))
 
 
-def _whole_object(text: ColumnOrName, object_type: str) -> Column:
-    """Parse text that must be exactly one object.
+def _envelope(text: ColumnOrName, object_type: str) -> Column:
+    """Parse text inside an envelope.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. Inside an envelope the
-    payload has to be read to its end before the closing field can be reached.
+    ``from_json`` stops at the end of the first value and ignores what follows. Here the payload has to be
+    read to its end before the closing field can be reached.
     """
-    envelope = F.from_json(
+    return F.from_json(
         F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        f"body array<{object_type}>, closed boolean",
+        f"body array<{object_type}>, closed boolean, fault string",
         _READ_OPTIONS,
     )
-    # Passing the envelope through a lambda parses it once, however often it is referred to.
-    return F.transform(
-        F.array(envelope), lambda parsed: F.when(parsed["closed"] & (F.size(parsed["body"]) == 1), parsed["body"][0])
-    )[0]
+
+
+def _only_object(envelope: Column) -> Column:
+    return F.when(envelope["closed"] & (F.size(envelope["body"]) == 1), envelope["body"][0])
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Pass a value through a lambda, so that it is computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _struct_of(fields: Mapping[str, str]) -> str:
+    return "struct<" + ", ".join(f"`{name}` {kind}" for name, kind in fields.items()) + ">"
+
+
+def _narrowed(value: Column, kind: str) -> Column:
+    if kind == "string":
+        return value
+    if kind == "double":
+        return F.when(json_type(value) == "number", value.cast("string").try_cast("double"))
+    if kind in ("bigint", "boolean"):
+        return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))
+    raise ValueError(f"payload fields cannot be of type {kind}")
 
 
 def _last_entries(members: Column) -> Column:
-    names = F.map_keys(members)
-    entries = F.map_entries(members)
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
-        F.filter(F.reverse(entries), lambda entry, index: F.array_position(F.reverse(names), entry["key"]) == index + 1)
-    )
+    names, entries = F.map_keys(members), F.map_entries(members)
 
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == index + 1
 
-def _unquoted_text(value: Column) -> Column:
-    """The text of a variant unless it is a JSON string, which is the only kind that casts to binary."""
-    return F.when(value.try_cast("binary").isNull(), value.cast("string"))
+    all_differ = F.size(F.array_distinct(names)) == F.size(names)
+    return F.when(all_differ, entries).otherwise(F.filter(F.reverse(entries), is_last))

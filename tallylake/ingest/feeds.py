@@ -51,8 +51,7 @@ class Feed:
     def read(self, messages: DataFrame, text: str = "payload") -> DataFrame:
         """Add the payload's fields as sent, with dates and times still text. A broken payload gives nulls."""
         sent_as = {name: "string" if kind in _SENT_AS_TEXT else kind for name, kind in self.fields.items()}
-        decoded = _evaluated_once(messages, messages.columns, payload.decode(text, sent_as))
-        return decoded.withColumns({name: payload.typed(name, kind) for name, kind in sent_as.items()})
+        return _evaluated_once(messages, messages.columns, payload.decode(text, sent_as))
 
     def validate(self, messages: DataFrame, text: str = "payload") -> DataFrame:
         """Add the typed fields and ``rejection_reason``: the first rule that applies, null for a valid message."""

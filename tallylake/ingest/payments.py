@@ -35,9 +35,13 @@ def mask_personal_data(payments: DataFrame, salt: str) -> DataFrame:
     ).drop(*_IN_THE_CLEAR)
 
 
-def bronze_rows(payments: DataFrame, salt: str, run: Run) -> DataFrame:
-    """Mask and stamp valid payments, giving them every Bronze column."""
-    return mask_personal_data(payments, salt).withColumns(
+def bronze_rows(masked: DataFrame, run: Run) -> DataFrame:
+    """Stamp masked payments, giving them every Bronze column.
+
+    Call this while holding Bronze, so that rows become visible in the order of their stamps. Incremental
+    builds rely on that.
+    """
+    return masked.withColumns(
         {"is_pii_masked": F.lit(True), "event_date": utc_date("event_timestamp"), **run.stamps("ingestion_timestamp")}
     )
 
@@ -45,8 +49,9 @@ def bronze_rows(payments: DataFrame, salt: str, run: Run) -> DataFrame:
 def store_payments(warehouse: Warehouse, checked: DataFrame, salt: str, run: Run, batch: Batch) -> None:
     """Write each validated message to Bronze or to the quarantine, exactly once even if the batch is repeated."""
     quarantine_rejects(warehouse, PAYMENT_FEED, checked, run, batch)
-    rows = bronze_rows(accepted(checked), salt, run)
-    warehouse[BRONZE_PAYMENTS].append_once(rows, batch, ["event_date", "message_id"])
+    bronze, masked = warehouse[BRONZE_PAYMENTS], mask_personal_data(accepted(checked), salt)
+    with bronze.exclusive():
+        bronze.append_once(bronze_rows(masked, run), batch, ["event_date", "message_id"])
 
 
 def replay_quarantine(warehouse: Warehouse, salt: str, run: Run) -> DataFrame:
@@ -60,10 +65,11 @@ def replay_quarantine(warehouse: Warehouse, salt: str, run: Run) -> DataFrame:
     fingerprint = F.when(is_payment, F.sha2("original_record", 256))
     records = quarantine.read().where(is_payment).withColumn("fingerprint", fingerprint)
     valid = PAYMENT_FEED.valid(records.select("original_record", "rejected_at", "fingerprint"), "original_record")
+    chosen = newest(valid, ["transaction_id"], "rejected_at", "original_record")
+    candidates = materialize(mask_personal_data(chosen, salt).drop("fingerprint"))
     with bronze.exclusive():
-        unstored = valid.join(bronze.read(), "transaction_id", "left_anti")
-        chosen = newest(unstored, ["transaction_id"], "rejected_at", "original_record")
-        recovered = materialize(bronze_rows(chosen, salt, run).drop("fingerprint"))
+        known = bronze.read().select("transaction_id").join(candidates, "transaction_id", "left_semi").distinct()
+        recovered = materialize(bronze_rows(candidates.join(known, "transaction_id", "left_anti"), run))
         bronze.append(recovered)
     released = materialize(
         valid.join(recovered, "transaction_id", "left_semi").select("fingerprint", "rejected_at").distinct()

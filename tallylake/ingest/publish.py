@@ -1,14 +1,12 @@
 """Putting stored rows on a topic, to feed other systems or to replay ingestion."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.functions import payload
 from tallylake.ingest.feeds import PRICE_FEED
-from tallylake.sources.topics import MessageSink
+from tallylake.sources.sinks import MessageSink
 from tallylake.tables import SENDER, SILVER_PAYMENTS
 
 PUBLISHED_PAYMENT_FIELDS = (
@@ -27,14 +25,12 @@ PUBLISHED_PAYMENT_FIELDS = (
 
 def publish_payments(payments: DataFrame, sink: MessageSink) -> None:
     """Send masked payments keyed by sender, so that each sender's payments stay together in time order."""
-    order = ["event_timestamp", "transaction_id"]
-    key = F.col(SENDER).cast("binary").alias("key")
-    sink.send(payments.select(key, _value(PUBLISHED_PAYMENT_FIELDS), *order), order)
+    sink.send(payments, payload.encode(*PUBLISHED_PAYMENT_FIELDS), SENDER, ["event_timestamp", "transaction_id"])
 
 
 def publish_prices(bars: DataFrame, sink: MessageSink) -> None:
     """Send bars and corrections without a key, in the format that price ingestion reads."""
-    sink.send(bars.select(_value(list(PRICE_FEED.fields))))
+    sink.send(bars, payload.encode(*PRICE_FEED.fields))
 
 
 def read_published_payments(messages: DataFrame) -> DataFrame:
@@ -42,7 +38,3 @@ def read_published_payments(messages: DataFrame) -> DataFrame:
     stored = SILVER_PAYMENTS.schema
     fields = F.from_json("payload", StructType([stored[name] for name in PUBLISHED_PAYMENT_FIELDS]))
     return messages.withColumn("fields", fields).select(*messages.columns, "fields.*")
-
-
-def _value(fields: Sequence[str]) -> Column:
-    return payload.encode(*fields).cast("binary").alias("value")

@@ -1,7 +1,8 @@
 """Point-in-time lookup among versions that may overlap, without pairing events with versions.
 
-Joining a key's events to its versions and filtering by time costs events times versions. Instead the
-versions are first flattened into a timeline of changes, and each event takes the last change before it.
+Joining a key's events to its versions and filtering by time costs events times versions. A key with few
+versions has them packed into one row, which each event joins once. The versions of any other key are
+flattened into a timeline of changes, and each event takes the last change before it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,36 @@ from tallylake.sources.scratch import materialize
 _NEVER = 2**63 - 1
 
 
-def covering_versions(events: DataFrame, key: str, time: str, versions: DataFrame) -> DataFrame:
+def covering_versions(events: DataFrame, key: str, time: str, versions: DataFrame, few: int = 64) -> DataFrame:
     """Add to each event how many versions of its key cover it (``covering``) and the greatest (``version``).
 
     ``versions`` has the columns ``key``, ``valid_from``, ``valid_to`` and ``version``, which may be of any
-    orderable type. Both ends are included, and a null ``valid_to`` has no end.
+    orderable type. Both ends are included, and a null ``valid_to`` has no end. ``few`` is the most versions
+    that are packed into one row; it affects only the speed.
     """
+    crowded = materialize(versions.groupBy("key").count().where(F.col("count") > few).select("key"))
+    if crowded.isEmpty():
+        return _among_packed(events, key, time, versions)
+
+    def share(how: str) -> tuple[DataFrame, str, str, DataFrame]:
+        return events.join(crowded.toDF(key), key, how), key, time, versions.join(crowded, "key", how)
+
+    both = _among_packed(*share("left_anti")).unionByName(_along_timeline(*share("left_semi")))
+    return both.select(*events.columns, "covering", "version")
+
+
+def _among_packed(events: DataFrame, key: str, time: str, versions: DataFrame) -> DataFrame:
+    def covers(span: Column) -> Column:
+        return F.col(time).between(span["valid_from"], F.coalesce(span["valid_to"], time))
+
+    spans = F.collect_list(F.struct("valid_from", "valid_to", "version")).alias("_spans")
+    packed = materialize(versions.groupBy(F.col("key").alias(key)).agg(spans))
+    matched = events.join(packed, key, "left").withColumn("_spans", F.filter("_spans", covers))
+    covering, greatest = F.zeroifnull(F.array_size("_spans")).cast("bigint"), F.array_max("_spans.version")
+    return matched.select(*events.columns, covering.alias("covering"), greatest.alias("version"))
+
+
+def _along_timeline(events: DataFrame, key: str, time: str, versions: DataFrame) -> DataFrame:
     changes = _timeline(versions).select(
         F.col("key").alias(key), F.col("at").alias("_at"), F.struct("at", "covering", "version").alias("_change")
     )

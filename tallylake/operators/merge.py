@@ -25,5 +25,8 @@ def merge_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> Dat
     conflict = changes.groupBy(*key).count().where(F.col("count") > 1).first()
     if conflict:
         raise MergeConflict(f"{conflict['count']} source rows have the key {tuple(conflict[: len(key)])}")
-    once_per_match = changes.join(stored.select(*key), list(key), "left")
-    return stored.join(changes, list(key), "left_anti").unionByName(once_per_match, allowMissingColumns=True)
+    values, change = changes.drop(*key).columns, F.col("_change")
+    matched = stored.join(changes.select(*key, F.struct(*values).alias("_change")), list(key), "left")
+    updates = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in values}
+    added = changes.join(stored.select(*key).distinct(), list(key), "left_anti")
+    return matched.withColumns(updates).drop("_change").unionByName(added, allowMissingColumns=True)

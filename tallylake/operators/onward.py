@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import MICROS, floor_div
+from tallylake.operators.joins import per_key
 from tallylake.operators.running import SLICE_SECONDS, Running, running
 from tallylake.sources.scratch import materialize, scratch_folder
 
@@ -23,11 +24,8 @@ def reach_onward(transfers: DataFrame, within_seconds: int) -> DataFrame:
     """
     spark = transfers.sparkSession
     transfers = transfers.select("id", "source", "target", F.unix_micros("time").alias("at"), "is_origin")
-    departures = materialize(
-        transfers.where(~F.col("is_origin"))
-        .join(transfers.select(F.col("target").alias("source")), "source", "left_semi")
-        .drop("is_origin")
-    )
+    receivers = per_key(transfers.select(F.col("target").alias("source")), ["source"])
+    departures = materialize(transfers.where("NOT is_origin").drop("is_origin").join(receivers, "source", "left_semi"))
     folder = scratch_folder(spark, "reached")
     found = transfers.where("is_origin").select("id", "target", "at", F.col("id").alias("origin"))
     schema = found.withColumn("hops", F.lit(0)).schema
@@ -38,8 +36,8 @@ def reach_onward(transfers: DataFrame, within_seconds: int) -> DataFrame:
         if frontier.isEmpty():
             return reached.select("id", "hops", "origin")
         arrivals = frontier.select(F.col("target").alias("source"), "at", "origin")
-        candidates = departures.join(arrivals, "source", "left_semi").join(reached, "id", "left_anti")
-        found = _followers(arrivals, candidates, within_seconds * MICROS)
+        candidates = departures.join(per_key(arrivals, ["source"]), "source", "left_semi")
+        found = _followers(arrivals, candidates.join(reached, "id", "left_anti"), within_seconds * MICROS)
 
 
 def _followers(arrivals: DataFrame, departures: DataFrame, period: int) -> DataFrame:

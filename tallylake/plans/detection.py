@@ -51,12 +51,12 @@ def clipped_amount_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_account_rings(spark: SparkSession, data_dir: str, *, salt: str = DEMO_SALT) -> DataFrame:
     """Group the accounts that anomalous payments link, directly or through others, into rings."""
-    return network.account_rings(PAYMENT_FEED.valid(Extract(spark, data_dir).read("payment_messages")), salt)
+    return network.account_rings(PAYMENT_FEED.valid(Extract(spark, data_dir).messages("payment_messages")), salt)
 
 
 def trace_spike_funds(spark: SparkSession, data_dir: str, *, salt: str = DEMO_SALT) -> DataFrame:
     """Follow money from amount spikes through the payments that receivers make within 72 hours, hop by hop."""
-    return network.trace_spikes(PAYMENT_FEED.valid(Extract(spark, data_dir).read("payment_messages")), salt)
+    return network.trace_spikes(PAYMENT_FEED.valid(Extract(spark, data_dir).messages("payment_messages")), salt)
 
 
 def fraud_classifier(

@@ -9,7 +9,7 @@ from tallylake.session import apply_defaults
 from tallylake.sources.files import SharedPath
 from tallylake.sources.scratch import scratch_folder
 from tallylake.sources.table import Table
-from tallylake.sources.topics import MESSAGE_COLUMNS, replay_log
+from tallylake.sources.topics import MESSAGE_COLUMNS, replay_log, spread_for_parsing
 from tallylake.sources.warehouse import Warehouse
 from tallylake.tables import BRONZE_PAYMENTS, BRONZE_PRICES, DIM_TICKER, QUARANTINE, RISK_VERSIONS
 
@@ -52,10 +52,14 @@ class Extract:
         """The Silver payments that follow from the extract's Bronze."""
         return silver.payments(self.read("bronze_payments"))
 
+    def messages(self, name: str) -> DataFrame:
+        """A whole message log, ready to be parsed."""
+        return spread_for_parsing(self.read(name), self._folder / f"{name}.parquet")
+
     def stream(self, name: str, order: str = "message_id", min_batches: int = 1) -> DataFrame:
         """A message log, replayed as a stream."""
-        segments = self.warehouse.root / f"replay/{name}_by_{order}"
-        return replay_log(self._folder / f"{name}.parquet", segments, order, min_batches)
+        workspace = self.warehouse.root / f"replay/{name}_by_{order}"
+        return replay_log(self._folder / f"{name}.parquet", workspace, order, min_batches)
 
     def stored(self, name: str) -> Table:
         """The warehouse's copy of an input table, which is loaded unless an earlier job has done so."""

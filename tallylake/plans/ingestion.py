@@ -10,8 +10,8 @@ from tallylake.ingest.run import Run
 from tallylake.plans.extract import DEMO_SALT, Extract
 from tallylake.quality.gate import AMOUNT_RANGE, CATEGORY
 from tallylake.sources.scratch import cached
+from tallylake.sources.sinks import FolderSink
 from tallylake.sources.table import Batch
-from tallylake.sources.topics import FolderSink
 from tallylake.streaming.ingestion import ingest_feeds, start_payment_ingestion, start_price_ingestion
 from tallylake.streaming.runner import UNTIL_DRAINED, await_all
 from tallylake.tables import BRONZE_PAYMENTS, BRONZE_PRICES, QUARANTINE, SENDER
@@ -41,7 +41,7 @@ def ingest_prices_overwrite(spark: SparkSession, data_dir: str, *, output: str |
     """Load the price log as one batch that replaces whole trading days and then applies corrections."""
     extract = Extract(spark, data_dir, output)
     table = extract.stored("bronze_prices")
-    with cached(PRICE_FEED.validate(extract.read("price_messages"))) as checked:
+    with cached(PRICE_FEED.validate(extract.messages("price_messages"))) as checked:
         prices.reload_trading_days(extract.warehouse, checked, Run(), _WHOLE_LOG)
     return table.read()
 
@@ -107,7 +107,7 @@ def quarantine_replay(
 
 def mask_payment_pii(spark: SparkSession, data_dir: str, *, salt: str = DEMO_SALT) -> DataFrame:
     """Show the pseudonymised id and masked accounts of every payment message, valid or not."""
-    fields = PAYMENT_FEED.read(Extract(spark, data_dir).read("payment_messages"))
+    fields = PAYMENT_FEED.read(Extract(spark, data_dir).messages("payment_messages"))
     masked = payments.mask_personal_data(fields, salt)
     return masked.select("message_id", SENDER, "sender_account_masked", "receiver_account_masked")
 
@@ -116,14 +116,14 @@ def merge_price_corrections(spark: SparkSession, data_dir: str, *, output: str |
     """Merge the log's corrections into the stored prices, ignoring ordinary bars; return the table."""
     extract = Extract(spark, data_dir, output)
     table = extract.stored("bronze_prices")
-    prices.merge_corrections(extract.warehouse, PRICE_FEED.valid(extract.read("price_messages")))
+    prices.merge_corrections(extract.warehouse, PRICE_FEED.valid(extract.messages("price_messages")))
     return table.read()
 
 
 def price_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bars that the log corrects more than once, and whether those corrections disagree."""
     extract = Extract(spark, data_dir)
-    return prices.competing_corrections(PRICE_FEED.valid(extract.read("price_messages")), extract.read("bronze_prices"))
+    return prices.competing_corrections(PRICE_FEED.valid(extract.messages("price_messages")), extract.read("bronze_prices"))
 
 
 def publish_payment_messages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -152,7 +152,7 @@ def publish_price_messages(spark: SparkSession, data_dir: str, *, output: str |
 
 
 def _quarantined(extract: Extract, feed: Feed, log: str) -> DataFrame:
-    quarantine_rejects(extract.warehouse, feed, feed.validate(extract.read(log)), Run(), _WHOLE_LOG)
+    quarantine_rejects(extract.warehouse, feed, feed.validate(extract.messages(log)), Run(), _WHOLE_LOG)
     table = extract.warehouse[QUARANTINE]
     return table.read(lineage=True).where(F.col("source_topic") == feed.topic).select("message_id", *table.columns)
 

@@ -23,7 +23,7 @@ def quality_gate(spark: SparkSession, data_dir: str, *, output: str | None = Non
 
 def feed_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the quality rules on each day's raw payment messages, before validation has removed any."""
-    return feeds.daily_gate(Extract(spark, data_dir).read("payment_messages"))
+    return feeds.daily_gate(Extract(spark, data_dir).messages("payment_messages"))
 
 
 def table_constraint_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,15 +108,15 @@ def volume_forecast(spark: SparkSession, data_dir: str, *, first: date = date(20
 def feed_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the daily null rate of every required field in both feeds, and flag unusual days."""
     extract = Extract(spark, data_dir)
-    payments = feeds.null_rates(PAYMENT_FEED, extract.read("payment_messages"))
-    return payments.unionByName(feeds.null_rates(PRICE_FEED, extract.read("price_messages")))
+    payments = feeds.null_rates(PAYMENT_FEED, extract.messages("payment_messages"))
+    return payments.unionByName(feeds.null_rates(PRICE_FEED, extract.messages("price_messages")))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field and JSON type that either feed has carried, to reveal new fields and changed types."""
     extract = Extract(spark, data_dir)
-    payments = feeds.schema_drift(PAYMENT_FEED, extract.read("payment_messages"))
-    return payments.unionByName(feeds.schema_drift(PRICE_FEED, extract.read("price_messages")))
+    payments = feeds.schema_drift(PAYMENT_FEED, extract.messages("payment_messages"))
+    return payments.unionByName(feeds.schema_drift(PRICE_FEED, extract.messages("price_messages")))
 
 
 def quarantine_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         # Deduplication state outgrows the executors' heaps.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the state's rows would cost a lookup for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:

@@ -137,10 +137,10 @@ class Table(ABC):
         values = rows.select(self.partition_column).distinct().dropna()
         return sorted(row[0] for row in values.select(F.col(self.partition_column).cast("string")).collect())
 
-    def written_before(self, batch: Batch, beside: DataFrame) -> DataFrame:
-        """What earlier batches have appended to the partitions that the rows of ``beside`` fall in."""
-        touched = self.partitions_of(beside) if batch.number else []
-        return self.read(touched, lineage=True).where(F.col("batch_id") < batch.number).select(self.columns)
+    def written_before(self, batch: Batch, beside: DataFrame, since: int = 0) -> DataFrame:
+        """What earlier batches, from number ``since`` on, appended to the partitions that ``beside`` falls in."""
+        rows = self.read(self.partitions_of(beside) if batch.number else [], lineage=True)
+        return rows.where(F.col("batch_id").between(since, batch.number - 1)).select(self.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. No rows means no files."""

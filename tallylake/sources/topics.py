@@ -1,27 +1,34 @@
-"""Message topics as streams, live from Kafka or replayed from a stored log, and the sinks that feed them.
+"""Message topics as streams, live from Kafka or replayed from a stored log.
 
 Every source gives ``message_id`` (the position in the log), ``payload`` and ``arrived_at``.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.sources.files import SharedPath
+from tallylake.sources.files import OwnPath, SharedPath
 
 MESSAGE_COLUMNS = "message_id bigint, payload string, arrived_at timestamp"
 
 _MAX_KAFKA_PARTITIONS = 2**14
 _REPLAY_BYTES_PER_CORE = 32 * 2**20
+# A scan is split at row groups, which are seldom smaller than this.
+_SMALLEST_SPLIT_BYTES = 8 * 2**20
+_COMPLETE = "_ORDERED"
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Subscribe to a topic, on the first start from its latest offsets. Needs Spark's Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest", **options}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "latest",
+        # Payments are keyed by sender, so a busy sender's partition has to be read by several tasks.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+        **options,
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
 
 
@@ -40,88 +47,37 @@ def folder_topic(spark: SparkSession, path: str, files_per_batch: int | None = N
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def replay_log(log: SharedPath, segments: SharedPath, order: str = "message_id", min_batches: int = 1) -> DataFrame:
+def spread_for_parsing(messages: DataFrame, log: SharedPath) -> DataFrame:
+    """Deal the messages of a small log to all cores. A large log's scan has enough tasks without a shuffle."""
+    cores = log.spark.sparkContext.defaultParallelism
+    return messages.repartition(cores) if log.size() < cores * _SMALLEST_SPLIT_BYTES else messages
+
+
+def replay_log(log: SharedPath, workspace: SharedPath, order: str = "message_id", min_batches: int = 1) -> DataFrame:
     """Stream a stored log so that every micro-batch lies wholly after the one before it in ``order``.
 
     The number of batches grows with the log's size. A log that fits in one batch is read where it lies.
-    A longer one is first sorted into files under ``segments``, which a restart finds and reuses.
+    A longer one is first sorted into files under ``workspace``, which a restart finds and reuses.
     """
     spark = log.spark
     cores = spark.sparkContext.defaultParallelism
     batches = max(min_batches, math.ceil(log.size() / (cores * _REPLAY_BYTES_PER_CORE)))
-    ready = segments / "_ORDERED"
-    if batches == 1 and not ready.exists():
-        # The braces make the path a pattern, the only form in which a file source accepts a single file.
-        return folder_topic(spark, f"{str(log).removesuffix(log.name)}{{{log.name}}}")
-    if not ready.exists():
-        messages = spark.read.schema(MESSAGE_COLUMNS).parquet(str(log))
-        ordered = messages.repartitionByRange(batches * cores, order, "message_id")
-        ordered.write.mode("overwrite").parquet(str(segments))
-        for position, name in enumerate(sorted(segments.names("part-*"), key=lambda name: int(name.split("-")[1]))):
-            (segments / name).set_modification_time(position + 1)
-        ready.touch()
-    return folder_topic(spark, str(segments), cores)
-
-
-class MessageSink(Protocol):
-    """A destination for rows with a binary ``value`` and, if keyed, a binary ``key``."""
-
-    def send(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
-        """Write messages. With ``order`` they are keyed, and those of one key stay together in that order."""
-
-
-@dataclass(frozen=True)
-class KafkaSink:
-    """A Kafka topic. Needs Spark's Kafka connector."""
-
-    servers: str
-    topic: str
-
-    def send(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
-        if order:
-            # Kafka keeps order only per producer, so here a key cannot be shared among tasks.
-            messages = messages.repartition("key").sortWithinPartitions("key", *order)
-        settings = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "kafka.compression.type": "gzip"}
-        messages.drop(*order).write.format("kafka").options(topic=self.topic, **settings).save()
-
-
-@dataclass(frozen=True)
-class FolderSink:
-    """A new folder of Parquet files that hold the messages in order when taken by file number."""
-
-    path: str
-
-    def send(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
-        # A range sort lets a very busy key run on through several consecutive files.
-        ordered = messages.orderBy("key", *order) if order else messages
-        ordered.drop(*order).write.parquet(self.path)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages as ``message_key``, null if they have none, and ``payload``."""
-        return self._with_places(spark).select("message_key", "payload")
-
-    def read_in_key_order(self, spark: SparkSession) -> DataFrame:
-        """As :meth:`read`, with the ``key_position`` of each message among those of its key, as stored."""
-        messages = self._with_places(spark)
-        earlier_files = Window.partitionBy("message_key").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce(F.sum("rows").over(earlier_files), F.lit(0))
-        offsets = (
-            messages.groupBy("message_key", "file")
-            .agg(F.count("*").alias("rows"), F.min("row").alias("first_row"))
-            .select("message_key", "file", (before - F.col("first_row") + 1).alias("offset"))
-        )
-        return messages.join(offsets, ["message_key", "file"]).select(
-            "message_key", (F.col("row") + F.col("offset")).alias("key_position"), "payload"
-        )
-
-    def _with_places(self, spark: SparkSession) -> DataFrame:
-        return (
-            spark.read.schema("key binary, value binary")
-            .parquet(self.path)
-            .select(
-                F.col("key").cast("string").alias("message_key"),
-                F.col("value").cast("string").alias("payload"),
-                F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int").alias("file"),
-                F.col("_metadata.row_index").alias("row"),
-            )
-        )
+    for name in workspace.names("segments-*"):
+        if (workspace / name / _COMPLETE).exists():
+            return folder_topic(spark, str(workspace / name), cores)
+    if batches > 1:
+        return folder_topic(spark, str(_sorted_segments(log, workspace, order, batches * cores)), cores)
+    # The braces make the path a pattern, the only form in which a file source accepts a single file.
+    return spread_for_parsing(folder_topic(spark, f"{str(log).removesuffix(log.name)}{{{log.name}}}"), log)
+
+
+def _sorted_segments(log: SharedPath, workspace: SharedPath, order: str, files: int) -> SharedPath:
+    """Cut a log into consecutive files and date them in that order, which is how a file source takes them."""
+    segments = OwnPath(workspace, "segments")
+    messages = log.spark.read.schema(MESSAGE_COLUMNS).parquet(str(log))
+    messages.repartitionByRange(files, order, "message_id").write.parquet(str(segments))
+    names = sorted(segments.names("part-*"), key=lambda name: int(name.split("-")[1]))
+    for position, name in enumerate(names, start=1):
+        (segments / name).set_modification_time(position)
+    (segments / _COMPLETE).touch()
+    return segments

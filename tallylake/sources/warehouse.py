@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 
+from tallylake.sources.catalog_table import CatalogTable
 from tallylake.sources.files import SharedPath
 from tallylake.sources.folder_table import FolderTable
 from tallylake.sources.table import Table, TableSpec
@@ -54,3 +55,22 @@ class Warehouse:
 
     def _open(self, spec: TableSpec) -> Table:
         return FolderTable(spec, self.folder_of(spec))
+
+
+class CatalogWarehouse(Warehouse):
+    """Tables registered in a Spark catalog as ``catalog.layer.table``, where any SQL client can find them."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        checkpoints: str | None = None,
+        catalog: str = "spark_catalog",
+        table_format: str = "parquet",
+    ):
+        super().__init__(spark, root, checkpoints)
+        self.catalog = catalog
+        self.table_format = table_format
+
+    def _open(self, spec: TableSpec) -> Table:
+        return CatalogTable(spec, self.folder_of(spec), self.catalog, self.table_format)

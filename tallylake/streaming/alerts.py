@@ -1,7 +1,7 @@
 """The three fraud rules on the live stream.
 
 The velocity and dormancy rules keep what they have seen in tables partitioned by day. Each micro-batch
-reads back only the days and senders that it touches, and brings their alerts up to date at once,
+reads back only the times and senders that it touches, and brings their alerts up to date at once,
 without waiting for a window to close.
 """
 
@@ -14,6 +14,7 @@ from tallylake.functions.clock import floor_div, slot_start, utc_date
 from tallylake.functions.masking import salted_hash
 from tallylake.ingest.feeds import PAYMENT_FEED
 from tallylake.ingest.payments import mask_personal_data
+from tallylake.operators.joins import per_key
 from tallylake.operators.running import SLICE_SECONDS
 from tallylake.sources.scratch import cached
 from tallylake.sources.table import Batch, TableSpec, by_date_of
@@ -95,7 +96,13 @@ def start_velocity_alerts(
     def load(payments: DataFrame, batch: Batch) -> None:
         fresh = payments.distinct()
         within_reach = payments.select(F.explode(F.array(at - reach, at + reach)).alias("step_start"))
-        earlier = recent.written_before(batch, within_reach).join(payments.select(SENDER).distinct(), SENDER, "left_semi")
+        # As constants, these bounds reach the scan, which then skips all but the last few batches' files.
+        bounds = within_reach.agg(F.unix_seconds(F.min(at)), F.unix_seconds(F.max(at))).first()
+        earlier = (
+            recent.written_before(batch, within_reach)
+            .where(at.between(*(F.timestamp_seconds(F.lit(bound)) for bound in bounds)))
+            .join(per_key(payments, [SENDER]), SENDER, "left_semi")
+        )
         seen = fresh.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         with cached(_busy_windows(seen, rule, step_seconds)) as alerts:
             warehouse[VELOCITY_ALERTS].upsert(alerts, [SENDER, "window_start"])

@@ -42,19 +42,23 @@ def train_live_detector(warehouse: Warehouse, payments: DataFrame) -> None:
 
 
 def start_fraud_scoring(
-    warehouse: Warehouse, messages: DataFrame, salt: str, trigger: Trigger = EVERY_30_SECONDS
+    warehouse: Warehouse, messages: DataFrame, salt: str, trigger: Trigger = EVERY_30_SECONDS, memory: int = 40
 ) -> StreamingQuery:
     """Score every valid message once with the saved model.
 
-    The score table doubles as the memory of earlier deliveries, so a burst is seen across batches.
+    The scores of the last ``memory`` batches tell what was delivered before, so a burst is seen across batches.
     """
     model = Forest.load(warehouse.model_path(MODEL_NAME))
     scores = warehouse[FRAUD_SCORES]
 
     def load(payments: DataFrame, batch: Batch) -> None:
         touched = payments.select(SENDER, features.delivery_slice().alias("slice")).distinct()
-        earlier = scores.written_before(batch, payments).withColumn("slice", features.delivery_slice())
-        context = earlier.join(touched, touched.columns, "left_semi").select("message_id", SENDER, "event_timestamp")
+        context = (
+            scores.written_before(batch, payments, since=batch.number - memory)
+            .withColumn("slice", features.delivery_slice())
+            .join(touched, touched.columns, "left_semi")
+            .select("message_id", SENDER, "event_timestamp")
+        )
         deliveries = payments.withColumn("is_new", F.lit(True)).unionByName(context, allowMissingColumns=True)
         described = features.from_deliveries(deliveries, warehouse[SENDER_HABITS].read(), ["message_id"])
         scores.append_once(with_fraud_score(model, described.where("is_new")), batch, ["message_id"])

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.sources.catalog_table import CatalogTable
 from tallylake.sources.table import TableSpec
 from tallylake.sources.warehouse import Warehouse
 
@@ -34,9 +35,13 @@ def compact(
 
     Partitions are committed in groups, so a run that stops keeps its progress, and a stream that writes
     to the table waits for one group at most. Packed rows compress better, so a partition may need another
-    pass; once this returns, a second run finds nothing to do.
+    pass; once this returns, a second run finds nothing to do. A table format that tracks its own files is
+    asked to do the packing itself, and no names are returned.
     """
     table = warehouse[spec]
+    if isinstance(table, CatalogTable) and table.format != "parquet":
+        warehouse.spark.sql(packing_statement(table, target_bytes))
+        return []
     files_per_commit = files_per_commit or _FILES_PER_CORE_AND_COMMIT * warehouse.spark.sparkContext.defaultParallelism
     packed: dict[str, int] = {}
     wanted = _wanted_file_counts(warehouse, spec, target_bytes)
@@ -49,6 +54,14 @@ def compact(
     return sorted(packed)
 
 
+def packing_statement(table: CatalogTable, target_bytes: int) -> str:
+    """The SQL with which a table's format packs its files."""
+    if table.format != "iceberg":
+        raise ValueError(f"{table.name} is stored as {table.format}; compact it with that format's own command")
+    options = f"map('target-file-size-bytes', '{target_bytes}')"
+    return f"CALL {table.catalog}.system.rewrite_data_files(table => '{table.name}', options => {options})"
+
+
 def _wanted_file_counts(warehouse: Warehouse, spec: TableSpec, target_bytes: int) -> dict[str, int]:
     """How many files each partition should have whose files are on average under half the target."""
     with warehouse[spec].exclusive():
@@ -73,8 +86,8 @@ def _dealt_into_files(partition_column: str, file_counts: Mapping[str, int], row
 
     Rows are dealt by where they are stored, which is the same on a retry and spreads even identical rows.
     """
-    first_files = accumulate(file_counts.values(), initial=0)
-    layout = ", ".join(f"'{name}', array({first}, {file_counts[name]})" for name, first in zip(file_counts, first_files))
+    starts = accumulate(file_counts.values(), initial=0)
+    layout = ", ".join(f"'{name}', array({start}, {file_counts[name]})" for name, start in zip(file_counts, starts))
     files = F.expr(f"map({layout})")[F.col(partition_column).cast("string")]
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     return rows.repartitionById(sum(file_counts.values()), (files[0] + F.pmod(place, files[1])).cast("int"))

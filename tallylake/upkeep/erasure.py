@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.masking import salted_hash
+from tallylake.operators.joins import per_key
 from tallylake.sources.scratch import materialize
 from tallylake.sources.table import TableSpec, by_date_of
 from tallylake.sources.warehouse import Warehouse
@@ -53,7 +54,7 @@ class MentionsPerson:
         return rows.withColumn("name", F.explode(digit_runs)).join(names, "name")
 
     def survivors(self, rows: DataFrame, names: DataFrame) -> DataFrame:
-        return rows.join(self.matches(rows, names).select(self.column).distinct(), self.column, "left_anti")
+        return rows.join(per_key(self.matches(rows, names), [self.column]), self.column, "left_anti")
 
 
 Target = KeyedByPerson | MentionsPerson
@@ -74,8 +75,8 @@ def people(requests: DataFrame) -> DataFrame:
     ``person``, the least of their request ids, stands for them wherever something is stored.
     """
     known = requests.where(F.col("national_id").isNotNull())
-    return known.groupBy("national_id").agg(
-        F.min("request_id").alias("person"), F.min("requested_at").alias("requested_at")
+    return per_key(
+        known, ["national_id"], F.min("request_id").alias("person"), F.min("requested_at").alias("requested_at")
     )
 
 
