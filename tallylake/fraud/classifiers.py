@@ -81,6 +81,6 @@ def _fit(described: DataFrame, label: Column, classes: int, weight: Column) -> F
         raise ValueError("there are no labelled payments to learn from")
     # Declaring the classes keeps the model's output complete when the history lacks one of them.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    examples = described.select("features", label.cast("double").alias("label", metadata=nominal), weight.alias("weight"))
-    forest = RandomForestClassifier(numTrees=16, maxDepth=7, maxBins=64, minInstancesPerNode=3, weightCol="weight", seed=7)
-    return forest.fit(examples)
+    label = label.cast("double").alias("label", metadata=nominal)
+    forest = RandomForestClassifier(numTrees=16, maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=7)
+    return forest.setWeightCol("weight").fit(described.select("features", label, weight.alias("weight")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.fraud.review import labelled
 from tallylake.functions.clock import HOUR
 from tallylake.functions.masking import salted_hash
+from tallylake.functions.measures import sum_if
 from tallylake.operators.components import connected_components
 from tallylake.operators.onward import reach_onward
 from tallylake.operators.versions import oldest
@@ -57,6 +58,26 @@ def trace_spikes(payments: DataFrame, salt: str, within_hours: int = 72) -> Data
     )
 
 
+def collecting_accounts(payments: DataFrame, salt: str, at_least: int = 3) -> DataFrame:
+    """The accounts that take anomalous payments from ``at_least`` other accounts, by first deliveries.
+
+    ``anomalous_share`` of their incoming payments tells a likely mule from a merchant whom everyone pays.
+    """
+    sender, receiver, anomalous = F.col("sender_account"), F.col("receiver_account"), F.col("is_anomaly")
+    return (
+        oldest(payments, ["transaction_id"], "message_id")
+        .where((sender != receiver) & (sender != "") & (receiver != ""))
+        .groupBy(salted_hash(receiver, salt).alias("account_hash"))
+        .agg(
+            F.count_distinct(F.when(anomalous, sender)).alias("anomalous_senders"),
+            F.count_if(anomalous).alias("anomalous_payments"),
+            sum_if(anomalous, "amount_thb").alias("anomalous_amount_thb"),
+            F.avg(anomalous.cast("int")).alias("anomalous_share"),
+        )
+        .where(F.col("anomalous_senders") >= at_least)
+    )
+
+
 def _account(name: str, salt: str) -> Column:
     """An account's hash; null for an empty account, which links nothing."""
     return salted_hash(F.nullif(name, F.lit("")), salt)

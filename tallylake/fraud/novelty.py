@@ -64,12 +64,13 @@ def sender_traits(payments: DataFrame) -> DataFrame:
 
 def _marks() -> dict[str, Column]:
     """Conditions on one payment whose share among a sender's payments is a trait."""
+    accepted = F.col("channel").isin(*CHANNELS) & F.col("merchant_category").isin(*MERCHANT_CATEGORIES)
     return {
         "night_share": utc_hour("event_timestamp").between(*_NIGHT_HOURS_UTC),
         "round_amount_share": F.col("amount_thb") % 100 == 0,
         "own_account_share": F.col("receiver_account_masked") == F.col("sender_account_masked"),
         "atm_share": F.col("channel") == "atm",
-        "unknown_value_share": ~F.col("channel").isin(*CHANNELS) | ~F.col("merchant_category").isin(*MERCHANT_CATEGORIES),
+        "unknown_value_share": ~accepted,
         "late_share": seconds_between("event_timestamp", "ingestion_timestamp") > LATE_AFTER_SECONDS,
     }
 

@@ -1,4 +1,4 @@
-"""The companies that the ticker dimension lists when a deployment keeps no list of its own."""
+"""The hand-kept list of companies behind the ticker dimension: a deployment's own, or the built-in one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +32,8 @@ DEFAULT_COMPANIES = (
 def default_companies(spark: SparkSession) -> DataFrame:
     """The built-in list as a DataFrame."""
     return spark.createDataFrame(list(DEFAULT_COMPANIES), DIM_TICKER.schema)
+
+
+def read_companies(spark: SparkSession, path: str) -> DataFrame:
+    """A list kept as CSV, whose header must name the dimension's columns. A malformed line is an error."""
+    return spark.read.csv(path, DIM_TICKER.schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")

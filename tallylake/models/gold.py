@@ -58,4 +58,5 @@ def trailing_returns(*series: str) -> dict[str, Column]:
     A series has at most one bar a day, so the calendar bounds each window.
     """
     by_date = Window.partitionBy(*series).orderBy("trade_date")
-    return {f"return_{bars}d": relative_change("close", F.lag("close", bars).over(by_date)) for bars in RETURN_DISTANCES}
+    earlier_closes = {bars: F.lag("close", bars).over(by_date) for bars in RETURN_DISTANCES}
+    return {f"return_{bars}d": relative_change("close", earlier) for bars, earlier in earlier_closes.items()}

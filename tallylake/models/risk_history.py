@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.clock import slot_of
+from tallylake.functions.clock import DAY, seconds_between, slot_of, utc_date
 from tallylake.functions.measures import settled, sum_if
 from tallylake.functions.risk import STANDARD_THRESHOLDS, RiskThresholds
 from tallylake.operators.intervals import covering_versions
@@ -39,7 +39,7 @@ def tier_history(payments: DataFrame, thresholds: RiskThresholds = STANDARD_THRE
         .select("customer_hash", "risk_tier", "valid_from")
     )
     versions = numbered(starts, "number", ["valid_from"], slot_of("valid_from", SLICE_SECONDS), ["customer_hash"])
-    ends = versions.select("customer_hash", (F.col("number") - 1).alias("number"), F.col("valid_from").alias("valid_to"))
+    ends = versions.selectExpr("customer_hash", "number - 1 AS number", "valid_from AS valid_to")
     return versions.join(ends, ["customer_hash", "number"], "left").select(
         "customer_hash",
         F.col("number").cast("int").alias("version_number"),
@@ -50,6 +50,26 @@ def tier_history(payments: DataFrame, thresholds: RiskThresholds = STANDARD_THRE
     )
 
 
+def tier_migration(history: DataFrame) -> DataFrame:
+    """Per month and pair of tiers in a :func:`tier_history`: the moves, who made them, and the time spent before."""
+    left = history.select(
+        "customer_hash",
+        (F.col("version_number") + 1).alias("version_number"),
+        F.col("risk_tier").alias("from_tier"),
+        (seconds_between("valid_from", "valid_to") / DAY).alias("days_held"),
+    )
+    month = F.trunc(utc_date("valid_from"), "month").alias("month")
+    return (
+        history.join(left, ["customer_hash", "version_number"])
+        .groupBy(month, "from_tier", F.col("risk_tier").alias("to_tier"))
+        .agg(
+            F.count("*").alias("move_count"),
+            F.count_distinct("customer_hash").alias("customer_count"),
+            F.avg("days_held").alias("avg_days_in_from_tier"),
+        )
+    )
+
+
 def merge_current_tiers(warehouse: Warehouse, tiers: DataFrame, at: datetime) -> int:
     """Bring the stored history in line with today's ``tiers``, which are rows of the customer dimension.
 
@@ -77,10 +97,12 @@ def merge_current_tiers(warehouse: Warehouse, tiers: DataFrame, at: datetime) ->
 
         def with_new_versions(stored: DataFrame) -> DataFrame:
             closes = F.col("is_current") & F.col("changes").isNotNull()
-            closed = stored.join(changed.select("customer_hash", F.lit(True).alias("changes")), "customer_hash", "left")
-            return closed.withColumns(
-                {"valid_to": F.when(closes, at).otherwise(F.col("valid_to")), "is_current": F.col("is_current") & ~closes}
-            ).unionByName(opened, allowMissingColumns=True)
+            return (
+                stored.join(changed.select("customer_hash", F.lit(True).alias("changes")), "customer_hash", "left")
+                .withColumn("valid_to", F.when(closes, at).otherwise(F.col("valid_to")))
+                .withColumn("is_current", F.col("is_current") & ~closes)
+                .unionByName(opened, allowMissingColumns=True)
+            )
 
         table.rewrite(table.partitions_of(changed), with_new_versions)
     return last_id + 1

@@ -59,6 +59,11 @@ def trace_spike_funds(spark: SparkSession, data_dir: str, *, salt: str = DEMO_SA
     return network.trace_spikes(PAYMENT_FEED.valid(Extract(spark, data_dir).messages("payment_messages")), salt)
 
 
+def collecting_accounts(spark: SparkSession, data_dir: str, *, salt: str = DEMO_SALT) -> DataFrame:
+    """Find the accounts in which anomalous payments of three or more senders end up."""
+    return network.collecting_accounts(PAYMENT_FEED.valid(Extract(spark, data_dir).messages("payment_messages")), salt)
+
+
 def fraud_classifier(
     spark: SparkSession, data_dir: str, *, output: str | None = None, training_ends: datetime = _TRAINING_ENDS
 ) -> DataFrame:

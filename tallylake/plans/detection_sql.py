@@ -128,3 +128,12 @@ chains AS (
     WHERE b.event_timestamp > a.event_timestamp AND {seconds("a.event_timestamp", "b.event_timestamp")} <= 72 * 3600)
 SELECT DISTINCT ON (transaction_id) transaction_id, hops, origin AS origin_transaction_id, amount_thb, event_timestamp
 FROM chains ORDER BY transaction_id, hops, origin"""
+
+COLLECTING_ACCOUNTS = f"""
+WITH {PAYMENT_MESSAGES}
+SELECT {hashed("receiver_account")} AS account_hash,
+       count(DISTINCT sender_account) FILTER (is_anomaly) AS anomalous_senders,
+       count(*) FILTER (is_anomaly) AS anomalous_payments, sum(amount_thb) FILTER (is_anomaly) AS anomalous_amount_thb,
+       anomalous_payments / count(*) AS anomalous_share
+FROM first_deliveries WHERE sender_account <> receiver_account AND '' NOT IN (sender_account, receiver_account)
+GROUP BY receiver_account HAVING anomalous_senders >= 3"""

@@ -91,8 +91,9 @@ def _stored_in_small_files(extract: Extract) -> Table:
     table = extract.warehouse[BRONZE_PAYMENTS]
     if not table.partitions():
         rows = extract.read("bronze_payments")
+        first_batch = F.min("ingestion_timestamp").alias("ingestion_timestamp")
         # One row per date, so the calendar bounds the broadcast.
-        openings = F.broadcast(rows.groupBy("event_date").agg(F.min("ingestion_timestamp").alias("ingestion_timestamp")))
+        openings = F.broadcast(rows.groupBy("event_date").agg(first_batch))
         with overridden(extract.spark, "spark.sql.files.maxRecordsPerFile", str(_ROWS_PER_MICRO_BATCH)):
             table.append(rows.join(openings, openings.columns, "left_semi"))
             table.append(rows.join(openings, openings.columns, "left_anti"))

@@ -123,7 +123,8 @@ def merge_price_corrections(spark: SparkSession, data_dir: str, *, output: str |
 def price_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bars that the log corrects more than once, and whether those corrections disagree."""
     extract = Extract(spark, data_dir)
-    return prices.competing_corrections(PRICE_FEED.valid(extract.messages("price_messages")), extract.read("bronze_prices"))
+    bars = PRICE_FEED.valid(extract.messages("price_messages"))
+    return prices.competing_corrections(bars, extract.read("bronze_prices"))
 
 
 def publish_payment_messages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

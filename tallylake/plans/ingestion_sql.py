@@ -1,6 +1,13 @@
 """The results of the ingestion jobs in DuckDB's SQL, without the columns that hold write times and run ids."""
 
-from tallylake.plans.shared_sql import MASKED_COLUMNS, PAYMENT_MESSAGES, PAYMENTS, PRICE_MESSAGES, payment_fields, utc_date
+from tallylake.plans.shared_sql import (
+    MASKED_COLUMNS,
+    PAYMENT_MESSAGES,
+    PAYMENTS,
+    PRICE_MESSAGES,
+    payment_fields,
+    utc_date,
+)
 
 INGESTED_PAYMENTS = f"""
 WITH {PAYMENT_MESSAGES}

@@ -147,6 +147,11 @@ def risk_tier_history(spark: SparkSession, data_dir: str, *, output: str | None
     return table.read()
 
 
+def risk_tier_migration(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Count each month's moves between risk tiers, which shows drift and thresholds that make tiers flicker."""
+    return risk_history.tier_migration(risk_tier_history(spark, data_dir, output=output))
+
+
 def merge_risk_versions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, at: datetime = datetime(2026, 5, 11, tzinfo=UTC)
 ) -> DataFrame:
@@ -192,8 +197,8 @@ def corrected_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Learn five customer segments from payment count and mean amount, save the model, and assign everyone."""
     extract = Extract(spark, data_dir, output)
-    profiles = silver.customers(extract.payments())
-    customers = materialize(profiles.select(F.col(SENDER).alias("customer_hash"), "transaction_count", "avg_amount_thb"))
+    profiles = silver.customers(extract.payments()).withColumnRenamed(SENDER, "customer_hash")
+    customers = materialize(profiles.select("customer_hash", "transaction_count", "avg_amount_thb"))
     model = segments.learn_segments(customers)
     extract.warehouse.save_model("customer_segments", model)
     return segments.with_segment(model, customers)

@@ -8,6 +8,7 @@ from tallylake.plans.shared_sql import (
     SENDER_TIER,
     newest_masked,
     returns,
+    seconds,
     tier,
 )
 
@@ -86,7 +87,8 @@ BACKFILLED_FACT = f"""
 WITH {PAYMENTS}
 SELECT * FROM (SELECT {_FACT_COLUMNS} FROM payments) WHERE event_date BETWEEN '2026-03-01' AND '2026-03-31'
 UNION ALL
-SELECT * FROM (SELECT {_FACT_COLUMNS} FROM {_BEFORE_APRIL}) WHERE event_date NOT BETWEEN '2026-03-01' AND '2026-03-31'"""
+SELECT * FROM (SELECT {_FACT_COLUMNS} FROM {_BEFORE_APRIL})
+WHERE event_date NOT BETWEEN '2026-03-01' AND '2026-03-31'"""
 
 TIER_HISTORY = f"""
 WITH {PAYMENTS},
@@ -101,6 +103,15 @@ SELECT customer_hash, CAST(row_number() OVER versions AS INTEGER) AS version_num
        lead(valid_from) OVER versions AS valid_to, lead(valid_from) OVER versions IS NULL AS is_current
 FROM starts WINDOW versions AS (PARTITION BY customer_hash ORDER BY valid_from)"""
 
+TIER_MIGRATION = f"""
+SELECT CAST(date_trunc('month', valid_from AT TIME ZONE 'UTC') AS DATE) AS month, from_tier, risk_tier AS to_tier,
+       count(*) AS move_count, count(DISTINCT customer_hash) AS customer_count,
+       avg({seconds("held_since", "valid_from")} / 86400) AS avg_days_in_from_tier
+FROM (
+    SELECT *, lag(risk_tier) OVER in_order AS from_tier, lag(valid_from) OVER in_order AS held_since
+    FROM ({TIER_HISTORY}) WINDOW in_order AS (PARTITION BY customer_hash ORDER BY valid_from))
+WHERE from_tier IS NOT NULL GROUP BY ALL"""
+
 MERGED_RISK_VERSIONS = f"""
 WITH changed AS (
     SELECT *, TIMESTAMPTZ '2026-05-11 00:00:00Z' AS merged_at FROM ({CUSTOMER_DIMENSION}) today

@@ -70,6 +70,11 @@ def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.late_arrivals(Extract(spark, data_dir).read("bronze_payments"))
 
 
+def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what giving up on late payments would cost in count, money and fraud, for delays from a minute to a day."""
+    return freshness.watermark_losses(Extract(spark, data_dir).read("bronze_payments"))
+
+
 def volume_anomaly_check(
     spark: SparkSession, data_dir: str, *, output: str | None = None, monitor: volume.VolumeMonitor = _STANDARD_MONITOR
 ) -> DataFrame:
@@ -85,11 +90,18 @@ def volume_anomaly_history(
     return monitor.history(Extract(spark, data_dir).payments())
 
 
-def volume_alerts(spark: SparkSession, data_dir: str, *, monitor: volume.VolumeMonitor = _STANDARD_MONITOR) -> DataFrame:
+def volume_alerts(
+    spark: SparkSession, data_dir: str, *, monitor: volume.VolumeMonitor = _STANDARD_MONITOR
+) -> DataFrame:
     """Give every anomalous day an alert record with its expected range, deviation and recent counts."""
     return monitor.alerts(Extract(spark, data_dir).payments())
 
 
+def silent_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days without any payment, which the volume check skips, beside what that weekday usually brings."""
+    return _STANDARD_MONITOR.silent_days(Extract(spark, data_dir).payments())
+
+
 def weekday_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the weekly rhythm, and the alerts that a plain baseline raises against a same-weekday one."""
     return _STANDARD_MONITOR.compare_baselines(Extract(spark, data_dir).payments())
@@ -100,7 +112,9 @@ def segment_metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _STANDARD_MONITOR.by_segment(Extract(spark, data_dir).payments())
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, *, first: date = date(2026, 4, 27), days: int = 14) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, *, first: date = date(2026, 4, 27), days: int = 14
+) -> DataFrame:
     """Forecast each channel's daily payments from its weekly rhythm and trend, beside what really came."""
     return volume.forecast(Extract(spark, data_dir).payments(), first, days)
 
@@ -129,6 +143,11 @@ def price_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.impossible_bars(silver.prices(Extract(spark, data_dir).read("bronze_prices")))
 
 
+def stray_price_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the Silver closes that are five times above or below both neighbours, and so distort four returns."""
+    return prices.stray_closes(silver.prices(Extract(spark, data_dir).read("bronze_prices")))
+
+
 def missing_price_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trading days missing from each listed ticker's prices, which silently lengthen its returns."""
     extract = Extract(spark, data_dir)

@@ -293,3 +293,38 @@ SELECT transaction_id,
        earlier.event_timestamp AS old_event_timestamp, later.event_timestamp AS new_event_timestamp
 FROM earlier FULL JOIN later USING (transaction_id)
 WHERE earlier.content IS DISTINCT FROM later.content"""
+
+WATERMARK_LOSSES = f"""
+WITH first_copies AS (
+    SELECT DISTINCT ON (transaction_id) *, {seconds("event_timestamp", "ingestion_timestamp")} AS lag_seconds
+    FROM bronze_payments ORDER BY transaction_id, ingestion_timestamp)
+SELECT delay_minutes, count(transaction_id) AS lost_payments,
+       count(transaction_id) / (SELECT nullif(count(*), 0) FROM first_copies) AS lost_share,
+       coalesce(sum(amount_thb), 0) AS lost_amount_thb, count(*) FILTER (is_anomaly) AS lost_anomalies
+FROM (SELECT unnest([1, 5, 10, 30, 60, 360, 1440]) AS delay_minutes)
+LEFT JOIN first_copies ON lag_seconds > 60 * delay_minutes
+GROUP BY delay_minutes"""
+
+SILENT_DAYS = f"""
+WITH {_DAYS},
+calendar AS (
+    SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date
+    FROM days)
+SELECT event_date, CAST(isodow(event_date) AS INTEGER) AS weekday,
+       CAST(event_date - (SELECT max(d.event_date) FROM days d WHERE d.event_date < c.event_date) AS INTEGER)
+           AS days_since_payment,
+       (SELECT avg(d.row_count) FROM days d
+        WHERE isodow(d.event_date) = isodow(c.event_date) AND c.event_date - d.event_date BETWEEN 7 AND 91)
+           AS usual_row_count
+FROM calendar c ANTI JOIN days USING (event_date)"""
+
+STRAY_CLOSES = f"""
+WITH {BARS},
+neighboured AS (
+    SELECT ticker, trade_date, close, lag(close) OVER series AS previous_close, lead(close) OVER series AS next_close
+    FROM bars WHERE close > 0 WINDOW series AS (PARTITION BY ticker ORDER BY trade_date))
+SELECT *, least(close / previous_close, close / next_close) AS ratio
+FROM neighboured WHERE close >= 5 * previous_close AND close >= 5 * next_close
+UNION ALL
+SELECT *, greatest(close / previous_close, close / next_close)
+FROM neighboured WHERE 5 * close <= previous_close AND 5 * close <= next_close"""

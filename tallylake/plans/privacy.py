@@ -1,4 +1,4 @@
-"""Jobs that honour requests to be forgotten."""
+"""Jobs that honour requests to be forgotten and repair exposed personal data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from tallylake.ingest.run import Run
 from tallylake.plans.extract import DEMO_SALT, Extract
 from tallylake.streaming.ingestion import screening_report, start_payment_ingestion
 from tallylake.streaming.runner import UNTIL_DRAINED, await_all
-from tallylake.upkeep import erasure
+from tallylake.upkeep import erasure, remasking
 
 
 def erase_customer_payments(
@@ -41,3 +41,13 @@ def stream_erasure_filter(
         )
     )
     return screening_report(extract.warehouse)
+
+
+def remask_exposed_payments(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, salt: str = DEMO_SALT
+) -> DataFrame:
+    """Mask the ids and accounts that reached Bronze in the clear, so that the masking audit passes; return Bronze."""
+    extract = Extract(spark, data_dir, output)
+    bronze = extract.stored("bronze_payments")
+    remasking.remask_bronze(extract.warehouse, salt)
+    return bronze.read()

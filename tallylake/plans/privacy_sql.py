@@ -1,4 +1,4 @@
-"""The results of the erasure jobs in DuckDB's SQL."""
+"""The results of the privacy jobs in DuckDB's SQL."""
 
 from tallylake.plans.shared_sql import PAYMENT_MESSAGES, hashed, utc_date
 
@@ -23,7 +23,8 @@ DAILY_SCREENING = f"""
 WITH {PAYMENT_MESSAGES},
 screened AS (
     SELECT *, rejection_reason IS NULL AS valid,
-           EXISTS (FROM erasure_requests WHERE national_id = sender_national_id AND requested_at <= arrived_at) AS erased
+           EXISTS (FROM erasure_requests WHERE national_id = sender_national_id AND requested_at <= arrived_at)
+               AS erased
     FROM payment_fields)
 SELECT {utc_date("arrived_at")} AS arrival_date,
        count(*) FILTER (valid AND NOT erased) AS stored_count,
@@ -31,3 +32,16 @@ SELECT {utc_date("arrived_at")} AS arrival_date,
        count(*) FILTER (NOT valid) AS rejected_count,
        count(DISTINCT sender_national_id) FILTER (valid AND erased) AS suppressed_senders
 FROM screened GROUP BY ALL"""
+
+_MASK_SHAPE = r"'(?s)\*{4}.{0,4}'"
+
+REMASKED_PAYMENTS = f"""
+SELECT * REPLACE (
+    CASE WHEN regexp_full_match(sender_national_id_hash, '[0-9a-f]{{64}}') THEN sender_national_id_hash
+         ELSE {hashed("sender_national_id_hash")} END AS sender_national_id_hash,
+    CASE WHEN regexp_full_match(sender_account_masked, {_MASK_SHAPE}) THEN sender_account_masked
+         ELSE '****' || right(sender_account_masked, 4) END AS sender_account_masked,
+    CASE WHEN regexp_full_match(receiver_account_masked, {_MASK_SHAPE}) THEN receiver_account_masked
+         ELSE '****' || right(receiver_account_masked, 4) END AS receiver_account_masked,
+    true AS is_pii_masked)
+FROM bronze_payments"""

@@ -42,7 +42,9 @@ def returns(bars: str) -> str:
 
 def documents(rows: str, text: str = "payload") -> str:
     """A relation with ``doc`` added: the text if it is a JSON object, else null."""
-    return f"(SELECT *, CASE WHEN json_valid({text}) THEN if(json_type({text}) = 'OBJECT', {text}, NULL) END AS doc FROM {rows})"
+    return f"""(
+        SELECT *, CASE WHEN json_valid({text}) THEN if(json_type({text}) = 'OBJECT', {text}, NULL) END AS doc
+        FROM {rows})"""
 
 
 def payment_fields(rows: str, text: str = "payload") -> str:
@@ -100,7 +102,8 @@ MASKED_COLUMNS = f"""
     '****' || right(receiver_account, 4) AS receiver_account_masked"""
 
 SENDER_TIER = tier(
-    "avg(amount_thb) OVER (PARTITION BY sender_national_id_hash)", "count(*) OVER (PARTITION BY sender_national_id_hash)"
+    "avg(amount_thb) OVER (PARTITION BY sender_national_id_hash)",
+    "count(*) OVER (PARTITION BY sender_national_id_hash)",
 )
 
 PAYMENTS = f"payments AS {newest_masked('bronze_payments')}"

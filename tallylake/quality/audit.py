@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from tallylake.functions.masking import looks_hashed, looks_masked
 from tallylake.functions.measures import sum_if
 from tallylake.models import silver
-from tallylake.tables import BRONZE_PAYMENTS, SENDER
+from tallylake.tables import BRONZE_PAYMENTS, MASKED_ACCOUNTS, SENDER
+
+
+def holds_clear_data() -> Column:
+    """Whether a Bronze row's id or one of its accounts lacks the form that masking gives, whatever its flag says."""
+    sender_account, receiver_account = map(looks_masked, MASKED_ACCOUNTS)
+    return ~(looks_hashed(SENDER) & sender_account & receiver_account)
 
 
 def masking_by_run(bronze: DataFrame) -> DataFrame:
     """Per ingestion run, the rows flagged as unmasked and those that claim to be masked but aren't."""
-    flagged = F.col("is_pii_masked")
-    masked = looks_hashed(SENDER) & looks_masked("sender_account_masked") & looks_masked("receiver_account_masked")
+    flagged, exposed = F.col("is_pii_masked"), holds_clear_data()
     return (
         bronze.groupBy("run_id")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~flagged).alias("flagged_unmasked"),
-            F.count_if(flagged & ~masked).alias("wrongly_flagged"),
-            F.min(F.when(~flagged | ~masked, F.col("ingestion_timestamp"))).alias("first_exposed_at"),
+            F.count_if(flagged & exposed).alias("wrongly_flagged"),
+            F.min(F.when(~flagged | exposed, F.col("ingestion_timestamp"))).alias("first_exposed_at"),
         )
         .withColumn("is_compliant", F.col("flagged_unmasked") + F.col("wrongly_flagged") == 0)
     )

@@ -33,8 +33,8 @@ def relationship(table: str, column: str, parent: str, parent_column: str) -> Te
 
     def test(tables: Mapping[str, DataFrame]) -> DataFrame:
         values = tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
-        orphans = values.join(tables[parent].select(F.col(parent_column).alias("value")).distinct(), "value", "left_anti")
-        return orphans.agg(F.zeroifnull(F.sum("count")).alias("failures"))
+        known = tables[parent].select(F.col(parent_column).alias("value")).distinct()
+        return values.join(known, "value", "left_anti").agg(F.zeroifnull(F.sum("count")).alias("failures"))
 
     return test
 

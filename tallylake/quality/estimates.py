@@ -65,7 +65,9 @@ def ingestion_lag(bronze: DataFrame, percents: Sequence[int] = (50, 95, 99)) ->
     """Per ingestion day, the exact number of late rows and estimated quantiles of the delay since the payment."""
     lag = seconds_between("event_timestamp", "ingestion_timestamp")
     days = bronze.groupBy(utc_date("ingestion_timestamp").alias("ingestion_date")).agg(
-        F.count("*").alias("row_count"), F.count_if(lag > LATE_AFTER_SECONDS).alias("late_count"), _quantiles(lag, percents)
+        F.count("*").alias("row_count"),
+        F.count_if(lag > LATE_AFTER_SECONDS).alias("late_count"),
+        _quantiles(lag, percents),
     )
     return _spread(days, percents, "seconds")
 
@@ -81,7 +83,8 @@ def hot_keys(messages: DataFrame, salt: str, share: float = 0.01) -> DataFrame:
         .agg(frequent.alias("frequent"), F.count("*").alias("total_messages"))
         .select(F.inline("frequent"), "total_messages")
         .where(F.col("count") >= cutoff * F.col("total_messages"))
-        .select(salted_hash("item", salt).alias("sender_hash"), F.col("count").alias("estimated_messages"), "total_messages")
+        .select(salted_hash("item", salt).alias("sender_hash"), "count", "total_messages")
+        .withColumnRenamed("count", "estimated_messages")
     )
 
 

@@ -1,12 +1,13 @@
 """Is data arriving, and on time? Checks of the present and of the whole past."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import MINUTE, minutes_between, seconds_between, slot_of, utc_date
-from tallylake.functions.measures import whole_number_text
+from tallylake.functions.measures import sum_if, whole_number_text
 from tallylake.ingest.feeds import PAYMENT_FEED, PRICE_FEED
 from tallylake.operators.versions import oldest
 from tallylake.quality.alerts import record_alerts
@@ -22,7 +23,8 @@ PRICE_LIMIT_MINUTES = 3 * 24 * 60
 def freshness(bronze: DataFrame, now: datetime, limit_minutes: float = PAYMENT_LIMIT_MINUTES) -> DataFrame:
     """One row that says when a payment was last ingested and whether that is too long ago."""
     status = _judged(bronze.agg(F.max("ingestion_timestamp").alias("last_ingestion")), now, limit_minutes)
-    text = F.concat(F.lit("ALERT: Bronze ingestion inactive for "), whole_number_text("minutes_since"), F.lit(" minutes"))
+    minutes = whole_number_text("minutes_since")
+    text = F.concat(F.lit("ALERT: Bronze ingestion inactive for "), minutes, F.lit(" minutes"))
     return status.withColumn("alert_text", F.when(F.col("is_stale"), text))
 
 
@@ -107,6 +109,24 @@ def late_arrivals(bronze: DataFrame, limit_seconds: float = LATE_AFTER_SECONDS)
     )
 
 
+def watermark_losses(bronze: DataFrame, delays_in_minutes: Sequence[int] = (1, 5, 10, 30, 60, 360, 1440)) -> DataFrame:
+    """For each candidate delay, the payments, money and anomalies whose first copy came later than that."""
+    lag = seconds_between("event_timestamp", "ingestion_timestamp")
+
+    def losses(minutes: int) -> Column:
+        lost = lag > minutes * MINUTE
+        return F.struct(
+            F.lit(minutes).alias("delay_minutes"),
+            F.count_if(lost).alias("lost_payments"),
+            F.try_divide(F.count_if(lost), F.count("*")).alias("lost_share"),
+            sum_if(lost, "amount_thb").alias("lost_amount_thb"),
+            F.count_if(lost & F.col("is_anomaly")).alias("lost_anomalies"),
+        )
+
+    first_copies = oldest(bronze, ["transaction_id"], "ingestion_timestamp")
+    return first_copies.agg(F.array(*map(losses, delays_in_minutes)).alias("lines")).select(F.inline("lines"))
+
+
 def _judged(latest: DataFrame, now: datetime, limit_minutes: float) -> DataFrame:
     minutes = minutes_between("last_ingestion", F.lit(now))
     return latest.withColumns({"minutes_since": minutes, "is_stale": F.coalesce(minutes > limit_minutes, F.lit(True))})

@@ -1,4 +1,4 @@
-"""Checks on the price feed: impossible bars, missing days and late fetches."""
+"""Checks on the price feed: impossible bars, stray closes, missing days and late fetches."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,19 @@ def impossible_bars(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_KEY, F.explode(broken).alias("rule_name"), "open", "high", "low", "close", "volume")
 
 
+def stray_closes(bars: DataFrame, factor: float = 5) -> DataFrame:
+    """The closes that are ``factor`` times above or below both neighbours, as a misplaced decimal point makes them.
+
+    A lasting step, such as a share split, differs from only one neighbour and is not listed. ``ratio`` compares
+    with the nearer neighbour. Closes of 0 or less are left to :func:`impossible_bars`.
+    """
+    series = Window.partitionBy("ticker").orderBy("trade_date")
+    neighbours = {"previous_close": F.lag("close").over(series), "next_close": F.lead("close").over(series)}
+    close, higher, lower = F.col("close"), F.greatest(*neighbours), F.least(*neighbours)
+    ratio = F.when(close >= factor * higher, close / higher).when(close * factor <= lower, close / lower)
+    return bars.where(close > 0).select(*BAR_KEY, close).withColumns(neighbours).withColumn("ratio", ratio).dropna()
+
+
 def missing_days(bronze: DataFrame, tickers: DataFrame) -> DataFrame:
     """The stretches of trading days that lie between two neighbouring Silver bars of a listed ticker.
 

@@ -47,6 +47,22 @@ class VolumeMonitor:
         record_alerts(warehouse, "volume", self._as_alerts(latest))
         return latest.select("weekday", *latest.drop("weekday", "last_7_days").columns)
 
+    def silent_days(self, payments: DataFrame) -> DataFrame:
+        """The days without a single payment between the first and the last, which no score would ever flag."""
+        day = F.col("event_date")
+        until_next = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), day)
+        calendar = daily_counts(payments).withColumn("until", until_next).select(
+            "row_count", F.posexplode(F.sequence(day, "until")).alias("days_since_payment", "event_date")
+        )
+        counted = F.when(F.col("days_since_payment") == 0, F.col("row_count"))
+        earlier_weeks = Window.partitionBy(iso_weekday(day)).orderBy(day).rowsBetween(-self.baseline.length, -1)
+        return calendar.select(
+            day,
+            iso_weekday(day).alias("weekday"),
+            "days_since_payment",
+            F.avg(counted).over(earlier_weeks).alias("usual_row_count"),
+        ).where(F.col("days_since_payment") > 0)
+
     def compare_baselines(self, payments: DataFrame) -> DataFrame:
         """Per weekday, the usual volume and the alerts that a plain and a same-weekday baseline raise."""
         plain = self.baseline.score(daily_counts(payments), [], "event_date", "row_count")
@@ -81,12 +97,13 @@ class VolumeMonitor:
 
     def _as_alerts(self, days: DataFrame) -> DataFrame:
         mean, margin = F.col("baseline_mean"), self.baseline.sigmas * F.col("baseline_stddev")
+        bounds = map(whole_number_text, (mean - margin, mean + margin))
         return days.where("is_anomalous").select(
             "event_date",
             F.lit(FCT_PAYMENTS.name).alias("table_name"),
             F.lit("row_count").alias("metric"),
             F.col("row_count").alias("current_value"),
-            F.concat_ws("-", whole_number_text(mean - margin), whole_number_text(mean + margin)).alias("expected_range"),
+            F.concat_ws("-", *bounds).alias("expected_range"),
             F.bround("deviation_sigma", 1).alias("deviation_sigma"),
             "last_7_days",
             F.lit(self.suggested_action).alias("suggested_action"),
@@ -96,8 +113,9 @@ class VolumeMonitor:
 
 def daily_counts(payments: DataFrame, *per: str) -> DataFrame:
     """The ``row_count`` of each UTC ``event_date`` that has payments, with its ``weekday``."""
-    counts = payments.groupBy(*per, utc_date("event_timestamp").alias("event_date")).agg(F.count("*").alias("row_count"))
-    return counts.select(*per, "event_date", iso_weekday("event_date").alias("weekday"), "row_count")
+    counts = payments.groupBy(*per, utc_date("event_timestamp").alias("event_date")).count()
+    weekday = iso_weekday("event_date").alias("weekday")
+    return counts.select(*per, "event_date", weekday, F.col("count").alias("row_count"))
 
 
 def forecast(payments: DataFrame, first: date, days: int = 14) -> DataFrame:

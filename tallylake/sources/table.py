@@ -65,6 +65,10 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def view_name(self) -> str:
+        return self.name.replace(".", "_")
+
 
 @dataclass(frozen=True)
 class Batch:

@@ -33,7 +33,7 @@ class Warehouse:
     def register_views(self, *specs: TableSpec) -> None:
         """Offer the tables' present rows to ``spark.sql`` as temporary views named ``layer_table``."""
         for spec in specs:
-            self[spec].read().createOrReplaceTempView(spec.name.replace(".", "_"))
+            self[spec].read().createOrReplaceTempView(spec.view_name)
 
     def folder_of(self, spec: TableSpec) -> SharedPath:
         """The folder that holds a table's files."""

@@ -40,9 +40,9 @@ def start_correction_audit(
 
     def load(bars: DataFrame, batch: Batch) -> None:
         corrections = bars.where("is_correction")
-        on_corrected_days = F.col("trade_date").isin([F.lit(day).cast("date") for day in delivered.partitions_of(corrections)])
+        corrected_days = [F.lit(day).cast("date") for day in delivered.partitions_of(corrections)]
         earlier = _last_close(delivered.written_before(batch, corrections), "message_id", "earlier_close")
-        original = _last_close(stored.where(on_corrected_days), "ingested_at", "stored_close")
+        original = _last_close(stored.where(F.col("trade_date").isin(corrected_days)), "ingested_at", "stored_close")
         from_feed = F.coalesce("previous.close", "earlier_close")
         old_close = F.coalesce(from_feed, "stored_close")
         trail = (

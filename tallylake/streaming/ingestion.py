@@ -114,5 +114,5 @@ def _screened(checked: DataFrame, requests: DataFrame) -> DataFrame:
     valid = F.col("rejection_reason").isNull()
     applies = (F.col("sender_national_id") == F.col("national_id")) & (F.col("requested_at") <= F.col("arrived_at"))
     outcome = F.when(~valid, "rejected").when(F.col("person").isNotNull(), "suppressed").otherwise("stored")
-    matched = checked.join(people(requests), applies & valid, "left")
-    return matched.select(*checked.columns, "person", outcome.alias("outcome"), utc_date("arrived_at").alias("arrival_date"))
+    matched = checked.join(people(requests), applies & valid, "left").select(*checked.columns, "person")
+    return matched.withColumns({"outcome": outcome, "arrival_date": utc_date("arrived_at")})

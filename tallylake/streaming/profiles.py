@@ -42,9 +42,7 @@ def start_customer_profiles(
         updated = profiles.add_up(gains.unionByName(standing.select(gains.columns)), thresholds)
         table.append_once(updated, batch, ["customer_hash"])
         if (batch.number + 1) % prune_every == 0:
-            # The versions just before this batch's stay, because a repeat of it starts from them.
-            is_recent = F.col("batch_id") == batch.number
-            table.rewrite(table.partitions(), lambda rows: _current(rows.where(~is_recent)).union(rows.where(is_recent)))
+            table.rewrite(table.partitions(), lambda versions: _pruned(versions, batch))
 
     masked = mask_personal_data(PAYMENT_FEED.valid(messages), salt)
     counted = first_deliveries(masked, SENDER, "amount_thb", "event_timestamp")
@@ -56,6 +54,12 @@ def live_profiles(warehouse: Warehouse) -> DataFrame:
     return _current(warehouse[PROFILE_VERSIONS].read())
 
 
+def _pruned(versions: DataFrame, batch: Batch) -> DataFrame:
+    """Keep a batch's versions and those just before them, from which a repeat of the batch would start."""
+    is_recent = F.col("batch_id") == batch.number
+    return _current(versions.where(~is_recent)).union(versions.where(is_recent))
+
+
 def _current(versions: DataFrame) -> DataFrame:
     """Every new version adds at least one payment, so the current one has the greatest count."""
     return newest(versions, ["customer_hash"], "transaction_count")

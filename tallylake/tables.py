@@ -8,6 +8,7 @@ CHANNELS = ("mobile_app", "web", "atm")
 ANOMALY_TYPES = ("velocity_burst", "amount_spike", "dormant_spike")
 
 SENDER = "sender_national_id_hash"
+MASKED_ACCOUNTS = ("sender_account_masked", "receiver_account_masked")
 BAR_KEY = ("ticker", "trade_date")
 
 # A payment that takes longer than this to arrive is too late to act on.

@@ -1,6 +1,6 @@
 """The right to be forgotten: deleting everything stored about the people who ask for it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -69,6 +69,17 @@ TABLES_OF_RECORD: dict[str, Target] = {
 }
 
 
+def keyed_by_person(specs: Iterable[TableSpec]) -> list[KeyedByPerson]:
+    """Those of the tables that name a person, other than the tables of record."""
+    of_record = {target.spec for target in TABLES_OF_RECORD.values()}
+    return [
+        KeyedByPerson(spec, column)
+        for spec in specs
+        for column in spec.schema.fieldNames()
+        if column in (SENDER, "customer_hash") and spec not in of_record
+    ]
+
+
 def people(requests: DataFrame) -> DataFrame:
     """One row per ``national_id`` asked about, with the time of the first request.
 
@@ -87,18 +98,30 @@ def erase(warehouse: Warehouse, requests: DataFrame, salt: str, targets: Sequenc
         _erase_from(warehouse, target, names)
 
 
-def erase_with_receipts(warehouse: Warehouse, requests: DataFrame, salt: str) -> DataFrame:
-    """Erase from all tables of record, verify it, and store and return one receipt per request.
+def erase_with_receipts(
+    warehouse: Warehouse, requests: DataFrame, salt: str, derived: Sequence[Target] = ()
+) -> DataFrame:
+    """Erase from the tables of record and any ``derived`` ones, verify it, and store and return the receipts.
+
+    A receipt counts one request's rows in the tables of record, and holds no national id.
 
     :raises IncompleteErasure: if a matching row is left, in which case no receipt is stored.
     """
     names = _names(requests, salt)
-    receipts = requests.join(people(requests), "national_id", "left").select("request_id", "person")
-    for column, target in TABLES_OF_RECORD.items():
+
+    def erased_and_verified(target: Target) -> DataFrame:
         deleted = _erase_from(warehouse, target, names)
-        if not target.matches(warehouse[target.spec].read(), names).isEmpty():
+        if not warehouse[target.spec].inspect(lambda rows: target.matches(rows, names).isEmpty()):
             raise IncompleteErasure(f"{target.spec.name} still holds rows of erased people")
-        receipts = receipts.join(deleted.groupBy("person").agg(F.sum("count").alias(column)), "person", "left")
+        return deleted
+
+    for target in derived:
+        if warehouse[target.spec].partitions():
+            erased_and_verified(target)
+    receipts = requests.join(people(requests), "national_id", "left").select("request_id", "person")
+    for column, target in TABLES_OF_RECORD.items():
+        deleted = erased_and_verified(target).groupBy("person").agg(F.sum("count").alias(column))
+        receipts = receipts.join(deleted, "person", "left")
     counted = receipts.select("request_id", *TABLES_OF_RECORD).fillna(0)
     receipts = materialize(counted.withColumn("was_found", F.greatest(*TABLES_OF_RECORD) > 0))
     warehouse[RECEIPTS].append(receipts.withColumn("erased_at", F.current_timestamp()))
