@@ -1,7 +1,9 @@
 """Random forests that tell whether a payment is anomalous, and of which pattern."""
 
+import logging
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ PATTERN_CONFUSION = TableSpec(
 DECISION_THRESHOLD = 0.5
 _SCORE_STEPS = 10_000
 
+log = logging.getLogger(__name__)
+
 
 def train_detector(described: DataFrame) -> Forest:
     """Learn ``is_anomaly`` from payments with ``features``."""
@@ -77,10 +81,18 @@ def pattern_confusion(predicted: DataFrame) -> DataFrame:
 
 
 def _fit(described: DataFrame, label: Column, classes: int, weight: Column) -> Forest:
-    if described.isEmpty():
-        raise ValueError("there are no labelled payments to learn from")
+    forest = RandomForestClassifier(numTrees=16, maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=7)
+    examples = described.select("features", label.cast("double").alias("label"), weight.alias("weight"))
+    if examples.isEmpty():
+        log.warning("there are no labelled payments to learn from, so the model holds all classes equally likely")
+        forest, examples = forest.setBootstrap(False), _one_blank_example_per_class(examples, classes)
     # Declaring the classes keeps the model's output complete when the history lacks one of them.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    label = label.cast("double").alias("label", metadata=nominal)
-    forest = RandomForestClassifier(numTrees=16, maxDepth=7, maxBins=64, minInstancesPerNode=3, seed=7)
-    return forest.setWeightCol("weight").fit(described.select("features", label, weight.alias("weight")))
+    return forest.setWeightCol("weight").fit(examples.withMetadata("label", nominal))
+
+
+def _one_blank_example_per_class(examples: DataFrame, classes: int) -> DataFrame:
+    width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
+    rows = examples.sparkSession.range(classes).select(blank, F.col("id").cast("double"), F.lit(1.0))
+    return rows.toDF(*examples.columns)

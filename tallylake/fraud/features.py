@@ -93,4 +93,4 @@ def _category() -> Column:
 
 def _vector(*values: ColumnOrName) -> Column:
     known = (F.coalesce(finite(as_column(value).cast("double")), F.lit(_UNKNOWN)) for value in values)
-    return array_to_vector(F.array(*known)).alias("features")
+    return array_to_vector(F.array(*known)).alias("features", metadata={"ml_attr": {"num_attrs": len(values)}})

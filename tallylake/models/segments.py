@@ -1,6 +1,6 @@
 """Customer segments learned from how often and how much people pay."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -12,11 +12,15 @@ from tallylake.functions.measures import finite
 
 def learn_segments(customers: DataFrame, segments: int = 5) -> PipelineModel:
     """Fit the scaling and the k-means centres to customers with ``transaction_count`` and ``avg_amount_thb``."""
-    if customers.isEmpty():
-        raise ValueError("there are no customers to learn from")
-    scaler = StandardScaler(inputCol="figures", outputCol="point", withMean=True, withStd=True)
-    clusters = KMeans(k=segments, featuresCol="point", predictionCol="segment", tol=0.01, seed=7)
-    return Pipeline(stages=[scaler, clusters]).fit(_with_figures(customers))
+    figures = _with_figures(customers)
+    scaling = StandardScaler(inputCol="figures", outputCol="point", withMean=True, withStd=True).fit(figures)
+    # Where most customers share a few points, a short search for starting centres can leave a segment unused.
+    for steps in (2, 2 * segments, 8 * segments):
+        clustering = KMeans(k=segments, featuresCol="point", predictionCol="segment", tol=0.01, seed=steps)
+        centres = clustering.setInitSteps(steps).fit(scaling.transform(figures))
+        if sum(size > 0 for size in centres.summary.clusterSizes) == segments:
+            break
+    return PipelineModel([scaling, centres])
 
 
 def with_segment(model: PipelineModel, customers: DataFrame) -> DataFrame:

@@ -199,6 +199,8 @@ def customer_segments(spark: SparkSession, data_dir: str, *, output: str | None
     extract = Extract(spark, data_dir, output)
     profiles = silver.customers(extract.payments()).withColumnRenamed(SENDER, "customer_hash")
     customers = materialize(profiles.select("customer_hash", "transaction_count", "avg_amount_thb"))
+    if customers.isEmpty():
+        return customers.withColumn("segment", F.lit(None).cast("int"))
     model = segments.learn_segments(customers)
     extract.warehouse.save_model("customer_segments", model)
     return segments.with_segment(model, customers)
