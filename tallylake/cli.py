@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.masking import require_salt
 from tallylake.ingest.payments import replay_quarantine
+from tallylake.ingest.publish import publish_payments, publish_prices
 from tallylake.ingest.run import Run, utc_now
 from tallylake.inventory import ALL_TABLES
 from tallylake.models.companies import default_companies, read_companies
@@ -24,11 +25,14 @@ from tallylake.quality.freshness import PAYMENT_LIMIT_MINUTES, monitor_freshness
 from tallylake.quality.gate import run_gate
 from tallylake.quality.volume import VolumeMonitor
 from tallylake.session import build_session
+from tallylake.sources.sinks import FolderSink, KafkaSink
 from tallylake.sources.topics import folder_topic, kafka_topic
 from tallylake.sources.warehouse import CatalogWarehouse, Warehouse
 from tallylake.streaming.ingestion import ingest_feeds
 from tallylake.streaming.runner import EVERY_30_SECONDS, UNTIL_DRAINED
-from tallylake.tables import BRONZE_PAYMENTS, BRONZE_PRICES, FCT_PAYMENTS
+from tallylake.streaming.scoring import train_live_detector
+from tallylake.streaming.watch import LIVE_STREAMS, Watch
+from tallylake.tables import BRONZE_PAYMENTS, BRONZE_PRICES, FCT_PAYMENTS, SILVER_PAYMENTS
 from tallylake.upkeep import compaction, erasure
 from tallylake.upkeep.remasking import remask_bronze
 
@@ -36,6 +40,7 @@ from tallylake.upkeep.remasking import remask_bronze
 SALT_VARIABLE = "TALLYLAKE_SALT"
 
 _TABLES = {spec.name: spec for spec in ALL_TABLES}
+_PUBLISHED = {"payments": (publish_payments, SILVER_PAYMENTS), "prices": (publish_prices, BRONZE_PRICES)}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,13 +55,27 @@ def ingest(options: Namespace) -> None:
     """Stream both feeds into Bronze and the quarantine."""
     salt, warehouse = _salt(), _warehouse(options)
     spark = warehouse.spark
-    payments, prices = (
-        kafka_topic(spark, options.kafka, topic) if options.kafka else folder_topic(spark, f"{options.inbox}/{topic}")
-        for topic in (options.payments_topic, options.prices_topic)
-    )
     requests = partial(spark.read.parquet, options.erasure_requests) if options.erasure_requests else None
-    trigger = UNTIL_DRAINED if options.until_drained else EVERY_30_SECONDS
-    ingest_feeds(warehouse, payments, prices, salt, trigger, requests)
+    ingest_feeds(warehouse, *_topics(spark, options), salt, options.trigger, requests)
+
+
+def watch(options: Namespace) -> None:
+    """Keep live alerts, totals and profiles from the topics."""
+    salt, warehouse = _salt(), _warehouse(options)
+    Watch(warehouse, *_topics(warehouse.spark, options), salt, options.trigger).run(options.streams)
+
+
+def train(options: Namespace) -> None:
+    """Learn the model behind the live fraud scores from Silver payments."""
+    warehouse = _warehouse(options)
+    warehouse[SILVER_PAYMENTS].inspect(partial(train_live_detector, warehouse))
+
+
+def publish(options: Namespace) -> None:
+    """Send Silver payments or Bronze prices as JSON messages."""
+    sink = KafkaSink(options.kafka, options.destination) if options.kafka else FolderSink(options.destination)
+    send, spec = _PUBLISHED[options.feed]
+    send(_warehouse(options)[spec].read(), sink)
 
 
 def refresh(options: Namespace) -> bool:
@@ -167,20 +186,37 @@ def _parser() -> ArgumentParser:
     shown.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
 
+    streamed = ArgumentParser(add_help=False)
+    source = streamed.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", metavar="SERVERS", help="read the topics from these brokers")
+    source.add_argument("--inbox", metavar="FOLDER", help="read each topic from its subfolder of Parquet files")
+    streamed.add_argument("--payments-topic", default="payments")
+    streamed.add_argument("--prices-topic", default="prices")
+    streamed.add_argument(
+        "--until-drained",
+        dest="trigger",
+        action="store_const",
+        const=UNTIL_DRAINED,
+        default=EVERY_30_SECONDS,
+        help="stop once the waiting messages are dealt with",
+    )
+
     def command(function: Callable[[Namespace], bool | None], *parents: ArgumentParser) -> ArgumentParser:
         name, purpose = function.__name__.replace("_", "-"), function.__doc__
         added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(command=function)
         return added
 
-    streaming = command(ingest, stored)
-    source = streaming.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", metavar="SERVERS", help="read the topics from these brokers")
-    source.add_argument("--inbox", metavar="FOLDER", help="read each topic from its subfolder of Parquet files")
-    streaming.add_argument("--payments-topic", default="payments")
-    streaming.add_argument("--prices-topic", default="prices")
-    streaming.add_argument("--erasure-requests", metavar="PARQUET", help="keep these people's payments out")
-    streaming.add_argument("--until-drained", action="store_true", help="stop once the waiting messages are stored")
+    ingesting = command(ingest, stored, streamed)
+    ingesting.add_argument("--erasure-requests", metavar="PARQUET", help="keep these people's payments out")
+
+    command(watch, stored, streamed).add_argument("streams", nargs="+", choices=LIVE_STREAMS)
+    command(train, stored)
+
+    sending = command(publish, stored)
+    sending.add_argument("feed", choices=_PUBLISHED)
+    sending.add_argument("destination", help="a new folder or, with --kafka, a topic")
+    sending.add_argument("--kafka", metavar="SERVERS", help="send to these brokers")
 
     rebuilding = command(refresh, stored)
     rebuilding.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
@@ -219,6 +255,13 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(*location)
 
 
+def _topics(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    return [
+        kafka_topic(spark, options.kafka, topic) if options.kafka else folder_topic(spark, f"{options.inbox}/{topic}")
+        for topic in (options.payments_topic, options.prices_topic)
+    ]
+
+
 def _salt() -> str:
     try:
         return require_salt(os.environ.get(SALT_VARIABLE))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import slot_start, utc_date
-from tallylake.functions.measures import settled
+from tallylake.functions.measures import finite, settled
 from tallylake.operators.nearby import Nearby, nearby
 from tallylake.operators.running import Running, running_over_time
 from tallylake.tables import SENDER
@@ -26,7 +26,7 @@ class VelocityBurst:
         measures = {
             "window_payments": Nearby(F.lit(1), self.seconds),
             "window_receivers": Nearby("receiver_account_masked", self.seconds, distinct=True),
-            "window_amount_thb": Nearby("amount_thb", self.seconds),
+            "window_amount_thb": Nearby(finite("amount_thb"), self.seconds),
         }
         return nearby(payments, [SENDER], "event_timestamp", measures)
 

@@ -2,21 +2,25 @@
 
 Every node joins its neighbour of least random priority, and the graph is redrawn between the merged
 nodes. A hub takes in all its leaves at once and a chain shrinks by a constant factor, so the number of
-passes grows with the logarithm of a component's size rather than with its length.
+passes grows with the logarithm of a component's size rather than with its length. Once few edges are
+left between the merged nodes, one task settles them, which saves many passes that would be all overhead.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, few_edges: int = 200_000) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``, which is one of its members.
 
-    Edges from a node to itself are ignored.
+    Edges from a node to itself are ignored. ``few_edges`` is the most that are left to one task.
     """
     edges = edges.select("a", "b").where(F.col("a") != F.col("b"))
     merges = []
@@ -24,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = materialize(_merge_with_neighbours(edges, seed))
         merges.append(merged)
         edges = materialize(_between_merged_nodes(edges, merged))
-        if edges.isEmpty():
+        if (left := edges.count()) <= few_edges:
             break
-    labels = merges.pop()
+    labels = materialize(_settle_remainder(edges)) if left else merges.pop()
     for earlier in reversed(merges):
         labels = earlier.join(labels.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
@@ -54,3 +58,19 @@ def _between_merged_nodes(edges: DataFrame, merged: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
+
+
+def _settle_remainder(edges: DataFrame) -> DataFrame:
+    # Defined here, the function is sent to the executor as code, so the library need not be installed there.
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = pa.Table.from_batches(batches)
+        nodes = pa.concat_arrays(pairs["a"].chunks + pairs["b"].chunks).dictionary_encode()
+        ends = nodes.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes.dictionary))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
+
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

@@ -58,7 +58,7 @@ class Extract:
 
     def stream(self, name: str, order: str = "message_id", min_batches: int = 1) -> DataFrame:
         """A message log, replayed as a stream."""
-        workspace = self.warehouse.root / f"replay/{name}_by_{order}"
+        workspace = self.warehouse.checkpoints / f"replay/{name}_by_{order}"
         return replay_log(self._folder / f"{name}.parquet", workspace, order, min_batches)
 
     def stored(self, name: str) -> Table:

@@ -39,6 +39,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         # Counting the state's rows would cost a lookup for every write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
+    if is_local(spark):
+        # A Spark job that lists folders has no other machines to turn to.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,8 +17,6 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._location = str(location).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
@@ -35,12 +36,14 @@ class SharedPath:
         return self._file_system.getContentSummary(self._path).getLength()
 
     def names(self, pattern: str) -> list[str]:
-        """The names of the children that match a glob pattern, sorted."""
-        return sorted(status.getPath().getName() for status in self._glob(pattern))
-
-    def any_name(self, pattern: str) -> str | None:
-        """The name of one child that matches a glob pattern, if there is any."""
-        return next((status.getPath().getName() for status in self._glob(pattern)), None)
+        """The paths below this one that match a glob pattern, relative to it and sorted."""
+        found = self._glob(pattern)
+        if not found:
+            return []
+        # Joined in the JVM, because fetching the paths one by one takes several calls for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
+        return sorted("/".join(line.split("/")[-1 - pattern.count("/") :]) for line in lines)
 
     def modification_times(self, pattern: str) -> dict[str, float]:
         """When each matching child was last changed, in seconds on the file system's clock."""
@@ -60,7 +63,18 @@ class SharedPath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def _glob(self, pattern: str):
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self._location)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
         literal = re.sub(r"([*?\[\]{}])", r"\\\1", self._location)
         return self._file_system.globStatus(SharedPath(self.spark, f"{literal}/{pattern}")._path) or ()
 

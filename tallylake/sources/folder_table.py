@@ -13,8 +13,6 @@ from tallylake.sources.files import SharedPath
 from tallylake.sources.lease import lease
 from tallylake.sources.table import Table, TableSpec
 
-_DATA_FILES = "*.parquet"
-
 
 class FolderTable(Table):
     """A folder with one ``column=value`` subfolder per partition. All writes go through Spark's writer."""
@@ -61,14 +59,16 @@ class FolderTable(Table):
         writer.parquet(str(self.folder))
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        subfolders = [self.folder / self._subfolder(value) for value in partitions]
-        old_files = [(subfolder, subfolder.any_name(_DATA_FILES)) for subfolder in subfolders]
+        old_files = self._data_files(partitions)
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(self.folder))
         # A dynamic overwrite passes over partitions that get no rows, so their old files are still there.
-        for subfolder, old_file in old_files:
-            if old_file and (subfolder / old_file).exists():
-                emptying = self._writer(self._no_rows(), "overwrite").option("partitionOverwriteMode", "static")
-                emptying.parquet(str(subfolder))
+        for subfolder in {file.partition("/")[0] for file in old_files & self._data_files(partitions)}:
+            emptying = self._writer(self._no_rows(), "overwrite").option("partitionOverwriteMode", "static")
+            emptying.parquet(str(self.folder / subfolder))
+
+    def _data_files(self, partitions: Collection[str]) -> set[str]:
+        any_of_them = self._subfolder("{" + ",".join(partitions) + "}")
+        return set(self.folder.names(f"{any_of_them}/*.parquet")) if partitions else set()
 
     def _finish_interrupted_overwrites(self) -> None:
         """Complete the commit of an application that died while Spark was swapping partitions in.
@@ -94,4 +94,6 @@ class FolderTable(Table):
         return f"{self.partition_column}={value}"
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored_schema])
+        """An empty table that the optimizer knows to be empty, so that it drops the joins and unions around it."""
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema]
+        return self.spark.range(0).select(nulls).limit(0)

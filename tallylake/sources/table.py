@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -61,7 +62,7 @@ class TableSpec:
     partitioning: Partitioning = WHOLE
     lineage: str = ""
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 

@@ -77,7 +77,10 @@ def _sorted_segments(log: SharedPath, workspace: SharedPath, order: str, files:
     messages = log.spark.read.schema(MESSAGE_COLUMNS).parquet(str(log))
     messages.repartitionByRange(files, order, "message_id").write.parquet(str(segments))
     names = sorted(segments.names("part-*"), key=lambda name: int(name.split("-")[1]))
-    for position, name in enumerate(names, start=1):
+    positions = {name: position for position, name in enumerate(names, start=1)}
+    for name, position in positions.items():
         (segments / name).set_modification_time(position)
+    if segments.modification_times("part-*") != positions:
+        raise OSError(f"{workspace} ignores file times, as object stores do; keep the checkpoints on HDFS or NFS")
     (segments / _COMPLETE).touch()
     return segments

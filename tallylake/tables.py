@@ -53,7 +53,8 @@ SILVER_CUSTOMERS = TableSpec(
     """sender_national_id_hash string not null, avg_amount_thb double not null, transaction_count bigint not null,
     first_seen timestamp not null, last_seen timestamp not null""",
 )
-SILVER_PRICES = TableSpec("silver.prices", _BAR, by_date("trade_date"))
+# Prices and returns are rebuilt whole and read as a series per ticker, so date partitions would only cost a shuffle.
+SILVER_PRICES = TableSpec("silver.prices", _BAR)
 
 DIM_CUSTOMER_RISK = TableSpec(
     "gold.dim_customer_risk",
@@ -71,7 +72,6 @@ FCT_DAILY_RETURNS = TableSpec(
     "gold.fct_daily_returns",
     """ticker string not null, trade_date date not null, close double not null, sector string not null,
     market_cap_tier string not null, return_7d double, return_30d double""",
-    by_date("trade_date"),
 )
 DIM_RISK_HISTORY = TableSpec(
     "gold.dim_risk_history",

@@ -1,6 +1,5 @@
 """Packing the small files that micro-batches leave behind into few large ones."""
 
-import math
 from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import accumulate
@@ -19,13 +18,17 @@ _FILES_PER_CORE_AND_COMMIT = 16
 
 
 def file_inventory(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` per ``partition``, from a listing alone."""
+    """Per ``partition``, its data ``files``, their ``bytes`` and the ``writes`` that left them, from a listing alone."""
     table = warehouse[spec].create()
     reader = warehouse.spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
     with table.exclusive():
         files = reader.load(str(warehouse.folder_of(spec)))
     partition = F.regexp_extract("path", r"=([^/]*)/[^/]*$", 1).alias("partition")
-    return files.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    # Spark puts the id of a write into the names of all its files.
+    write_id = F.regexp_extract("path", r"/part-\d+-([0-9a-f-]{36})[^/]*$", 1)
+    return files.groupBy(partition).agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes"), F.count_distinct(write_id).alias("writes")
+    )
 
 
 def compact(
@@ -63,11 +66,15 @@ def packing_statement(table: CatalogTable, target_bytes: int) -> str:
 
 
 def _wanted_file_counts(warehouse: Warehouse, spec: TableSpec, target_bytes: int) -> dict[str, int]:
-    """How many files each partition should have whose files are on average under half the target."""
+    """How many files each partition should have that has more than its bytes need.
+
+    A partition that one write has filled with files of at least half the target is not worth another.
+    """
+    files, needed = F.col("files"), F.ceil(F.col("bytes") / target_bytes)
+    packed = (F.col("writes") == 1) & (F.col("bytes") / files >= target_bytes / 2)
     with warehouse[spec].exclusive():
-        inventory = file_inventory(warehouse, spec)
-        small = inventory.where((F.col("files") > 1) & (F.col("bytes") / F.col("files") < target_bytes / 2)).collect()
-    return {row.partition: math.ceil(row.bytes / target_bytes) for row in sorted(small)}
+        scattered = file_inventory(warehouse, spec).where((files > needed) & ~packed)
+        return dict(sorted(scattered.select("partition", needed).collect()))
 
 
 def _in_groups(file_counts: Mapping[str, int], files_per_group: int) -> Iterator[dict[str, int]]:

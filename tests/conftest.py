@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the extracts that they read."""
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,11 +13,23 @@ from tallylake.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.rows import write_extract
 
+# The tests run thousands of tiny Spark jobs, for which the JVM should start work quickly rather than optimise it.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:MetaspaceSize=512m",
+    # Hadoop starts a process for each local file that it creates.
+    *(["-Djdk.lang.Process.launchMechanism=VFORK", "-XX:+UseTransparentHugePages"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -16,6 +16,7 @@ from tallylake.plans.extract import DEMO_SALT, INPUT_COLUMNS
 
 Row = dict[str, object]
 
+SALT = DEMO_SALT
 ANN, BOB = "1000000000001", "1000000000002"
 NOON = datetime(2026, 3, 2, 12, tzinfo=UTC)
 
@@ -29,7 +30,7 @@ def after(seconds: float = 0, days: int = 0, start: datetime = NOON) -> datetime
     return start + timedelta(days=days, seconds=seconds)
 
 
-def hashed(text: str, salt: str = DEMO_SALT) -> str:
+def hashed(text: str, salt: str = SALT) -> str:
     return hashlib.sha256((salt + text).encode()).hexdigest()
 
 
@@ -142,6 +143,10 @@ def frame(name: str, rows: Sequence[Row]) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow_table(name, rows))
 
 
+def payments(*rows: Row) -> DataFrame:
+    return frame("bronze_payments", rows)
+
+
 def write_extract(folder: Path, **tables: Sequence[Row]) -> str:
     """Write an extract in which the tables that aren't given are empty."""
     folder.mkdir(exist_ok=True)

@@ -1,8 +1,10 @@
 """Reading and comparing results."""
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import DEFAULT, patch
 
 import duckdb
 import pyarrow as pa
@@ -66,6 +68,23 @@ def data_files(warehouse: Warehouse, spec: TableSpec) -> dict[str, set[str]]:
     return {folder.name.partition("=")[2]: {file.name for file in folder.glob("*.parquet")} for folder in folders}
 
 
+def untouched(before: dict[str, set[str]], warehouse: Warehouse, spec: TableSpec) -> list[str]:
+    """The partitions that still have exactly the files of an earlier :func:`data_files`."""
+    return sorted(name for name, files in data_files(warehouse, spec).items() if files == before.get(name))
+
+
+class Crash(Exception):
+    """Stands for the death of an application."""
+
+
+@contextmanager
+def crashing(owner: object, method: str, after_calls: int = 0) -> Iterator[None]:
+    """Expect a block to stop at a call of the method, once so many earlier calls have gone through."""
+    outcomes = [DEFAULT] * after_calls + [Crash]
+    with patch.object(owner, method, wraps=getattr(owner, method), side_effect=outcomes), pytest.raises(Crash):
+        yield
+
+
 def forget_last_commit(warehouse: Warehouse) -> None:
     """Leave each stream's checkpoint as a crash does that comes after a batch's writes and before its commit."""
     for commits in Path(str(warehouse.checkpoints)).glob("*/commits"):

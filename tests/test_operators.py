@@ -95,7 +95,7 @@ def test_covering_versions_with_overlaps_gaps_and_inverted_ends(events, few):
     rows = [(key, after(start), None if end is None else after(end), n) for n, (key, start, end) in enumerate(spans)]
     result = covering_versions(timed(events), "key", "time", table("key valid_from valid_to version", rows), few)
     covering = [
-        [n for n, (other, start, end) in enumerate(spans) if other == key and start <= at and (end is None or at <= end)]
+        [n for n, (of, start, end) in enumerate(spans) if of == key and start <= at and (end is None or at <= end)]
         for _, key, at, _ in events
     ]
     expected = [(number, len(found), max(found, default=None)) for number, found in enumerate(covering)]
@@ -127,7 +127,8 @@ def test_clipping_repeats_until_no_outlier_is_left(values_per_task):
     assert_close(values(clip_high_outliers(rows, "key", "amount", values_per_task=values_per_task)), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_links():
+@pytest.mark.parametrize("few_edges", [0, 10_000], ids=["contraction alone", "remainder in one task"])
+def test_components_of_a_long_chain_a_hub_and_scattered_links(few_edges):
     chance = random.Random(9)
     chain = [(node, node + 1) for node in range(400)]
     hub = [(1000, leaf) for leaf in range(1001, 1300)]
@@ -138,7 +139,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links():
         joined = edge.union(*(group for group in expected if group & edge))
         expected = [group for group in expected if not group & edge] + [joined]
     found = defaultdict(list)
-    for node, component in values(connected_components(table("a b", edges)), "node", "component"):
+    for node, component in values(connected_components(table("a b", edges), few_edges), "node", "component"):
         found[component].append(node)
     assert sorted(found.values()) == sorted(map(sorted, expected))
     assert all(component in members for component, members in found.items())
