@@ -1,14 +1,16 @@
-"""Strict reading and lossless writing of JSON message payloads."""
+"""Strict reading and lossless writing of JSON message payloads.
 
-from collections.abc import Callable, Mapping
+The readers are put together as SQL text, since as columns each would take a thousand calls to the JVM.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallylake.functions import ColumnOrName
-from tallylake.functions.measures import finite
 
-_READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+_READ_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -22,85 +24,84 @@ def encode(*columns: ColumnOrName) -> Column:
     return F.to_json(F.struct(*columns), _WRITE_OPTIONS)
 
 
-def decode(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
+def decode(column: str, fields: Mapping[str, str]) -> Column:
     """Parse a payload into a struct of the declared string, double, bigint and boolean fields.
 
     A field is null if it is absent, has another JSON type or isn't finite; of a repeated name the last
     counts. All fields are null unless the text is exactly one JSON object.
     """
-
-    def narrowed(loose: Column) -> Column:
-        return F.struct(*(_narrowed(loose[name], kind).alias(name) for name, kind in fields.items()))
-
-    def cleaned(values: Column) -> Column:
-        kept = {name: finite(values[name]) if kind == "double" else values[name] for name, kind in fields.items()}
-        return F.struct(*(value.alias(name) for name, value in kept.items()))
-
     # After a fault Spark's partial result may hold an earlier value of a repeated name. Those few
     # payloads are read again as variants, which accept any value but take three times as long.
     as_variants = {name: "string" if kind == "string" else "variant" for name, kind in fields.items()}
-    second_reading = _let(_let(_envelope(text, _struct_of(as_variants)), _only_object), narrowed)
-    values = _let(
-        _envelope(text, _struct_of(fields)),
-        lambda parsed: F.when(parsed["fault"].isNull(), _only_object(parsed)).otherwise(second_reading),
-    )
-    return _let(values, cleaned)
+    narrowed = _struct({name: _narrowed(f"_loose.`{name}`", kind) for name, kind in fields.items()})
+    second_reading = _let("_loose", _whole_object(column, _struct_type(as_variants)), narrowed)
+    either_reading = f"if(_first.fault IS NULL, {_only_object('_first')}, {second_reading})"
+    values = _let("_first", _envelope(column, _struct_type(fields)), either_reading)
+    cleaned = _struct({name: _finite(f"_read.`{name}`", kind) for name, kind in fields.items()})
+    return F.expr(_let("_read", values, cleaned))
 
 
-def top_level_entries(text: ColumnOrName) -> Column:
+def top_level_entries(column: str) -> Column:
     """The ``(key, value)`` pairs of a payload, the last of each name; null unless it is one whole object."""
-    return _let(_let(_envelope(text, "map<string, variant>"), _only_object), _last_entries)
+    last_entries = """
+        if(size(array_distinct(map_keys(_members))) = size(_members),
+           map_entries(_members),
+           filter(reverse(map_entries(_members)),
+                  (_entry, _index) -> array_position(reverse(map_keys(_members)), _entry.key) = _index + 1))"""
+    return F.expr(_let("_members", _whole_object(column, "map<string, variant>"), last_entries))
 
 
-def json_type(value: ColumnOrName) -> Column:
+def json_type(column: str) -> Column:
     """Name the JSON type of a variant: string, number, boolean, null, object or array."""
-    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
-    lookup = F.create_map(*(F.lit(word) for pair in names.items() for word in pair))
-    family = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    return F.coalesce(F.try_element_at(lookup, family), F.lit("number"))
+    return F.expr(_json_type(f"`{column}`"))
 
 
-def _envelope(text: ColumnOrName, object_type: str) -> Column:
+def _envelope(column: str, object_type: str) -> str:
     """Parse text inside an envelope.
 
     ``from_json`` stops at the end of the first value and ignores what follows. Here the payload has to be
     read to its end before the closing field can be reached.
     """
-    return F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        f"body array<{object_type}>, closed boolean, fault string",
-        _READ_OPTIONS,
-    )
+    enclosed = f"""concat('{{"body":[', `{column}`, '],"closed":true}}')"""
+    return f"from_json({enclosed}, 'body array<{object_type}>, closed boolean, fault string', {_READ_OPTIONS})"
+
+
+def _only_object(envelope: str) -> str:
+    return f"if({envelope}.closed AND size({envelope}.body) = 1, {envelope}.body[0], NULL)"
 
 
-def _only_object(envelope: Column) -> Column:
-    return F.when(envelope["closed"] & (F.size(envelope["body"]) == 1), envelope["body"][0])
+def _whole_object(column: str, object_type: str) -> str:
+    return _let("_envelope", _envelope(column, object_type), _only_object("_envelope"))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Pass a value through a lambda, so that it is computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _let(name: str, value: str, use: str) -> str:
+    """Pass a value through a lambda, so that it is computed once however often ``use`` refers to its name."""
+    return f"transform(array({value}), {name} -> {use})[0]"
 
 
-def _struct_of(fields: Mapping[str, str]) -> str:
+def _struct(values: Mapping[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in values.items()) + ")"
+
+
+def _struct_type(fields: Mapping[str, str]) -> str:
     return "struct<" + ", ".join(f"`{name}` {kind}" for name, kind in fields.items()) + ">"
 
 
-def _narrowed(value: Column, kind: str) -> Column:
+def _json_type(variant: str) -> str:
+    names = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
+    family = f"substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)"
+    return f"coalesce(try_element_at({names}, {family}), 'number')"
+
+
+def _narrowed(variant: str, kind: str) -> str:
     if kind == "string":
-        return value
+        return variant
     if kind == "double":
-        return F.when(json_type(value) == "number", value.cast("string").try_cast("double"))
+        return f"if({_json_type(variant)} = 'number', try_cast(CAST({variant} AS string) AS double), NULL)"
     if kind in ("bigint", "boolean"):
-        return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))
+        return f"if(schema_of_variant({variant}) = '{kind.upper()}', try_cast({variant} AS {kind}), NULL)"
     raise ValueError(f"payload fields cannot be of type {kind}")
 
 
-def _last_entries(members: Column) -> Column:
-    names, entries = F.map_keys(members), F.map_entries(members)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(names), entry["key"]) == index + 1
-
-    all_differ = F.size(F.array_distinct(names)) == F.size(names)
-    return F.when(all_differ, entries).otherwise(F.filter(F.reverse(entries), is_last))
+def _finite(value: str, kind: str) -> str:
+    return f"if(abs({value}) < double('infinity'), {value}, NULL)" if kind == "double" else value

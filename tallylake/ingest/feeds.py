@@ -58,10 +58,14 @@ class Feed:
         parsers = {name: _SENT_AS_TEXT[kind] for name, kind in self.fields.items() if kind in _SENT_AS_TEXT}
         values = F.struct(*self.fields, *(parse(name).alias(f"parsed_{name}") for name, parse in parsers.items()))
         reason = F.coalesce(*(F.when(F.expr(rule.condition), rule.reason) for rule in self.rules))
-        typed = (F.col(f"parsed_{name}" if name in parsers else name).alias(name) for name in self.fields)
+        typed = (F.col(f"parsed_{name}").alias(name) if name in parsers else name for name in self.fields)
         checked = _evaluated_once(self.read(messages, text), messages.columns, values)
         return checked.select(*messages.columns, *typed, reason.alias("rejection_reason"))
 
+    def triage(self, messages: DataFrame) -> DataFrame:
+        """As :meth:`validate`, but only rejects keep their ``payload``, which halves what a batch has to cache."""
+        return self.validate(messages).withColumn("payload", F.expr("if(rejection_reason IS NULL, NULL, payload)"))
+
     def valid(self, messages: DataFrame, text: str = "payload") -> DataFrame:
         """The messages that pass every rule, with their typed fields."""
         return accepted(self.validate(messages, text))

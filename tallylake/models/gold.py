@@ -33,8 +33,8 @@ def ticker_dimension(companies: DataFrame) -> DataFrame:
 def payment_fact(payments: DataFrame, risk: DataFrame) -> DataFrame:
     """Each payment with the tier of the dimension row that covers its time, both ends included.
 
-    The dimension grows with the customers, so there is no broadcast hint. Pass it as a stored table:
-    Spark then broadcasts it while it is small, and beyond that splits a busy sender's partition.
+    Pass the dimension as a stored table. Once it is too large to broadcast, Spark can then split a busy
+    sender's partition of the join.
     """
     covers = F.col("event_timestamp").between(F.col("valid_from"), utc_instant("valid_to"))
     matched = payments.join(risk, (F.col(SENDER) == F.col("customer_hash")) & covers)

@@ -33,11 +33,13 @@ class Refresh:
     """Rebuilds stored models. Each step reads the stored tables it depends on and replaces its own.
 
     A step can therefore be retried alone, and one that fails leaves its previous build in place.
+    ``broadcast_customers`` is the most rows of the customer dimension, about 150 bytes each, to broadcast.
     """
 
     warehouse: Warehouse
     thresholds: RiskThresholds = STANDARD_THRESHOLDS
     keep_corrections: bool = False
+    broadcast_customers: int = 250_000
     built: dict[str, TableSpec] = field(default_factory=dict, init=False)
     verdict: Verdict | None = field(default=None, init=False)
 
@@ -90,7 +92,10 @@ class Refresh:
         return self._store("dim_ticker", DIM_TICKER, gold.ticker_dimension(companies))
 
     def fct_payments(self, payments: DataFrame, risk: DataFrame) -> Table:
-        return self._store("fct_payments", FCT_PAYMENTS, gold.payment_fact(payments, risk))
+        # A broadcast leaves the payments in Silver's date partitions, so the fact needs no shuffle at all.
+        is_small = risk.count() <= self.broadcast_customers
+        fact = gold.payment_fact(payments, F.broadcast(risk) if is_small else risk)
+        return self._store("fct_payments", FCT_PAYMENTS, fact, keep_layout=is_small)
 
     def fct_daily_returns(self, prices: DataFrame, tickers: DataFrame) -> Table:
         return self._store("fct_daily_returns", FCT_DAILY_RETURNS, gold.daily_returns(prices, tickers))
@@ -109,8 +114,8 @@ class Refresh:
     def _read(self, spec: TableSpec) -> DataFrame:
         return self.warehouse[spec].read()
 
-    def _store(self, step: str, spec: TableSpec, rows: DataFrame) -> Table:
-        self.warehouse[spec].replace(rows)
+    def _store(self, step: str, spec: TableSpec, rows: DataFrame, keep_layout: bool = False) -> Table:
+        self.warehouse[spec].replace(rows, keep_layout=keep_layout)
         self.built[step] = spec
         log.info("rebuilt %s", spec.name)
         return self.warehouse[spec]

@@ -58,16 +58,16 @@ def _clip_in_one_sweep(counts: DataFrame, key: str, sigmas: float) -> DataFrame:
 
 
 def _clip_pass_by_pass(counts: DataFrame, key: str, sigmas: float) -> DataFrame:
-    outcome = F.col("outcome")
+    outcome, aggregate = F.col("outcome"), _outcome().alias("outcome")
     unfinished = _is_outlier(outcome["highest"], outcome, sigmas)
+    survives = (F.col("value") <= outcome["highest"]) & ~_is_outlier(F.col("value"), outcome, sigmas)
     remaining, finished = counts, []
     while True:
-        state = materialize(remaining.groupBy(key, "total").agg(_outcome().alias("outcome")))
+        state = materialize(remaining.groupBy(key, "total").agg(aggregate))
         finished.append(state.where(~unfinished).withColumn("passes", F.lit(len(finished))))
         active = state.where(unfinished).select(key, "outcome")
         if active.isEmpty():
             return _flattened(reduce(DataFrame.unionByName, finished), key)
-        survives = (F.col("value") <= outcome["highest"]) & ~_is_outlier(F.col("value"), outcome, sigmas)
         remaining = counts.join(active, key).where(survives)
 
 

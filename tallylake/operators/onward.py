@@ -1,7 +1,8 @@
 """Breadth-first search along transfers that follow each other in time.
 
-Pairing every transfer into a node with every later transfer out of it is quadratic at a busy node.
-Instead each arrival opens a period, and each departure takes the least origin among the open periods.
+Pairing every transfer into a node with every later transfer out of it is quadratic at a busy node, so a
+hop is a plain join only while no node has more than a few arrivals. Otherwise each arrival opens a
+period, and each departure takes the least origin among the open periods.
 """
 
 from itertools import count
@@ -15,12 +16,13 @@ from tallylake.operators.running import SLICE_SECONDS, Running, running
 from tallylake.sources.scratch import materialize, scratch_folder
 
 
-def reach_onward(transfers: DataFrame, within_seconds: int) -> DataFrame:
+def reach_onward(transfers: DataFrame, within_seconds: int, few: int = 32) -> DataFrame:
     """Find all transfers that a chain of any length leads to from an origin.
 
     ``transfers`` has a unique ``id``, ``source``, ``target``, ``time`` and ``is_origin``. A transfer follows
     another if it leaves that one's target strictly later, by at most ``within_seconds``. The result has
-    ``id``, the fewest ``hops`` from any origin, and the least ``origin`` id at that distance.
+    ``id``, the fewest ``hops`` from any origin, and the least ``origin`` id at that distance. ``few`` is
+    the most arrivals that a departure is ever joined with; it affects only the speed.
     """
     spark = transfers.sparkSession
     transfers = transfers.select("id", "source", "target", F.unix_micros("time").alias("at"), "is_origin")
@@ -33,15 +35,22 @@ def reach_onward(transfers: DataFrame, within_seconds: int) -> DataFrame:
         found.withColumn("hops", F.lit(hops)).write.parquet(f"{folder}/{hops}")
         reached = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
         frontier = spark.read.schema(schema).parquet(f"{folder}/{hops}")
-        if frontier.isEmpty():
+        arrivals = frontier.selectExpr("target AS source", "at", "origin").dropna(subset="source")
+        busiest = arrivals.groupBy("source").count().orderBy("count", ascending=False).first()
+        if not busiest:
             return reached.select("id", "hops", "origin")
-        arrivals = frontier.select(F.col("target").alias("source"), "at", "origin")
-        candidates = departures.join(per_key(arrivals, ["source"]), "source", "left_semi")
-        found = _followers(arrivals, candidates.join(reached, "id", "left_anti"), within_seconds * MICROS)
+        followers = _followers_by_join if busiest["count"] <= few else _followers_by_sweep
+        found = followers(arrivals, departures, within_seconds * MICROS).join(reached, "id", "left_anti")
 
 
-def _followers(arrivals: DataFrame, departures: DataFrame, period: int) -> DataFrame:
-    """The departures that fall in the period after some arrival, each with the least such origin.
+def _followers_by_join(arrivals: DataFrame, departures: DataFrame, period: int) -> DataFrame:
+    """The departures that fall in the period after some arrival, each with the least such origin."""
+    paired = departures.join(arrivals.withColumnRenamed("at", "arrived"), "source")
+    return _with_least_origin(paired.where(f"at - arrived BETWEEN 1 AND {period}"))
+
+
+def _followers_by_sweep(arrivals: DataFrame, departures: DataFrame, period: int) -> DataFrame:
+    """The same rows as :func:`_followers_by_join`, without any pairs.
 
     Time is cut into blocks as long as the period, so a period covers the end of one block and the start
     of the next. The first part is a running minimum forward in time, the second one backward.
@@ -51,8 +60,9 @@ def _followers(arrivals: DataFrame, departures: DataFrame, period: int) -> DataF
         return F.stack(F.lit(2), F.lit(1), forward, F.lit(-1), backward).alias("direction", "edge")
 
     at = F.col("at")
+    candidates = departures.join(per_key(arrivals, ["source"]), "source", "left_semi")
     marks = arrivals.select("source", "origin", both_directions(at + 1, at + period)).unionByName(
-        departures.select("*", both_directions(at, at)), allowMissingColumns=True
+        candidates.select("*", both_directions(at, at)), allowMissingColumns=True
     )
     position = F.col("direction") * F.col("edge")
     swept = running(
@@ -62,4 +72,8 @@ def _followers(arrivals: DataFrame, departures: DataFrame, period: int) -> DataF
         floor_div(position, SLICE_SECONDS * MICROS),
         {"origin": Running(F.min, "origin")},
     )
-    return swept.dropna(subset=["id", "origin"]).groupBy("id", "target", "at").agg(F.min("origin").alias("origin"))
+    return _with_least_origin(swept.dropna(subset=["id", "origin"]))
+
+
+def _with_least_origin(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("id", "target", "at").agg(F.min("origin").alias("origin"))

@@ -41,7 +41,7 @@ def ingest_prices_overwrite(spark: SparkSession, data_dir: str, *, output: str |
     """Load the price log as one batch that replaces whole trading days and then applies corrections."""
     extract = Extract(spark, data_dir, output)
     table = extract.stored("bronze_prices")
-    with cached(PRICE_FEED.validate(extract.messages("price_messages"))) as checked:
+    with cached(PRICE_FEED.triage(extract.messages("price_messages"))) as checked:
         prices.reload_trading_days(extract.warehouse, checked, Run(), _WHOLE_LOG)
     return table.read()
 

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -24,6 +26,7 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in tuning settings that the user has left unset. None of them affects a result."""
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # Unlike INT96, these timestamps carry statistics, so time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -32,7 +35,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         # A small batch that touches many dates should still be written by several tasks.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # List partition folders in one wave of tasks rather than one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # Deduplication state outgrows the executors' heaps.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -42,6 +45,10 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # A Spark job that lists folders has no other machines to turn to.
         defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # Spark's fixed 200 would leave a large cluster idle and is needlessly many for one machine.
+        partitions = 4 * cores if is_local(spark) else max(4 * cores, 200)
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

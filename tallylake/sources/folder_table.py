@@ -7,7 +7,6 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
 from tallylake.sources.files import SharedPath
 from tallylake.sources.lease import lease
@@ -95,5 +94,5 @@ class FolderTable(Table):
 
     def _no_rows(self) -> DataFrame:
         """An empty table that the optimizer knows to be empty, so that it drops the joins and unions around it."""
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema]
-        return self.spark.range(0).select(nulls).limit(0)
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self._stored_schema)
+        return self.spark.range(0).selectExpr(*nulls).limit(0)

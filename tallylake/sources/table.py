@@ -165,26 +165,24 @@ class Table(ABC):
                 rows = rows.join(written, [rows[name].eqNullSafe(written[name]) for name in key], "left_anti")
             self.append(rows.withColumn("batch_id", F.lit(batch.number)))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, *, keep_layout: bool = False) -> None:
         """Make ``rows`` the whole content of the table, or of the named partitions.
 
-        The old files stay until all new ones are written, so a failed job changes nothing.
+        The old files stay until all new ones are written, so a failed job changes nothing. With
+        ``keep_layout`` the rows are not shuffled, and each task writes a file per partition that it holds.
         """
+        rows = self._conformed(rows) if keep_layout else self._arranged(rows)
         with self.exclusive():
-            self._overwrite(self._arranged(rows), self.partitions() if partitions is None else partitions)
+            self._overwrite(rows, self.partitions() if partitions is None else partitions)
 
     def rewrite(
         self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], *, keep_layout: bool = False
     ) -> None:
-        """Replace the named partitions by ``change`` of their rows, which must fall in these partitions.
-
-        With ``keep_layout``, each task of the changed rows writes its own file.
-        """
+        """:meth:`replace` the named partitions by ``change`` of their rows, which must fall in these partitions."""
         if not partitions:
             return
         with self.exclusive():
-            rows = change(self.read(partitions, lineage=True))
-            self._overwrite(self._conformed(rows) if keep_layout else self._arranged(rows), partitions)
+            self.replace(change(self.read(partitions, lineage=True)), partitions, keep_layout=keep_layout)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Put each change in place of the rows with its key. The key must determine the partition."""
@@ -196,16 +194,16 @@ class Table(ABC):
         return rows if self.spec.partitioning is WHOLE else rows.hint("rebalance", self.partition_column)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        return rows.select([self._stored_value(field, given).alias(field.name) for field in self._stored_schema])
-
-    def _stored_value(self, field: StructField, given: set[str]) -> Column:
-        derive = self.spec.partitioning.derive
-        if derive and field.name == self.partition_column:
-            return derive()
-        if field.name not in self.columns and field.name not in given:
-            return F.lit(None).cast(field.dataType)
-        value = F.col(field.name).cast(field.dataType)
-        if field.nullable:
-            return value
-        return F.coalesce(value, F.raise_error(f"{self.spec.name}.{field.name} must not be null"))
+        """Give rows the stored schema, with nulls for absent lineage and an error for a forbidden null."""
+        if derive := self.spec.partitioning.derive:
+            rows = rows.withColumn(self.partition_column, derive())
+        expected = {*self.columns, *rows.columns}
+
+        def stored(field: StructField) -> str:
+            source = f"`{field.name}`" if field.name in expected else "NULL"
+            value = f"CAST({source} AS {field.dataType.simpleString()})"
+            if not field.nullable:
+                value = f"coalesce({value}, raise_error('{self.spec.name}.{field.name} must not be null'))"
+            return f"{value} AS `{field.name}`"
+
+        return rows.selectExpr(*map(stored, self._stored_schema))

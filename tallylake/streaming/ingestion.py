@@ -74,7 +74,7 @@ def start_payment_ingestion(
         if after_batch:
             after_batch(batch)
 
-    return start_stream(warehouse, "payments", PAYMENT_FEED.validate(messages), load, trigger)
+    return start_stream(warehouse, "payments", PAYMENT_FEED.triage(messages), load, trigger)
 
 
 def start_price_ingestion(
@@ -93,7 +93,7 @@ def start_price_ingestion(
     def load(checked: DataFrame, batch: Batch) -> None:
         store(warehouse, checked, run, batch)
 
-    return start_stream(warehouse, "prices", PRICE_FEED.validate(messages), load, trigger)
+    return start_stream(warehouse, "prices", PRICE_FEED.triage(messages), load, trigger)
 
 
 def screening_report(warehouse: Warehouse) -> DataFrame:

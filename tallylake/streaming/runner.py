@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.session import is_local, overridden
+from tallylake.session import SHUFFLE_PARTITIONS, is_local, overridden
 from tallylake.sources.scratch import cached
 from tallylake.sources.table import Batch
 from tallylake.sources.warehouse import Warehouse
@@ -16,8 +16,6 @@ Trigger = Mapping[str, str | bool]
 EVERY_30_SECONDS: Trigger = {"processingTime": "30 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def start_stream(
     warehouse: Warehouse,
@@ -42,8 +40,8 @@ def start_stream(
         resuming = False
 
     # State partitions are never merged, and Spark's default of 200 is far too many for one machine.
-    default = spark.sparkContext.defaultParallelism if is_local(spark) else spark.conf.get(_SHUFFLE_PARTITIONS)
-    with overridden(spark, _SHUFFLE_PARTITIONS, spark.conf.get(_SHUFFLE_PARTITIONS, str(default))):
+    default = spark.sparkContext.defaultParallelism if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    with overridden(spark, SHUFFLE_PARTITIONS, spark.conf.get(SHUFFLE_PARTITIONS, str(default))):
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", str(checkpoint)).start()
 

@@ -18,7 +18,7 @@ _FILES_PER_CORE_AND_COMMIT = 16
 
 
 def file_inventory(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """Per ``partition``, its data ``files``, their ``bytes`` and the ``writes`` that left them, from a listing alone."""
+    """Per ``partition``, its data ``files``, their ``bytes`` and the ``writes`` that left them. Reads no row."""
     table = warehouse[spec].create()
     reader = warehouse.spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
     with table.exclusive():

@@ -39,6 +39,14 @@ def test_a_failed_model_stops_the_refresh_and_a_retry_doubles_nothing(warehouse,
     assert (counts.pop("silver_prices"), list(counts.values())) == (2, [1] * 6)
 
 
+def test_the_fact_is_the_same_whether_or_not_the_dimension_is_broadcast(warehouse):
+    bronze = payments(payment("a"), payment("b", after(days=1)), payment("c", sender=BOB, amount_thb=2000.0))
+    for limit in (1, 2):
+        fact = Refresh(warehouse, broadcast_customers=limit).payments_to_gold(bronze).read()
+        assert values(fact, "transaction_id", "risk_tier") == [("a", "LOW"), ("b", "LOW"), ("c", "MEDIUM")]
+        assert [len(files) for files in data_files(warehouse, FCT_PAYMENTS).values()] == [1, 1]
+
+
 def test_an_unknown_layer_is_refused(warehouse, inputs):
     with pytest.raises(ValueError, match="platinum"):
         Refresh(warehouse).run(*inputs, ["platinum"])

@@ -145,7 +145,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(few_edges):
     assert all(component in members for component, members in found.items())
 
 
-def test_onward_search_finds_the_fewest_hops_and_the_least_origin():
+@pytest.mark.parametrize("few", [0, 1000], ids=["by sweep", "by join"])
+def test_onward_search_finds_the_fewest_hops_and_the_least_origin(few):
     chance = random.Random(13)
     nodes, period = [None, *"hhhh", *"abcdefgijklm"], 1500
     transfers = [
@@ -162,7 +163,7 @@ def test_onward_search_finds_the_fewest_hops_and_the_least_origin():
         if routes:
             reached.setdefault(number, min(routes))
     rows = [(number, source, target, after(second), origin) for number, source, target, second, origin in transfers]
-    result = reach_onward(table("id source target time is_origin", rows), period)
+    result = reach_onward(table("id source target time is_origin", rows), period, few)
     assert values(result, "id", "hops", "origin") == sorted((number, *route) for number, route in reached.items())
     assert max(reached.values())[0] >= 3
 
