@@ -1,5 +1,6 @@
 """Jobs that find, group, trace and predict fraud in stored payments."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tallylake.sources.scratch import materialize
 
 _TRAINING_ENDS = datetime(2026, 4, 13, tzinfo=UTC)
 
+log = logging.getLogger(__name__)
+
 
 def velocity_bursts(spark: SparkSession, data_dir: str, *, rule: VelocityBurst = VELOCITY_BURST) -> DataFrame:
     """Flag the payments made while their sender paid eight or more receivers within 90 seconds."""
@@ -75,7 +78,9 @@ def fraud_classifier(
     extract.warehouse.save_model("fraud_detector", model)
     scored = classifiers.with_fraud_score(model, later)
     scores = materialize(scored.select("transaction_id", "fraud_score", "predicted_anomaly", "is_anomaly"))
-    extract.warehouse[classifiers.DETECTOR_METRICS].replace(classifiers.detector_metrics(scores))
+    metrics = extract.warehouse[classifiers.DETECTOR_METRICS]
+    metrics.replace(classifiers.detector_metrics(scores))
+    log.info("fraud detector on the held-out payments: %s", metrics.read().first().asDict())
     return scores
 
 

@@ -77,10 +77,13 @@ def _sorted_segments(log: SharedPath, workspace: SharedPath, order: str, files:
     messages = log.spark.read.schema(MESSAGE_COLUMNS).parquet(str(log))
     messages.repartitionByRange(files, order, "message_id").write.parquet(str(segments))
     names = sorted(segments.names("part-*"), key=lambda name: int(name.split("-")[1]))
-    positions = {name: position for position, name in enumerate(names, start=1)}
-    for name, position in positions.items():
-        (segments / name).set_modification_time(position)
-    if segments.modification_times("part-*") != positions:
-        raise OSError(f"{workspace} ignores file times, as object stores do; keep the checkpoints on HDFS or NFS")
+    for position, name in enumerate(names, start=1):
+        # An object store ignores a time that is set, but dates a file anew when it is renamed.
+        numbered = segments / f"{position:09d}.parquet"
+        (segments / name).rename(numbered)
+        numbered.set_modification_time(position)
+    times = [time for _, time in sorted(segments.modification_times("*.parquet").items())]
+    if times != sorted(times):
+        raise OSError(f"the files in {segments} could not be dated in the order of the log")
     (segments / _COMPLETE).touch()
     return segments

@@ -16,7 +16,7 @@ from tallylake.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 from tallylake.tables import SENDER
 
 PROFILE_VERSIONS = TableSpec(
-    "live.customer_profiles", profiles.PROFILE_COLUMNS, by_hash("customer_hash"), lineage="batch_id bigint"
+    "live.customer_profile_versions", profiles.PROFILE_COLUMNS, by_hash("customer_hash"), lineage="batch_id bigint"
 )
 
 
