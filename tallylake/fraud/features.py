@@ -16,7 +16,7 @@ from tallylake.tables import MERCHANT_CATEGORIES, SENDER
 # Trees only compare, so a value below all real ones marks a feature as unknown.
 _UNKNOWN = -1e6
 _SPANS_IN_SECONDS = (2, 10, 30, 90)
-_DELIVERIES_BACK = (1, 2, 3, 5, 8)
+_DELIVERY_GAPS = {f"to_delivery_{back}": back for back in (1, 2, 3, 5, 8)}
 
 
 def from_past(payments: DataFrame) -> DataFrame:
@@ -43,24 +43,26 @@ def sender_habits(payments: DataFrame) -> DataFrame:
 
 
 def delivery_slice() -> Column:
-    """The stretch of event time within which :func:`from_deliveries` looks back."""
+    """The stretch of event time within which :func:`with_delivery_gaps` looks back."""
     return slot_of("event_timestamp", SLICE_SECONDS)
 
 
-def from_deliveries(payments: DataFrame, habits: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``features`` that use only stored habits and the payments delivered earlier in ``order``.
+def with_delivery_gaps(payments: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add how far in time each payment, given once, lies from some that were delivered before it in ``order``.
 
     Looking back within one slice of event time keeps a busy sender spread over many tasks, and keeps a
     late payment from hiding a burst.
     """
     delivered = Window.partitionBy(SENDER, delivery_slice()).orderBy(*order)
-    distances = {
-        f"to_delivery_{back}": F.abs(seconds_between(F.lag("event_timestamp", back).over(delivered), "event_timestamp"))
-        for back in _DELIVERIES_BACK
-    }
-    described = payments.withColumns(distances).join(habits, SENDER, "left")
+    earlier = {name: F.lag("event_timestamp", back).over(delivered) for name, back in _DELIVERY_GAPS.items()}
+    return payments.withColumns({name: F.abs(seconds_between(at, "event_timestamp")) for name, at in earlier.items()})
+
+
+def from_deliveries(payments: DataFrame, habits: DataFrame) -> DataFrame:
+    """Add ``features`` to payments :func:`with_delivery_gaps`, using only those gaps and the stored habits."""
     surprise = F.col("to_delivery_1") * _daily_rate()
-    return described.select(*payments.columns, _vector(*_against_habits(), *distances, surprise))
+    vector = _vector(*_against_habits(), *_DELIVERY_GAPS, surprise)
+    return payments.join(habits, SENDER, "left").select(*payments.columns, vector)
 
 
 def _habits() -> dict[str, Running]:

@@ -35,15 +35,16 @@ def masking_by_run(bronze: DataFrame) -> DataFrame:
 def lineage(bronze: DataFrame) -> DataFrame:
     """For each payment that reaches Gold: the run and batch that supplied it, and its earlier deliveries."""
     at = F.col("ingestion_timestamp")
-    deliveries = bronze.groupBy(BRONZE_PAYMENTS.schema.fieldNames()).count()
-    traced = deliveries.groupBy("transaction_id").agg(
+    copies = bronze.groupBy("transaction_id")
+    # Counted apart, because a distinct count takes a second shuffle, which only ids and times need to go through.
+    counted = copies.agg(F.count("*").alias("bronze_rows"), F.count_distinct(at).alias("batch_count"))
+    traced = copies.agg(
         F.max(F.struct(at, "run_id", "is_pii_masked")).alias("source"),
         F.min(F.struct(at, "run_id")).alias("first"),
-        F.sum("count").alias("bronze_rows"),
-        F.count("*").alias("batch_count"),
         (F.min(_content()) != F.max(_content())).alias("was_restated"),
     )
-    return traced.where("source.is_pii_masked").select(
+    in_gold = traced.where("source.is_pii_masked")
+    return in_gold.join(counted, "transaction_id").select(
         "transaction_id",
         F.col("source.run_id").alias("source_run_id"),
         F.col("source.ingestion_timestamp").alias("source_ingested_at"),

@@ -60,7 +60,8 @@ def missing_days(bronze: DataFrame, tickers: DataFrame) -> DataFrame:
     series = in_order.partitionBy("ticker")
     # The calendar has one row per date, which bounds the broadcast whatever the number of tickers.
     bars = (
-        silver.newest_bars(bronze.join(tickers, "ticker", "left_semi"))
+        silver.newest_bars(bronze)
+        .join(tickers.select("ticker"), "ticker")
         .join(F.broadcast(calendar), "trade_date")
         .withColumn("bar_number", F.row_number().over(series))
         .where(~F.col("is_correction"))

@@ -18,6 +18,9 @@ _KEPT = """transaction_id string not null, message_id bigint not null, sender_na
 FIRST_DELIVERIES = TableSpec("live.first_deliveries", _KEPT, by_date_of("event_timestamp"), "batch_id bigint")
 TIMELY_DELIVERIES = TableSpec("live.timely_deliveries", _KEPT, by_date_of("event_timestamp"), "batch_id bigint")
 
+# The copies of one transaction are first thinned in this many separate groups.
+_COPY_GROUPS = 1024
+
 
 def first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
     """A stream, for update mode, of each transaction's first message, however much later the others come.
@@ -62,10 +65,16 @@ def start_bounded_deduplication(
 
     The price is completeness: payments behind the watermark are given up, which the query's progress
     reports as ``numRowsDroppedByWatermark``, and any copy within one micro-batch may be the one kept.
+    An id that returns with a new event time after its state has gone counts as another payment.
     """
     table = warehouse[TIMELY_DELIVERIES]
     masked = mask_personal_data(PAYMENT_FEED.valid(messages), salt).select(table.columns)
-    kept = with_guarded_watermark(masked, messages, watermark_seconds).dropDuplicatesWithinWatermark(["transaction_id"])
+    kept = (
+        with_guarded_watermark(masked, messages, watermark_seconds)
+        .withColumn("copy_group", F.pmod(F.xxhash64("message_id"), F.lit(_COPY_GROUPS)))
+        .dropDuplicatesWithinWatermark(["transaction_id", "copy_group"])
+        .dropDuplicatesWithinWatermark(["transaction_id"])
+    )
 
     def load(payments: DataFrame, batch: Batch) -> None:
         table.append_once(payments, batch, ["transaction_id"])

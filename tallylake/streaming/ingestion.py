@@ -110,9 +110,18 @@ def _log_screening(warehouse: Warehouse, screened: DataFrame, batch: Batch) -> N
 
 
 def _screened(checked: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add each message's ``outcome`` and, if it is suppressed, the ``person`` on whose behalf."""
-    valid = F.col("rejection_reason").isNull()
+    """Add each message's ``outcome`` and, if it is suppressed, the ``person`` on whose behalf.
+
+    An invalid message that names such a person is still a reject, but loses its text.
+    """
+    valid, forgotten = F.col("rejection_reason").isNull(), F.col("person").isNotNull()
     applies = (F.col("sender_national_id") == F.col("national_id")) & (F.col("requested_at") <= F.col("arrived_at"))
-    outcome = F.when(~valid, "rejected").when(F.col("person").isNotNull(), "suppressed").otherwise("stored")
-    matched = checked.join(people(requests), applies & valid, "left").select(*checked.columns, "person")
-    return matched.withColumns({"outcome": outcome, "arrival_date": utc_date("arrived_at")})
+    matched = checked.join(people(requests), applies, "left").select(*checked.columns, "person")
+    return matched.withColumns(
+        {
+            "outcome": F.when(~valid, "rejected").when(forgotten, "suppressed").otherwise("stored"),
+            "person": F.when(valid, F.col("person")),
+            "payload": F.when(~forgotten, F.col("payload")),
+            "arrival_date": utc_date("arrived_at"),
+        }
+    )

@@ -29,15 +29,16 @@ SENDER_HABITS = TableSpec(
     first_seen timestamp not null, last_seen timestamp not null""",
 )
 
-_INPUTS = ("transaction_id", SENDER, "event_timestamp", "amount_thb", "merchant_category", "is_anomaly")
+_IDENTITY = ["transaction_id", SENDER, "event_timestamp"]
+_INPUTS = (*_IDENTITY, "amount_thb", "merchant_category", "is_anomaly")
 
 
 def train_live_detector(warehouse: Warehouse, payments: DataFrame) -> None:
     """Learn from stored payments, taken in the order they were ingested, and save the model and the habits."""
     payments = materialize(payments.select(*_INPUTS, "ingestion_timestamp"))
     warehouse[SENDER_HABITS].replace(features.sender_habits(payments))
-    order = ["ingestion_timestamp", "transaction_id"]
-    described = features.from_deliveries(payments, warehouse[SENDER_HABITS].read(), order)
+    delivered = features.with_delivery_gaps(payments, ["ingestion_timestamp", "transaction_id"])
+    described = features.from_deliveries(delivered, warehouse[SENDER_HABITS].read())
     warehouse.save_model(MODEL_NAME, train_detector(materialize(described.select("features", "is_anomaly"))))
 
 
@@ -47,6 +48,7 @@ def start_fraud_scoring(
     """Score every valid message once with the saved model.
 
     The scores of the last ``memory`` batches tell what was delivered before, so a burst is seen across batches.
+    Redeliveries take the gaps of their first copy, so they neither look like a burst nor crowd into one task.
     """
     model = Forest.load(warehouse.model_path(MODEL_NAME))
     scores = warehouse[FRAUD_SCORES]
@@ -57,11 +59,12 @@ def start_fraud_scoring(
             scores.written_before(batch, payments, since=batch.number - memory)
             .withColumn("slice", features.delivery_slice())
             .join(touched, touched.columns, "left_semi")
-            .select("message_id", SENDER, "event_timestamp")
         )
-        deliveries = payments.withColumn("is_new", F.lit(True)).unionByName(context, allowMissingColumns=True)
-        described = features.from_deliveries(deliveries, warehouse[SENDER_HABITS].read(), ["message_id"])
-        scores.append_once(with_fraud_score(model, described.where("is_new")), batch, ["message_id"])
+        deliveries = payments.unionByName(context, allowMissingColumns=True)
+        first_copies = deliveries.groupBy(_IDENTITY).agg(F.min("message_id").alias("first_message_id"))
+        delivered = payments.join(features.with_delivery_gaps(first_copies, ["first_message_id"]), _IDENTITY)
+        described = features.from_deliveries(delivered, warehouse[SENDER_HABITS].read())
+        scores.append_once(with_fraud_score(model, described), batch, ["message_id"])
 
     masked = mask_personal_data(PAYMENT_FEED.valid(messages), salt).select("message_id", *_INPUTS)
     return start_stream(warehouse, "fraud_scoring", masked, load, trigger)

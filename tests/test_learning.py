@@ -67,7 +67,7 @@ def test_features_of_the_past_ignore_labels_later_payments_and_other_senders():
 def test_features_of_deliveries_ignore_labels_and_later_deliveries():
     habits = features.sender_habits(payments(payment("stored")))
     alone, followed = (
-        vectors(features.from_deliveries(payments(*rows), habits, ["transaction_id"]))
+        vectors(features.from_deliveries(features.with_delivery_gaps(payments(*rows), ["transaction_id"]), habits))
         for rows in (burst()[:3], burst(**MISLABELLED))
     )
     assert alone == {name: followed[name] for name in alone}

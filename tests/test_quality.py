@@ -10,6 +10,7 @@ import pytest
 from tallylake.plans import monitoring
 from tallylake.plans.shared_sql import PAYMENTS
 from tallylake.quality.alerts import ALERTS
+from tallylake.quality.audit import lineage, silver_as_of
 from tallylake.quality.estimates import SENDER_SKETCHES, hot_keys, senders_between
 from tallylake.quality.freshness import monitor_freshness
 from tallylake.quality.gate import QualityGateError, run_gate
@@ -66,6 +67,16 @@ def test_an_unusual_day_raises_an_alert_against_its_own_weekday(warehouse):
     assert (alert["expected_range"], alert["deviation_sigma"], alert["last_7_days"]) == ("8-12", 40, [50, 11, 10, 9])
 
 
+def test_differing_copies_within_one_batch_are_one_delivery():
+    traced = lineage(payments(payment("a"), payment("a", amount_thb=5.0)))
+    assert values(traced, "bronze_rows", "batch_count", "was_restated") == [(2, 1, True)]
+
+
+def test_a_past_state_of_silver_holds_what_had_been_ingested_by_then():
+    copies = (payment("a", amount_thb=1.0 + step, ingestion_timestamp=after(step)) for step in range(3))
+    assert values(silver_as_of(payments(*copies), after(1)), "amount_thb") == [2.0]
+
+
 def test_active_senders_are_within_five_percent_for_any_range_of_dates(spark, sample, warehouse):
     estimated = records(monitoring.approx_active_senders(spark, sample, output=str(warehouse.root)))
     paid = "SELECT event_date, sender_national_id_hash FROM bronze_payments WHERE is_pii_masked"

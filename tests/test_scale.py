@@ -86,6 +86,13 @@ def test_the_rules_do_not_make_a_payload_be_parsed_again(miniature, sample):
     assert parsings[0] == parsings[1] > 0
 
 
+def test_shuffles_are_sized_by_the_cores_unless_the_user_has_chosen(spark):
+    initial, chosen = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", spark.newSession()
+    assert apply_defaults(chosen).conf.get(initial, None) is None
+    chosen.conf.unset("spark.sql.shuffle.partitions")
+    assert apply_defaults(chosen).conf.get(initial) == str(4 * spark.sparkContext.defaultParallelism)
+
+
 def test_tasks_that_die_after_writing_lose_and_double_no_row(spark, warehouse):
     def die_on_first_attempt(batches):
         yield from batches

@@ -204,6 +204,15 @@ def test_a_payment_is_suppressed_from_the_moment_of_the_request(topics_of):
     assert topics.warehouse[QUARANTINE].read().isEmpty()
 
 
+def test_an_invalid_message_of_an_erased_person_is_quarantined_without_its_text(topics_of):
+    log = log_of(sent_payment("t", amount_thb=0), sent_payment(None, sender=BOB))
+    topics = topics_of(payment_messages=log, erasure_requests=[erasure_request(1, ANN)])
+    topics.deliver(0)
+    await_all(screen_payments(topics))
+    assert values(topics.warehouse[QUARANTINE].read(), "original_record") == ["", log[1]["payload"]]
+    assert values(ingestion.screening_report(topics.warehouse), "rejected_count", "suppressed_senders") == [(2, 0)]
+
+
 def test_each_valid_payment_goes_to_exactly_one_of_the_on_time_and_late_tables(topics_of):
     offsets = {"first": 0, "at the limit": -600, "beyond": -600.000001, "ahead": 100, "now beyond": -600}
     sent = [sent_payment(name, after(offset)) for name, offset in offsets.items()]
