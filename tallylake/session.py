@@ -33,7 +33,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         # Split a hot join key even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # A small batch that touches many dates should still be written by several tasks.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
         # List partition folders in one wave of tasks rather than one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # Deduplication state outgrows the executors' heaps.

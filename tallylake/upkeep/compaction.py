@@ -89,7 +89,7 @@ def _in_groups(file_counts: Mapping[str, int], files_per_group: int) -> Iterator
 
 
 def _dealt_into_files(partition_column: str, file_counts: Mapping[str, int], rows: DataFrame) -> DataFrame:
-    """Give every output file its own task.
+    """Give every file of a large partition its own task, while partitions that make one file share tasks.
 
     Rows are dealt by where they are stored, which is the same on a retry and spreads even identical rows.
     """
@@ -97,4 +97,6 @@ def _dealt_into_files(partition_column: str, file_counts: Mapping[str, int], row
     layout = ", ".join(f"'{name}', array({start}, {file_counts[name]})" for name, start in zip(file_counts, starts))
     files = F.expr(f"map({layout})")[F.col(partition_column).cast("string")]
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    return rows.repartitionById(sum(file_counts.values()), (files[0] + F.pmod(place, files[1])).cast("int"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, len(file_counts)), sum(count for count in file_counts.values() if count > 1))
+    return rows.repartitionById(tasks, ((files[0] + F.pmod(place, files[1])) % tasks).cast("int"))

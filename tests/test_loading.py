@@ -33,7 +33,6 @@ from tests.rows import (
     payments,
     reject,
     sent_payment,
-    write_extract,
 )
 from tests.support import data_files, untouched, values
 
@@ -93,16 +92,18 @@ def test_broker_records_become_messages_with_unique_rising_ids(spark):
     assert (len(set(ids)), payloads) == (3, ("{}", "\N{REPLACEMENT CHARACTER}", None))
 
 
-def test_a_stored_log_is_replayed_whole_and_in_order(spark, tmp_path):
-    shuffled = [message(number * 37 % 100, None) for number in range(100)]
-    extract, batches = Extract(spark, write_extract(tmp_path, payment_messages=shuffled)), []
+@pytest.mark.parametrize("parts", [1, 3])
+def test_a_log_of_several_files_is_replayed_whole_and_in_order(spark, tmp_path, parts):
+    shuffled = frame("payment_messages", [message(number * 37 % 100, None) for number in range(100)])
+    shuffled.repartition(2).write.parquet(str(tmp_path / "payment_messages.parquet"))
+    extract, batches = Extract(spark, str(tmp_path)), []
 
     def load(rows, _):
         batches.append(values(rows, "message_id"))
 
-    messages = extract.stream("payment_messages", min_batches=3)
+    messages = extract.stream("payment_messages", min_batches=parts)
     await_all(start_stream(extract.warehouse, "replayed", messages, load, UNTIL_DRAINED))
-    assert (len(batches), sum(batches, [])) == (3, list(range(100)))
+    assert (len(batches), sum(batches, [])) == (parts, list(range(100)))
 
 
 def test_a_busy_sender_is_published_in_order_across_several_files(spark, tmp_path):
