@@ -4,12 +4,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallylake import cli
+from tallylake.models.incremental import CUSTOMER_PROFILES
 from tallylake.plans.listing import all_jobs
 from tallylake.streaming.scoring import FRAUD_SCORES
 from tallylake.streaming.watch import LIVE_STREAMS
 from tallylake.tables import BRONZE_PAYMENTS, FCT_DAILY_RETURNS, FCT_PAYMENTS, QUARANTINE, SENDER
-from tests.rows import ANN, BOB, arrow_table, bar, erasure_request, hashed, log_of, sent_payment
-from tests.support import values
+from tests.rows import (
+    ANN,
+    BOB,
+    arrow_table,
+    as_json,
+    bar,
+    erasure_request,
+    frame,
+    hashed,
+    log_of,
+    payment,
+    payments,
+    reject,
+    sent_payment,
+)
+from tests.support import data_files, values
 
 # Made up for the tests.
 SECRET_SALT = "pepper"
@@ -53,6 +68,18 @@ def test_from_the_topics_to_gold_and_on_to_an_erasure(run, inbox, warehouse, tmp
         assert values(warehouse[spec].read(), SENDER) == [hashed(BOB, SECRET_SALT)]
 
 
+def test_an_incident_is_repaired_in_tables_that_a_catalog_has_taken_over(spark, run, warehouse):
+    for row in (payment("sound"), payment("exposed", sender_national_id_hash=BOB, is_pii_masked=False)):
+        warehouse[BRONZE_PAYMENTS].append(payments(row))
+    warehouse[QUARANTINE].append(frame("bronze_quarantine", [reject(as_json(sent_payment("set aside")))]))
+    steps = ["check-quality", "remask", "replay", "compact", "advance", "backfill 2026-03-01 2026-03-31", "refresh"]
+    assert [run(*step.split(), "--catalog", "spark_catalog") for step in steps] == [1, 0, 0, 0, 0, 0, 0]
+    assert values(spark.table(FCT_PAYMENTS.name), "transaction_id") == ["exposed", "set aside", "sound"]
+    assert values(spark.table(CUSTOMER_PROFILES.name), "transaction_count") == [1, 1, 1]
+    assert spark.table(QUARANTINE.name).isEmpty()
+    assert len(data_files(warehouse, BRONZE_PAYMENTS)["2026-03-02"]) == 1
+
+
 def test_nothing_is_ingested_without_a_salt(run, inbox, warehouse, monkeypatch):
     monkeypatch.delenv(cli.SALT_VARIABLE)
     with pytest.raises(SystemExit, match=cli.SALT_VARIABLE):
