@@ -28,6 +28,10 @@ class SharedPath:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, as a program needs it that lacks Spark's settings."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -59,6 +63,14 @@ class SharedPath:
         """Write this path as an empty file."""
         self._file_system.create(self._path, True).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write this path as a small file."""
+        stream = self._file_system.create(self._path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, target: SharedPath) -> None:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
