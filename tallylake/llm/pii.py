@@ -32,7 +32,7 @@ from tallylake.sources.scratch import materialize
 _CONSTANT = 2 * len(LABELERS)
 _FEATURES = 2**18
 # Before the corpus is seen, a labeler is taken to have been right this often in so many votes.
-_ASSUMED_RELIABILITY, _ASSUMED_VOTES = 0.85, 20
+_ASSUMED_RELIABILITY, _ASSUMED_VOTES = 0.9, 20
 _SPANS = "array<struct<kind: string, start: long, end: long, base: boolean, probability: double>>"
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_(), "probability": pa.float64()}
@@ -95,8 +95,10 @@ class PiiModel:
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float, steps: int = 200) -> np.ndarray:
     """How often each labeler is right when it votes, from distinct rows of votes and how often each occurs.
 
-    Labelers are taken to err independently. None is trusted beyond 99 %, and none less than a coin.
+    Labelers are taken to err independently. None is trusted beyond 99 %, and none less than a coin. A lone vote
+    is neither confirmed nor contradicted, so it says nothing about its labeler.
     """
+    counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     reliabilities = np.full(votes.shape[1], _ASSUMED_RELIABILITY)
     cast = counts @ (votes != 0)
     for _ in range(steps):

@@ -28,9 +28,12 @@ from tallylake.llm.workers import map_column, strings
 
 _STOPS = ".!?\n。"
 _SENTENCE_END = re.compile(f"[{_STOPS}]")
+# A sentence of more words is tagged as several chains. Forward-backward takes one step per word of the longest.
+_LONGEST_CHAIN = 100
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 _BASE = 0x9E3779B97F4A7C15
 _TRAINING_TOKENS = 300_000
+_ASSUMED_CLEAN, _CUE_STEPS, _LEAST_STRENGTH = 5, 8, 0.07
 # Of the constant, log(1 + expected toxic words), the greatest marginal and log(1 + words): one sure word is enough.
 _PRIOR_SCORING = np.array([-3.0, 4.0, 1.0, 0.0])
 _RESULT = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
@@ -60,6 +63,8 @@ class Words:
         opens = np.zeros(len(starts) + 1, bool)
         stops = np.flatnonzero(np.isin(block.points, [ord(stop) for stop in _STOPS], kind="sort"))
         opens[np.searchsorted(starts, np.concatenate([block.bounds, stops]))] = True
+        sentence_starts = np.flatnonzero(opens)
+        opens |= (np.arange(len(opens)) - sentence_starts[np.cumsum(opens) - 1]) % _LONGEST_CHAIN == 0
         offsets, content = bounds_of(ends - starts) * letters.itemsize, letters[inside]
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
         kinds = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode().indices.to_numpy()
@@ -215,12 +220,12 @@ def _positions(hashes: np.ndarray, among: np.ndarray) -> np.ndarray:
 def _tagger_from_documents(sample: Sequence[Words], toxic: np.ndarray, usable: np.ndarray) -> SpanTagger:
     """Label the tokens of the usable documents, and fit the field on the telling sentences and some others."""
     cues, strengths = _cues(sample, toxic, usable)
-    harmless = np.append(np.log1p(-strengths), 0)
+    harmless = np.append(1 - strengths, 1)
     share = _TRAINING_TOKENS / max(sum(np.count_nonzero(usable[words.rows]) for words in sample), 1)
     random = np.random.default_rng(0)
     tags, chosen = [], []
     for words in sample:
-        suspect = (harmless[_positions(words.spellings, cues)].sum(axis=1) < np.log(0.75))[words.kinds]
+        suspect = (harmless[_positions(words.spellings, cues)].prod(axis=1) < 1 - _LEAST_STRENGTH)[words.kinds]
         sentence = np.cumsum(words.opens) - 1
         taken = random.random(np.count_nonzero(words.opens)) < share
         taken[sentence[suspect]] = True
@@ -232,8 +237,9 @@ def _tagger_from_documents(sample: Sequence[Words], toxic: np.ndarray, usable: n
 def _cues(sample: Sequence[Words], toxic: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spellings, and the chance that each makes a document toxic, by expectation-maximization of a noisy-or.
 
-    Every spelling is taken to have stood in one more clean document. That starves those which only keep the
-    company of real cues, such as the rare words of a toxic text with many near copies.
+    Every spelling is taken to have stood in a few more clean documents. That starves those which only keep the
+    company of real cues, such as the rare words of a toxic text with near copies. The steps are few, because
+    in the end the strongest cues would explain every document and leave nothing to the other real ones.
     """
 
     def present(words: Words, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -253,12 +259,13 @@ def _cues(sample: Sequence[Words], toxic: np.ndarray, usable: np.ndarray) -> tup
     hashes = hashes[counts > 1]
     document, cue = holders(usable & toxic, hashes)
     in_toxic = np.bincount(cue, minlength=len(hashes))
-    chances = in_toxic + np.bincount(holders(usable & ~toxic, hashes)[1], minlength=len(hashes)) + 1
-    # Ordinary words are as frequent among toxic documents as those are among all.
-    likely = in_toxic / chances > (1 + 2 * toxic[usable].sum() / max(usable.sum(), 1)) / 3
+    chances = in_toxic + np.bincount(holders(usable & ~toxic, hashes)[1], minlength=len(hashes)) + _ASSUMED_CLEAN
+    # Of the documents with an ordinary word, no greater share is toxic than of all.
+    toxic_share = toxic[usable].sum() / max(usable.sum(), 1)
+    likely = in_toxic / chances > toxic_share + (1 - toxic_share) / 6
     document, cue = document[likely[cue]], cue[likely[cue]]
     strengths = np.where(likely, 0.1, 0.0)
-    for _ in range(100):
+    for _ in range(_CUE_STEPS):
         explained = 1 - 0.99 * np.exp(np.bincount(document, np.log1p(-strengths)[cue], len(toxic)))
         strengths *= np.bincount(cue, 1 / explained[document], len(hashes)) / chances
     return hashes[strengths > 0.01], strengths[strengths > 0.01]
