@@ -1,6 +1,8 @@
 """Strict reading and lossless writing of JSON message payloads.
 
-The readers are put together as SQL text, since as columns each would take a thousand calls to the JVM.
+Spark's parser decides whether a payload is well formed and reads nearly all of them. It is vague about a few
+things, which are then settled from the payload's own text. The readers are put together as SQL text, since as
+columns each would take a thousand calls to the JVM.
 """
 
 from collections.abc import Mapping
@@ -18,6 +20,12 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A bracket, a comma, or all that lies between two of them.
+_STRETCH = rf'(?:{_STRING}|[^"{{}}\[\],]++)++|.'
+# How a value begins that Spark has put into its own words for a string field: 1.1 for 1.10, or 0 for -0.
+_REWORDED = r'\x00(?:[\[{]|-?[0-9]++[.]|"-?Inf|"NaN|0\b)'
+
 
 def encode(*columns: ColumnOrName) -> Column:
     """One JSON object holding the columns by name, with explicit nulls and microseconds."""
@@ -27,51 +35,95 @@ def encode(*columns: ColumnOrName) -> Column:
 def decode(column: str, fields: Mapping[str, str]) -> Column:
     """Parse a payload into a struct of the declared string, double, bigint and boolean fields.
 
-    A field is null if it is absent, has another JSON type or isn't finite; of a repeated name the last
-    counts. All fields are null unless the text is exactly one JSON object.
+    A field is null if it is absent, has another JSON type or isn't finite; of a repeated name the last counts.
+    Any other value in a string field reads as its JSON text. All fields are null unless the text is exactly
+    one JSON object, in which a bare NaN is allowed.
     """
-    # After a fault Spark's partial result may hold an earlier value of a repeated name. Those few
-    # payloads are read again as variants, which accept any value but take three times as long.
-    as_variants = {name: "string" if kind == "string" else "variant" for name, kind in fields.items()}
-    narrowed = _struct({name: _narrowed(f"_loose.`{name}`", kind) for name, kind in fields.items()})
-    second_reading = _let("_loose", _whole_object(column, _struct_type(as_variants)), narrowed)
-    either_reading = f"if(_first.fault IS NULL, {_only_object('_first')}, {second_reading})"
-    values = _let("_first", _envelope(column, _struct_type(fields)), either_reading)
+    texts = [f"get(_first.body, 1).`{name}`" for name, kind in fields.items() if kind == "string"]
+    is_doubtful = f"""_first.fault IS NOT NULL OR {_mentions_infinity(column)}
+        OR concat_ws(char(0), {", ".join(["''", *texts])}) RLIKE r'{_REWORDED}'"""
+    exact = {
+        name: _let("_json", f"try_element_at(filter(_members, _m -> _m.key = '{name}'), -1).value", _typed(kind))
+        for name, kind in fields.items()
+    }
+    quick = {name: f"_object.`{name}`" for name in fields}
+    exact_reading = _let("_members", _members(column), _struct(exact))
+    quick_reading = _let("_object", _only_object("_first", column), _struct(quick))
+    values = _let("_first", _envelope(column, fields), f"if({is_doubtful}, {exact_reading}, {quick_reading})")
     cleaned = _struct({name: _finite(f"_read.`{name}`", kind) for name, kind in fields.items()})
     return F.expr(_let("_read", values, cleaned))
 
 
 def top_level_entries(column: str) -> Column:
-    """The ``(key, value)`` pairs of a payload, the last of each name; null unless it is one whole object."""
-    last_entries = """
-        if(size(array_distinct(map_keys(_members))) = size(_members),
-           map_entries(_members),
-           filter(reverse(map_entries(_members)),
-                  (_entry, _index) -> array_position(reverse(map_keys(_members)), _entry.key) = _index + 1))"""
-    return F.expr(_let("_members", _whole_object(column, "map<string, variant>"), last_entries))
+    """Each ``key`` of a payload with its last ``value`` as JSON text; null unless it is one whole object."""
+    is_last = "array_position(_members.key, _member.key) = _index + 1"
+    return F.expr(_let("_members", f"reverse({_members(column)})", f"filter(_members, (_member, _index) -> {is_last})"))
 
 
 def json_type(column: str) -> Column:
-    """Name the JSON type of a variant: string, number, boolean, null, object or array."""
-    return F.expr(_json_type(f"`{column}`"))
+    """Name the type of a JSON text: string, number, boolean, null, object or array."""
+    names = """map('"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', '{', 'object', '[', 'array')"""
+    return F.expr(f"coalesce(try_element_at({names}, left(`{column}`, 1)), 'number')")
 
 
-def _envelope(column: str, object_type: str) -> str:
-    """Parse text inside an envelope.
+def _envelope(column: str, fields: Mapping[str, str]) -> str:
+    """Parse text in a list, between two seals.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. Here the payload has to be
-    read to its end before the closing field can be reached.
+    ``from_json`` stops at the end of the first value and ignores what follows. Here the payload has to be read
+    to its end before the second seal is reached. A seal holds the payload's hash, so the payload cannot bring one.
     """
-    enclosed = f"""concat('{{"body":[', `{column}`, '],"closed":true}}')"""
-    return f"from_json({enclosed}, 'body array<{object_type}>, closed boolean, fault string', {_READ_OPTIONS})"
-
-
-def _only_object(envelope: str) -> str:
-    return f"if({envelope}.closed AND size({envelope}.body) = 1, {envelope}.body[0], NULL)"
-
-
-def _whole_object(column: str, object_type: str) -> str:
-    return _let("_envelope", _envelope(column, object_type), _only_object("_envelope"))
+    seal = f"""'{{"_seal":"', xxhash64(`{column}`), '"}}'"""
+    enclosed = f"""concat('{{"body":[', {seal}, ',', `{column}`, ',', {seal}, ']}}')"""
+    members = ", ".join(f"`{name}` {kind}" for name, kind in {**fields, "_seal": "string"}.items())
+    return f"from_json({enclosed}, 'body array<struct<{members}>>, fault string', {_READ_OPTIONS})"
+
+
+def _only_object(envelope: str, column: str) -> str:
+    sealed = (f"get({envelope}.body, {place})._seal = string(xxhash64(`{column}`))" for place in (0, 2))
+    return f"if(size({envelope}.body) = 3 AND {' AND '.join(sealed)}, {envelope}.body[1], NULL)"
+
+
+def _mentions_infinity(column: str) -> str:
+    return f"(contains(`{column}`, 'INF') OR contains(`{column}`, 'Infinity'))"
+
+
+def _members(column: str) -> str:
+    """The top-level members of a payload in order, found by cutting it at the commas outside any inner bracket."""
+    is_object = _let("_envelope", _envelope(column, {}), f"{_only_object('_envelope', column)} IS NOT NULL")
+    # Spark cannot allow a bare NaN without also allowing a bare infinity.
+    has_infinity = f"{_mentions_infinity(column)} AND contains(regexp_replace(`{column}`, r'{_STRING}', ''), 'I')"
+    cuts = f"""aggregate(
+        regexp_extract_all(`{column}`, r'{_STRETCH}', 0),
+        named_struct('depth', 0, 'at', 1, 'cuts', CAST(array() AS array<int>)),
+        (_so_far, _next) -> named_struct(
+            'depth', _so_far.depth + int(_next IN ('{{', '[')) - int(_next IN ('}}', ']')),
+            'at', _so_far.at + length(_next),
+            'cuts', if(if(_so_far.depth = 0, _next = '{{', _so_far.depth = 1 AND _next IN (',', '}}')),
+                       concat(_so_far.cuts, array(_so_far.at)), _so_far.cuts))).cuts"""
+    between = f"substr(`{column}`, _cuts[_place] + 1, _cut - _cuts[_place] - 1)"
+    compact = rf"regexp_replace({between}, r'({_STRING})|\s+', '$1')"
+    texts = f"filter(transform(slice(_cuts, 2, size(_cuts)), (_cut, _place) -> {compact}), _text -> _text != '')"
+    member = _struct({"key": _unquoted("_name"), "value": "substr(_text, length(_name) + 2)"})
+    member = _let("_name", f"regexp_extract(_text, r'{_STRING}', 0)", member)
+    members = _let("_cuts", cuts, f"transform({texts}, _text -> {member})")
+    return f"if({is_object} AND NOT ({has_infinity}), {members}, NULL)"
+
+
+def _typed(kind: str) -> str:
+    """The value of the JSON text ``_json`` in a field of some type."""
+    readings = {
+        "string": f"""if(startswith(_json, '"'), {_unquoted("_json")}, if(_json = 'null', NULL, _json))""",
+        "double": "if(_json RLIKE '^-?[0-9]', try_cast(_json AS double), NULL)",
+        "bigint": "if(_json RLIKE '^-?[0-9]+$', try_cast(_json AS bigint), NULL)",
+        "boolean": "if(_json IN ('true', 'false'), _json = 'true', NULL)",
+    }
+    if kind not in readings:
+        raise ValueError(f"payload fields cannot be of type {kind}")
+    return readings[kind]
+
+
+def _unquoted(string: str) -> str:
+    return f"from_json(concat('[', {string}, ']'), 'array<string>')[0]"
 
 
 def _let(name: str, value: str, use: str) -> str:
@@ -83,25 +135,5 @@ def _struct(values: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in values.items()) + ")"
 
 
-def _struct_type(fields: Mapping[str, str]) -> str:
-    return "struct<" + ", ".join(f"`{name}` {kind}" for name, kind in fields.items()) + ">"
-
-
-def _json_type(variant: str) -> str:
-    names = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
-    family = f"substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)"
-    return f"coalesce(try_element_at({names}, {family}), 'number')"
-
-
-def _narrowed(variant: str, kind: str) -> str:
-    if kind == "string":
-        return variant
-    if kind == "double":
-        return f"if({_json_type(variant)} = 'number', try_cast(CAST({variant} AS string) AS double), NULL)"
-    if kind in ("bigint", "boolean"):
-        return f"if(schema_of_variant({variant}) = '{kind.upper()}', try_cast({variant} AS {kind}), NULL)"
-    raise ValueError(f"payload fields cannot be of type {kind}")
-
-
 def _finite(value: str, kind: str) -> str:
     return f"if(abs({value}) < double('infinity'), {value}, NULL)" if kind == "double" else value

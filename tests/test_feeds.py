@@ -37,10 +37,20 @@ def test_text_that_is_not_one_whole_object_has_no_fields():
     assert decoded(*texts) == [{}] * len(texts)
 
 
+def test_a_payload_cannot_close_or_reopen_what_it_is_parsed_in():
+    tails = ['],"x":[1', '],"closed":true} junk', '],"body":[{"s": "y"}', ',{"_seal":"0"}]}', '],"body":[{},{"s": "y"}']
+    assert decoded(*('{"s": "x"}' + tail for tail in tails)) == [{}] * len(tails)
+
+
+def test_a_bare_infinity_is_not_json_but_the_word_may_stand_in_a_string():
+    bare = [f'{{"s": "x", "d": {value}}}' for value in ("Infinity", "-Infinity", "+INF", "-INF", '{"a": [Infinity]}')]
+    assert decoded(*bare, '{"s": "\\"INF Infinity", "d": NaN}') == [*[{}] * len(bare), {"s": '"INF Infinity'}]
+
+
 @pytest.mark.parametrize(
     ("name", "wrong_values"),
     [
-        ("d", ['"12.5"', '"NaN"', '""', "NaN", "Infinity", "-Infinity", "1e999", "true", "[1]", '{"s": "inner"}']),
+        ("d", ['"12.5"', '"NaN"', '""', "NaN", '"Infinity"', "1e999", "true", "[1]", '{"s": "inner"}']),
         ("n", ["7.5", "7.0", "1e3", '"7"', "9223372036854775808", "NaN", "false", "[]"]),
         ("b", ['"true"', "1", "0", '""', "{}"]),
     ],
@@ -60,10 +70,11 @@ def test_a_fault_elsewhere_does_not_change_how_numbers_are_read():
 def test_of_a_repeated_name_the_last_counts():
     texts = ['{"d": 1, "d": 2}', '{"d": "x", "d": 2}', '{"d": 1, "d": "x"}', '{"s": "x", "s": null}']
     assert decoded(*texts) == [{"d": 2.0}, {"d": 2.0}, {}, {}]
+    assert decoded('{"d": 1, "d": {"a": 1, "a": 2}, "n": 1, "\\u006e": 2, "s": "{,\\""}') == [{"s": '{,"', "n": 2}]
 
 
 def test_other_values_in_a_string_field_read_as_their_json():
-    texts = ["1000000000001", "1.5", "true", "[1,2]", '{"a":"b"}']
+    texts = ["1000000000001", "1.5", "1.10", "1e3", "-0", "1e999", "NaN", "true", "[1,2.50]", '{"a":"b"}']
     assert decoded(*(f'{{"s": {text}}}' for text in texts)) == [{"s": text} for text in texts]
 
 
@@ -100,7 +111,7 @@ def test_encoding_keeps_nulls_microseconds_and_unicode():
 
 
 def test_schema_drift_names_the_type_of_each_last_value():
-    text = '{"open": 1, "open": "1", "close": NaN, "a": null, "b": [], "c": {"d": 1}, "": true}'
+    text = '{"open": 1, "open": "1", "close": NaN, "a": null, "b": [], "c": {"d": 1, "d": 2}, "": true}'
     drift = schema_drift(PRICE_FEED, frame("price_messages", log_of(text, text + " junk", "[1]", None)))
     assert values(drift, "field_name", "json_type", "message_count", "is_declared") == [
         ("", "boolean", 1, False),
