@@ -38,7 +38,7 @@ class Crf:
     coupling: float
 
     @classmethod
-    def fit(cls, chains: Chains, tags: np.ndarray, features: int, penalty: float = 0.3, steps: int = 60) -> "Crf":
+    def fit(cls, chains: Chains, tags: np.ndarray, features: int, penalty: float = 0.3, steps: int = 40) -> "Crf":
         """Maximize the likelihood of the tags, less ``penalty`` times half the squared weights."""
         observed_pairs = np.count_nonzero(tags[1:] & tags[:-1] & ~chains.opens[1:])
 

@@ -32,7 +32,7 @@ _SENTENCE_END = re.compile(f"[{_STOPS}]")
 _LONGEST_CHAIN = 100
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 _BASE = 0x9E3779B97F4A7C15
-_TRAINING_TOKENS = 300_000
+_TRAINING_TOKENS = 150_000
 _ASSUMED_CLEAN, _CUE_STEPS, _LEAST_STRENGTH = 5, 8, 0.07
 # Of the constant, log(1 + expected toxic words), the greatest marginal and log(1 + words): one sure word is enough.
 _PRIOR_SCORING = np.array([-3.0, 4.0, 1.0, 0.0])
