@@ -4,9 +4,10 @@ import logging
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.running import Running, running
 from tallylake.sources.table import TableSpec
 from tallylake.tables import ANOMALY_TYPES
 
@@ -21,7 +22,7 @@ PATTERN_CONFUSION = TableSpec(
 )
 
 DECISION_THRESHOLD = 0.5
-_SCORE_STEPS = 10_000
+_SCORE_SLICES = 10_000
 
 log = logging.getLogger(__name__)
 
@@ -39,15 +40,17 @@ def with_fraud_score(model: Forest, described: DataFrame) -> DataFrame:
 
 
 def detector_metrics(scored: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve, precision and recall. Scores are compared to four decimals."""
+    """One row with the area under the ROC curve, precision and recall. Equal scores count half."""
     actual, predicted = F.col("is_anomaly"), F.col("predicted_anomaly")
-    steps = scored.groupBy(F.floor(F.col("fraud_score") * _SCORE_STEPS).alias("step")).agg(
+    steps = scored.groupBy("fraud_score").agg(
         F.count_if(actual).alias("positives"),
         F.count_if(~actual).alias("negatives"),
         F.count_if(predicted).alias("flagged"),
         F.count_if(predicted & actual).alias("hits"),
     )
-    outscored = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
+    slices = F.floor(F.col("fraud_score") * _SCORE_SLICES)
+    steps = running(steps, [], ["fraud_score"], slices, {"not_above": Running(F.sum, "negatives")})
+    outscored = F.col("not_above") - F.col("negatives") / 2
     positives, negatives = F.sum("positives"), F.sum("negatives")
     return steps.withColumn("wins", F.col("positives") * outscored).agg(
         F.zeroifnull(positives + negatives).alias("scored_payments"),

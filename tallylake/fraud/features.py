@@ -18,6 +18,9 @@ _UNKNOWN = -1e6
 _SPANS_IN_SECONDS = (2, 10, 30, 90)
 _DELIVERY_GAPS = {f"to_delivery_{back}": back for back in (1, 2, 3, 5, 8)}
 
+# Payments further apart in event time say nothing about each other.
+GAP_REACH_SECONDS = SLICE_SECONDS // 2
+
 
 def from_past(payments: DataFrame) -> DataFrame:
     """Add ``features`` that use only the sender's payments up to each payment's own time."""
@@ -42,20 +45,30 @@ def sender_habits(payments: DataFrame) -> DataFrame:
     return payments.groupBy(SENDER).agg(*(habit.combine(habit.value).alias(name) for name, habit in _habits().items()))
 
 
-def delivery_slice() -> Column:
-    """The stretch of event time within which :func:`with_delivery_gaps` looks back."""
-    return slot_of("event_timestamp", SLICE_SECONDS)
+def delivery_slices() -> Column:
+    """The two slices of event time that hold all payments within reach of a payment."""
+    reach = F.make_dt_interval(secs=F.lit(GAP_REACH_SECONDS))
+    return F.array(*(slot_of(F.col("event_timestamp") + offset, SLICE_SECONDS) for offset in (-reach, reach)))
 
 
 def with_delivery_gaps(payments: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add how far in time each payment, given once, lies from some that were delivered before it in ``order``.
 
-    Looking back within one slice of event time keeps a busy sender spread over many tasks, and keeps a
-    late payment from hiding a burst.
+    Slices of event time keep a busy sender spread over many tasks, and keep a late payment from hiding a burst.
+    Each borrows what is within reach from its neighbours, so it doesn't matter where a burst falls on the clock.
     """
-    delivered = Window.partitionBy(SENDER, delivery_slice()).orderBy(*order)
-    earlier = {name: F.lag("event_timestamp", back).over(delivered) for name, back in _DELIVERY_GAPS.items()}
-    return payments.withColumns({name: F.abs(seconds_between(at, "event_timestamp")) for name, at in earlier.items()})
+    delivered = Window.partitionBy(SENDER, "_slice").orderBy(*order)
+
+    def gap(back: int) -> Column:
+        seconds = F.abs(seconds_between(F.lag("event_timestamp", back).over(delivered), "event_timestamp"))
+        return F.when(seconds <= GAP_REACH_SECONDS, seconds)
+
+    return (
+        payments.withColumn("_slice", F.explode(delivery_slices()))
+        .withColumns({name: gap(back) for name, back in _DELIVERY_GAPS.items()})
+        .where(F.col("_slice") == slot_of("event_timestamp", SLICE_SECONDS))
+        .drop("_slice")
+    )
 
 
 def from_deliveries(payments: DataFrame, habits: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def tune_spike_factor(payments: DataFrame, least: int = 2, greatest: int = 80) -
     Payments are first counted by the greatest factor that they reach, so all factors share one pass.
     """
     reached = F.floor(F.least(F.zeroifnull(settled("spike_ratio")), F.lit(greatest))).alias("reached")
-    levels = AMOUNT_SPIKE.measure(payments).groupBy(reached, labelled("amount_spike").alias("positive")).count()
+    amounts = materialize(payments.select(SENDER, "event_timestamp", "amount_thb", "is_anomaly", "anomaly_type"))
+    levels = AMOUNT_SPIKE.measure(amounts).groupBy(reached, labelled("amount_spike").alias("positive")).count()
     factors = payments.sparkSession.range(least, greatest + 1, numPartitions=1).select(F.col("id").cast("int"))
     counts = (
         levels.withColumn("factor", F.explode(F.sequence(F.lit(least), F.lit(greatest))))

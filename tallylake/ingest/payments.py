@@ -1,5 +1,7 @@
 """Loading payment messages into Bronze. Personal data is masked before anything is written."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallylake.sources.table import Batch
 from tallylake.sources.warehouse import Warehouse
 from tallylake.tables import BRONZE_PAYMENTS, QUARANTINE, SENDER
 
+_LAST_INGESTION = "last_payment_ingestion"
 _IN_THE_CLEAR = (
     "sender_national_id",
     "sender_account",
@@ -35,23 +38,30 @@ def mask_personal_data(payments: DataFrame, salt: str) -> DataFrame:
     ).drop(*_IN_THE_CLEAR)
 
 
-def bronze_rows(masked: DataFrame, run: Run) -> DataFrame:
+def bronze_rows(masked: DataFrame, run: Run, at: datetime) -> DataFrame:
     """Stamp masked payments, giving them every Bronze column.
 
-    Call this while holding Bronze, so that rows become visible in the order of their stamps. Incremental
-    builds rely on that.
+    Take the time while no one else can append to Bronze, so that rows become visible in the order of their
+    stamps. Incremental builds rely on that.
     """
-    return masked.withColumns(
-        {"is_pii_masked": F.lit(True), "event_date": utc_date("event_timestamp"), **run.stamps("ingestion_timestamp")}
-    )
+    stamps = run.stamps("ingestion_timestamp", at)
+    return masked.withColumns({"is_pii_masked": F.lit(True), "event_date": utc_date("event_timestamp"), **stamps})
+
+
+def last_ingestion(warehouse: Warehouse) -> datetime | None:
+    """The stamp of the newest payments, as their writer noted it. None if it has not; no table is read."""
+    return warehouse.noted_time(_LAST_INGESTION)
 
 
 def store_payments(warehouse: Warehouse, checked: DataFrame, salt: str, run: Run, batch: Batch) -> None:
     """Write each validated message to Bronze or to the quarantine, exactly once even if the batch is repeated."""
     quarantine_rejects(warehouse, PAYMENT_FEED, checked, run, batch)
     bronze, masked = warehouse[BRONZE_PAYMENTS], mask_personal_data(accepted(checked), salt)
-    with bronze.exclusive():
-        bronze.append_once(bronze_rows(masked, run), batch, ["event_date", "message_id"])
+    if dates := bronze.partitions_of(masked.select(utc_date("event_timestamp").alias("event_date"))):
+        with bronze.appending(dates):
+            now = run.next_write()
+            bronze.append_once(bronze_rows(masked, run, now), batch, ["event_date", "message_id"], dates)
+            warehouse.note_time(_LAST_INGESTION, now)
 
 
 def replay_quarantine(warehouse: Warehouse, salt: str, run: Run) -> DataFrame:
@@ -69,8 +79,11 @@ def replay_quarantine(warehouse: Warehouse, salt: str, run: Run) -> DataFrame:
     candidates = materialize(mask_personal_data(chosen, salt).drop("fingerprint"))
     with bronze.exclusive():
         known = bronze.read().select("transaction_id").join(candidates, "transaction_id", "left_semi").distinct()
-        recovered = materialize(bronze_rows(candidates.join(known, "transaction_id", "left_anti"), run))
+        now = run.next_write()
+        recovered = materialize(bronze_rows(candidates.join(known, "transaction_id", "left_anti"), run, now))
         bronze.append(recovered)
+        if not recovered.isEmpty():
+            warehouse.note_time(_LAST_INGESTION, now)
     released = materialize(
         valid.join(recovered, "transaction_id", "left_semi").select("fingerprint", "rejected_at").distinct()
     )

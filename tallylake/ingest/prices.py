@@ -6,24 +6,36 @@ from pyspark.sql import functions as F
 from tallylake.ingest.feeds import PRICE_FEED, accepted
 from tallylake.ingest.quarantine import quarantine_rejects
 from tallylake.ingest.run import Run
-from tallylake.operators.merge import merge_rows
+from tallylake.operators.merge import merge_rows, upsert_rows
 from tallylake.operators.versions import newest
 from tallylake.sources.scratch import cached
 from tallylake.sources.table import Batch
+from tallylake.sources.topics import with_log_position
 from tallylake.sources.warehouse import Warehouse
 from tallylake.tables import BAR_KEY, BRONZE_PRICES
 
 
 def last_delivered(bars: DataFrame) -> DataFrame:
-    """Per ticker and day, the fields of the valid message that came last."""
-    return newest(bars, BAR_KEY, "message_id").select(*PRICE_FEED.fields)
+    """Per ticker and day, the fields, id and position of the valid message that is last in the log."""
+    last = newest(with_log_position(bars), BAR_KEY, "log_position")
+    return last.select(*PRICE_FEED.fields, "message_id", "log_position")
 
 
 def upsert_prices(warehouse: Warehouse, checked: DataFrame, run: Run, batch: Batch) -> None:
-    """Let the last valid message of each ticker and day stand for it, and quarantine the invalid ones."""
+    """Let the last valid message of each ticker and day stand for it, and quarantine the invalid ones.
+
+    A stored bar remembers its place in the log, so an older message from a partition that lags cannot replace it.
+    """
     quarantine_rejects(warehouse, PRICE_FEED, checked, run, batch)
-    with cached(last_delivered(accepted(checked))) as bars:
-        warehouse[BRONZE_PRICES].upsert(bars, BAR_KEY)
+    table = warehouse[BRONZE_PRICES]
+    with cached(last_delivered(accepted(checked)).withColumn("source_id", F.lit(batch.source).cast("string"))) as bars:
+
+        def upserted(stored: DataFrame) -> DataFrame:
+            same_log = stored.where(F.col("source_id").eqNullSafe(batch.source) & F.col("log_position").isNotNull())
+            standing = newest(bars.unionByName(same_log), BAR_KEY, "log_position") if batch.number else bars
+            return upsert_rows(stored, standing, BAR_KEY)
+
+        table.rewrite(table.partitions_of(bars), upserted)
 
 
 def reload_trading_days(warehouse: Warehouse, checked: DataFrame, run: Run, batch: Batch) -> None:
@@ -40,7 +52,7 @@ def reload_trading_days(warehouse: Warehouse, checked: DataFrame, run: Run, batc
 
         def reloaded(stored: DataFrame) -> DataFrame:
             other_days = stored.join(ordinary.select("trade_date").distinct(), "trade_date", "left_anti")
-            return merge_rows(other_days.unionByName(ordinary), corrections, BAR_KEY)
+            return merge_rows(other_days.unionByName(ordinary, allowMissingColumns=True), corrections, BAR_KEY)
 
         table.rewrite(table.partitions_of(bars), reloaded)
 

@@ -23,8 +23,10 @@ def quarantine_rejects(warehouse: Warehouse, feed: Feed, checked: DataFrame, run
         "rejection_reason",
         F.lit(feed.topic).alias("source_topic"),
     )
-    stamped = rows.withColumns(run.stamps("rejected_at"))
-    warehouse[QUARANTINE].append_once(stamped, batch, ["source_topic", "message_id"])
+    table, now = warehouse[QUARANTINE], run.next_write()
+    # An earlier attempt stamped its rejects with its own time, which may lie on any day.
+    days = [now.date().isoformat(), *(table.partitions() if batch.may_repeat else ())]
+    table.append_once(rows.withColumns(run.stamps("rejected_at", now)), batch, ["source_topic", "message_id"], days)
 
 
 def quarantine_records(

@@ -30,12 +30,16 @@ class Run:
         self._lock = threading.Lock()
 
     @classmethod
-    def after(cls, bronze_payments: DataFrame) -> Run:
+    def after(cls, bronze_payments: DataFrame, clock: Callable[[], datetime] = utc_now) -> Run:
         """A run whose rows are newer than all stored ones, whatever the clocks of earlier runs said."""
-        return cls(since=latest_instant(bronze_payments, "ingestion_timestamp") or EPOCH)
+        return cls(clock=clock, since=latest_instant(bronze_payments, "ingestion_timestamp") or EPOCH)
 
-    def stamps(self, time_column: str) -> dict[str, Column]:
-        """``run_id`` and the time of a write, one value for all its rows."""
+    def next_write(self) -> datetime:
+        """The time of a write, in UTC."""
         with self._lock:
             self._last_write = max(self._clock(), self._last_write + timedelta(microseconds=1))
-            return {"run_id": F.lit(self.id), time_column: F.lit(self._last_write)}
+            return self._last_write.astimezone(UTC)
+
+    def stamps(self, time_column: str, at: datetime | None = None) -> dict[str, Column]:
+        """``run_id`` and the time of a write, by default the next one: one value for all its rows."""
+        return {"run_id": F.lit(self.id), time_column: F.lit(at or self.next_write())}

@@ -10,7 +10,7 @@ from tallylake.functions.clock import latest_instant
 from tallylake.functions.risk import STANDARD_THRESHOLDS, RiskThresholds
 from tallylake.models import gold, profiles, silver
 from tallylake.sources.scratch import materialize
-from tallylake.sources.table import TableSpec, by_hash
+from tallylake.sources.table import Table, TableSpec, by_hash
 from tallylake.sources.warehouse import Warehouse
 from tallylake.tables import FCT_PAYMENTS, SENDER, SILVER_PAYMENTS
 
@@ -20,6 +20,28 @@ CUSTOMER_PROFILES = TableSpec(
     f"{profiles.PROFILE_COLUMNS}, ingested_through timestamp not null",
     by_hash("customer_hash"),
 )
+TRANSACTION_DATES, SENDER_DATES = (
+    TableSpec(f"state.{name}_dates", "fingerprint bigint not null, event_date date not null", by_hash("fingerprint"))
+    for name in ("transaction", "sender")
+)
+
+
+@dataclass(frozen=True)
+class _DateIndex:
+    """Under which dates Silver may hold a value of ``column``, by the value's hash.
+
+    Entries are only ever added. One that is outdated or repeated costs a look at one more date.
+    """
+
+    table: Table
+    column: str
+
+    def add(self, payments: DataFrame) -> None:
+        self.table.append(payments.select(F.xxhash64(self.column).alias("fingerprint"), "event_date").distinct())
+
+    def dates_of(self, payments: DataFrame) -> DataFrame:
+        wanted = payments.select(F.xxhash64(self.column).alias("fingerprint")).distinct()
+        return self.table.read(self.table.partitions_of(wanted)).join(wanted, "fingerprint", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -27,7 +49,8 @@ class IncrementalSilver:
     """Merges newly ingested Bronze rows into Silver payments and, if asked to, into customer profiles.
 
     Every step can be repeated safely and the progress mark moves last, so after a stop at any point
-    the next call does the same increment again and finishes it.
+    the next call does the same increment again and finishes it. Of Silver, an increment reads only the dates
+    of its transactions and, for a recount, those of the senders concerned; two narrow tables tell which.
     """
 
     warehouse: Warehouse
@@ -60,15 +83,22 @@ class IncrementalSilver:
         def merged(stored: DataFrame) -> DataFrame:
             return stored.join(changes, "transaction_id", "left_anti").unionByName(arriving)
 
+        by_transaction = _DateIndex(self.warehouse[TRANSACTION_DATES], "transaction_id")
+        by_sender = _DateIndex(self.warehouse[SENDER_DATES], SENDER)
         with table.exclusive():
-            stored = table.read()
-            replaced = materialize(stored.join(changes, "transaction_id", "left_semi").select(SENDER, "event_date"))
+            for index in (by_transaction, by_sender):
+                index.add(arriving if index.table.partitions() else arriving.union(table.read()))
+            # A full refresh may have stored any copy from this increment, without telling the indexes.
+            dates = {*table.partitions_of(by_transaction.dates_of(changes)), *table.partitions_of(increment)}
+            replaced = table.read(dates).join(changes, "transaction_id", "left_semi")
+            replaced = materialize(replaced.select(SENDER, "event_date"))
             if self.keep_profiles:
-                self._update_profiles(arriving, replaced, merged(stored))
+                their_dates = table.partitions_of(by_sender.dates_of(replaced))
+                self._update_profiles(arriving, replaced, merged(table.read(their_dates)))
             table.rewrite(table.partitions_of(replaced.unionByName(arriving.select(replaced.columns))), merged)
             self.warehouse[SILVER_PROGRESS].replace(changes.agg(F.max("ingestion_timestamp").alias("ingested_through")))
 
-    def _update_profiles(self, arriving: DataFrame, replaced: DataFrame, all_payments: DataFrame) -> None:
+    def _update_profiles(self, arriving: DataFrame, replaced: DataFrame, their_payments: DataFrame) -> None:
         """Add new payments to their customers' totals, and recount the customers who lose a payment.
 
         A first or last time cannot be subtracted, hence the recount. A profile remembers the newest
@@ -79,7 +109,7 @@ class IncrementalSilver:
         losers = materialize(replaced.select(F.col(SENDER).alias("customer_hash")).distinct())
         gains = profiles.as_totals(arriving, ingested)
         affected = materialize(gains.select("customer_hash").union(losers).distinct())
-        recounted = profiles.as_totals(all_payments, ingested).join(losers, "customer_hash", "left_semi")
+        recounted = profiles.as_totals(their_payments, ingested).join(losers, "customer_hash", "left_semi")
 
         def updated(stored: DataFrame) -> DataFrame:
             marks = stored.select("customer_hash", F.col("ingested_through").alias("included"))
@@ -95,7 +125,7 @@ class IncrementalSilver:
 
 def payment_fact_of(bronze: DataFrame, thresholds: RiskThresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """The payment fact straight from Bronze rows, leaving the stored Silver tables and dimension alone."""
-    payments = silver.payments(bronze)
+    payments = materialize(silver.payments(bronze))
     return gold.payment_fact(payments, materialize(gold.customer_risk(silver.customers(payments), thresholds)))
 
 
@@ -111,4 +141,4 @@ def backfill_payment_fact(
     table = warehouse[FCT_PAYMENTS]
     rows = payment_fact_of(bronze, thresholds).where(F.col("event_date").between(first, last))
     with table.exclusive():
-        table.replace(rows, [day for day in table.partitions() if first.isoformat() <= day <= last.isoformat()])
+        table.replace(rows, table.dates(first, last))

@@ -1,9 +1,9 @@
 """The full refresh: rebuild Silver from Bronze, Gold from Silver, and then judge Bronze's quality."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.risk import STANDARD_THRESHOLDS, RiskThresholds
 from tallylake.models import gold, silver
 from tallylake.quality.gate import Verdict, run_gate
-from tallylake.sources.table import Table, TableSpec
+from tallylake.sources.table import Result, Table, TableSpec, retried
 from tallylake.sources.warehouse import Warehouse
 from tallylake.tables import (
     DIM_CUSTOMER_RISK,
@@ -45,25 +45,29 @@ class Refresh:
 
     def run(
         self,
-        bronze_payments: DataFrame,
-        bronze_prices: DataFrame,
+        bronze_payments: DataFrame | Table,
+        bronze_prices: DataFrame | Table,
         companies: DataFrame,
         layers: Collection[str] = LAYERS,
     ) -> Verdict | None:
-        """Run the chosen layers in order, stopping at the first error, and return the gate's verdict if it ran."""
+        """Run the chosen layers in order, stopping at the first error, and return the gate's verdict if it ran.
+
+        Tables may be written to meanwhile. A step whose input files are replaced starts again, and no other.
+        """
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"unknown layers: {sorted(unknown)}")
+        stored = self.warehouse
         if "silver" in layers:
-            self.silver_payments(bronze_payments)
-            self.silver_customers(self._read(SILVER_PAYMENTS))
-            self.silver_prices(bronze_prices)
+            _built(self.silver_payments, bronze_payments)
+            _built(self.silver_customers, stored[SILVER_PAYMENTS])
+            _built(self.silver_prices, bronze_prices)
         if "gold" in layers:
-            self.dim_customer_risk(self._read(SILVER_CUSTOMERS))
-            self.dim_ticker(companies)
-            self.fct_payments(self._read(SILVER_PAYMENTS), self._read(DIM_CUSTOMER_RISK))
-            self.fct_daily_returns(self._read(SILVER_PRICES), self._read(DIM_TICKER))
+            _built(self.dim_customer_risk, stored[SILVER_CUSTOMERS])
+            _built(self.dim_ticker, companies)
+            _built(self.fct_payments, stored[SILVER_PAYMENTS], stored[DIM_CUSTOMER_RISK])
+            _built(self.fct_daily_returns, stored[SILVER_PRICES], stored[DIM_TICKER])
         if "check" in layers:
-            self.verdict = run_gate(self.warehouse, bronze_payments)
+            self.verdict = _built(partial(run_gate, self.warehouse), bronze_payments)
         return self.verdict
 
     def payments_to_gold(self, bronze_payments: DataFrame) -> Table:
@@ -121,6 +125,10 @@ class Refresh:
         return self.warehouse[spec]
 
 
+def _built(step: Callable[..., Result], *inputs: DataFrame | Table) -> Result:
+    return retried(lambda: step(*(rows.settled(lineage=True) if isinstance(rows, Table) else rows for rows in inputs)))
+
+
 def _step(name: str, layer: str, count: DataFrame, passed: bool) -> DataFrame:
     return count.select(
         F.lit(name).alias("step_name"), F.lit(layer).alias("layer"), "row_count", F.lit(passed).alias("passed")

@@ -1,7 +1,7 @@
 """Sums and distinct counts over the rows of a key that lie close to each row in time.
 
 Spark evaluates a sliding frame anew for every row, which is quadratic for a busy key, and it has no
-distinct count over a frame. Here every figure is the difference of two running sums, which is linear.
+distinct count over a frame. Here every figure comes from two running sums, which is linear.
 A key's rows are cut into time slices, each lent the edge rows of its neighbours, so one shuffle
 spreads even the busiest key over many tasks.
 """
@@ -45,6 +45,10 @@ def nearby(rows: DataFrame, key: Sequence[str], time: str, measures: Mapping[str
     figures = []
     for name, measure in measures.items():
         entering = leaving = as_column(measure.value)
+        if not measure.distinct and rows.select(entering).dtypes[0][1] in ("float", "double"):
+            sliced = _with_sum_of_parts(sliced, key, name, measure)
+            figures.append(name)
+            continue
         if measure.distinct:
             first, last = _ends_of_runs(Window.partitionBy(*key, "_slice", measure.value).orderBy(at), measure)
             sliced = sliced.withColumns({f"_first_{name}": first, f"_last_{name}": last})
@@ -56,6 +60,26 @@ def nearby(rows: DataFrame, key: Sequence[str], time: str, measures: Mapping[str
     return sliced.select(*rows.columns, *figures, own).where("_own").drop("_own")
 
 
+def _with_sum_of_parts(sliced: DataFrame, key: Sequence[str], name: str, measure: Nearby) -> DataFrame:
+    """Sum floating-point values without subtracting, since one huge value would swallow all that follow it.
+
+    Time is cut into blocks as long as the span, so a span is the end of one block and the start of the next.
+    """
+    back, ahead = measure.back * MICROS, measure.ahead * MICROS
+    at, length = F.col("_at"), back + ahead + 1
+    last_block = floor_div(at + ahead, length)
+    sliced = sliced.withColumns({"_block": floor_div(at, length), name: F.lit(0.0)})
+    for order, reach, block in ((at, ahead, last_block), (-at, back, last_block - 1)):
+        within_block = F.sum(measure.value).over(Window.partitionBy(*key, "_slice", "_block").orderBy(order))
+        to_edge = Window.partitionBy(*key, "_slice").orderBy(order).rangeBetween(Window.unboundedPreceding, reach)
+        sliced = (
+            sliced.withColumn("_part", F.struct("_block", within_block.alias("total")))
+            .withColumn("_part", F.last("_part").over(to_edge))
+            .withColumn(name, F.col(name) + F.zeroifnull(F.when(F.col("_part._block") == block, F.col("_part.total"))))
+        )
+    return sliced
+
+
 def _ends_of_runs(same_value: WindowSpec, measure: Nearby) -> tuple[Column, Column]:
     """Mark the first and last row of each run in which a value recurs without a span-long pause.
 

@@ -3,6 +3,9 @@
 Pairing every transfer into a node with every later transfer out of it is quadratic at a busy node, so a
 hop is a plain join only while no node has more than a few arrivals. Otherwise each arrival opens a
 period, and each departure takes the least origin among the open periods.
+
+The departures are dealt out once, by source and block of time, and stay where they are. A hop moves only
+its frontier to them, and a busy source is spread over as many tasks as it has blocks.
 """
 
 from itertools import count
@@ -13,7 +16,11 @@ from pyspark.sql import functions as F
 from tallylake.functions.clock import MICROS, floor_div
 from tallylake.operators.joins import per_key
 from tallylake.operators.running import SLICE_SECONDS, Running, running
-from tallylake.sources.scratch import materialize, scratch_folder
+from tallylake.sources.scratch import cached, materialize
+
+_PLACE = ["source", "block"]
+# The hops so far are stored as one table now and then, which keeps the plans of a long chain small.
+_HOPS_PER_COPY = 8
 
 
 def reach_onward(transfers: DataFrame, within_seconds: int, few: int = 32) -> DataFrame:
@@ -24,28 +31,35 @@ def reach_onward(transfers: DataFrame, within_seconds: int, few: int = 32) -> Da
     ``id``, the fewest ``hops`` from any origin, and the least ``origin`` id at that distance. ``few`` is
     the most arrivals that a departure is ever joined with; it affects only the speed.
     """
-    spark = transfers.sparkSession
+    period = within_seconds * MICROS
     transfers = transfers.select("id", "source", "target", F.unix_micros("time").alias("at"), "is_origin")
     receivers = per_key(transfers.select(F.col("target").alias("source")), ["source"])
     departures = materialize(transfers.where("NOT is_origin").drop("is_origin").join(receivers, "source", "left_semi"))
-    folder = scratch_folder(spark, "reached")
-    found = transfers.where("is_origin").select("id", "target", "at", F.col("id").alias("origin"))
-    schema = found.withColumn("hops", F.lit(0)).schema
-    for hops in count():
-        found.withColumn("hops", F.lit(hops)).write.parquet(f"{folder}/{hops}")
-        reached = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
-        frontier = spark.read.schema(schema).parquet(f"{folder}/{hops}")
-        arrivals = frontier.selectExpr("target AS source", "at", "origin").dropna(subset="source")
-        busiest = arrivals.groupBy("source").count().orderBy("count", ascending=False).first()
-        if not busiest:
-            return reached.select("id", "hops", "origin")
-        followers = _followers_by_join if busiest["count"] <= few else _followers_by_sweep
-        found = followers(arrivals, departures, within_seconds * MICROS).join(reached, "id", "left_anti")
+    dealt = departures.withColumn("block", floor_div("at", period)).repartition(*_PLACE).sortWithinPartitions(_PLACE)
+    frontier = materialize(transfers.where("is_origin").select("id", "target", "at", F.col("id").alias("origin")))
+    reached = frontier.withColumn("hops", F.lit(0))
+    with cached(dealt):
+        for hops in count(1):
+            arrivals = frontier.selectExpr("target AS source", "at", "origin").dropna(subset="source")
+            per_source = arrivals.groupBy("source").agg(F.count("*").alias("arrivals"), F.min("at").alias("at"))
+            busiest, earliest = per_source.agg(F.max("arrivals"), F.min("at")).first()
+            if not busiest:
+                return reached.select("id", "hops", "origin")
+            followers = (_followers_by_join if busiest <= few else _followers_by_sweep)(arrivals, dealt, period)
+            frontier = materialize(followers.join(reached.where(F.col("at") > earliest), "id", "left_anti"))
+            reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
+            if hops % _HOPS_PER_COPY == 0:
+                reached = materialize(reached)
+
+
+def _in_blocks(arrivals: DataFrame, period: int) -> DataFrame:
+    """Each arrival in both blocks of time that its period can touch."""
+    return arrivals.withColumn("block", F.explode(F.array(*(floor_div("at", period) + step for step in (0, 1)))))
 
 
 def _followers_by_join(arrivals: DataFrame, departures: DataFrame, period: int) -> DataFrame:
     """The departures that fall in the period after some arrival, each with the least such origin."""
-    paired = departures.join(arrivals.withColumnRenamed("at", "arrived"), "source")
+    paired = departures.join(_in_blocks(arrivals, period).withColumnRenamed("at", "arrived"), _PLACE)
     return _with_least_origin(paired.where(f"at - arrived BETWEEN 1 AND {period}"))
 
 
@@ -60,7 +74,7 @@ def _followers_by_sweep(arrivals: DataFrame, departures: DataFrame, period: int)
         return F.stack(F.lit(2), F.lit(1), forward, F.lit(-1), backward).alias("direction", "edge")
 
     at = F.col("at")
-    candidates = departures.join(per_key(arrivals, ["source"]), "source", "left_semi")
+    candidates = departures.join(per_key(_in_blocks(arrivals, period), _PLACE), _PLACE, "left_semi")
     marks = arrivals.select("source", "origin", both_directions(at + 1, at + period)).unionByName(
         candidates.select("*", both_directions(at, at)), allowMissingColumns=True
     )

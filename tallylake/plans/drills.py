@@ -24,6 +24,10 @@ class PlannedCrash(RuntimeError):
     """Ends a stream on purpose, to rehearse its recovery."""
 
 
+class NoCrash(RuntimeError):
+    """A stream ended before the batch in which it was to crash, so no recovery was rehearsed."""
+
+
 class TornRead(RuntimeError):
     """A reader saw a state of a table that was neither the one before a write nor the one after it."""
 
@@ -49,31 +53,40 @@ def compact_during_ingestion(
     """
     extract = Extract(spark, data_dir, output)
     bronze = _stored_in_small_files(extract)
-    messages = extract.stream("payment_messages", min_batches=3)
-    readings = [bronze.inspect(_rows_per_batch, lineage=True)]
+    messages = extract.stream("payment_messages", batches=3)
+
+    def checked(previous: dict[int | None, int]) -> dict[int | None, int]:
+        reading = bronze.inspect(_rows_per_batch, lineage=True)
+        if not previous.items() <= reading.items():
+            raise TornRead(f"a check counted {previous} rows per batch, and the next one {reading}")
+        return reading
+
+    counts = checked({})
     stream = start_payment_ingestion(extract.warehouse, messages, salt, Run(), UNTIL_DRAINED)
     with ThreadPoolExecutor() as pool:
         writers = [pool.submit(await_all, stream), pool.submit(compact, extract.warehouse, BRONZE_PAYMENTS)]
         while wait(writers, timeout=1).not_done:
-            readings.append(bronze.inspect(_rows_per_batch, lineage=True))
+            counts = checked(counts)
     for writer in writers:
         writer.result()
-    final = bronze.inspect(_rows_per_batch, lineage=True)
-    for reading in readings:
-        if not readings[0].items() <= reading.items() <= final.items():
-            raise TornRead(f"a check counted {reading} rows per batch, but in the end there are {final}")
+    checked(counts)
     return _daily_totals(bronze)
 
 
 def ingest_payments_restart(
     spark: SparkSession, data_dir: str, *, output: str | None = None, salt: str = DEMO_SALT, crash_in_batch: int = 1
 ) -> DataFrame:
-    """Crash payment ingestion after a batch is written but before it is recorded, resume, and report each date."""
+    """Crash payment ingestion after a batch is written but before it is recorded, resume, and report each date.
+
+    :raises NoCrash: if there were messages, but too few to reach that batch.
+    """
     extract = Extract(spark, data_dir, output)
     bronze = extract.stored("bronze_payments")
-    messages = extract.stream("payment_messages", min_batches=3)
+    messages = extract.stream("payment_messages", batches=3)
+    written = []
 
     def crash(batch: Batch) -> None:
+        written.append(batch.number)
         if batch.number == crash_in_batch:
             raise PlannedCrash(f"stopping with batch {batch.number} written but not recorded")
 
@@ -82,6 +95,9 @@ def ingest_payments_restart(
     except StreamingQueryException as error:
         if PlannedCrash.__name__ not in str(error):
             raise
+    else:
+        if written:
+            raise NoCrash(f"the stream ended after batch {written[-1]}, without reaching batch {crash_in_batch}")
     await_all(start_payment_ingestion(extract.warehouse, messages, salt, Run(), UNTIL_DRAINED))
     return _daily_totals(bronze)
 

@@ -8,7 +8,7 @@ from tallylake.models import silver
 from tallylake.session import apply_defaults
 from tallylake.sources.files import SharedPath
 from tallylake.sources.scratch import scratch_folder
-from tallylake.sources.table import Table
+from tallylake.sources.table import Batch, Table
 from tallylake.sources.topics import MESSAGE_COLUMNS, replay_log, spread_for_parsing
 from tallylake.sources.warehouse import Warehouse
 from tallylake.tables import BRONZE_PAYMENTS, BRONZE_PRICES, DIM_TICKER, QUARANTINE, RISK_VERSIONS
@@ -56,10 +56,14 @@ class Extract:
         """A whole message log, ready to be parsed."""
         return spread_for_parsing(self.read(name), self._folder / f"{name}.parquet")
 
-    def stream(self, name: str, order: str = "message_id", min_batches: int = 1) -> DataFrame:
-        """A message log, replayed as a stream."""
-        workspace = self.warehouse.checkpoints / f"replay/{name}_by_{order}"
-        return replay_log(self._folder / f"{name}.parquet", workspace, order, min_batches)
+    def stream(self, name: str, batches: int = 1, where: str = "true") -> DataFrame:
+        """A message log, or those of its messages that meet a SQL condition, replayed as a stream."""
+        workspace = self.warehouse.checkpoints / f"replay/{name}"
+        return replay_log(self._folder / f"{name}.parquet", workspace, batches, where)
+
+    def whole_log(self, name: str) -> Batch:
+        """A message log as one batch, which is told apart from those of other logs."""
+        return Batch(0, source=(self._folder / f"{name}.parquet").qualified())
 
     def stored(self, name: str) -> Table:
         """The warehouse's copy of an input table, which is loaded unless an earlier job has done so."""

@@ -1,5 +1,7 @@
 """Jobs that bring messages into Bronze, set rejects aside, and put stored rows back on a topic."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,10 @@ from tallylake.plans.extract import DEMO_SALT, Extract
 from tallylake.quality.gate import AMOUNT_RANGE, CATEGORY
 from tallylake.sources.scratch import cached
 from tallylake.sources.sinks import FolderSink
-from tallylake.sources.table import Batch
 from tallylake.streaming.ingestion import ingest_feeds, start_payment_ingestion, start_price_ingestion
 from tallylake.streaming.runner import UNTIL_DRAINED, await_all
 from tallylake.tables import BRONZE_PAYMENTS, BRONZE_PRICES, QUARANTINE, SENDER
 
-_WHOLE_LOG = Batch(0)
-
 
 def ingest_payments_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, salt: str = DEMO_SALT
@@ -42,7 +41,7 @@ def ingest_prices_overwrite(spark: SparkSession, data_dir: str, *, output: str |
     extract = Extract(spark, data_dir, output)
     table = extract.stored("bronze_prices")
     with cached(PRICE_FEED.triage(extract.messages("price_messages"))) as checked:
-        prices.reload_trading_days(extract.warehouse, checked, Run(), _WHOLE_LOG)
+        prices.reload_trading_days(extract.warehouse, checked, Run(), extract.whole_log("price_messages"))
     return table.read()
 
 
@@ -107,7 +106,8 @@ def quarantine_replay(
 
 def mask_payment_pii(spark: SparkSession, data_dir: str, *, salt: str = DEMO_SALT) -> DataFrame:
     """Show the pseudonymised id and masked accounts of every payment message, valid or not."""
-    fields = PAYMENT_FEED.read(Extract(spark, data_dir).messages("payment_messages"))
+    personal = dict.fromkeys(["sender_national_id", "sender_account", "receiver_account"], "string")
+    fields = replace(PAYMENT_FEED, fields=personal).read(Extract(spark, data_dir).messages("payment_messages"))
     masked = payments.mask_personal_data(fields, salt)
     return masked.select("message_id", SENDER, "sender_account_masked", "receiver_account_masked")
 
@@ -153,7 +153,7 @@ def publish_price_messages(spark: SparkSession, data_dir: str, *, output: str |
 
 
 def _quarantined(extract: Extract, feed: Feed, log: str) -> DataFrame:
-    quarantine_rejects(extract.warehouse, feed, feed.validate(extract.messages(log)), Run(), _WHOLE_LOG)
+    quarantine_rejects(extract.warehouse, feed, feed.validate(extract.messages(log)), Run(), extract.whole_log(log))
     table = extract.warehouse[QUARANTINE]
     return table.read(lineage=True).where(F.col("source_topic") == feed.topic).select("message_id", *table.columns)
 

@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallylake.plans import detection, drills, ingestion, live, modelling, monitoring, privacy
+from tallylake.plans import detection, drills, ingestion, live, modelling, monitoring, operations, privacy
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules, from ingestion onward."""
+    """Every public function of the job modules."""
     return {
         name: function
-        for module in (ingestion, drills, modelling, monitoring, privacy, detection, live)
+        for module in (operations, ingestion, drills, modelling, monitoring, privacy, detection, live)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -18,14 +18,11 @@ def stream_dedup_payments(
 
 
 def stream_dedup_within_watermark(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, salt: str = DEMO_SALT, min_batches: int = 4
+    spark: SparkSession, data_dir: str, *, output: str | None = None, salt: str = DEMO_SALT, batches: int = 1
 ) -> DataFrame:
-    """Deduplicate with bounded state under a ten-minute watermark, giving up the payments behind it.
-
-    The watermark moves only between batches, so more batches come closer to what a live stream would drop.
-    """
+    """Deduplicate with bounded state under a ten-minute watermark, giving up the payments behind it."""
     extract = Extract(spark, data_dir, output)
-    messages = extract.stream("payment_messages", min_batches=min_batches)
+    messages = extract.stream("payment_messages", batches)
     await_all(dedup.start_bounded_deduplication(extract.warehouse, messages, salt, UNTIL_DRAINED))
     return extract.warehouse[dedup.TIMELY_DELIVERIES].read()
 
@@ -40,18 +37,20 @@ def stream_late_routing(
     return late.select("message_id", "transaction_id", "event_timestamp", "high_water", "seconds_behind")
 
 
-def stream_window_totals(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_window_totals(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 1
+) -> DataFrame:
     """Keep the totals of on-time payments per channel in ten-minute windows of event time."""
     extract = Extract(spark, data_dir, output)
-    messages = extract.stream("payment_messages", order="arrived_at")
+    messages = extract.stream("payment_messages", batches)
     await_all(metrics.start_window_totals(extract.warehouse, messages, UNTIL_DRAINED))
     return extract.warehouse[metrics.WINDOW_TOTALS].read()
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 1) -> DataFrame:
     """Keep hourly counts of messages, rejects and late arrivals, and the worst delay, for both feeds."""
     extract = Extract(spark, data_dir, output)
-    payments, prices = (extract.stream(log, order="arrived_at") for log in ("payment_messages", "price_messages"))
+    payments, prices = (extract.stream(log, batches) for log in ("payment_messages", "price_messages"))
     await_all(metrics.start_feed_health(extract.warehouse, payments, prices, UNTIL_DRAINED))
     return extract.warehouse[metrics.FEED_HEALTH].read()
 
@@ -92,7 +91,7 @@ def stream_customer_risk(
     extract = Extract(spark, data_dir, output)
     messages = extract.stream("payment_messages")
     await_all(profiles.start_customer_profiles(extract.warehouse, messages, salt, UNTIL_DRAINED))
-    return profiles.live_profiles(extract.warehouse).drop("total_amount_thb")
+    return extract.warehouse[profiles.LIVE_PROFILES].read().drop("total_amount_thb")
 
 
 def stream_correction_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -104,11 +103,12 @@ def stream_correction_audit(spark: SparkSession, data_dir: str, *, output: str |
 
 
 def stream_fraud_scoring(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, salt: str = DEMO_SALT
+    spark: SparkSession, data_dir: str, *, output: str | None = None, salt: str = DEMO_SALT, batches: int = 1
 ) -> DataFrame:
     """Learn a fraud model from the stored payments, and score every incoming message with it."""
     extract = Extract(spark, data_dir, output)
     scoring.train_live_detector(extract.warehouse, extract.payments())
-    await_all(scoring.start_fraud_scoring(extract.warehouse, extract.stream("payment_messages"), salt, UNTIL_DRAINED))
+    messages = extract.stream("payment_messages", batches)
+    await_all(scoring.start_fraud_scoring(extract.warehouse, messages, salt, UNTIL_DRAINED))
     scores = extract.warehouse[scoring.FRAUD_SCORES].read()
     return scores.select("message_id", "transaction_id", "fraud_score", "is_anomaly")

@@ -15,6 +15,18 @@ FIRST_DELIVERIES = f"""
 WITH {PAYMENT_MESSAGES}
 SELECT transaction_id, message_id, sender_national_id_hash, amount_thb, event_timestamp FROM first_deliveries"""
 
+TIMELY_DELIVERIES = f"""
+WITH {PAYMENT_MESSAGES},
+timely AS (
+    SELECT *, max(least(event_timestamp, arrived_at))
+                  OVER (ORDER BY message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL 10 MINUTE AS watermark
+    FROM valid_payments QUALIFY watermark IS NULL OR event_timestamp >= watermark)
+SELECT transaction_id, message_id, sender_national_id_hash, amount_thb, event_timestamp FROM timely t
+WHERE NOT EXISTS (
+    FROM timely e
+    WHERE e.transaction_id = t.transaction_id AND e.message_id < t.message_id AND e.event_timestamp >= t.watermark)"""
+
 TRAILING_PAYMENTS = f"""
 WITH {PAYMENT_MESSAGES}
 SELECT message_id, transaction_id, event_timestamp,

@@ -97,9 +97,11 @@ def volume_alerts(
     return monitor.alerts(Extract(spark, data_dir).payments())
 
 
-def silent_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_days(
+    spark: SparkSession, data_dir: str, *, first: date = date(2026, 1, 5), last: date = date(2026, 5, 10)
+) -> DataFrame:
     """List the days without any payment, which the volume check skips, beside what that weekday usually brings."""
-    return _STANDARD_MONITOR.silent_days(Extract(spark, data_dir).payments())
+    return _STANDARD_MONITOR.silent_days(Extract(spark, data_dir).payments(), first, last)
 
 
 def weekday_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

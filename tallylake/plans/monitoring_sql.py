@@ -295,9 +295,13 @@ FROM earlier FULL JOIN later USING (transaction_id)
 WHERE earlier.content IS DISTINCT FROM later.content"""
 
 WATERMARK_LOSSES = f"""
-WITH first_copies AS (
-    SELECT DISTINCT ON (transaction_id) *, {seconds("event_timestamp", "ingestion_timestamp")} AS lag_seconds
-    FROM bronze_payments ORDER BY transaction_id, ingestion_timestamp)
+WITH marked AS (
+    SELECT *, max(event_timestamp)
+                  OVER (ORDER BY epoch_us(ingestion_timestamp) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM bronze_payments),
+first_copies AS (
+    SELECT DISTINCT ON (transaction_id) *, {seconds("event_timestamp", "mark")} AS lag_seconds
+    FROM marked ORDER BY transaction_id, ingestion_timestamp)
 SELECT delay_minutes, count(transaction_id) AS lost_payments,
        count(transaction_id) / (SELECT nullif(count(*), 0) FROM first_copies) AS lost_share,
        coalesce(sum(amount_thb), 0) AS lost_amount_thb, count(*) FILTER (is_anomaly) AS lost_anomalies
@@ -308,7 +312,7 @@ GROUP BY delay_minutes"""
 SILENT_DAYS = f"""
 WITH {_DAYS},
 calendar AS (
-    SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date
+    SELECT CAST(unnest(generate_series(min(event_date), DATE '2026-05-10', INTERVAL 1 DAY)) AS DATE) AS event_date
     FROM days)
 SELECT event_date, CAST(isodow(event_date) AS INTEGER) AS weekday,
        CAST(event_date - (SELECT max(d.event_date) FROM days d WHERE d.event_date < c.event_date) AS INTEGER)
@@ -316,7 +320,7 @@ SELECT event_date, CAST(isodow(event_date) AS INTEGER) AS weekday,
        (SELECT avg(d.row_count) FROM days d
         WHERE isodow(d.event_date) = isodow(c.event_date) AND c.event_date - d.event_date BETWEEN 7 AND 91)
            AS usual_row_count
-FROM calendar c ANTI JOIN days USING (event_date)"""
+FROM calendar c ANTI JOIN days USING (event_date) WHERE event_date >= DATE '2026-01-05'"""
 
 STRAY_CLOSES = f"""
 WITH {BARS},

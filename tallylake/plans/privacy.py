@@ -6,7 +6,7 @@ from tallylake.ingest.run import Run
 from tallylake.plans.extract import DEMO_SALT, Extract
 from tallylake.streaming.ingestion import screening_report, start_payment_ingestion
 from tallylake.streaming.runner import UNTIL_DRAINED, await_all
-from tallylake.upkeep import erasure, remasking
+from tallylake.upkeep import erasure, redaction, remasking
 
 
 def erase_customer_payments(
@@ -51,3 +51,11 @@ def remask_exposed_payments(
     bronze = extract.stored("bronze_payments")
     remasking.remask_bronze(extract.warehouse, salt)
     return bronze.read()
+
+
+def redact_quarantine(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, salt: str = DEMO_SALT
+) -> DataFrame:
+    """Build a quarantine that operators may read, with the ids and accounts inside each record masked."""
+    extract = Extract(spark, data_dir, output)
+    return redaction.rebuild_redacted_quarantine(extract.warehouse, extract.read("bronze_quarantine"), salt).read()

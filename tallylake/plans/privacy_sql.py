@@ -45,3 +45,22 @@ SELECT * REPLACE (
          ELSE '****' || right(receiver_account_masked, 4) END AS receiver_account_masked,
     true AS is_pii_masked)
 FROM bronze_payments"""
+
+_NEXT_VALUE = (
+    r'(?s)^(.*?"(sender_national_id|sender_account|receiver_account)"[ \t\r\n]*:[ \t\r\n]*)'
+    r'(?:"((?:[^"\\]|\\.?)+)|([0-9]+))(.*)$'
+)
+
+# Takes one value after the other off the front of each record.
+REDACTED_QUARANTINE = f"""
+WITH RECURSIVE steps AS (
+    SELECT '' AS done, original_record AS rest, 0 AS redacted_values, q FROM bronze_quarantine q
+    UNION ALL
+    SELECT done || m.lead || '"'
+               || if(m.field = 'sender_national_id', {hashed("m.text || m.bare")}, '****' || (m.text || m.bare)[-4:])
+               || if(m.bare = '', '', '"'),
+           m.rest, redacted_values + 1, q
+    FROM (SELECT *, regexp_extract(rest, '{_NEXT_VALUE}', ['lead', 'field', 'text', 'bare', 'rest']) AS m FROM steps)
+    WHERE m.field <> '')
+SELECT done || rest AS redacted_record, redacted_values, q.rejection_reason, q.rejected_at, q.run_id, q.source_topic
+FROM steps WHERE NOT regexp_matches(rest, '{_NEXT_VALUE}')"""

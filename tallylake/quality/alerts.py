@@ -14,12 +14,16 @@ ALERTS = TableSpec(
 )
 
 
-def record_alerts(warehouse: Warehouse, check_name: str, findings: DataFrame) -> None:
-    """Log one alert per finding, with the finding's columns as JSON ``details``. No findings, no alert."""
-    warehouse[ALERTS].append(
-        findings.select(
-            F.current_timestamp().alias("raised_at"),
-            F.lit(check_name).alias("check_name"),
-            payload.encode("*").alias("details"),
-        )
-    )
+def record_alerts(warehouse: Warehouse, check_name: str, findings: DataFrame, once_per: str | None = None) -> None:
+    """Log one alert per finding, with the finding's columns as JSON ``details``. No findings, no alert.
+
+    With ``once_per``, a finding is left out if this check has already alerted on the same value of that column.
+    """
+    table = warehouse[ALERTS]
+    with table.exclusive():
+        if once_per:
+            known = table.read().where(F.col("check_name") == check_name)
+            is_known = F.get_json_object(known["details"], f"$.{once_per}") == findings[once_per].cast("string")
+            findings = findings.join(known, is_known, "left_anti")
+        labels = F.current_timestamp().alias("raised_at"), F.lit(check_name).alias("check_name")
+        table.append(findings.select(*labels, payload.encode("*").alias("details")))

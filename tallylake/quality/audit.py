@@ -35,16 +35,21 @@ def masking_by_run(bronze: DataFrame) -> DataFrame:
 def lineage(bronze: DataFrame) -> DataFrame:
     """For each payment that reaches Gold: the run and batch that supplied it, and its earlier deliveries."""
     at = F.col("ingestion_timestamp")
-    copies = bronze.groupBy("transaction_id")
-    # Counted apart, because a distinct count takes a second shuffle, which only ids and times need to go through.
-    counted = copies.agg(F.count("*").alias("bronze_rows"), F.count_distinct(at).alias("batch_count"))
-    traced = copies.agg(
+    deliveries = bronze.groupBy("transaction_id", at).agg(
+        F.count("*").alias("rows"),
         F.max(F.struct(at, "run_id", "is_pii_masked")).alias("source"),
         F.min(F.struct(at, "run_id")).alias("first"),
-        (F.min(_content()) != F.max(_content())).alias("was_restated"),
+        F.min(_content()).alias("least"),
+        F.max(_content()).alias("greatest"),
     )
-    in_gold = traced.where("source.is_pii_masked")
-    return in_gold.join(counted, "transaction_id").select(
+    traced = deliveries.groupBy("transaction_id").agg(
+        F.sum("rows").alias("bronze_rows"),
+        F.count("*").alias("batch_count"),
+        F.max("source").alias("source"),
+        F.min("first").alias("first"),
+        (F.min("least") != F.max("greatest")).alias("was_restated"),
+    )
+    return traced.where("source.is_pii_masked").select(
         "transaction_id",
         F.col("source.run_id").alias("source_run_id"),
         F.col("source.ingestion_timestamp").alias("source_ingested_at"),

@@ -1,42 +1,58 @@
-"""Declared tests on stored tables: unique, not null, accepted values and relationships."""
+"""Declared tests on stored tables: unique, not null, accepted values and relationships.
 
-from collections.abc import Callable, Mapping, Sequence
+All tests of a table share one scan. Each test says under which value it counts a row, the rows are counted per
+test and value, and the test then says how many failures such a count stands for.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.risk import RISK_TIERS
 from tallylake.tables import BAR_KEY, CHANNELS, SENDER
 
-# A test takes the tables by name and gives one row with the number of ``failures``.
-Test = Callable[[Mapping[str, DataFrame]], DataFrame]
 
+@dataclass(frozen=True)
+class Probe:
+    """Counts the rows of a table that meet a SQL condition, per value of a SQL expression."""
+
+    table: str
+    value: str = "NULL"
+    where: str = "true"
+
+
+@dataclass(frozen=True)
+class Constraint:
+    """``failures`` is SQL over a value's ``own_rows`` and ``parent_rows``."""
+
+    own: Probe
+    failures: str = "own_rows"
+    parent: Probe | None = None
 
-def unique(table: str, *key: str) -> Test:
+
+def unique(table: str, *key: str) -> Constraint:
     """Counts the key values that occur more than once."""
-    return lambda tables: _count(tables[table].groupBy(*key).count(), F.col("count") > 1)
+    value = f"to_json(array({', '.join(f'string({name})' for name in key)}))" if len(key) > 1 else key[0]
+    return Constraint(Probe(table, value), "int(own_rows > 1)")
 
 
-def not_null(table: str, column: str, where: str = "true") -> Test:
+def not_null(table: str, column: str, where: str = "true") -> Constraint:
     """Counts the rows that meet a SQL condition and have a null in the column."""
-    return lambda tables: _count(tables[table].where(where), F.col(column).isNull())
+    return Constraint(Probe(table, where=f"({where}) AND {column} IS NULL"))
 
 
-def accepted_values(table: str, column: str, values: Sequence[str]) -> Test:
+def accepted_values(table: str, column: str, values: Sequence[str]) -> Constraint:
     """Counts the rows with another value than those given. Nulls are left to :func:`not_null`."""
-    return lambda tables: _count(tables[table], ~F.col(column).isin(*values))
-
-
-def relationship(table: str, column: str, parent: str, parent_column: str) -> Test:
-    """Counts the rows whose value the parent table lacks. Values are counted first, so a hot one joins once."""
+    return Constraint(Probe(table, where=f"{column} NOT IN ({', '.join(map(repr, values))})"))
 
-    def test(tables: Mapping[str, DataFrame]) -> DataFrame:
-        values = tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
-        known = tables[parent].select(F.col(parent_column).alias("value")).distinct()
-        return values.join(known, "value", "left_anti").agg(F.zeroifnull(F.sum("count")).alias("failures"))
 
-    return test
+def relationship(table: str, column: str, parent: str, parent_column: str) -> Constraint:
+    """Counts the rows whose value the parent table lacks."""
+    own = Probe(table, column, f"{column} IS NOT NULL")
+    return Constraint(own, "if(parent_rows = 0, own_rows, 0)", Probe(parent, parent_column))
 
 
 STANDARD_TESTS = {
@@ -50,11 +66,22 @@ STANDARD_TESTS = {
 }
 
 
-def constraint_report(tables: Mapping[str, DataFrame], tests: Mapping[str, Test] = STANDARD_TESTS) -> DataFrame:
+def constraint_report(tables: Mapping[str, DataFrame], tests: Mapping[str, Constraint] = STANDARD_TESTS) -> DataFrame:
     """Run all tests as one query, giving one row each, whether or not others fail."""
-    results = (test(tables).select(F.lit(name).alias("test_name"), "failures") for name, test in tests.items())
-    return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
-
-
-def _count(rows: DataFrame, failing: Column) -> DataFrame:
-    return rows.where(failing).agg(F.count("*").alias("failures"))
+    marks: dict[str, list[str]] = {}
+    for number, test in enumerate(tests.values()):
+        for probe, is_own in ((test.own, True), (test.parent, False)):
+            if probe:
+                mark = f"struct({number} AS test, string({probe.value}) AS value, {is_own} AS is_own)"
+                marks.setdefault(probe.table, []).append(f"if({probe.where}, {mark}, NULL)")
+    marked = (tables[name].selectExpr(f"inline(array({', '.join(each)}))") for name, each in marks.items())
+    counts = (
+        reduce(DataFrame.union, marked)
+        .dropna(subset="test")
+        .groupBy("test", "value")
+        .agg(F.count_if("is_own").alias("own_rows"), F.count_if(~F.col("is_own")).alias("parent_rows"))
+    )
+    totals = (f"zeroifnull(sum(if(test = {number}, {test.failures}, 0)))" for number, test in enumerate(tests.values()))
+    lines = (F.struct(F.lit(name).alias("test_name"), F.expr(sql).alias("failures")) for name, sql in zip(tests, totals))
+    report = counts.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return report.withColumn("passed", F.col("failures") == 0)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tallylake.functions.clock import MINUTE, minutes_between, seconds_between, slot_of, utc_date
 from tallylake.functions.measures import sum_if, whole_number_text
 from tallylake.ingest.feeds import PAYMENT_FEED, PRICE_FEED
+from tallylake.ingest.payments import last_ingestion
+from tallylake.operators.running import Running, running_over_time
 from tallylake.operators.versions import oldest
 from tallylake.quality.alerts import record_alerts
 from tallylake.sources.scratch import materialize
 from tallylake.sources.warehouse import Warehouse
-from tallylake.tables import LATE_AFTER_SECONDS
+from tallylake.tables import BRONZE_PAYMENTS, LATE_AFTER_SECONDS
 
 PAYMENT_LIMIT_MINUTES = 10
 # Prices come once per trading day, so a weekend must not count as a stall.
@@ -37,6 +39,14 @@ def monitor_freshness(
     return status
 
 
+def monitor_warehouse(warehouse: Warehouse, now: datetime, limit_minutes: float = PAYMENT_LIMIT_MINUTES) -> DataFrame:
+    """:func:`monitor_freshness` from the time that ingestion has noted. Bronze is scanned only if there is none."""
+    if noted := last_ingestion(warehouse):
+        newest = warehouse.spark.range(1).select(F.lit(noted).alias("ingestion_timestamp"))
+        return monitor_freshness(warehouse, newest, now, limit_minutes)
+    return warehouse[BRONZE_PAYMENTS].inspect(lambda bronze: monitor_freshness(warehouse, bronze, now, limit_minutes))
+
+
 def freshness_by_source(
     payments: DataFrame,
     prices: DataFrame,
@@ -110,8 +120,12 @@ def late_arrivals(bronze: DataFrame, limit_seconds: float = LATE_AFTER_SECONDS)
 
 
 def watermark_losses(bronze: DataFrame, delays_in_minutes: Sequence[int] = (1, 5, 10, 30, 60, 360, 1440)) -> DataFrame:
-    """For each candidate delay, the payments, money and anomalies whose first copy came later than that."""
-    lag = seconds_between("event_timestamp", "ingestion_timestamp")
+    """For each candidate delay, the payments, money and anomalies that a watermark of that delay would give up.
+
+    Those are the ones whose first copy trails the greatest event time of all earlier batches by more than the
+    delay. A catch-up after an outage loses nothing as long as it comes in order.
+    """
+    lag = seconds_between("event_timestamp", "high_water")
 
     def losses(minutes: int) -> Column:
         lost = lag > minutes * MINUTE
@@ -123,7 +137,10 @@ def watermark_losses(bronze: DataFrame, delays_in_minutes: Sequence[int] = (1, 5
             F.count_if(lost & F.col("is_anomaly")).alias("lost_anomalies"),
         )
 
-    first_copies = oldest(bronze, ["transaction_id"], "ingestion_timestamp")
+    at = "ingestion_timestamp"
+    batches = materialize(bronze.groupBy(at).agg(F.max("event_timestamp").alias("reached")))
+    marks = running_over_time(batches, [], at, {"high_water": Running(F.max, "reached")}, strictly_before=True)
+    first_copies = oldest(bronze, ["transaction_id"], at).join(marks, at)
     return first_copies.agg(F.array(*map(losses, delays_in_minutes)).alias("lines")).select(F.inline("lines"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.quality.alerts import record_alerts
 from tallylake.sources.scratch import materialize
+from tallylake.sources.table import TableSpec, by_date_of
 from tallylake.sources.warehouse import Warehouse
 from tallylake.tables import MERCHANT_CATEGORIES
 
@@ -18,6 +19,13 @@ SOFT = "soft"
 # The plausible range of a payment in baht, both ends included.
 LEAST_AMOUNT, GREATEST_AMOUNT = 1.0, 999999.0
 
+GATE_REPORTS = TableSpec(
+    "ops.gate_reports",
+    """cycle_at timestamp not null, rule_name string not null, severity string not null, failed_rows bigint not null,
+    message string, checked_rows bigint not null, gate_passed boolean not null""",
+    by_date_of("cycle_at"),
+)
+
 log = logging.getLogger(__name__)
 
 

@@ -47,12 +47,18 @@ class VolumeMonitor:
         record_alerts(warehouse, "volume", self._as_alerts(latest))
         return latest.select("weekday", *latest.drop("weekday", "last_7_days").columns)
 
-    def silent_days(self, payments: DataFrame) -> DataFrame:
-        """The days without a single payment between the first and the last, which no score would ever flag."""
+    def silent_days(self, payments: DataFrame, first: date, last: date) -> DataFrame:
+        """The days from ``first`` to ``last`` without a single payment, which no score would ever flag.
+
+        Days before the very first payment don't count. Those after the last one do: that outage is still going on.
+        """
         day = F.col("event_date")
-        until_next = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), day)
-        calendar = daily_counts(payments).withColumn("until", until_next).select(
-            "row_count", F.posexplode(F.sequence(day, "until")).alias("days_since_payment", "event_date")
+        until_next = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), F.lit(last))
+        calendar = (
+            daily_counts(payments)
+            .where(day <= last)
+            .withColumn("until", until_next)
+            .select("row_count", F.posexplode(F.sequence(day, "until")).alias("days_since_payment", "event_date"))
         )
         counted = F.when(F.col("days_since_payment") == 0, F.col("row_count"))
         earlier_weeks = Window.partitionBy(iso_weekday(day)).orderBy(day).rowsBetween(-self.baseline.length, -1)
@@ -61,7 +67,7 @@ class VolumeMonitor:
             iso_weekday(day).alias("weekday"),
             "days_since_payment",
             F.avg(counted).over(earlier_weeks).alias("usual_row_count"),
-        ).where(F.col("days_since_payment") > 0)
+        ).where((F.col("days_since_payment") > 0) & (day >= first))
 
     def compare_baselines(self, payments: DataFrame) -> DataFrame:
         """Per weekday, the usual volume and the alerts that a plain and a same-weekday baseline raise."""

@@ -32,8 +32,6 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Split a hot join key even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # A small batch that touches many dates should still be written by several tasks.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
         # List partition folders in one wave of tasks rather than one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # Deduplication state outgrows the executors' heaps.
@@ -45,6 +43,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # A Spark job that lists folders has no other machines to turn to.
         defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
+        # On a local disk, opening a file costs more than filling it, so even a small batch needs several tasks.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "4k"
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         # Spark's fixed 200 would leave a large cluster idle and is needlessly many for one machine.
         partitions = 4 * cores if is_local(spark) else max(4 * cores, 200)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallylake.session import overridden
 from tallylake.sources.files import SharedPath
 from tallylake.sources.lease import lease
-from tallylake.sources.table import Table, TableSpec
+from tallylake.sources.table import TARGET_FILE_BYTES, Table, TableSpec
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -30,11 +30,16 @@ class CatalogTable(Table):
         self.format = table_format
         self._folder = folder
 
+    def definition(self) -> str:
+        """The statement that creates the table. A format without versions or a target size ignores those."""
+        return f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema.toDDL()})
+            USING {self.format} PARTITIONED BY ({self.partition_column})
+            TBLPROPERTIES ('format-version' = '2', 'write.target-file-size-bytes' = '{TARGET_FILE_BYTES}')"""
+
     def create(self) -> CatalogTable:
         if self.spark.catalog.tableExists(self.name):
             return self
-        definition = f"""CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_schema.toDDL()})
-            USING {self.format} PARTITIONED BY ({self.partition_column})"""
+        definition = self.definition()
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name.rpartition('.')[0]}")
         if self.format == "parquet":
             self.spark.sql(definition + " LOCATION {folder}", folder=str(self._folder))
@@ -47,8 +52,8 @@ class CatalogTable(Table):
     def partitions(self) -> list[str]:
         return self.partitions_of(self._scan(None))
 
-    def exclusive(self) -> AbstractContextManager[None]:
-        return lease(self._folder / "_lease")
+    def exclusive(self, partitions: Collection[str] | None = None) -> AbstractContextManager[None]:
+        return lease(self._folder / "_lease", partitions)
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
         self.spark.catalog.refreshTable(self.create().name)

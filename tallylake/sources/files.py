@@ -63,6 +63,14 @@ class SharedPath:
         """Write this path as an empty file."""
         self._file_system.create(self._path, True).close()
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Write this path as a small file."""
         stream = self._file_system.create(self._path, True)

@@ -29,14 +29,14 @@ class FolderTable(Table):
         return [name.partition("=")[2] for name in self.folder.names(f"{self.partition_column}=*")]
 
     @contextmanager
-    def exclusive(self) -> Iterator[None]:
-        with lease(self.folder / "_lease"):
-            self._finish_interrupted_overwrites()
+    def exclusive(self, partitions: Collection[str] | None = None) -> Iterator[None]:
+        with lease(self.folder / "_lease", partitions):
+            self._finish_interrupted_overwrites(partitions)
             yield
 
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
         if self._staged_overwrites():
-            with self.exclusive():
+            with self.exclusive(partitions):
                 return self._load(partitions)
         return self._load(partitions)
 
@@ -69,17 +69,19 @@ class FolderTable(Table):
         any_of_them = self._subfolder("{" + ",".join(partitions) + "}")
         return set(self.folder.names(f"{any_of_them}/*.parquet")) if partitions else set()
 
-    def _finish_interrupted_overwrites(self) -> None:
+    def _finish_interrupted_overwrites(self, held: Collection[str] | None) -> None:
         """Complete the commit of an application that died while Spark was swapping partitions in.
 
         Spark takes each old partition away and then moves the new one into its place. Only a partition
         caught between these two steps needs help; all others are whole, in their old or new state.
+        Partitions that aren't ``held`` are left alone, since a living application may be swapping them.
         """
         for staging in self._staged_overwrites():
             for name in staging.names(f"{self.partition_column}=*"):
-                if not (self.folder / name).exists():
+                if (held is None or name.partition("=")[2] in held) and not (self.folder / name).exists():
                     (staging / name).rename(self.folder / name)
-            (staging / "_RECOVERED").touch()
+            if held is None:
+                (staging / "_RECOVERED").touch()
 
     def _staged_overwrites(self) -> list[SharedPath]:
         """The staging folders of overwrites that were fully written but whose commit has not ended."""

@@ -1,62 +1,91 @@
-"""Turn-taking between the threads and applications that change one table."""
+"""Turn-taking between the threads and applications that change the same parts of one table."""
 
 import random
 import threading
 import time
+import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+
 from tallylake.sources.files import OwnPath, SharedPath
 
 EXPIRY_SECONDS = 120
 
-_thread_locks: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
-_registry_lock = threading.Lock()
-_held: set[str] = set()
+# Some named parts of a table, or None for all of it.
+Scope = frozenset[str] | None
+
+_OWN_MARKERS = f"holder-{uuid.uuid4().hex[:12]}"
+_released = threading.Condition()
+_claims: defaultdict[str, list[tuple[int, Scope]]] = defaultdict(list)
 
 
 @contextmanager
-def lease(folder: SharedPath) -> Iterator[None]:
-    """Wait until nobody else holds the lease kept in ``folder``, and hold it for the length of a block.
+def lease(folder: SharedPath, parts: Collection[str] | None = None) -> Iterator[None]:
+    """Wait until nobody else holds any of the parts, by default all, and hold them for the length of a block.
 
-    The holder keeps a marker file fresh. That of a dead application expires and is then ignored.
-    A thread that already holds the lease may take it again.
+    The holder keeps a marker file in ``folder`` fresh. That of a dead application expires and is then ignored.
+    A thread may take again what it already holds.
     """
-    name = str(folder)
-    with _registry_lock:
-        thread_lock = _thread_locks[name]
-    with thread_lock:
-        if name in _held:
-            yield
-            return
-        marker = _announce_until_alone(folder)
-        released = threading.Event()
-        renewal = threading.Thread(target=_renew, args=(marker, released), daemon=True)
-        renewal.start()
-        _held.add(name)
-        try:
+    thread, scope = claim = threading.get_ident(), None if parts is None else frozenset(parts)
+    with _released:
+        claims = _claims[str(folder)]
+        is_held = any(holder == thread and _covers(held, scope) for holder, held in claims)
+        _released.wait_for(lambda: not any(holder != thread and _overlap(held, scope) for holder, held in claims))
+        claims.append(claim)
+    try:
+        if is_held or scope == frozenset():
             yield
-        finally:
-            _held.discard(name)
-            released.set()
-            renewal.join()
-            marker.remove()
+        else:
+            with _announced(folder, scope):
+                yield
+    finally:
+        with _released:
+            claims.remove(claim)
+            _released.notify_all()
 
 
-def _announce_until_alone(folder: SharedPath) -> OwnPath:
-    """Of two contenders that each write a marker and then look, at least one sees the other and backs off."""
-    marker = OwnPath(folder, "holder")
+@contextmanager
+def _announced(folder: SharedPath, scope: Scope) -> Iterator[None]:
+    """Of two applications that each write a marker and then look, at least one sees the other and backs off."""
+    marker, content = OwnPath(folder, _OWN_MARKERS), "\n".join(scope or ()).encode()
     while True:
-        marker.touch()
+        marker.write_bytes(content)
         touched = folder.modification_times("holder-*")
-        now = touched.pop(marker.name)
-        if all(now - other > EXPIRY_SECONDS for other in touched.values()):
-            return marker
+        alive = (name for name, moment in touched.items() if touched[marker.name] - moment <= EXPIRY_SECONDS)
+        if not any(_overlap(_scope_of(folder / name), scope) for name in alive if not name.startswith(_OWN_MARKERS)):
+            break
         marker.remove()
         time.sleep(random.uniform(0.1, 1.0))
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(EXPIRY_SECONDS / 8):
+            marker.write_bytes(content)
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
+    try:
+        yield
+    finally:
+        done.set()
+        renewal.join()
+        marker.remove()
+
+
+def _scope_of(marker: SharedPath) -> Scope:
+    """A marker that is empty, or is being written or removed just now, stands for the whole table."""
+    try:
+        return frozenset(marker.read_bytes().decode().splitlines()) or None
+    except Py4JJavaError:
+        return None
+
+
+def _covers(held: Scope, wanted: Scope) -> bool:
+    return held is None or (wanted is not None and wanted <= held)
 
 
-def _renew(marker: OwnPath, released: threading.Event) -> None:
-    while not released.wait(EXPIRY_SECONDS / 8):
-        marker.touch()
+def _overlap(one: Scope, other: Scope) -> bool:
+    return frozenset() not in (one, other) and (one is None or other is None or not one.isdisjoint(other))

@@ -1,6 +1,7 @@
 """Destinations for messages: a Kafka topic or a folder."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.sources.files import SharedPath
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import materialize, scratch_folder
 from tallylake.sources.topics import spread_for_parsing
 
+_TASKS_PER_WAVE = 16
+
 
 class MessageSink(Protocol):
     """Takes one message per row, with key and value as UTF-8 bytes."""
@@ -28,12 +31,26 @@ class KafkaSink:
 
     servers: str
     topic: str
+    rows_per_wave: int = 20_000_000
 
     def send(self, rows: DataFrame, value: Column, key: str | None = None, order: Sequence[str] = ()) -> None:
-        # Kafka keeps order only per producer, so here a key cannot be shared among tasks.
-        ordered = rows.repartition(key).sortWithinPartitions(key, *order) if key else rows
         settings = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "kafka.compression.type": "gzip"}
-        _encoded(ordered, value, key).write.format("kafka").options(topic=self.topic, **settings).save()
+        for wave in self.waves(rows, key, order) if key else [rows]:
+            _encoded(wave, value, key).write.format("kafka").options(topic=self.topic, **settings).save()
+
+    def waves(self, rows: DataFrame, key: str, order: Sequence[str]) -> Iterator[DataFrame]:
+        """Consecutive ranges of ``order``, to be sent one after the other, each with a key's rows in one task.
+
+        Kafka keeps order only per producer, so a key cannot be shared among tasks. Waves bound what the task of
+        the busiest key has to sort and send, and what is sent twice if it fails.
+        """
+        rows, folder = materialize(rows), scratch_folder(rows.sparkSession, "waves")
+        tasks = _TASKS_PER_WAVE * max(math.ceil(rows.count() / self.rows_per_wave), 1)
+        wave = F.floor(F.spark_partition_id() / _TASKS_PER_WAVE)
+        ranges = rows.repartitionByRange(tasks, *order, key).withColumn("wave", wave)
+        ranges.write.mode("append").partitionBy("wave").parquet(str(folder))
+        for name in sorted(folder.names("wave=*"), key=lambda name: int(name.partition("=")[2])):
+            yield rows.sparkSession.read.parquet(str(folder / name)).repartition(key).sortWithinPartitions(key, *order)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from typing import TypeVar
 
@@ -17,9 +18,16 @@ from pyspark.sql.types import StructField, StructType
 
 from tallylake.functions.clock import utc_date
 from tallylake.operators.merge import upsert_rows
+from tallylake.operators.versions import newest
 
 Result = TypeVar("Result")
 
+TARGET_FILE_BYTES = 128 * 2**20
+
+# Every append holds this beside its partitions, because Spark's appends to one folder share a work folder.
+_APPENDING = "appending"
+_READ_ATTEMPTS = 8
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -28,6 +36,7 @@ class Partitioning:
     column: str
     kind: str
     derive: Callable[[], Column] | None = None
+    hashed: str | None = None
 
 
 def by_date(column: str) -> Partitioning:
@@ -41,14 +50,22 @@ def by_date_of(instant: str) -> Partitioning:
 
 
 def by_hash(key: str, buckets: int = 32) -> Partitioning:
-    """Partition by a hash, which keeps all rows of one key in one partition."""
-    return Partitioning("bucket", "int", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    """Partition by a hash, which keeps all rows of one key in one partition. A warehouse can set ``buckets``."""
+    return Partitioning("bucket", "int", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"), key)
 
 
 # One partition rather than none, because Spark swaps a partition in only once it is fully written.
 WHOLE = Partitioning("part", "int", lambda: F.lit(0))
 
 
+@dataclass(frozen=True)
+class Versioning:
+    """Upserts that rewrite nothing: a row is added, readers see each key's greatest ``order``, compaction tidies up."""
+
+    key: str
+    order: str
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's definition.
@@ -61,6 +78,11 @@ class TableSpec:
     columns: str
     partitioning: Partitioning = WHOLE
     lineage: str = ""
+    versioning: Versioning | None = None
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Those of some stored rows that no other supersedes."""
+        return newest(rows, [self.versioning.key], self.versioning.order) if self.versioning else rows
 
     @cached_property
     def schema(self) -> StructType:
@@ -73,10 +95,25 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Batch:
-    """A unit of loading. ``may_repeat`` says that an earlier attempt may have written some of it."""
+    """A unit of loading, numbered within its ``source``, which is a log or a stream's checkpoint.
+
+    ``may_repeat`` says that an earlier attempt may have written some of it.
+    """
 
     number: int
     may_repeat: bool = True
+    source: str | None = None
+
+
+def retried(action: Callable[[], Result]) -> Result:
+    """Run an action that lists and reads tables, and again if a file that it listed is replaced meanwhile."""
+    for _ in range(_READ_ATTEMPTS - 1):
+        try:
+            return action()
+        except (PySparkException, Py4JJavaError) as error:
+            if "FILE_NOT_EXIST" not in str(error):
+                raise
+    return action()
 
 
 class Table(ABC):
@@ -99,8 +136,8 @@ class Table(ABC):
         """The partitions that exist."""
 
     @abstractmethod
-    def exclusive(self) -> AbstractContextManager[None]:
-        """Keep other writers out for the length of a block."""
+    def exclusive(self, partitions: Collection[str] | None = None) -> AbstractContextManager[None]:
+        """Keep other writers out of the named partitions, or of the whole table, for the length of a block."""
 
     @abstractmethod
     def _scan(self, partitions: Collection[str] | None) -> DataFrame:
@@ -117,23 +154,29 @@ class Table(ABC):
     def read(self, partitions: Collection[str] | None = None, *, lineage: bool = False) -> DataFrame:
         """The rows as they stand now, of all partitions or of the named ones."""
         rows = self._scan(partitions)
-        return rows if lineage else rows.select(self.columns)
+        return rows if lineage else self.spec.current(rows).select(self.columns)
 
-    def inspect(self, action: Callable[[DataFrame], Result], *, lineage: bool = False) -> Result:
-        """Run an action on one complete state of the table while others may be changing it.
+    def settled(self, partitions: Collection[str] | None = None, *, lineage: bool = False) -> DataFrame:
+        """As :meth:`read`, while others may be writing. The files are listed between two writes.
 
-        The files are listed between two writes and never change afterwards, so the action either sees
-        that state or finds a file gone. In that case it runs again, with writers held off.
+        Files never change, so whatever reads the rows either sees that complete state or finds a file gone.
         """
-        with self.exclusive():
-            rows = self.read(lineage=lineage)
-        try:
-            return action(rows)
-        except (PySparkException, Py4JJavaError) as error:
-            if "FILE_NOT_EXIST" not in str(error):
-                raise
-        with self.exclusive():
-            return action(self.read(lineage=lineage))
+        with self.exclusive(partitions):
+            return self.read(partitions, lineage=lineage)
+
+    def inspect(
+        self, action: Callable[[DataFrame], Result], partitions: Collection[str] | None = None, *, lineage: bool = False
+    ) -> Result:
+        """Run an action on one complete state of the table. Writers wait for the listing, never for the action."""
+        return retried(lambda: action(self.settled(partitions, lineage=lineage)))
+
+    def appending(self, partitions: Collection[str] | None) -> AbstractContextManager[None]:
+        """Keep other appenders out, and all writers out of the named partitions, for the length of a block."""
+        return self.exclusive(None if partitions is None else [_APPENDING, *partitions])
+
+    def dates(self, first: date | None, last: date | None) -> list[str]:
+        """The date partitions that exist from ``first`` to ``last``. Either end may be open."""
+        return [day for day in self.partitions() if str(first or day) <= day <= str(last or day)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall in. The calendar or the bucket count bounds their number."""
@@ -142,28 +185,50 @@ class Table(ABC):
         values = rows.select(self.partition_column).distinct().dropna()
         return sorted(row[0] for row in values.select(F.col(self.partition_column).cast("string")).collect())
 
-    def written_before(self, batch: Batch, beside: DataFrame, since: int = 0) -> DataFrame:
-        """What earlier batches, from number ``since`` on, appended to the partitions that ``beside`` falls in."""
+    def written_before(self, batch: Batch, beside: DataFrame) -> DataFrame:
+        """What earlier batches appended to the partitions that ``beside`` falls in."""
         rows = self.read(self.partitions_of(beside) if batch.number else [], lineage=True)
-        return rows.where(F.col("batch_id").between(since, batch.number - 1)).select(self.columns)
+        derived = {self.partition_column}.difference(self.columns)
+        return rows.where(F.col("batch_id") < batch.number).drop("batch_id", *derived)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. No rows means no files."""
-        with self.exclusive():
+    def written_around(self, batch: Batch, rows: DataFrame, time: str, seconds: int) -> DataFrame:
+        """What earlier batches appended within ``seconds``, under half a day, of each day's span of ``rows``.
+
+        As constants, those bounds reach the scan, which then skips the files of all other times.
+        """
+        reach = F.make_dt_interval(secs=F.lit(seconds))
+        low, high = F.col(time) - reach, F.col(time) + reach
+        earlier = self.written_before(batch, rows.select(F.explode(F.array(low, high)).alias(time)))
+        if not batch.number:
+            return earlier
+        spans = rows.groupBy(utc_date(time)).agg(F.unix_micros(F.min(low)), F.unix_micros(F.max(high))).collect()
+        within = (f"{time} BETWEEN timestamp_micros({start}) AND timestamp_micros({end})" for _, start, end in spans)
+        return earlier.where(" OR ".join(["false", *within]))
+
+    def append(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Add rows; no rows means no files. Naming the partitions that they fall in leaves the others free."""
+        with self.appending(partitions):
             self._add(self._arranged(rows))
 
-    def append_once(self, rows: DataFrame, batch: Batch, key: Sequence[str]) -> None:
+    def append_once(
+        self, rows: DataFrame, batch: Batch, key: Sequence[str], partitions: Collection[str] | None = None
+    ) -> None:
         """Add a batch's rows, except those that an interrupted attempt has already added.
 
-        ``key`` must identify a row within the batch. The comparison is by row rather than by file, so
-        it holds if the attempt was only half committed or the table has been compacted since.
+        ``key`` must identify a row within the batch. The comparison is by row rather than by file, so it holds
+        if the attempt was only half committed or the table has been compacted since. Only the partitions that
+        the rows fall in are searched, unless ``partitions`` names all in which any attempt may have put them.
         """
-        with self.exclusive():
+        if partitions is None and batch.may_repeat:
+            partitions = self.partitions_of(rows)
+        with self.appending(partitions):
             if batch.may_repeat:
-                touched = self.partitions_of(rows) if self.partition_column in key else None
-                written = self.read(touched, lineage=True).where(F.col("batch_id") == batch.number)
+                written = self.read(partitions, lineage=True).where(F.col("batch_id") == batch.number)
+                if "source_id" in written.columns:
+                    written = written.where(F.col("source_id").eqNullSafe(batch.source))
                 rows = rows.join(written, [rows[name].eqNullSafe(written[name]) for name in key], "left_anti")
-            self.append(rows.withColumn("batch_id", F.lit(batch.number)))
+            stamps = {"batch_id": F.lit(batch.number), "source_id": F.lit(batch.source)}
+            self.append(rows.withColumns(stamps), partitions)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, *, keep_layout: bool = False) -> None:
         """Make ``rows`` the whole content of the table, or of the named partitions.
@@ -172,7 +237,7 @@ class Table(ABC):
         ``keep_layout`` the rows are not shuffled, and each task writes a file per partition that it holds.
         """
         rows = self._conformed(rows) if keep_layout else self._arranged(rows)
-        with self.exclusive():
+        with self.exclusive(partitions):
             self._overwrite(rows, self.partitions() if partitions is None else partitions)
 
     def rewrite(
@@ -181,12 +246,15 @@ class Table(ABC):
         """:meth:`replace` the named partitions by ``change`` of their rows, which must fall in these partitions."""
         if not partitions:
             return
-        with self.exclusive():
+        with self.exclusive(partitions):
             self.replace(change(self.read(partitions, lineage=True)), partitions, keep_layout=keep_layout)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Put each change in place of the rows with its key. The key must determine the partition."""
-        self.rewrite(self.partitions_of(changes), lambda stored: upsert_rows(stored, changes, key))
+        if self.spec.versioning:
+            self.append(changes)
+        else:
+            self.rewrite(self.partitions_of(changes), lambda stored: upsert_rows(stored, changes, key))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files. Unlike a repartition, this splits a hot partition."""

@@ -1,9 +1,11 @@
 """Message topics as streams, live from Kafka or replayed from a stored log.
 
-Every source gives ``message_id`` (the position in the log), ``payload`` and ``arrived_at``.
+Every source gives a unique ``message_id``, ``payload`` and ``arrived_at``. In a single log the ids are also the
+order of the messages. A partitioned topic has no such order of its own, so it gives a ``log_position`` too.
 """
 
-import math
+import hashlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,12 @@ from pyspark.sql import functions as F
 from tallylake.sources.files import OwnPath, SharedPath
 
 MESSAGE_COLUMNS = "message_id bigint, payload string, arrived_at timestamp"
+LOG_POSITION = "log_position decimal(38,0)"
 
 _MAX_KAFKA_PARTITIONS = 2**14
-_REPLAY_BYTES_PER_CORE = 32 * 2**20
+_GREATEST_ID = 2**63 - 1
 # A scan is split at row groups, which are seldom smaller than this.
 _SMALLEST_SPLIT_BYTES = 8 * 2**20
-_COMPLETE = "_ORDERED"
 
 
 def kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -33,14 +35,25 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Turn Kafka's columns into messages. The id is unique and rises along each partition."""
+    """Turn Kafka's columns into messages, whose order is the broker's time, then the partition, then the offset."""
+    micros = F.unix_micros("timestamp").cast("decimal(16,0)")
+    position = (micros * _MAX_KAFKA_PARTITIONS + F.col("partition")).cast("decimal(21,0)") * 10**15 + F.col("offset")
     return records.select(
         (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("message_id"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
         F.col("timestamp").alias("arrived_at"),
+        F.make_valid_utf8(F.col("key").cast("string")).alias("message_key"),
+        F.col("partition").alias("partition_id"),
+        F.col("offset").alias("message_offset"),
+        position.alias("log_position"),
     )
 
 
+def with_log_position(messages: DataFrame) -> DataFrame:
+    """Messages of any source with the ``log_position`` that orders them."""
+    return messages if "log_position" in messages.columns else messages.withColumn("log_position", F.col("message_id"))
+
+
 def folder_topic(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of messages are dropped, oldest file first."""
     reader = spark.readStream.schema(MESSAGE_COLUMNS)
@@ -53,37 +66,33 @@ def spread_for_parsing(messages: DataFrame, log: SharedPath) -> DataFrame:
     return messages.repartition(cores) if log.size() < cores * _SMALLEST_SPLIT_BYTES else messages
 
 
-def replay_log(log: SharedPath, workspace: SharedPath, order: str = "message_id", min_batches: int = 1) -> DataFrame:
-    """Stream a stored log so that every micro-batch lies wholly after the one before it in ``order``.
+def replay_log(log: SharedPath, workspace: SharedPath, batches: int = 1, where: str = "true") -> DataFrame:
+    """Stream the messages of a stored log that meet a SQL condition, as consecutive ranges of ``message_id``.
 
-    The number of batches grows with the log's size. A log that fits in one batch is read where it lies.
-    A longer one is first sorted into files under ``workspace``, which a restart finds and reuses.
+    The log is read where it lies, whatever its size. What the stream follows is one tiny file per range in
+    ``workspace``, and each micro-batch scans the log for the messages of its range. A restart finds the same
+    ranges, and another log or condition adds its own after them.
     """
-    spark = log.spark
-    cores = spark.sparkContext.defaultParallelism
-    batches = max(min_batches, math.ceil(log.size() / (cores * _REPLAY_BYTES_PER_CORE)))
-    for name in workspace.names("segments-*"):
-        if (workspace / name / _COMPLETE).exists():
-            return folder_topic(spark, str(workspace / name), cores)
-    if batches > 1:
-        return folder_topic(spark, str(_sorted_segments(log, workspace, order, batches * cores)), cores)
-    # The braces make the path a pattern, the only form in which a file source accepts a single file.
-    return spread_for_parsing(folder_topic(spark, f"{str(log).removesuffix(log.name)}{{{log.name}}}"), log)
-
-
-def _sorted_segments(log: SharedPath, workspace: SharedPath, order: str, files: int) -> SharedPath:
-    """Cut a log into consecutive files and date them in that order, which is how a file source takes them."""
-    segments = OwnPath(workspace, "segments")
-    messages = log.spark.read.schema(MESSAGE_COLUMNS).parquet(str(log))
-    messages.repartitionByRange(files, order, "message_id").write.parquet(str(segments))
-    names = sorted(segments.names("part-*"), key=lambda name: int(name.split("-")[1]))
-    for position, name in enumerate(names, start=1):
-        # An object store ignores a time that is set, but dates a file anew when it is renamed.
-        numbered = segments / f"{position:09d}.parquet"
-        (segments / name).rename(numbered)
-        numbered.set_modification_time(position)
-    times = [time for _, time in sorted(segments.modification_times("*.parquet").items())]
-    if times != sorted(times):
-        raise OSError(f"the files in {segments} could not be dated in the order of the log")
-    (segments / _COMPLETE).touch()
-    return segments
+    messages = log.spark.read.schema(MESSAGE_COLUMNS).parquet(str(log)).where(where)
+    label = hashlib.sha256(f"{log.qualified()} {where}".encode()).hexdigest()[:16]
+    ends = _range_ends(messages, workspace, label, batches)
+    own_range = F.expr(" ".join(["CASE", *(f"WHEN message_id <= {end} THEN '{label}_{end}'" for end in ends), "END"]))
+    # One row per micro-batch.
+    due = log.spark.readStream.option("maxFilesPerTrigger", 1).text(str(workspace)).toDF("range")
+    return spread_for_parsing(messages.withColumn("range", own_range).join(F.broadcast(due), "range").drop("range"), log)
+
+
+def _range_ends(messages: DataFrame, workspace: SharedPath, label: str, batches: int) -> list[int]:
+    """The last id of each range. Ranges without a file get one, dated in order, which is how a stream takes them."""
+    ends = sorted(int(name.partition("_")[2]) for name in workspace.names(f"{label}_*"))
+    new_ends = {_GREATEST_ID} - set(ends)
+    if batches > 1 and not ends:
+        shares = [step / batches for step in range(1, batches)]
+        new_ends.update(messages.agg(F.percentile_approx("message_id", shares)).first()[0] or ())
+    latest = max([time.time(), *workspace.modification_times("*_*").values()])
+    for place, end in enumerate(sorted(new_ends), start=1):
+        draft = OwnPath(workspace, ".draft")
+        draft.write_bytes(f"{label}_{end}".encode())
+        draft.set_modification_time(latest + place)
+        draft.rename(workspace / f"{label}_{end}")
+    return sorted({*ends, *new_ends})

@@ -1,28 +1,35 @@
 """The place where a deployment keeps its tables, stream checkpoints and learned models."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 
 from tallylake.sources.catalog_table import CatalogTable
 from tallylake.sources.files import SharedPath
 from tallylake.sources.folder_table import FolderTable
-from tallylake.sources.table import Table, TableSpec
+from tallylake.sources.table import Table, TableSpec, by_hash
 
 
 class Warehouse:
-    """Tables under one root folder: ``warehouse[spec]`` is the table at ``root/layer/table``."""
+    """Tables under one root folder: ``warehouse[spec]`` is the table at ``root/layer/table``.
 
-    def __init__(self, spark: SparkSession, root: str, checkpoints: str | None = None):
+    ``buckets`` is the number of partitions for hashed tables that have no rows yet. It is stored with each, so
+    later runs need not give it. A change rewrites whole buckets, so choose one for every few hundred megabytes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, checkpoints: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = SharedPath(spark, root)
         self.checkpoints = SharedPath(spark, checkpoints) if checkpoints else self.root / "checkpoints"
+        self._buckets = buckets
         self._tables: dict[str, Table] = {}
 
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            self._tables[spec.name] = self._open(spec)
+            self._tables[spec.name] = self._open(self._with_stored_buckets(spec))
         return self._tables[spec.name]
 
     def create(self, *specs: TableSpec) -> None:
@@ -33,12 +40,32 @@ class Warehouse:
     def register_views(self, *specs: TableSpec) -> None:
         """Offer the tables' present rows to ``spark.sql`` as temporary views named ``layer_table``."""
         for spec in specs:
-            self[spec].read().createOrReplaceTempView(spec.view_name)
+            self[spec].settled().createOrReplaceTempView(spec.view_name)
 
     def folder_of(self, spec: TableSpec) -> SharedPath:
         """The folder that holds a table's files."""
         return self.root / spec.name.replace(".", "/")
 
+    def leftovers(self, spec: TableSpec) -> list[SharedPath]:
+        """The work folders with data that killed writes have left in a table's folder, where no reader sees them."""
+        folder, pattern = self.folder_of(spec), "{.spark-staging-*,_temporary}"
+        if not folder.names(pattern):
+            return []
+        # Once the table is held, none of them belongs to a living write.
+        with self[spec].exclusive():
+            return [folder / name for name in folder.names(pattern) if (folder / name).size()]
+
+    def note_time(self, name: str, moment: datetime) -> None:
+        """Keep a time that could also be found in a table, but only by scanning it."""
+        (self.root / f"notes/{name}").write_bytes(moment.isoformat().encode())
+
+    def noted_time(self, name: str) -> datetime | None:
+        """The time last noted under a name; None if there is none or it is being written just now."""
+        try:
+            return datetime.fromisoformat((self.root / f"notes/{name}").read_bytes().decode())
+        except (Py4JJavaError, ValueError):
+            return None
+
     def save_model(self, name: str, model: MLWritable) -> None:
         """Save a learned model as a new version. Earlier ones stay, so past scores can be explained."""
         version = self.root / f"models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
@@ -53,6 +80,16 @@ class Warehouse:
                 return str(folder / version)
         raise FileNotFoundError(f"no model has been saved in {folder}")
 
+    def _with_stored_buckets(self, spec: TableSpec) -> TableSpec:
+        if not spec.partitioning.hashed:
+            return spec
+        folder = self.folder_of(spec)
+        if self._buckets and not folder.names("{_buckets-*,bucket=*}"):
+            (folder / f"_buckets-{self._buckets}").touch()
+        for name in folder.names("_buckets-*"):
+            spec = replace(spec, partitioning=by_hash(spec.partitioning.hashed, int(name.partition("-")[2])))
+        return spec
+
     def _open(self, spec: TableSpec) -> Table:
         return FolderTable(spec, self.folder_of(spec))
 
@@ -67,8 +104,9 @@ class CatalogWarehouse(Warehouse):
         checkpoints: str | None = None,
         catalog: str = "spark_catalog",
         table_format: str = "parquet",
+        buckets: int | None = None,
     ):
-        super().__init__(spark, root, checkpoints)
+        super().__init__(spark, root, checkpoints, buckets)
         self.catalog = catalog
         self.table_format = table_format
 

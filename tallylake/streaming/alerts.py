@@ -23,6 +23,7 @@ from tallylake.streaming.dedup import first_deliveries
 from tallylake.streaming.lateness import on_time_payments
 from tallylake.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 from tallylake.tables import SENDER
+from tallylake.upkeep.compaction import compact
 
 AMOUNT_ALERTS = TableSpec(
     "live.amount_alerts",
@@ -85,28 +86,27 @@ def start_velocity_alerts(
     trigger: Trigger = EVERY_30_SECONDS,
     rule: VelocityBurst = VELOCITY_BURST,
     step_seconds: int = 10,
+    compact_every: int = 120,
 ) -> StreamingQuery:
-    """Alert on each sender and sliding window with too many different on-time transactions."""
+    """Alert on each sender and sliding window with too many different on-time transactions.
+
+    Nothing is forgotten, since a partition that lags may still add to any window. Instead, the small files of
+    what has been seen are packed every ``compact_every`` batches.
+    """
     if rule.seconds % step_seconds or SLICE_SECONDS % step_seconds:
         raise ValueError(f"the step must divide both the window and {SLICE_SECONDS} seconds")
     recent = warehouse[RECENT_PAYMENTS]
-    reach = F.make_dt_interval(secs=F.lit(rule.seconds - step_seconds))
-    at = F.col("step_start")
 
     def load(payments: DataFrame, batch: Batch) -> None:
         fresh = payments.distinct()
-        within_reach = payments.select(F.explode(F.array(at - reach, at + reach)).alias("step_start"))
-        # As constants, these bounds reach the scan, which then skips all but the last few batches' files.
-        bounds = within_reach.agg(F.unix_seconds(F.min(at)), F.unix_seconds(F.max(at))).first()
-        earlier = (
-            recent.written_before(batch, within_reach)
-            .where(at.between(*(F.timestamp_seconds(F.lit(bound)) for bound in bounds)))
-            .join(per_key(payments, [SENDER]), SENDER, "left_semi")
-        )
+        earlier = recent.written_around(batch, payments, "step_start", rule.seconds - step_seconds)
+        earlier = earlier.join(per_key(payments, [SENDER]), SENDER, "left_semi")
         seen = fresh.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         with cached(_busy_windows(seen, rule, step_seconds)) as alerts:
             warehouse[VELOCITY_ALERTS].upsert(alerts, [SENDER, "window_start"])
         recent.append_once(fresh, batch, recent.columns)
+        if (batch.number + 1) % compact_every == 0:
+            compact(warehouse, RECENT_PAYMENTS)
 
     steps = on_time_payments(messages).select(
         salted_hash("sender_national_id", salt).alias(SENDER),

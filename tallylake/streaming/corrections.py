@@ -9,6 +9,7 @@ from tallylake.ingest.feeds import PRICE_FEED
 from tallylake.operators.running import Running, running, with_even_slices
 from tallylake.operators.versions import newest
 from tallylake.sources.table import Batch, TableSpec, by_date
+from tallylake.sources.topics import LOG_POSITION, with_log_position
 from tallylake.sources.warehouse import Warehouse
 from tallylake.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 from tallylake.tables import BAR_KEY
@@ -24,7 +25,7 @@ DELIVERED_CLOSES = TableSpec(
     "state.delivered_closes",
     "message_id bigint not null, ticker string not null, trade_date date not null, close double not null",
     by_date("trade_date"),
-    lineage="batch_id bigint",
+    lineage=f"batch_id bigint, {LOG_POSITION}",
 )
 
 
@@ -41,7 +42,7 @@ def start_correction_audit(
     def load(bars: DataFrame, batch: Batch) -> None:
         corrections = bars.where("is_correction")
         corrected_days = [F.lit(day).cast("date") for day in delivered.partitions_of(corrections)]
-        earlier = _last_close(delivered.written_before(batch, corrections), "message_id", "earlier_close")
+        earlier = _last_close(delivered.written_before(batch, corrections), "log_position", "earlier_close")
         original = _last_close(stored.where(F.col("trade_date").isin(corrected_days)), "ingested_at", "stored_close")
         from_feed = F.coalesce("previous.close", "earlier_close")
         old_close = F.coalesce(from_feed, "stored_close")
@@ -63,16 +64,16 @@ def start_correction_audit(
             )
         )
         warehouse[CORRECTION_TRAIL].append_once(trail, batch, ["trade_date", "message_id"])
-        delivered.append_once(newest(bars, key, "message_id"), batch, key)
+        delivered.append_once(newest(bars, key, "log_position"), batch, key)
 
-    bars = PRICE_FEED.valid(messages).select(*delivered.columns, "is_correction")
+    bars = PRICE_FEED.valid(with_log_position(messages)).select(*delivered.columns, "log_position", "is_correction")
     return start_stream(warehouse, "correction_audit", bars, load, trigger)
 
 
 def _with_previous_message(bars: DataFrame) -> DataFrame:
-    sliced = with_even_slices(bars, "message_id", "slice")
-    previous = {"previous": Running(F.max, F.struct("message_id", "close"))}
-    return running(sliced, BAR_KEY, ["message_id"], "slice", previous, strictly_before=True)
+    sliced = with_even_slices(bars, "log_position", "slice")
+    previous = {"previous": Running(F.max, F.struct("log_position", "close"))}
+    return running(sliced, BAR_KEY, ["log_position"], "slice", previous, strictly_before=True)
 
 
 def _last_close(bars: DataFrame, order: str, name: str) -> DataFrame:

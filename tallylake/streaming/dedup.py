@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallylake.functions.clock import seconds_between
 from tallylake.ingest.feeds import PAYMENT_FEED
 from tallylake.ingest.payments import mask_personal_data
+from tallylake.operators.running import Running, running
+from tallylake.sources.scratch import cached
 from tallylake.sources.table import Batch, TableSpec, by_date_of
+from tallylake.sources.topics import with_log_position
 from tallylake.sources.warehouse import Warehouse
-from tallylake.streaming.lateness import with_guarded_watermark
+from tallylake.streaming.lateness import HIGH_WATER, HighWater
 from tallylake.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 from tallylake.tables import LATE_AFTER_SECONDS, SENDER
 
@@ -17,23 +21,26 @@ _KEPT = """transaction_id string not null, message_id bigint not null, sender_na
 
 FIRST_DELIVERIES = TableSpec("live.first_deliveries", _KEPT, by_date_of("event_timestamp"), "batch_id bigint")
 TIMELY_DELIVERIES = TableSpec("live.timely_deliveries", _KEPT, by_date_of("event_timestamp"), "batch_id bigint")
-
-# The copies of one transaction are first thinned in this many separate groups.
-_COPY_GROUPS = 1024
+TIMELY_HIGH_WATER = TableSpec("state.timely_high_water", HIGH_WATER.columns)
+OPEN_TRANSACTIONS = TableSpec(
+    "state.open_transactions",
+    "transaction_id string not null, event_timestamp timestamp not null, batch_id bigint not null",
+)
 
 
 def first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
     """A stream, for update mode, of each transaction's first message, however much later the others come.
 
     ``dropDuplicates`` would keep an arbitrary copy among those of one micro-batch and send all copies to
-    one task. An aggregate picks the least ``message_id`` and combines copies before the shuffle. It reports
+    one task. An aggregate picks the first in the log and combines copies before the shuffle. It reports
     a transaction in every batch that holds it, so only the first such batch is let through.
     """
+    order = [name for name in ("log_position", "message_id") if name in payments.columns]
     return (
         payments.withColumn("batch_time", F.current_timestamp())
         .groupBy("transaction_id")
         .agg(
-            F.min(F.struct("message_id", *columns)).alias("first"),
+            F.min(F.struct(*order, *columns)).alias("first"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
         .where("is_new")
@@ -63,20 +70,30 @@ def start_bounded_deduplication(
 ) -> StreamingQuery:
     """Deduplicate with state that covers only the watermark's length of event time.
 
-    The price is completeness: payments behind the watermark are given up, which the query's progress
-    reports as ``numRowsDroppedByWatermark``, and any copy within one micro-batch may be the one kept.
-    An id that returns with a new event time after its state has gone counts as another payment.
+    The price is completeness. A payment that trails the messages before it by more than the watermark is given
+    up, and an id that returns with a new event time once its earlier ones are that far behind counts anew.
+    Both are decided per message, so the result doesn't depend on how batches are cut. An event time counts
+    toward the mark only up to its arrival, or one payment stamped next year would make all others look late.
     """
-    table = warehouse[TIMELY_DELIVERIES]
-    masked = mask_personal_data(PAYMENT_FEED.valid(messages), salt).select(table.columns)
-    kept = (
-        with_guarded_watermark(masked, messages, watermark_seconds)
-        .withColumn("copy_group", F.pmod(F.xxhash64("message_id"), F.lit(_COPY_GROUPS)))
-        .dropDuplicatesWithinWatermark(["transaction_id", "copy_group"])
-        .dropDuplicatesWithinWatermark(["transaction_id"])
-    )
+    table, open_transactions = warehouse[TIMELY_DELIVERIES], warehouse[OPEN_TRANSACTIONS]
+    mark = HighWater(warehouse[TIMELY_HIGH_WATER], F.least("event_timestamp", "arrived_at"))
+    last_seen = {"last_seen": Running(F.max, "event_timestamp")}
 
     def load(payments: DataFrame, batch: Batch) -> None:
-        table.append_once(payments, batch, ["transaction_id"])
-
-    return start_stream(warehouse, "bounded_deduplication", kept, load, trigger)
+        remembered = open_transactions.read().where(F.col("batch_id") < batch.number)
+        seen = remembered.groupBy("transaction_id").agg(F.max("event_timestamp").alias("remembered"))
+        marked, before, after = mark.advance(payments, batch)
+        with cached(marked.where(F.zeroifnull("seconds_behind") <= watermark_seconds)) as timely:
+            copies = running(timely, ["transaction_id"], ["log_position"], "slice", last_seen, strictly_before=True)
+            age = seconds_between(F.greatest("last_seen", "remembered"), "high_water")
+            new = copies.join(seen, "transaction_id", "left").where(age.isNull() | (age > watermark_seconds))
+            table.append_once(new, batch, ["message_id"])
+            # What was open before this batch stays until the next, for the case that this one is repeated.
+            still_open = remembered.where(seconds_between("event_timestamp", before) <= watermark_seconds)
+            opened = timely.where(seconds_between("event_timestamp", after) <= watermark_seconds)
+            opened = opened.groupBy("transaction_id").agg(F.max("event_timestamp"), F.lit(batch.number))
+            open_transactions.replace(still_open.union(opened))
+
+    masked = mask_personal_data(PAYMENT_FEED.valid(with_log_position(messages)), salt)
+    needed = masked.select(*table.columns, "log_position", "arrived_at")
+    return start_stream(warehouse, "timely_deliveries", needed, load, trigger)

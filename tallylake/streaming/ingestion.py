@@ -1,6 +1,7 @@
 """The streams that fill Bronze."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from tallylake.functions.clock import utc_date
 from tallylake.functions.masking import require_salt
 from tallylake.functions.measures import sum_if
 from tallylake.ingest.feeds import PAYMENT_FEED, PRICE_FEED
+from tallylake.ingest.ledger import log_offsets
 from tallylake.ingest.payments import store_payments
 from tallylake.ingest.prices import upsert_prices
-from tallylake.ingest.run import Run
+from tallylake.ingest.run import Run, utc_now
 from tallylake.sources.scratch import cached
 from tallylake.sources.table import Batch, TableSpec, by_date
 from tallylake.sources.warehouse import Warehouse
@@ -35,9 +37,11 @@ def ingest_feeds(
     salt: str,
     trigger: Trigger = EVERY_30_SECONDS,
     erasure_requests: Callable[[], DataFrame] | None = None,
+    clock: Callable[[], datetime] = utc_now,
 ) -> Run:
     """Run both streams side by side under one run id until they end. If either fails, so does this call."""
-    run = Run()
+    require_salt(salt)
+    run = warehouse[BRONZE_PAYMENTS].inspect(lambda stored: Run.after(stored, clock))
     payments = start_payment_ingestion(warehouse, payment_messages, salt, run, trigger, erasure_requests)
     try:
         await_all(payments, start_price_ingestion(warehouse, price_messages, run, trigger))
@@ -71,6 +75,7 @@ def start_payment_ingestion(
                 _log_screening(warehouse, screened, batch)
         else:
             store_payments(warehouse, checked, salt, run, batch)
+        log_offsets(warehouse, PAYMENT_FEED, checked, batch, salt)
         if after_batch:
             after_batch(batch)
 
@@ -92,6 +97,7 @@ def start_price_ingestion(
 
     def load(checked: DataFrame, batch: Batch) -> None:
         store(warehouse, checked, run, batch)
+        log_offsets(warehouse, PRICE_FEED, checked, batch)
 
     return start_stream(warehouse, "prices", PRICE_FEED.triage(messages), load, trigger)
 

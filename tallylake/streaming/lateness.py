@@ -1,4 +1,6 @@
-"""Event time in the payment stream: what is on time, when state may be let go, and where late payments go."""
+"""Event time in the payment stream: what is on time, how far the stream has come, and where late payments go."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from tallylake.ingest.feeds import PAYMENT_FEED
 from tallylake.ingest.payments import mask_personal_data
 from tallylake.operators.running import Running, running, with_even_slices
 from tallylake.sources.scratch import cached
-from tallylake.sources.table import Batch, TableSpec, by_date_of
+from tallylake.sources.table import Batch, Table, TableSpec, by_date_of
+from tallylake.sources.topics import with_log_position
 from tallylake.sources.warehouse import Warehouse
 from tallylake.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 from tallylake.tables import LATE_AFTER_SECONDS, MASKED_PAYMENT
@@ -26,18 +29,32 @@ def on_time_payments(messages: DataFrame, limit_seconds: int = LATE_AFTER_SECOND
     return PAYMENT_FEED.valid(messages).where(seconds_between("event_timestamp", "arrived_at") <= limit_seconds)
 
 
-def with_guarded_watermark(payments: DataFrame, messages: DataFrame, delay_seconds: int) -> DataFrame:
-    """Watermark payments by ``event_timestamp``, but never ahead of the arrival times of ``messages``.
+@dataclass(frozen=True)
+class HighWater:
+    """The greatest ``time`` of all messages before each one. ``marks`` carries it from one batch to the next."""
 
-    A plain watermark follows the greatest event time, so one payment stamped next year would make all
-    others look late. Spark takes the least of a query's watermarks, so a second one on the arrival time
-    holds it back. That branch passes no row on.
-    """
-    delay = f"{delay_seconds} seconds"
-    arrivals = messages.select(F.col("arrived_at").alias("event_timestamp")).withWatermark("event_timestamp", delay)
-    return payments.withWatermark("event_timestamp", delay).unionByName(
-        arrivals.where(F.col("event_timestamp").isNull()), allowMissingColumns=True
-    )
+    marks: Table
+    time: Column
+
+    def advance(self, payments: DataFrame, batch: Batch) -> tuple[DataFrame, Column, Column]:
+        """Store where a batch takes the mark. Returns its payments, and the mark before and after it.
+
+        The payments gain ``high_water``, ``seconds_behind`` it, and the ``slice`` of the batch that they lie in.
+        """
+        earlier = self.marks.read().where(F.col("batch_id") < batch.number)
+        last_batch, inherited = earlier.agg(F.max("batch_id"), F.max("micros")).first()
+        before = F.timestamp_micros(F.lit(inherited).cast("bigint"))
+        reached = payments.agg(F.unix_micros(F.greatest(F.max(self.time), before))).first()[0]
+        # The previous mark is kept as well, for the case that this batch is repeated.
+        marks = [mark for mark in ((last_batch, inherited), (batch.number, reached)) if None not in mark]
+        self.marks.replace(self.marks.spark.sql(f"VALUES {', '.join(map(str, marks))}").toDF(*self.marks.columns))
+        sliced = with_even_slices(payments, "log_position", "slice")
+        marked = (
+            running(sliced, [], ["log_position"], "slice", {"mark": Running(F.max, self.time)}, strictly_before=True)
+            .withColumn("high_water", F.greatest("mark", before))
+            .withColumn("seconds_behind", seconds_between("event_timestamp", "high_water"))
+        )
+        return marked.drop("mark"), before, F.timestamp_micros(F.lit(reached))
 
 
 def start_late_routing(
@@ -52,29 +69,13 @@ def start_late_routing(
     All others go to the on-time table. Unlike a watermark, which moves only between micro-batches, the
     high-water mark moves with every message, so the routing doesn't depend on how batches are cut.
     """
-    marks = warehouse[HIGH_WATER]
+    mark = HighWater(warehouse[HIGH_WATER], F.col("event_timestamp"))
 
     def load(payments: DataFrame, batch: Batch) -> None:
-        earlier = marks.read().where(F.col("batch_id") < batch.number)
-        previous = earlier.agg(F.max("batch_id").alias("batch_id"), F.max("micros").alias("micros"))
-        inherited = F.timestamp_micros(F.lit(previous.first().micros).cast("bigint"))
-        with cached(_with_high_water(payments, inherited)) as routed:
+        with cached(mark.advance(payments, batch)[0]) as routed:
             is_late = F.coalesce(F.col("seconds_behind") > limit_seconds, F.lit(False))
             warehouse[LATE_PAYMENTS].append_once(routed.where(is_late), batch, ["message_id"])
             warehouse[ON_TIME_PAYMENTS].append_once(routed.where(~is_late), batch, ["message_id"])
-        reached = F.unix_micros(F.greatest(F.max("event_timestamp"), inherited))
-        # The previous mark is kept as well, for the case that this batch is repeated.
-        marks.replace(previous.dropna().union(payments.agg(F.lit(batch.number), reached)))
 
-    masked = mask_personal_data(PAYMENT_FEED.valid(messages), salt)
+    masked = mask_personal_data(PAYMENT_FEED.valid(with_log_position(messages)), salt)
     return start_stream(warehouse, "late_routing", masked, load, trigger)
-
-
-def _with_high_water(payments: DataFrame, inherited: Column) -> DataFrame:
-    sliced = with_even_slices(payments, "message_id", "slice")
-    measure = {"high_water": Running(F.max, "event_timestamp")}
-    return (
-        running(sliced, [], ["message_id"], "slice", measure, strictly_before=True)
-        .withColumn("high_water", F.greatest("high_water", inherited))
-        .withColumn("seconds_behind", seconds_between("event_timestamp", "high_water"))
-    )

@@ -1,14 +1,19 @@
-"""Live totals and feed health, as watermarked window aggregates that are upserted into tables."""
+"""Live totals and feed health. Each micro-batch adds its own figures to those of a table.
 
-from pyspark.sql import DataFrame
+No window is ever closed, so a message counts however far the reading of its partition trails the others.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.functions.clock import DAY, seconds_between
+from tallylake.functions.clock import MINUTE, seconds_between, slot_start
 from tallylake.ingest.feeds import PAYMENT_FEED, PRICE_FEED, Feed
-from tallylake.sources.table import Batch, TableSpec, by_date_of
+from tallylake.sources.table import Batch, Table, TableSpec, by_date_of
 from tallylake.sources.warehouse import Warehouse
-from tallylake.streaming.lateness import on_time_payments, with_guarded_watermark
+from tallylake.streaming.lateness import on_time_payments
 from tallylake.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 from tallylake.tables import LATE_AFTER_SECONDS
 
@@ -17,72 +22,73 @@ WINDOW_TOTALS = TableSpec(
     """window_start timestamp not null, channel string not null, payment_count bigint not null,
     total_amount_thb double not null, anomaly_count bigint not null""",
     by_date_of("window_start"),
+    lineage="last_batch string",
 )
 FEED_HEALTH = TableSpec(
     "live.feed_health",
     """source_topic string not null, hour_start timestamp not null, message_count bigint not null,
     rejected_count bigint not null, late_count bigint not null, max_delay_seconds double""",
     by_date_of("hour_start"),
+    lineage="last_batch string",
 )
 
-# How far the reading of one topic partition may trail the others before its windows are closed.
-# These aggregates keep little state, so they can afford to be generous.
-READER_LAG_SECONDS = DAY
-
 
 def start_window_totals(
-    warehouse: Warehouse,
-    messages: DataFrame,
-    trigger: Trigger = EVERY_30_SECONDS,
-    window: str = "10 minutes",
-    reader_lag_seconds: int = READER_LAG_SECONDS,
+    warehouse: Warehouse, messages: DataFrame, trigger: Trigger = EVERY_30_SECONDS, window_seconds: int = 10 * MINUTE
 ) -> StreamingQuery:
     """Keep the count, money and anomalies of on-time payments per channel and event-time window."""
-    payments = with_guarded_watermark(on_time_payments(messages), messages, LATE_AFTER_SECONDS + reader_lag_seconds)
-    totals = payments.groupBy(F.window("event_timestamp", window), "channel").agg(
-        F.count("*").alias("payment_count"),
-        F.sum("amount_thb").alias("total_amount_thb"),
-        F.count_if("is_anomaly").alias("anomaly_count"),
-    )
 
-    def load(changed: DataFrame, _: Batch) -> None:
-        rows = changed.withColumn("window_start", F.col("window.start"))
-        warehouse[WINDOW_TOTALS].upsert(rows, ["window_start", "channel"])
+    def load(figures: DataFrame, batch: Batch) -> None:
+        _add_once(warehouse[WINDOW_TOTALS], figures, batch, ["window_start", "channel"])
 
-    return start_stream(warehouse, "window_totals", totals, load, trigger, "update")
+    per_message = on_time_payments(messages).select(
+        slot_start("event_timestamp", window_seconds).alias("window_start"),
+        "channel",
+        F.lit(1).alias("payment_count"),
+        F.col("amount_thb").alias("total_amount_thb"),
+        F.col("is_anomaly").cast("int").alias("anomaly_count"),
+    )
+    return start_stream(warehouse, "window_totals", per_message, load, trigger)
 
 
 def start_feed_health(
-    warehouse: Warehouse,
-    payment_messages: DataFrame,
-    price_messages: DataFrame,
-    trigger: Trigger = EVERY_30_SECONDS,
-    reader_lag_seconds: int = READER_LAG_SECONDS,
+    warehouse: Warehouse, payment_messages: DataFrame, price_messages: DataFrame, trigger: Trigger = EVERY_30_SECONDS
 ) -> StreamingQuery:
     """Keep each topic's messages, rejects, late arrivals and worst delay per hour of arrival."""
 
-    def deliveries(feed: Feed, messages: DataFrame) -> DataFrame:
+    def per_message(feed: Feed, messages: DataFrame) -> DataFrame:
         valid = F.col("rejection_reason").isNull()
         delay = F.when(valid, seconds_between(feed.produced_at, "arrived_at"))
-        rows = feed.validate(messages).select(
-            F.lit(feed.topic).alias("source_topic"), "arrived_at", valid.alias("valid"), delay.alias("delay")
-        )
-        return rows.withWatermark("arrived_at", f"{reader_lag_seconds} seconds")
-
-    health = (
-        deliveries(PAYMENT_FEED, payment_messages)
-        .unionByName(deliveries(PRICE_FEED, price_messages))
-        .groupBy("source_topic", F.window("arrived_at", "1 hour"))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if(~F.col("valid")).alias("rejected_count"),
-            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_count"),
-            F.max("delay").alias("max_delay_seconds"),
+        return feed.validate(messages).select(
+            F.lit(feed.topic).alias("source_topic"),
+            slot_start("arrived_at", 60 * MINUTE).alias("hour_start"),
+            F.lit(1).alias("message_count"),
+            (~valid).cast("int").alias("rejected_count"),
+            F.when(delay > LATE_AFTER_SECONDS, 1).otherwise(0).alias("late_count"),
+            delay.alias("max_delay_seconds"),
         )
-    )
 
-    def load(changed: DataFrame, _: Batch) -> None:
-        rows = changed.withColumn("hour_start", F.col("window.start"))
-        warehouse[FEED_HEALTH].upsert(rows, ["source_topic", "hour_start"])
+    def load(figures: DataFrame, batch: Batch) -> None:
+        _add_once(warehouse[FEED_HEALTH], figures, batch, ["source_topic", "hour_start"], ["max_delay_seconds"])
+
+    both = per_message(PAYMENT_FEED, payment_messages).unionByName(per_message(PRICE_FEED, price_messages))
+    return start_stream(warehouse, "feed_health", both, load, trigger)
+
+
+def _add_once(table: Table, figures: DataFrame, batch: Batch, key: Sequence[str], maxima: Sequence[str] = ()) -> None:
+    """Add figures to the stored rows of their key. A row names the last batch in it, so a repeat adds nothing."""
+    stamp = F.lit(f"{batch.source}/{batch.number}")
+    combined = [(F.max if name in maxima else F.sum)(name).alias(name) for name in table.columns if name not in key]
+
+    def added(stored: DataFrame) -> DataFrame:
+        partial = figures.groupBy(*key).agg(*combined, F.lit(True).alias("is_new"))
+        is_included = F.bool_or(F.col("last_batch").eqNullSafe(stamp)).over(Window.partitionBy(*key))
+        return (
+            stored.unionByName(partial, allowMissingColumns=True)
+            .withColumn("is_included", is_included)
+            .where("is_new IS NULL OR NOT is_included")
+            .groupBy(*key)
+            .agg(*combined, stamp.alias("last_batch"))
+        )
 
-    return start_stream(warehouse, "feed_health", health, load, trigger, "update")
+    table.rewrite(table.partitions_of(figures), added)

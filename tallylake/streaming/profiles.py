@@ -1,22 +1,25 @@
 """Customer profiles and risk tiers kept current from the payment stream."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.risk import STANDARD_THRESHOLDS, RiskThresholds
 from tallylake.ingest.feeds import PAYMENT_FEED
 from tallylake.ingest.payments import mask_personal_data
 from tallylake.models import profiles
-from tallylake.operators.versions import newest
-from tallylake.sources.table import Batch, TableSpec, by_hash
+from tallylake.session import overridden
+from tallylake.sources.table import Batch, TableSpec, Versioning, by_hash
 from tallylake.sources.warehouse import Warehouse
 from tallylake.streaming.dedup import first_deliveries
 from tallylake.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 from tallylake.tables import SENDER
 
-PROFILE_VERSIONS = TableSpec(
-    "live.customer_profile_versions", profiles.PROFILE_COLUMNS, by_hash("customer_hash"), lineage="batch_id bigint"
+LIVE_PROFILES = TableSpec(
+    "live.customer_profiles",
+    profiles.PROFILE_COLUMNS,
+    by_hash("customer_hash"),
+    # Every change adds at least one payment.
+    versioning=Versioning("customer_hash", "transaction_count"),
 )
 
 
@@ -26,40 +29,19 @@ def start_customer_profiles(
     salt: str,
     trigger: Trigger = EVERY_30_SECONDS,
     thresholds: RiskThresholds = STANDARD_THRESHOLDS,
-    prune_every: int = 20,
 ) -> StreamingQuery:
     """Count the first delivery of each transaction toward its sender's profile.
 
-    A batch upserts by appending a new version of each customer that it changes, so what it writes doesn't
-    grow with the table. Superseded versions are dropped every ``prune_every`` batches.
+    The totals are keyed state, so a batch reads nothing of the table and writes only the customers it changes.
     """
-    table = warehouse[PROFILE_VERSIONS]
 
-    def load(payments: DataFrame, batch: Batch) -> None:
-        gains = profiles.as_totals(payments)
-        changed = gains.select("customer_hash").distinct()
-        standing = _current(table.written_before(batch, gains).join(changed, "customer_hash", "left_semi"))
-        updated = profiles.add_up(gains.unionByName(standing.select(gains.columns)), thresholds)
-        table.append_once(updated, batch, ["customer_hash"])
-        if (batch.number + 1) % prune_every == 0:
-            table.rewrite(table.partitions(), lambda versions: _pruned(versions, batch))
+    def load(changed: DataFrame, _: Batch) -> None:
+        warehouse[LIVE_PROFILES].upsert(changed, ["customer_hash"])
 
     masked = mask_personal_data(PAYMENT_FEED.valid(messages), salt)
     counted = first_deliveries(masked, SENDER, "amount_thb", "event_timestamp")
-    return start_stream(warehouse, "customer_profiles", counted, load, trigger, "update")
-
-
-def live_profiles(warehouse: Warehouse) -> DataFrame:
-    """Every customer's profile as of the last micro-batch."""
-    return _current(warehouse[PROFILE_VERSIONS].read())
-
-
-def _pruned(versions: DataFrame, batch: Batch) -> DataFrame:
-    """Keep a batch's versions and those just before them, from which a repeat of the batch would start."""
-    is_recent = F.col("batch_id") == batch.number
-    return _current(versions.where(~is_recent)).union(versions.where(is_recent))
-
-
-def _current(versions: DataFrame) -> DataFrame:
-    """Every new version adds at least one payment, so the current one has the greatest count."""
-    return newest(versions, ["customer_hash"], "transaction_count")
+    updated = profiles.add_up(profiles.as_totals(counted), thresholds)
+    # Spark is wary of an aggregate that follows another, since the first might revise what it has passed on.
+    # This one passes each transaction on once.
+    with overridden(messages.sparkSession, "spark.sql.streaming.statefulOperator.checkCorrectness.enabled", "false"):
+        return start_stream(warehouse, "live_profiles", updated, load, trigger, "update")

@@ -36,7 +36,9 @@ def start_stream(
         # A stateful stream switches adaptive execution off, but the writes need it to split hot keys.
         with overridden(batch_rows.sparkSession, "spark.sql.adaptive.enabled", "true"), cached(batch_rows):
             if batch_rows.count():
-                load(batch_rows, Batch(number, may_repeat=resuming))
+                # The query's id is kept in its checkpoint, so it is the same after a restart.
+                source = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+                load(batch_rows, Batch(number, resuming, source))
         resuming = False
 
     # State partitions are never merged, and Spark's default of 200 is far too many for one machine.

@@ -8,8 +8,11 @@ from tallylake.fraud import features
 from tallylake.fraud.classifiers import Forest, train_detector, with_fraud_score
 from tallylake.ingest.feeds import PAYMENT_FEED
 from tallylake.ingest.payments import mask_personal_data
+from tallylake.operators.joins import per_key
+from tallylake.operators.running import SLICE_SECONDS
 from tallylake.sources.scratch import materialize
 from tallylake.sources.table import Batch, TableSpec, by_date_of
+from tallylake.sources.topics import LOG_POSITION, with_log_position
 from tallylake.sources.warehouse import Warehouse
 from tallylake.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 from tallylake.tables import SENDER
@@ -21,7 +24,7 @@ FRAUD_SCORES = TableSpec(
     """message_id bigint not null, transaction_id string not null, sender_national_id_hash string not null,
     event_timestamp timestamp not null, fraud_score double not null, is_anomaly boolean not null""",
     by_date_of("event_timestamp"),
-    lineage="batch_id bigint",
+    lineage=f"batch_id bigint, {LOG_POSITION}",
 )
 SENDER_HABITS = TableSpec(
     "gold.sender_habits",
@@ -43,28 +46,25 @@ def train_live_detector(warehouse: Warehouse, payments: DataFrame) -> None:
 
 
 def start_fraud_scoring(
-    warehouse: Warehouse, messages: DataFrame, salt: str, trigger: Trigger = EVERY_30_SECONDS, memory: int = 40
+    warehouse: Warehouse, messages: DataFrame, salt: str, trigger: Trigger = EVERY_30_SECONDS
 ) -> StreamingQuery:
     """Score every valid message once with the saved model.
 
-    The scores of the last ``memory`` batches tell what was delivered before, so a burst is seen across batches.
+    The stored scores around a payment's time tell what was delivered before it, however many batches ago.
     Redeliveries take the gaps of their first copy, so they neither look like a burst nor crowd into one task.
     """
     model = Forest.load(warehouse.model_path(MODEL_NAME))
     scores = warehouse[FRAUD_SCORES]
 
     def load(payments: DataFrame, batch: Batch) -> None:
-        touched = payments.select(SENDER, features.delivery_slice().alias("slice")).distinct()
-        context = (
-            scores.written_before(batch, payments, since=batch.number - memory)
-            .withColumn("slice", features.delivery_slice())
-            .join(touched, touched.columns, "left_semi")
-        )
+        context = scores.written_around(batch, payments, "event_timestamp", SLICE_SECONDS + features.GAP_REACH_SECONDS)
+        context = context.join(per_key(payments, [SENDER]), SENDER, "left_semi")
         deliveries = payments.unionByName(context, allowMissingColumns=True)
-        first_copies = deliveries.groupBy(_IDENTITY).agg(F.min("message_id").alias("first_message_id"))
-        delivered = payments.join(features.with_delivery_gaps(first_copies, ["first_message_id"]), _IDENTITY)
+        first_copies = deliveries.groupBy(_IDENTITY).agg(F.min("log_position").alias("first_position"))
+        delivered = payments.join(features.with_delivery_gaps(first_copies, ["first_position"]), _IDENTITY)
         described = features.from_deliveries(delivered, warehouse[SENDER_HABITS].read())
         scores.append_once(with_fraud_score(model, described), batch, ["message_id"])
 
-    masked = mask_personal_data(PAYMENT_FEED.valid(messages), salt).select("message_id", *_INPUTS)
-    return start_stream(warehouse, "fraud_scoring", masked, load, trigger)
+    masked = mask_personal_data(PAYMENT_FEED.valid(with_log_position(messages)), salt)
+    needed = masked.select("message_id", "log_position", *_INPUTS)
+    return start_stream(warehouse, "fraud_scoring", needed, load, trigger)

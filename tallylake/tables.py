@@ -1,6 +1,7 @@
 """The data model: the Bronze, Silver and Gold tables and the values their columns may take."""
 
 from tallylake.sources.table import TableSpec, by_date, by_date_of, by_hash
+from tallylake.sources.topics import LOG_POSITION
 
 # The accepted values of the payment columns of the same names.
 MERCHANT_CATEGORIES = ("retail", "food", "transport", "utility", "healthcare", "education")
@@ -15,7 +16,7 @@ BAR_KEY = ("ticker", "trade_date")
 LATE_AFTER_SECONDS = 600
 
 # Where a streamed row came from, which lets a retried micro-batch recognise its own rows.
-DELIVERY = "message_id bigint, batch_id bigint"
+DELIVERY = "message_id bigint, batch_id bigint, source_id string"
 
 MASKED_PAYMENT = """
     transaction_id string not null, sender_national_id_hash string not null,
@@ -37,7 +38,10 @@ BRONZE_PAYMENTS = TableSpec(
     lineage=DELIVERY,
 )
 BRONZE_PRICES = TableSpec(
-    "bronze.prices", f"{_BAR}, is_correction boolean not null, correction_for_date date", by_date("trade_date")
+    "bronze.prices",
+    f"{_BAR}, is_correction boolean not null, correction_for_date date",
+    by_date("trade_date"),
+    lineage=f"message_id bigint, {LOG_POSITION}, source_id string",
 )
 QUARANTINE = TableSpec(
     "bronze.quarantine",

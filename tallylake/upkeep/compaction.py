@@ -8,27 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.sources.catalog_table import CatalogTable
-from tallylake.sources.table import TableSpec
+from tallylake.sources.table import TARGET_FILE_BYTES, TableSpec
 from tallylake.sources.warehouse import Warehouse
 
-TARGET_FILE_BYTES = 128 * 2**20
-
 # Enough work per commit to keep the cluster busy, yet little enough that writers soon get their turn.
 _FILES_PER_CORE_AND_COMMIT = 16
 
 
 def file_inventory(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """Per ``partition``, its data ``files``, their ``bytes`` and the ``writes`` that left them. Reads no row."""
-    table = warehouse[spec].create()
-    reader = warehouse.spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    with table.exclusive():
-        files = reader.load(str(warehouse.folder_of(spec)))
+    """Per ``partition``, its data ``files`` and their ``bytes``. Reads no row and holds up no writer."""
+    warehouse[spec].create()
+    options = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True, "ignoreMissingFiles": True}
+    files = warehouse.spark.read.format("binaryFile").options(**options).load(str(warehouse.folder_of(spec)))
     partition = F.regexp_extract("path", r"=([^/]*)/[^/]*$", 1).alias("partition")
-    # Spark puts the id of a write into the names of all its files.
-    write_id = F.regexp_extract("path", r"/part-\d+-([0-9a-f-]{36})[^/]*$", 1)
-    return files.groupBy(partition).agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes"), F.count_distinct(write_id).alias("writes")
-    )
+    return files.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(
@@ -36,10 +29,12 @@ def compact(
 ) -> list[str]:
     """Rewrite the partitions that have needlessly small files, and return their names.
 
-    Partitions are committed in groups, so a run that stops keeps its progress, and a stream that writes
-    to the table waits for one group at most. Packed rows compress better, so a partition may need another
-    pass; once this returns, a second run finds nothing to do. A table format that tracks its own files is
-    asked to do the packing itself, and no names are returned.
+    Partitions are committed in groups, so a run that stops keeps its progress. Only a group's own
+    partitions are held, so a stream waits only if it writes to one of those, and for one group at most.
+    Superseded versions of a row are dropped on the way.
+
+    Packed rows compress better, so a partition may need another pass; once this returns, a second run finds
+    nothing to do. A table format that tracks its own files is asked to do the packing, and no names are returned.
     """
     table = warehouse[spec]
     if isinstance(table, CatalogTable) and table.format != "parquet":
@@ -50,7 +45,7 @@ def compact(
     wanted = _wanted_file_counts(warehouse, spec, target_bytes)
     while wanted:
         for group in _in_groups(wanted, files_per_commit):
-            table.rewrite(list(group), partial(_dealt_into_files, table.partition_column, group), keep_layout=True)
+            table.rewrite(list(group), partial(_dealt_into_files, spec, group), keep_layout=True)
         packed |= wanted
         still_small = _wanted_file_counts(warehouse, spec, target_bytes) if max(wanted.values()) > 1 else {}
         wanted = {name: files for name, files in still_small.items() if files < packed.get(name, 0)}
@@ -66,15 +61,10 @@ def packing_statement(table: CatalogTable, target_bytes: int) -> str:
 
 
 def _wanted_file_counts(warehouse: Warehouse, spec: TableSpec, target_bytes: int) -> dict[str, int]:
-    """How many files each partition should have that has more than its bytes need.
-
-    A partition that one write has filled with files of at least half the target is not worth another.
-    """
-    files, needed = F.col("files"), F.ceil(F.col("bytes") / target_bytes)
-    packed = (F.col("writes") == 1) & (F.col("bytes") / files >= target_bytes / 2)
-    with warehouse[spec].exclusive():
-        scattered = file_inventory(warehouse, spec).where((files > needed) & ~packed)
-        return dict(sorted(scattered.select("partition", needed).collect()))
+    """How many files each partition should have that has more than its bytes need."""
+    needed = F.ceil(F.col("bytes") / target_bytes)
+    scattered = file_inventory(warehouse, spec).where(F.col("files") > needed)
+    return dict(sorted(scattered.select("partition", needed).collect()))
 
 
 def _in_groups(file_counts: Mapping[str, int], files_per_group: int) -> Iterator[dict[str, int]]:
@@ -88,15 +78,15 @@ def _in_groups(file_counts: Mapping[str, int], files_per_group: int) -> Iterator
         yield group
 
 
-def _dealt_into_files(partition_column: str, file_counts: Mapping[str, int], rows: DataFrame) -> DataFrame:
+def _dealt_into_files(spec: TableSpec, file_counts: Mapping[str, int], rows: DataFrame) -> DataFrame:
     """Give every file of a large partition its own task, while partitions that make one file share tasks.
 
     Rows are dealt by where they are stored, which is the same on a retry and spreads even identical rows.
     """
     starts = accumulate(file_counts.values(), initial=0)
     layout = ", ".join(f"'{name}', array({start}, {file_counts[name]})" for name, start in zip(file_counts, starts))
-    files = F.expr(f"map({layout})")[F.col(partition_column).cast("string")]
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    files = F.expr(f"map({layout})")[F.col(spec.partitioning.column).cast("string")]
+    rows = spec.current(rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index")))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, len(file_counts)), sum(count for count in file_counts.values() if count > 1))
-    return rows.repartitionById(tasks, ((files[0] + F.pmod(place, files[1])) % tasks).cast("int"))
+    return rows.repartitionById(tasks, ((files[0] + F.pmod("_place", files[1])) % tasks).cast("int"))

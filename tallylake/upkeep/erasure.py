@@ -1,7 +1,8 @@
 """The right to be forgotten: deleting everything stored about the people who ask for it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +14,17 @@ from tallylake.sources.table import TableSpec, by_date_of
 from tallylake.sources.warehouse import Warehouse
 from tallylake.tables import BRONZE_PAYMENTS, QUARANTINE, RISK_VERSIONS, SENDER
 
+_COUNTS = """request_id bigint not null, payment_rows bigint not null, risk_version_rows bigint not null,
+    quarantine_rows bigint not null, was_found boolean not null"""
+
 RECEIPTS = TableSpec(
-    "ops.erasure_receipts",
-    """request_id bigint not null, payment_rows bigint not null, risk_version_rows bigint not null,
-    quarantine_rows bigint not null, was_found boolean not null, erased_at timestamp not null""",
-    by_date_of("erased_at"),
+    "ops.erasure_receipts", f"{_COUNTS}, erased_at timestamp not null", by_date_of("erased_at"), "counted_at timestamp"
 )
+PENDING_RECEIPTS = TableSpec("state.pending_receipts", f"{_COUNTS}, counted_at timestamp not null")
 
 
 class IncompleteErasure(RuntimeError):
-    """Rows of an erased person are still stored, for instance because they were written meanwhile."""
+    """Rows of an erased person are or may be still stored: written meanwhile, or left behind by a killed write."""
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,11 @@ class MentionsPerson:
 
     spec: TableSpec
     column: str
+    pattern: str = "[0-9]+"
 
     def matches(self, rows: DataFrame, names: DataFrame) -> DataFrame:
-        digit_runs = F.array_distinct(F.regexp_extract_all(self.column, F.lit("[0-9]+"), 0))
-        return rows.withColumn("name", F.explode(digit_runs)).join(names, "name")
+        runs = F.array_distinct(F.regexp_extract_all(self.column, F.lit(self.pattern), 0))
+        return rows.withColumn("name", F.explode(runs)).join(names, "name")
 
     def survivors(self, rows: DataFrame, names: DataFrame) -> DataFrame:
         return rows.join(per_key(self.matches(rows, names), [self.column]), self.column, "left_anti")
@@ -69,14 +72,16 @@ TABLES_OF_RECORD: dict[str, Target] = {
 }
 
 
-def keyed_by_person(specs: Iterable[TableSpec]) -> list[KeyedByPerson]:
+def naming_people(specs: Iterable[TableSpec]) -> list[Target]:
     """Those of the tables that name a person, other than the tables of record."""
     of_record = {target.spec for target in TABLES_OF_RECORD.values()}
+    hash_or_id = partial(MentionsPerson, pattern="[0-9a-f]{64}|[0-9]+")
+    kinds = {SENDER: KeyedByPerson, "customer_hash": KeyedByPerson, "redacted_record": hash_or_id}
     return [
-        KeyedByPerson(spec, column)
+        kinds[column](spec, column)
         for spec in specs
         for column in spec.schema.fieldNames()
-        if column in (SENDER, "customer_hash") and spec not in of_record
+        if column in kinds and spec not in of_record
     ]
 
 
@@ -92,10 +97,15 @@ def people(requests: DataFrame) -> DataFrame:
 
 
 def erase(warehouse: Warehouse, requests: DataFrame, salt: str, targets: Sequence[Target] = (PAYMENTS,)) -> None:
-    """Delete the requesting people's rows, rewriting only the partitions that hold any."""
+    """Delete the requesting people's rows, rewriting only the partitions that hold any.
+
+    :raises IncompleteErasure: if a killed write has left files beside a table's own. They may be cut off, so
+        nobody can tell whom they hold. The error names them, for an operator to delete before trying again.
+    """
     names = _names(requests, salt)
     for target in targets:
-        _erase_from(warehouse, target, names)
+        _delete(warehouse, target, names, _found(warehouse, target, names))
+    _refuse_leftovers(warehouse, targets)
 
 
 def erase_with_receipts(
@@ -103,29 +113,30 @@ def erase_with_receipts(
 ) -> DataFrame:
     """Erase from the tables of record and any ``derived`` ones, verify it, and store and return the receipts.
 
-    A receipt counts one request's rows in the tables of record, and holds no national id.
+    A receipt counts one request's rows in the tables of record, and holds no national id. The counts are stored
+    as pending before anything is deleted, so a run that stops and is repeated gives the receipts of an unbroken
+    one. A request that has a receipt gets another only if more rows were found.
 
-    :raises IncompleteErasure: if a matching row is left, in which case no receipt is stored.
+    :raises IncompleteErasure: if a matching row is left, or as :func:`erase` does. No receipt is stored then.
     """
-    names = _names(requests, salt)
-
-    def erased_and_verified(target: Target) -> DataFrame:
-        deleted = _erase_from(warehouse, target, names)
-        if not warehouse[target.spec].inspect(lambda rows: target.matches(rows, names).isEmpty()):
-            raise IncompleteErasure(f"{target.spec.name} still holds rows of erased people")
-        return deleted
-
-    for target in derived:
-        if warehouse[target.spec].partitions():
-            erased_and_verified(target)
-    receipts = requests.join(people(requests), "national_id", "left").select("request_id", "person")
-    for column, target in TABLES_OF_RECORD.items():
-        deleted = erased_and_verified(target).groupBy("person").agg(F.sum("count").alias(column))
-        receipts = receipts.join(deleted, "person", "left")
-    counted = receipts.select("request_id", *TABLES_OF_RECORD).fillna(0)
-    receipts = materialize(counted.withColumn("was_found", F.greatest(*TABLES_OF_RECORD) > 0))
-    warehouse[RECEIPTS].append(receipts.withColumn("erased_at", F.current_timestamp()))
-    return receipts
+    names, pending, stored = _names(requests, salt), warehouse[PENDING_RECEIPTS], warehouse[RECEIPTS]
+    targets = [*(target for target in derived if warehouse[target.spec].partitions()), *TABLES_OF_RECORD.values()]
+    with pending.exclusive():
+        found = {target: _found(warehouse, target, names) for target in targets}
+        uncounted = _counts(requests, found).join(pending.read(), "request_id", "left_anti")
+        pending.append(uncounted.withColumn("counted_at", F.current_timestamp()))
+        for target in targets:
+            _delete(warehouse, target, names, found[target])
+            if not warehouse[target.spec].inspect(partial(_is_rid_of, target, names)):
+                raise IncompleteErasure(f"{target.spec.name} still holds rows of erased people")
+        _refuse_leftovers(warehouse, [*derived, *TABLES_OF_RECORD.values()])
+
+        receipts = materialize(pending.read().join(requests, "request_id", "left_semi"))
+        given = stored.read(lineage=True).selectExpr("request_id AS given_for", "counted_at AS given_as_of")
+        is_given = F.expr("request_id = given_for AND (counted_at = given_as_of OR NOT was_found)")
+        stored.append(receipts.join(given, is_given, "left_anti").withColumn("erased_at", F.current_timestamp()))
+        pending.replace(pending.read().join(requests, "request_id", "left_anti"))
+    return receipts.drop("counted_at")
 
 
 def _names(requests: DataFrame, salt: str) -> DataFrame:
@@ -134,11 +145,32 @@ def _names(requests: DataFrame, salt: str) -> DataFrame:
     return people(requests).select("person", F.explode(both).alias("name"))
 
 
-def _erase_from(warehouse: Warehouse, target: Target, names: DataFrame) -> DataFrame:
-    """Delete the matching rows of one table, and return their ``count`` per ``person`` and partition."""
+def _found(warehouse: Warehouse, target: Target, names: DataFrame) -> DataFrame:
+    """The ``count`` of a table's matching rows per ``person`` and partition."""
     table = warehouse[target.spec]
-    with table.exclusive():
-        matches = target.matches(table.read(lineage=True), names)
-        found = materialize(matches.groupBy("person", table.partition_column).count())
-        table.rewrite(table.partitions_of(found), lambda stored: target.survivors(stored, names))
-    return found
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return materialize(target.matches(rows, names).groupBy("person", table.partition_column).count())
+
+    return table.inspect(counted, lineage=True)
+
+
+def _counts(requests: DataFrame, found: Mapping[Target, DataFrame]) -> DataFrame:
+    counts = requests.join(people(requests), "national_id", "left").select("request_id", "person")
+    for column, target in TABLES_OF_RECORD.items():
+        counts = counts.join(found[target].groupBy("person").agg(F.sum("count").alias(column)), "person", "left")
+    return counts.drop("person").fillna(0).withColumn("was_found", F.greatest(*TABLES_OF_RECORD) > 0)
+
+
+def _delete(warehouse: Warehouse, target: Target, names: DataFrame, found: DataFrame) -> None:
+    table = warehouse[target.spec]
+    table.rewrite(table.partitions_of(found), lambda stored: target.survivors(stored, names))
+
+
+def _is_rid_of(target: Target, names: DataFrame, rows: DataFrame) -> bool:
+    return target.matches(rows, names).isEmpty()
+
+
+def _refuse_leftovers(warehouse: Warehouse, targets: Sequence[Target]) -> None:
+    if left := [str(folder) for target in targets for folder in warehouse.leftovers(target.spec)]:
+        raise IncompleteErasure(f"killed writes left files that may hold erased people; delete {', '.join(left)}")

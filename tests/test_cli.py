@@ -3,15 +3,19 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tallylake import cli
+from tallylake import cli, cycle
 from tallylake.models.incremental import CUSTOMER_PROFILES
 from tallylake.plans.listing import all_jobs
+from tallylake.quality.gate import GATE_REPORTS
+from tallylake.quality.trail import AUDIT_TRAIL
 from tallylake.streaming.scoring import FRAUD_SCORES
 from tallylake.streaming.watch import LIVE_STREAMS
-from tallylake.tables import BRONZE_PAYMENTS, FCT_DAILY_RETURNS, FCT_PAYMENTS, QUARANTINE, SENDER
+from tallylake.tables import BRONZE_PAYMENTS, DIM_RISK_HISTORY, FCT_DAILY_RETURNS, FCT_PAYMENTS, QUARANTINE, SENDER
+from tallylake.upkeep.erasure import RECEIPTS
 from tests.rows import (
     ANN,
     BOB,
+    NOON,
     arrow_table,
     as_json,
     bar,
@@ -23,8 +27,9 @@ from tests.rows import (
     payments,
     reject,
     sent_payment,
+    write_extract,
 )
-from tests.support import data_files, values
+from tests.support import crashing, data_files, values
 
 # Made up for the tests.
 SECRET_SALT = "pepper"
@@ -80,6 +85,30 @@ def test_an_incident_is_repaired_in_tables_that_a_catalog_has_taken_over(spark,
     assert len(data_files(warehouse, BRONZE_PAYMENTS)["2026-03-02"]) == 1
 
 
+def test_a_cycle_that_stopped_is_run_again_and_its_warehouse_is_audited(run, inbox, warehouse, tmp_path):
+    pq.write_table(arrow_table("erasure_requests", [erasure_request(1, ANN)]), tmp_path / "requests.parquet")
+    command = ["cycle", *inbox[:2], "--erasure-requests", tmp_path / "requests.parquet", "--now", "2026-03-02T12:00"]
+    with crashing(cycle, "compact"):
+        run(*command)
+    assert run(*command) == run("audit") == run("redact") == run("check", "2026-03-01", "2026-03-03") == 0
+    assert values(warehouse[RECEIPTS].read(), "request_id", "payment_rows") == [(1, 1)]
+    assert values(warehouse[GATE_REPORTS].read(), "cycle_at", "gate_passed") == [(NOON, True)] * 5
+    for spec in (DIM_RISK_HISTORY, AUDIT_TRAIL):
+        assert values(warehouse[spec].read(), "customer_hash", "risk_tier") == [(hashed(BOB, SECRET_SALT), "LOW")]
+
+
+def test_a_ready_made_job_takes_the_public_salt_only_when_asked(run, warehouse, tmp_path, monkeypatch):
+    extract = write_extract(tmp_path / "extract", payment_messages=log_of(sent_payment("a")))
+    assert run("job", "ingest_payments_stream", extract) == 0
+    assert values(warehouse[BRONZE_PAYMENTS].read(), SENDER) == [hashed(ANN, SECRET_SALT)]
+    monkeypatch.delenv(cli.SALT_VARIABLE)
+    with pytest.raises(SystemExit, match=cli.SALT_VARIABLE):
+        cli.main(["job", "mask_payment_pii", extract])
+    assert cli.main(["job", "mask_payment_pii", extract, "--public-salt"]) == 0
+    with pytest.raises(SystemExit, match="no setting now"):
+        cli.main(["job", "dim_ticker", extract, "--now", "2026-03-02"])
+
+
 def test_nothing_is_ingested_without_a_salt(run, inbox, warehouse, monkeypatch):
     monkeypatch.delenv(cli.SALT_VARIABLE)
     with pytest.raises(SystemExit, match=cli.SALT_VARIABLE):

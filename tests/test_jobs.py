@@ -9,6 +9,7 @@ from tallylake.plans import (
     live_sql,
     modelling_sql,
     monitoring_sql,
+    operations_sql,
     privacy_sql,
 )
 from tallylake.plans.listing import all_jobs
@@ -82,6 +83,10 @@ STATEMENTS = {
     "erase_across_tables": privacy_sql.ERASURE_RECEIPTS,
     "stream_erasure_filter": privacy_sql.DAILY_SCREENING,
     "remask_exposed_payments": privacy_sql.REMASKED_PAYMENTS,
+    "redact_quarantine": privacy_sql.REDACTED_QUARANTINE,
+    "operate_warehouse": operations_sql.TABLES_AFTER_EACH_CYCLE,
+    "scheduled_checks": operations_sql.DAILY_CHECKS,
+    "warehouse_audit_trail": operations_sql.AUDIT_TRAIL,
     "velocity_bursts": detection_sql.VELOCITY_BURSTS,
     "amount_spikes": detection_sql.AMOUNT_SPIKES,
     "dormant_spikes": detection_sql.DORMANT_SPIKES,
@@ -93,6 +98,7 @@ STATEMENTS = {
     "trace_spike_funds": detection_sql.TRACED_FUNDS,
     "collecting_accounts": detection_sql.COLLECTING_ACCOUNTS,
     "stream_dedup_payments": live_sql.FIRST_DELIVERIES,
+    "stream_dedup_within_watermark": live_sql.TIMELY_DELIVERIES,
     "stream_late_routing": live_sql.TRAILING_PAYMENTS,
     "stream_window_totals": live_sql.WINDOW_TOTALS,
     "stream_feed_health": live_sql.FEED_HEALTH,

@@ -100,3 +100,19 @@ def test_a_sender_with_an_unknown_pattern_ranks_first():
     ranked = values(novelty.unusual_senders(payments(*ordinary, *at_night)), "novelty_rank", SENDER, "leading_trait")
     assert ranked[0] == (1, hashed(BOB), "night_share")
     assert [rank for rank, *_ in ranked] == list(range(1, 42))
+
+
+def test_a_burst_looks_the_same_wherever_it_falls_on_the_clock():
+    def gaps(start):
+        burst = payments(*(payment(f"t{number}", after(start + 5 * number)) for number in range(9)))
+        return values(features.with_delivery_gaps(burst, ["transaction_id"]).drop(*burst.columns[1:]))
+
+    assert gaps(100)[-1] == ("t8", 5, 10, 15, 25, 40)
+    assert gaps(100) == gaps(-38) == gaps(-1) == gaps(280)
+
+
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):
+    rows = [(0.5, False), (0.5 + 1e-12, True), (0.5 + 1e-12, False), (0.5 + 2e-12, True)]
+    scored = spark.createDataFrame(rows, "fraud_score double, is_anomaly boolean")
+    metrics = classifiers.detector_metrics(scored.withColumn("predicted_anomaly", scored["fraud_score"] >= 0.5))
+    assert metrics.first().area_under_roc == 3.5 / 4

@@ -11,9 +11,10 @@ from tallylake.ingest.prices import merge_corrections, reload_trading_days, upse
 from tallylake.ingest.publish import PUBLISHED_PAYMENT_FIELDS, publish_payments
 from tallylake.ingest.quarantine import quarantine_records
 from tallylake.ingest.run import Run
+from tallylake.plans import ingestion
 from tallylake.plans.extract import Extract
 from tallylake.session import overridden
-from tallylake.sources.sinks import FolderSink
+from tallylake.sources.sinks import FolderSink, KafkaSink
 from tallylake.sources.table import Batch
 from tallylake.sources.topics import from_kafka_records
 from tallylake.streaming.runner import UNTIL_DRAINED, await_all, start_stream
@@ -33,6 +34,7 @@ from tests.rows import (
     payments,
     reject,
     sent_payment,
+    write_extract,
 )
 from tests.support import data_files, untouched, values
 
@@ -84,10 +86,41 @@ def test_the_stamps_of_a_run_rise_even_if_its_clock_steps_back(spark):
     assert values(spark.range(1).select(first, second)) == [(NOON, after(0.000001))]
 
 
+def broker_records(spark, *records):
+    columns = "partition int, offset bigint, value binary, timestamp timestamp, key binary"
+    return spark.createDataFrame([(*record, ANN.encode()) for record in records], columns)
+
+
+@pytest.mark.parametrize("batches", [[[0, 1]], [[0], [1]], [[1], [0]]])
+def test_a_later_correction_on_another_partition_wins_whichever_lags(spark, warehouse, batches):
+    sent = [(0, 900, bar("AAA"), NOON), (1, 5, bar("AAA", close=11.0, is_correction=True), after(0.000001))]
+    messages = from_kafka_records(broker_records(spark, *((*at, as_json(fields).encode(), t) for *at, fields, t in sent)))
+    assert values(messages, "message_key") == [ANN, ANN]
+    for number, partitions in enumerate(batches):
+        due = messages.where(messages["partition_id"].isin(partitions))
+        upsert_prices(warehouse, PRICE_FEED.validate(due), Run(), Batch(number))
+    assert values(warehouse[BRONZE_PRICES].read(), "close") == [11.0]
+
+
+@pytest.mark.parametrize("job", [ingestion.payment_quarantine, ingestion.ingest_payments_stream])
+def test_two_logs_with_equal_ids_both_reach_the_quarantine_once(spark, warehouse, tmp_path, job):
+    extracts = [write_extract(tmp_path / text, payment_messages=log_of(text)) for text in ("one", "other")]
+    for extract in (*extracts, extracts[0]):
+        job(spark, extract, output=str(warehouse.root))
+    assert values(warehouse[QUARANTINE].read(), "original_record") == ["one", "other"]
+
+
+def test_a_busy_sender_goes_to_a_broker_in_consecutive_waves(spark):
+    rows = spark.range(300).selectExpr("if(id % 10 = 0, 'quiet', 'busy') AS sender", "id * 7 % 300 AS time")
+    waves = [wave.collect() for wave in KafkaSink("unused", "unused", 100).waves(rows, "sender", ["time"])]
+    busy = [row.time for wave in waves for row in wave if row.sender == "busy"]
+    assert (len(waves), len(busy), busy) == (3, 270, sorted(busy))
+    assert max(map(len, waves)) < 130
+
+
 def test_broker_records_become_messages_with_unique_rising_ids(spark):
     # The second value is made up not to be UTF-8.
-    records = [(0, 7, b"{}", NOON), (1, 7, b"\xff", NOON), (0, 8, None, NOON)]
-    frame_of_records = spark.createDataFrame(records, "partition int, offset bigint, value binary, timestamp timestamp")
+    frame_of_records = broker_records(spark, (0, 7, b"{}", NOON), (1, 7, b"\xff", NOON), (0, 8, None, NOON))
     ids, payloads = zip(*values(from_kafka_records(frame_of_records), "message_id", "payload"))
     assert (len(set(ids)), payloads) == (3, ("{}", "\N{REPLACEMENT CHARACTER}", None))
 
@@ -101,9 +134,10 @@ def test_a_log_of_several_files_is_replayed_whole_and_in_order(spark, tmp_path,
     def load(rows, _):
         batches.append(values(rows, "message_id"))
 
-    messages = extract.stream("payment_messages", min_batches=parts)
+    messages = extract.stream("payment_messages", batches=parts)
     await_all(start_stream(extract.warehouse, "replayed", messages, load, UNTIL_DRAINED))
     assert (len(batches), sum(batches, [])) == (parts, list(range(100)))
+    assert extract.warehouse.checkpoints.size() < 10_000 and not extract.warehouse.checkpoints.names("replay/*/*/*")
 
 
 def test_a_busy_sender_is_published_in_order_across_several_files(spark, tmp_path):

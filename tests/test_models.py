@@ -1,6 +1,8 @@
 """Full, incremental and partial rebuilds of Silver and Gold."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -9,7 +11,15 @@ from tallylake.models.companies import default_companies, read_companies
 from tallylake.models.incremental import CUSTOMER_PROFILES, SILVER_PROGRESS, IncrementalSilver, backfill_payment_fact
 from tallylake.models.refresh import Refresh
 from tallylake.models.risk_history import merge_current_tiers
-from tallylake.tables import FCT_DAILY_RETURNS, FCT_PAYMENTS, RISK_VERSIONS, SILVER_PAYMENTS, SILVER_PRICES
+from tallylake.tables import (
+    BRONZE_PAYMENTS,
+    BRONZE_PRICES,
+    FCT_DAILY_RETURNS,
+    FCT_PAYMENTS,
+    RISK_VERSIONS,
+    SILVER_PAYMENTS,
+    SILVER_PRICES,
+)
 from tests.rows import ANN, BOB, NOON, after, bar, company, frame, hashed, payment, payments, version
 from tests.support import crashing, data_files, untouched, values
 
@@ -39,6 +49,38 @@ def test_a_failed_model_stops_the_refresh_and_a_retry_doubles_nothing(warehouse,
     assert (counts.pop("silver_prices"), list(counts.values())) == (2, [1] * 6)
 
 
+def test_a_model_whose_input_is_replaced_is_retried_alone_and_holds_up_no_writer(warehouse, inputs):
+    bronze, prices, refresh, attempts = warehouse[BRONZE_PAYMENTS], warehouse[BRONZE_PRICES], Refresh(warehouse), []
+    bronze.append(inputs[0])
+    prices.append(inputs[1])
+    build = refresh.silver_prices
+
+    def build_among_writers(listed):
+        attempts.append(data_files(warehouse, SILVER_PAYMENTS))
+        write = prices.append if len(attempts) > 1 else prices.replace
+        ThreadPoolExecutor().submit(write, frame("bronze_prices", [bar("NEW")])).result(timeout=60)
+        ThreadPoolExecutor().submit(bronze.append, inputs[0]).result(timeout=60)
+        return build(listed)
+
+    with patch.object(refresh, "silver_prices", build_among_writers):
+        refresh.run(bronze, prices, inputs[2], ["silver"])
+    assert attempts == [data_files(warehouse, SILVER_PAYMENTS)] * 2
+    assert values(warehouse[SILVER_PRICES].read(), "ticker") == ["NEW"]
+
+
+def test_a_small_increment_reads_and_rewrites_only_the_dates_concerned(warehouse):
+    history = [payment(f"t{day}", after(days=day), sender=f"sender {day % 15}") for day in range(20)]
+    restated = history[3] | {"amount_thb": 300.0, "ingestion_timestamp": after(days=30)}
+    updater, table = IncrementalSilver(warehouse, keep_profiles=True), warehouse[SILVER_PAYMENTS]
+    updater.apply(payments(*history))
+    before = {spec: data_files(warehouse, spec) for spec in (SILVER_PAYMENTS, CUSTOMER_PROFILES)}
+    with patch.object(table, "_scan", wraps=table._scan) as scan:
+        updater.apply(payments(restated))
+    assert {day for call in scan.call_args_list for day in call.args[0]} == {"2026-03-05", "2026-03-20"}
+    assert [len(files) - len(untouched(files, warehouse, spec)) for spec, files in before.items()] == [1, 1]
+    assert values(warehouse[CUSTOMER_PROFILES].read(), "avg_amount_thb") == [100.0] * 14 + [200.0]
+
+
 def test_the_fact_is_the_same_whether_or_not_the_dimension_is_broadcast(warehouse):
     bronze = payments(payment("a"), payment("b", after(days=1)), payment("c", sender=BOB, amount_thb=2000.0))
     for limit in (1, 2):

@@ -190,3 +190,13 @@ def test_a_short_or_constant_baseline_gives_no_score():
     scored = values(Baseline(length=3).score(daily, [], "day", "value"), "day", "deviation_sigma", "is_anomalous")
     assert scored[:4] == [(day, None, False) for day in range(4)]
     assert_close(scored[-2:], [(7, 2.0, False), (8, 2.01, True)])
+
+
+@pytest.mark.parametrize(("back", "ahead"), [(90, 0), (20, 45)])
+def test_a_huge_value_does_not_spoil_the_sums_of_spans_without_it(spark, back, ahead):
+    draw = random.Random(back)
+    points = [(100, 1e18), *((draw.randrange(1300), float(draw.randrange(100))) for _ in range(300))]
+    rows = spark.createDataFrame(points, "second int, value double").withColumn("time", F.timestamp_seconds("second"))
+    found = nearby(rows, [], "time", {"total": Nearby("value", back, ahead)})
+    expected = [(at, sum(value for other, value in points if -back <= other - at <= ahead)) for at, _ in points]
+    assert_close(values(found, "second", "total"), sorted(expected))

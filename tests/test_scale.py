@@ -68,6 +68,18 @@ def test_a_job_shuffles_no_more_than_it_must_and_stays_in_the_jvm(miniature, sam
     assert not re.search("Python|Cartesian|NestedLoop", steps)
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"), [("table_constraint_tests", 4), ("payment_lineage", 1), ("spike_factor_tuning", 0)]
+)
+def test_a_result_scans_no_input_table_twice(miniature, sample, job, scans):
+    steps = plan(all_jobs()[job](miniature, sample)).splitlines()
+    assert sum("FileScan" in step and sample in step for step in steps) == scans
+
+
+def test_masking_parses_only_the_personal_fields(miniature, sample):
+    assert "amount_thb" not in plan(all_jobs()["mask_payment_pii"](miniature, sample))
+
+
 def test_copies_are_thinned_before_the_shuffle_and_only_needed_columns_are_read(miniature, sample):
     steps = plan(all_jobs()["volume_anomaly_history"](miniature, sample))
     assert re.search(r"Exchange hashpartitioning\(transaction_id.*\n.*WindowGroupLimit.*Partial", steps)

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tallylake.ingest.run import Run
 from tallylake.models import silver
-from tallylake.plans import ingestion_sql, live_sql, privacy_sql
+from tallylake.plans import drills, ingestion_sql, live, live_sql, privacy_sql
 from tallylake.plans.extract import DEMO_SALT, Extract
 from tallylake.sources.topics import folder_topic
 from tallylake.streaming import alerts, corrections, dedup, ingestion, lateness, metrics, profiles, scoring
 from tallylake.streaming.runner import UNTIL_DRAINED, await_all
 from tallylake.tables import BRONZE_PAYMENTS, BRONZE_PRICES, BRONZE_TABLES, QUARANTINE
+from tests.awkward import awkward_tables
 from tests.rows import ANN, BOB, after, bar, erasure_request, log_of, message, sent_payment, write_extract
 from tests.support import assert_matches_sql, data_files, forget_last_commit, run_together, selected_cases, values
 
@@ -83,18 +85,19 @@ STREAMS = {
     "prices": (ingest_prices, BRONZE_PRICES, ingestion_sql.UPSERTED_PRICES),
     "screening": (screen_payments, ingestion.screening_report, privacy_sql.DAILY_SCREENING),
     "dedup": (on_payments(dedup.start_deduplication), dedup.FIRST_DELIVERIES, live_sql.FIRST_DELIVERIES),
+    "bounded": (on_payments(dedup.start_bounded_deduplication), dedup.TIMELY_DELIVERIES, live_sql.TIMELY_DELIVERIES),
     "lateness": (on_payments(lateness.start_late_routing), lateness.LATE_PAYMENTS, live_sql.TRAILING_PAYMENTS),
     "totals": (total_windows, metrics.WINDOW_TOTALS, live_sql.WINDOW_TOTALS),
     "health": (watch_health, metrics.FEED_HEALTH, live_sql.FEED_HEALTH),
-    "velocity": (on_payments(alerts.start_velocity_alerts), alerts.VELOCITY_ALERTS, live_sql.VELOCITY_ALERTS),
+    "velocity": (
+        on_payments(alerts.start_velocity_alerts, compact_every=2),
+        alerts.VELOCITY_ALERTS,
+        live_sql.VELOCITY_ALERTS,
+    ),
     "dormancy": (on_payments(alerts.start_dormant_alerts), alerts.DORMANT_ALERTS, live_sql.DORMANT_ALERTS),
     "amounts": (alert_on_amounts, alerts.AMOUNT_ALERTS, live_sql.AMOUNT_ALERTS),
     "corrections": (audit_corrections, corrections.CORRECTION_TRAIL, live_sql.CORRECTION_TRAIL),
-    "profiles": (
-        on_payments(profiles.start_customer_profiles, prune_every=2),
-        profiles.live_profiles,
-        live_sql.LIVE_PROFILES,
-    ),
+    "profiles": (on_payments(profiles.start_customer_profiles), profiles.LIVE_PROFILES, live_sql.LIVE_PROFILES),
 }
 
 
@@ -113,10 +116,7 @@ def recovered(request, spark, awkward, tmp_path_factory):
 
     def run(stream):
         (root / stream).mkdir()
-        session = spark.newSession()
-        # Otherwise the batch that is forgotten could be an empty one that only moves the watermark.
-        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-        topics = Topics(session, awkward, root / stream, parts=4)
+        topics = Topics(spark.newSession(), awkward, root / stream, parts=4)
         if stream == "prices":
             topics.extract.stored("bronze_prices")
         run_with_a_crash(STREAMS[stream][0], topics)
@@ -158,6 +158,43 @@ def test_every_message_is_scored_once_and_alike_however_batches_are_cut(spark, a
     assert_matches_sql(in_parts, awkward, f"SELECT transaction_id, is_anomaly FROM ({ingestion_sql.INGESTED_PAYMENTS})")
 
 
+def test_results_are_the_same_in_one_four_and_over_forty_batches(spark, tmp_path):
+    # One burst takes all batches. Among its messages are redeliveries, stragglers, and some read three days late.
+    def delivery(number):
+        sent = after(number - 20 - (900 if number % 11 == 5 else 0), days=-3 if number % 13 == 7 else 0)
+        return message(3 * number, sent_payment(f"t{number % 36}", sent), after(5, start=sent))
+
+    tables = {"payment_messages": list(map(delivery, range(42))), "price_messages": log_of(bar("AAA"), None)}
+    extract = write_extract(tmp_path, **awkward_tables() | tables)
+    statements = {
+        live.stream_fraud_scoring: f"SELECT transaction_id FROM ({ingestion_sql.INGESTED_PAYMENTS})",
+        live.stream_dedup_within_watermark: live_sql.TIMELY_DELIVERIES,
+        live.stream_window_totals: live_sql.WINDOW_TOTALS,
+        live.stream_feed_health: live_sql.FEED_HEALTH,
+    }
+    cases = [(job, batches) for batches in (42, 4, 1) for job in statements]
+    results = run_together(lambda job, batches: job(spark.newSession(), extract, batches=batches).toArrow(), cases)
+    for job, batches in cases:
+        assert_matches_sql(results[job, batches].result(), extract, statements[job])
+        assert values(results[job, batches].result()) == values(results[job, 1].result())
+
+
+def test_a_batch_of_profiles_reads_no_table_and_writes_only_its_customers(topics_of):
+    senders = [*map(str, range(6)), *["3"] * 6]
+    topics = topics_of(2, payment_messages=log_of(*(sent_payment(f"t{n}", sender=name) for n, name in enumerate(senders))))
+    table = topics.warehouse[profiles.LIVE_PROFILES]
+    topics.deliver(0, 1)
+    with patch.object(table, "_scan", side_effect=AssertionError):
+        await_all(on_payments(profiles.start_customer_profiles)(topics))
+    assert values(table.read(), "transaction_count") == [1, 1, 1, 1, 1, 7]
+    assert table.read(lineage=True).count() == 7
+
+
+def test_a_recovery_drill_fails_if_its_crash_never_came(spark, tmp_path):
+    with pytest.raises(drills.NoCrash):
+        drills.ingest_payments_restart(spark, write_extract(tmp_path, payment_messages=log_of(sent_payment("t"))))
+
+
 def test_both_feeds_share_a_run_and_a_second_start_changes_nothing(topics_of):
     topics = topics_of(payment_messages=log_of(sent_payment("t"), None), price_messages=log_of(bar("AAA"), "{"))
     topics.deliver(0)

@@ -3,7 +3,7 @@
 import os
 import threading
 import time
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from pathlib import Path
 from uuid import uuid4
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tallylake.sources.files import SharedPath
 from tallylake.sources.lease import EXPIRY_SECONDS, lease
 from tallylake.sources.scratch import cached, materialize
-from tallylake.sources.table import Batch, TableSpec, by_date, by_hash
+from tallylake.sources.table import Batch, TableSpec, Versioning, by_date, by_hash
 from tallylake.sources.warehouse import CatalogWarehouse, Warehouse
+from tallylake.upkeep.compaction import compact
 from tests.support import data_files, values
 
 FIRST, SECOND, THIRD = "2026-03-01", "2026-03-02", "2026-03-03"
@@ -94,6 +95,28 @@ def test_upserting_into_hashed_partitions(either):
     assert values(table.read().select("id", F.dayofmonth("day"))) == [(1, 1), (2, 2), (3, 2)]
 
 
+def test_the_number_of_buckets_is_stored_with_the_table(spark, tmp_path):
+    hashed = TableSpec("test.hashed", "id bigint not null", by_hash("id"))
+    Warehouse(spark, str(tmp_path), buckets=3)[hashed].append(spark.range(50))
+    for buckets in (None, 7):
+        table = Warehouse(spark, str(tmp_path), buckets=buckets)[hashed]
+        table.upsert(spark.range(60), ["id"])
+        assert (table.partitions(), values(table.read(), "id")) == (["0", "1", "2"], list(range(60)))
+
+
+def test_versioned_upserts_rewrite_nothing_until_a_compaction(spark, warehouse):
+    versioned = TableSpec("test.versioned", "day date not null, id int not null", versioning=Versioning("day", "id"))
+    table = warehouse[versioned]
+    table.upsert(rows((FIRST, 1), (SECOND, 2)), ["day"])
+    files = data_files(warehouse, versioned)["0"]
+    table.upsert(rows((FIRST, 3)), ["day"])
+    warehouse.register_views(versioned)
+    assert files < data_files(warehouse, versioned)["0"]
+    assert values(spark.table(versioned.view_name), "id") == [2, 3]
+    compact(warehouse, versioned)
+    assert values(table.read(lineage=True), "id") == [2, 3]
+
+
 def test_a_reader_whose_files_are_replaced_reads_the_new_state(either, spec):
     table = either[spec]
     table.append(rows((FIRST, 1), (SECOND, 2)))
@@ -151,6 +174,20 @@ def test_a_lease_waits_for_another_application_until_its_marker_expires(spark, t
     assert marker.exists()
 
 
+def test_another_application_holds_only_the_parts_that_its_marker_names(spark, tmp_path):
+    (tmp_path / "holder-of-another-application").write_text(f"{FIRST}\n{SECOND}")
+
+    def take(part: str) -> None:
+        with lease(SharedPath(spark, str(tmp_path)), [part]):
+            pass
+
+    with ThreadPoolExecutor() as pool:
+        free, held = pool.submit(take, THIRD), pool.submit(take, SECOND)
+        free.result(timeout=20)
+        assert wait([held], timeout=0.7).not_done
+        os.utime(tmp_path / "holder-of-another-application", (0, 0))
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(rows((FIRST, 1)))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

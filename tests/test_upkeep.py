@@ -1,9 +1,17 @@
 """Compaction, erasure and remasking: what they rewrite, what they leave alone, and how they resume."""
 
 import math
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallylake.ingest.feeds import PAYMENT_FEED
+from tallylake.ingest.payments import store_payments
+from tallylake.ingest.run import Run
 from tallylake.inventory import ALL_TABLES
 from tallylake.models.refresh import Refresh
 from tallylake.quality.audit import masking_by_run
@@ -12,9 +20,32 @@ from tallylake.sources.table import Batch
 from tallylake.sources.warehouse import CatalogWarehouse
 from tallylake.tables import BRONZE_PAYMENTS, QUARANTINE, RISK_VERSIONS, SENDER, SILVER_CUSTOMERS
 from tallylake.upkeep.compaction import compact, file_inventory, packing_statement
-from tallylake.upkeep.erasure import RECEIPTS, IncompleteErasure, erase, erase_with_receipts, keyed_by_person
+from tallylake.upkeep.erasure import (
+    PENDING_RECEIPTS,
+    RECEIPTS,
+    IncompleteErasure,
+    erase,
+    erase_with_receipts,
+    naming_people,
+)
+from tallylake.upkeep.redaction import rebuild_redacted_quarantine
 from tallylake.upkeep.remasking import remask_bronze
-from tests.rows import ANN, BOB, NOON, SALT, after, erasure_request, frame, hashed, payment, payments, reject, version
+from tests.rows import (
+    ANN,
+    BOB,
+    NOON,
+    SALT,
+    after,
+    erasure_request,
+    frame,
+    hashed,
+    log_of,
+    payment,
+    payments,
+    reject,
+    sent_payment,
+    version,
+)
 from tests.support import crashing, data_files, untouched, values
 
 MONDAY, TUESDAY, WEDNESDAY = "2026-03-02", "2026-03-03", "2026-03-04"
@@ -52,6 +83,32 @@ def test_compaction_cuts_a_large_date_into_files_of_the_target_size(spark, wareh
     assert compact(warehouse, BRONZE_PAYMENTS, target) == []
 
 
+@pytest.mark.parametrize("fill", [0.5, 0.7, 0.9])
+def test_the_files_of_one_write_are_packed_too_if_fewer_would_do(spark, warehouse, bronze, fill):
+    with overridden(spark, "spark.sql.files.maxRecordsPerFile", "700"):
+        bronze.replace(payments(*(payment(hashed(str(number))) for number in range(8400))).coalesce(1), keep_layout=True)
+    _, files, size = file_inventory(warehouse, BRONZE_PAYMENTS).first()
+    target = math.ceil(size / files / fill)
+    assert compact(warehouse, BRONZE_PAYMENTS, target) == [MONDAY]
+    assert len(data_files(warehouse, BRONZE_PAYMENTS)[MONDAY]) <= math.ceil(size / target) < files
+    assert compact(warehouse, BRONZE_PAYMENTS, target) == []
+
+
+def test_a_micro_batch_commits_while_an_old_date_is_compacted(warehouse, bronze):
+    for name in "ab":
+        bronze.append(payments(payment(name)))
+    arriving = PAYMENT_FEED.triage(frame("payment_messages", log_of(sent_payment("new", after(days=1)))))
+    replace = bronze.replace
+
+    def replace_after_a_batch(*arguments, **options):
+        ThreadPoolExecutor().submit(store_payments, warehouse, arriving, SALT, Run(), Batch(0)).result(timeout=60)
+        replace(*arguments, **options)
+
+    with patch.object(bronze, "replace", replace_after_a_batch):
+        assert compact(warehouse, BRONZE_PAYMENTS) == [MONDAY]
+    assert values(bronze.read(), "transaction_id") == ["a", "b", "new"]
+
+
 def test_compaction_that_stops_midway_keeps_its_progress_and_all_rows(warehouse, bronze):
     for _ in range(2):
         bronze.append(payments(payment("a"), payment("b", after(days=1))))
@@ -67,6 +124,7 @@ def test_a_table_format_is_asked_to_pack_its_own_files(spark, tmp_path):
     statement = packing_statement(table, 1024)
     assert statement.startswith("CALL lake.system.rewrite_data_files(table => 'lake.bronze.payments'")
     assert "'1024'" in statement
+    assert "'format-version' = '2', 'write.target-file-size-bytes' = '134217728'" in table.definition()
 
 
 def test_erasure_rewrites_only_the_dates_that_hold_the_person(warehouse, bronze):
@@ -87,7 +145,7 @@ def test_erasure_reaches_every_table_and_leaves_receipts_without_ids(warehouse,
     warehouse[RISK_VERSIONS].append(frame("risk_versions", versions))
     # Both records are made up: one is cut off, and in the other the id is only part of a longer number.
     warehouse[QUARANTINE].append(frame("bronze_quarantine", [reject(f'{{"a": "{ANN}", "b": {ANN}'), reject(f"{ANN}0")]))
-    receipts = erase_with_receipts(warehouse, requests(ANN, None), SALT, keyed_by_person(ALL_TABLES))
+    receipts = erase_with_receipts(warehouse, requests(ANN, None), SALT, naming_people(ALL_TABLES))
     assert values(receipts) == [(0, 2, 1, 1, True), (1, 0, 0, 0, False)]
     assert values(warehouse[RECEIPTS].read().drop("erased_at")) == values(receipts)
     assert values(bronze.read(), SENDER) == values(warehouse[SILVER_CUSTOMERS].read(), SENDER) == [hashed(BOB)]
@@ -103,6 +161,48 @@ def test_no_receipt_is_given_while_a_row_remains(warehouse, bronze, monkeypatch)
     assert data_files(warehouse, RECEIPTS) == {}
 
 
+@pytest.mark.parametrize(("spec", "step"), [(QUARANTINE, "rewrite"), (PENDING_RECEIPTS, "replace")])
+def test_an_erasure_that_stopped_ends_with_the_receipts_of_an_unbroken_one(warehouse, bronze, spec, step):
+    bronze.append(payments(payment("a")))
+    warehouse[QUARANTINE].append(frame("bronze_quarantine", [reject(ANN)]))
+    with crashing(warehouse[spec], step):
+        erase_with_receipts(warehouse, requests(ANN), SALT)
+    assert bronze.read().isEmpty()
+    assert values(erase_with_receipts(warehouse, requests(ANN), SALT)) == [(0, 1, 0, 1, True)]
+    assert values(erase_with_receipts(warehouse, requests(ANN), SALT)) == [(0, 0, 0, 0, False)]
+    assert values(warehouse[RECEIPTS].read().drop("erased_at")) == [(0, 1, 0, 1, True)]
+
+
+@pytest.mark.parametrize("name", [".spark-staging-killed", "_temporary"])
+def test_an_erasure_is_not_confirmed_while_a_killed_write_has_left_files(warehouse, bronze, name):
+    bronze.append(payments(payment("a"), payment("b", sender=BOB)))
+    folder = Path(str(warehouse.folder_of(BRONZE_PAYMENTS)))
+    payments(payment("a")).write.partitionBy("event_date").parquet(str(folder / name))
+    for erasing in (erase, erase_with_receipts):
+        with pytest.raises(IncompleteErasure, match=name):
+            erasing(warehouse, requests(ANN), SALT)
+    assert data_files(warehouse, RECEIPTS) == {}
+    shutil.rmtree(folder / name)
+    assert erase_with_receipts(warehouse, requests(ANN), SALT).count() == 1
+    assert [pq.ParquetFile(file).read()[SENDER].to_pylist() for file in folder.rglob("*.parquet")] == [[hashed(BOB)]]
+
+
+def test_redaction_masks_broken_records_and_an_erasure_reaches_its_copy(warehouse):
+    # Made up: bare digits, an escaped quote, an empty value, a null, and a record that is cut off.
+    texts = {
+        f'{{"sender_national_id" :\n{ANN}, "sender_account":"a\\"🙂bc"}}': (
+            f'{{"sender_national_id" :\n"{hashed(ANN)}", "sender_account":"****"🙂bc"}}'
+        ),
+        '{"sender_account":"","sender_national_id":null,"receiver_account": "TH12345\\': (
+            '{"sender_account":"","sender_national_id":null,"receiver_account": "****345\\'
+        ),
+    }
+    table = rebuild_redacted_quarantine(warehouse, frame("bronze_quarantine", list(map(reject, texts))), SALT)
+    assert values(table.read(), "redacted_record", "redacted_values") == sorted(zip(texts.values(), [2, 1]))
+    erase(warehouse, requests(ANN), SALT, naming_people([table.spec]))
+    assert values(table.read(), "redacted_values") == [1]
+
+
 def test_remasking_satisfies_the_audit_and_hashes_nothing_twice(warehouse, bronze):
     exposed = payment("a", sender_national_id_hash=ANN, receiver_account_masked="TH0123456789")
     bronze.append(payments(exposed, payment("b", is_pii_masked=False), payment("c", after(days=1))))
