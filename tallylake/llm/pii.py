@@ -67,10 +67,14 @@ class PiiModel:
     def redact(self, documents: DataFrame) -> DataFrame:
         """All rows and columns, with each span of the text replaced by its kind, as in ``[EMAIL]``.
 
-        Overlapping spans become one, of the kind that begins first. A null text stays null.
+        Overlapping spans become one, of the kind that begins first. A null text stays null. Where the text
+        changes, a column ``n_chars`` gets its new length.
         """
         masked = map_column(documents.sparkSession, partial(_masked, self), "string", whole_text())
-        return documents.withColumn("text", F.coalesce(masked, "text"))
+        changes = {"text": F.coalesce(masked, "text")}
+        if "n_chars" in documents.columns:
+            changes["n_chars"] = F.coalesce(F.length(masked).cast(documents.schema["n_chars"].dataType), "n_chars")
+        return documents.withColumns(changes)
 
     def spans(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the kind, start, end, whether it is a base span, and the probability of each span."""
