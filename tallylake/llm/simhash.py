@@ -71,12 +71,13 @@ def links(fingerprints: DataFrame, max_distance: int, short_list: int = 64, tile
     """
     if not 0 <= max_distance < _POSITIONS:
         raise ValueError(f"max_distance must be from 0 to {_POSITIONS - 1}")
-    postings = _postings(fingerprints, max_distance, short_list)
+    short, long = _postings(fingerprints, max_distance, short_list)
     # A long list falls into parts. Each two parts make a tile, so every two members meet in one.
-    parts = F.ceil(F.coalesce("count", F.lit(1)) / tile)
-    own = F.pmod(F.xxhash64("fingerprint"), parts).alias("own")
-    tiled = postings.select(*_LIST, "fingerprint", own, F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    tiles = tiled.groupBy(*_LIST, F.least("own", "other"), F.greatest("own", "other"))
+    parts = F.ceil(F.col("count") / tile)
+    own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
+    tiled = long.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    tiled = tiled.select(*_LIST, "fingerprint", (F.least(own, other) * parts + F.greatest(own, other)).alias("tile"))
+    tiles = tiled.unionByName(short.withColumn("tile", F.lit(0))).groupBy(*_LIST, "tile")
     lists = tiles.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).select("members")
     return map_batches(lists, partial(_link_lists, max_distance), "a long, b long")
 
@@ -92,25 +93,31 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
-def _postings(fingerprints: DataFrame, max_distance: int, short_list: int) -> DataFrame:
-    """The lists to compare: ``bytes`` are those shared under ``mask``, and ``count`` is set if a list is long."""
-    settled = []
-    crowded = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"), F.lit(-1).alias("position"))
-    for shared in range(_POSITIONS - max_distance):
-        later = F.sequence(F.col("position") + 1, F.lit(shared + max_distance))
-        postings = (
+def _postings(fingerprints: DataFrame, max_distance: int, short_list: int) -> tuple[DataFrame, DataFrame]:
+    """The members of the short lists, and those of the lists that stay long with their ``count``.
+
+    A list is named by the ``bytes`` that its members share under a ``mask``.
+    """
+    total, minimum = fingerprints.count(), _POSITIONS - max_distance
+    short, crowded = [], fingerprints.select("fingerprint", F.expr("0L AS mask"), F.lit(-1).alias("position"))
+    for shared in range(1, minimum + 1):
+        later = F.sequence(F.col("position") + 1, F.lit(shared - 1 + max_distance))
+        crowded = (
             crowded.select("fingerprint", "mask", F.explode(later).alias("position"))
             .withColumn("mask", F.expr("mask | shiftleft(255L, 8 * position)"))
             .withColumn("bytes", F.expr("fingerprint & mask"))
         )
-        long_lists = materialize(postings.groupBy(_LIST).count().where(F.col("count") > short_list))
+        # While even the average list is long, all are intersected further without being counted.
+        if shared < minimum and total > short_list * 256**shared:
+            continue
+        long_lists = materialize(crowded.groupBy(_LIST).count().where(F.col("count") > short_list))
         if long_lists.isEmpty():
-            crowded = postings.withColumn("count", F.lit(None).cast("long"))
+            short.append(crowded.select(*_LIST, "fingerprint"))
+            crowded = crowded.limit(0).join(long_lists, _LIST)
             break
-        postings = materialize(postings.join(long_lists, _LIST, "left"))
-        settled.append(postings.where(F.col("count").isNull()))
-        crowded = postings.where(F.col("count").isNotNull())
-    return reduce(lambda all_lists, more: all_lists.unionByName(more), settled, crowded)
+        short.append(crowded.join(long_lists, _LIST, "left_anti").select(*_LIST, "fingerprint"))
+        crowded = materialize(crowded.join(long_lists, _LIST))
+    return reduce(DataFrame.union, short), crowded
 
 
 def _link_lists(max_distance: int, batches: Batches) -> Batches:
