@@ -190,7 +190,8 @@ class PieceLattice(WordEncoder):
         if len(missed):
             new, inverse = np.unique(pairs[missed], return_inverse=True)
             new = np.column_stack([new >> 32, new & 0xFFFFFFFF]).tolist()
-            alone = self._verbatim.encode([self._names[left] + self._names[right] for left, right in new], num_threads=1)
+            spelled = [self._names[left] + self._names[right] for left, right in new]
+            alone = self._verbatim.encode(spelled, num_threads=1)
             allowed[missed] = np.array([ids == pair or self.unknown in pair for ids, pair in zip(alone, new)])[inverse]
             self._tried[slots[missed]], self._stay_apart[slots[missed]] = pairs[missed], allowed[missed]
         return np.where(allowed, 0, -np.inf)

@@ -11,6 +11,7 @@ A document of one chunk has only one state at either end, so it starts at the th
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice, pairwise
 from pathlib import Path
@@ -87,7 +88,7 @@ def _cut(model: bytes, chunk_characters: int, batches: Batches) -> Batches:
     """Normalize each text and cut it evenly. A chunk is ``text[start:end]``, with room for a piece on each side."""
     lattice = load_lattice(model)
 
-    def chunks(texts: pa.Array):
+    def chunks(texts: pa.Array) -> Iterator[tuple]:
         for row, text in enumerate(map(lattice.normalize, strings(texts))):
             count = max(math.ceil(len(text) / chunk_characters), 1)
             for number, (start, end) in enumerate(pairwise(len(text) * cut // count for cut in range(count + 1))):
@@ -117,8 +118,8 @@ def _transfer(model: bytes, batches: Batches) -> Batches:
 def _combine(chunks: pa.Table) -> pa.Table:
     """How far the best path's pieces reach over the start and over the end of each chunk of one document."""
     chunks = chunks.sort_by("number")
-    aheads = chunks["ahead"].to_pylist()
-    matrices = [np.frombuffer(flat).reshape(-1, len(ahead)) for flat, ahead in zip(chunks["matrix"].to_pylist(), aheads)]
+    flats, aheads = chunks["matrix"].to_pylist(), chunks["ahead"].to_pylist()
+    matrices = [np.frombuffer(flat).reshape(-1, len(ahead)) for flat, ahead in zip(flats, aheads)]
     exits = [ahead[state] for ahead, state in zip(aheads, best_states(matrices)[1:])]
     return chunks.select(["key", "number"]).append_column("entry", [[0, *exits[:-1]]]).append_column("exit", [exits])
 

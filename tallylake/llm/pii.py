@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.corpus import whole_text
 from tallylake.llm.fitting import balanced_sample, minimize, sigmoid
-from tallylake.llm.pii_labelers import KINDS, LABELERS, Candidate, candidates
+from tallylake.llm.pii_labelers import LABELERS, Candidate, candidates
 from tallylake.llm.workers import Batches, map_batches, map_column, sliced
 from tallylake.sources.scratch import materialize
 

@@ -78,7 +78,7 @@ def test_counts_and_checksums_are_those_of_the_library(result, texts, library):
     ids = {doc_id: library.encode(row["text"], add_special_tokens=False).ids for doc_id, row in texts.items()}
     counts = [(doc_id, len(each), len(each) > 512) for doc_id, each in sorted(ids.items())]
     assert values(result(jobs.document_token_counts), "doc_id", "n_tokens", "over_limit") == counts
-    for doc_id, start, length, checksum in values(result(jobs.packed_documents), "doc_id", "start", "length", "ids_crc32"):
+    for doc_id, start, length, checksum, *_ in values(result(jobs.packed_documents)):
         assert checksum == zlib.crc32(np.array([*ids[doc_id], 1], "<u4")[start : start + length])
 
 
@@ -89,7 +89,8 @@ def test_every_text_survives_sentencepiece(result, texts):
 def test_held_out_languages_are_right(result, texts):
     found = by_id(result(jobs.document_languages))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id, row in found.items())
-    assert np.mean([row["lang_pred"] == texts[doc_id]["lang"] for doc_id, row in found.items() if row["held_out"]]) > 0.98
+    right = [row["lang_pred"] == texts[doc_id]["lang"] for doc_id, row in found.items() if row["held_out"]]
+    assert np.mean(right) > 0.98
 
 
 def test_held_out_toxic_documents_outscore_clean_ones(result, sample):

@@ -33,7 +33,8 @@ def test_recall_is_high_and_scores_are_exact(spark, make):
     found = result.orderBy("query_id", "rank").collect()
     assert [row.rank for row in found] == [*range(1, 11)] * 300
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
-    assert [row.score for row in found] == pytest.approx([scores[row.query_id // 20, row.vec_id] for row in found], 1e-12)
+    exact = [scores[row.query_id // 20, row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, rel=1e-12)
     recall = np.mean([row.vec_id in nearest[row.query_id // 20] for row in found])
     assert recall >= 0.93
     assert index.measure_recall(queries, result, 10) == pytest.approx(recall, abs=0.02)

@@ -64,7 +64,8 @@ def test_chunks_give_the_ids_of_the_whole_text_and_decode_to_it(spark, bpe, chun
 
 
 def test_the_end_of_a_text_can_decide_how_a_unigram_model_splits_its_start(spark, unigram):
-    texts = ["ab" * 3000, "ab" * 3000 + "ac", "b" + "ab" * 3000, "cab " * 2000, "a" + "?" * 6000 + "b", " " * 5000, "c?"]
+    texts = ["ab" * 3000, "ab" * 3000 + "ac", "b" + "ab" * 3000]
+    texts += ["cab " * 2000, "a" + "?" * 6000 + "b", " " * 5000, "c?"]
     library = SentencePieceProcessor(model_file=unigram)
     found = dict(encode(documents(spark, enumerate(texts)), unigram, 2048).select("doc_id", "ids").collect())
     for doc_id, text in enumerate(texts):

@@ -90,3 +90,8 @@ def test_odd_rows_are_left_as_they_are(spark):
     assert same_rows(model.find(rows), [(doc_id, []) for doc_id, _ in odd_rows(1)])
     assert same_rows(model.redact(rows), map(tuple, rows.collect()))
     assert model.find(documents(spark, [])).isEmpty()
+
+
+def test_the_length_column_follows_only_the_texts_that_change(spark, model):
+    rows = documents(spark, [(1, "é jo@example.com"), (2, "clean"), (3, None)]).selectExpr("*", "99L AS n_chars")
+    assert same_rows(model.redact(rows).select("text", "n_chars"), [("é [EMAIL]", 9), ("clean", 99), (None, 99)])

@@ -80,7 +80,8 @@ def test_selected_revisits_get_the_html_of_their_responses(archived):
 def test_close_extents_of_one_file_share_a_request():
     extents = [Extent("a", offset, 10) for offset in (0, 10, 25, 41, 51, 61, 71, 81, 91)] + [Extent("b", 101, 10)]
     requests = coalesce_extents(extents, max_gap_bytes=5, request_bytes=50)
-    assert [[each.offset for each in request] for request in requests] == [[0, 10, 25], [41, 51, 61, 71, 81], [91], [101]]
+    offsets = [[each.offset for each in request] for request in requests]
+    assert offsets == [[0, 10, 25], [41, 51, 61, 71, 81], [91], [101]]
 
 
 def test_a_damaged_record_fails_the_read(spark, tmp_path):
