@@ -12,7 +12,9 @@ from tallylake.tables import BRONZE_PAYMENTS, BRONZE_PRICES, DELIVERY, QUARANTIN
 _OFFSET = """source_topic string not null, partition_id int not null, message_offset bigint not null,
     arrived_at timestamp not null, key_hash string"""
 
-OFFSETS_READ = TableSpec("state.offsets_read", f"{_OFFSET}, is_valid boolean not null", by_date_of("arrived_at"), DELIVERY)
+OFFSETS_READ = TableSpec(
+    "state.offsets_read", f"{_OFFSET}, is_valid boolean not null", by_date_of("arrived_at"), DELIVERY
+)
 LEDGER = TableSpec("ops.feed_ledger", f"{_OFFSET}, outcome string not null", by_date_of("arrived_at"))
 
 

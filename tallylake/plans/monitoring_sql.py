@@ -296,9 +296,8 @@ WHERE earlier.content IS DISTINCT FROM later.content"""
 
 WATERMARK_LOSSES = f"""
 WITH marked AS (
-    SELECT *, max(event_timestamp)
-                  OVER (ORDER BY epoch_us(ingestion_timestamp) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
-    FROM bronze_payments),
+    SELECT *, max(event_timestamp) OVER earlier AS mark FROM bronze_payments
+    WINDOW earlier AS (ORDER BY epoch_us(ingestion_timestamp) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 first_copies AS (
     SELECT DISTINCT ON (transaction_id) *, {seconds("event_timestamp", "mark")} AS lag_seconds
     FROM marked ORDER BY transaction_id, ingestion_timestamp)

@@ -91,8 +91,8 @@ instants AS (
            {tier("round(avg(amount_thb) OVER so_far, 6)", "count(*) OVER so_far")} AS risk_tier
     FROM standing WINDOW so_far AS (PARTITION BY customer_hash ORDER BY event_timestamp)),
 marked AS (
-    SELECT *, risk_tier IS DISTINCT FROM lag(risk_tier) OVER (PARTITION BY customer_hash ORDER BY event_timestamp) AS opens
-    FROM instants),
+    SELECT *, risk_tier IS DISTINCT FROM lag(risk_tier) OVER in_time AS opens
+    FROM instants WINDOW in_time AS (PARTITION BY customer_hash ORDER BY event_timestamp)),
 versions AS (
     SELECT customer_hash, event_timestamp, CAST(count_if(opens) OVER so_far AS INTEGER) AS version_number,
            max(if(opens, event_timestamp, NULL)) OVER so_far AS valid_from, risk_tier,

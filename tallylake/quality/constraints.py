@@ -81,7 +81,9 @@ def constraint_report(tables: Mapping[str, DataFrame], tests: Mapping[str, Const
         .groupBy("test", "value")
         .agg(F.count_if("is_own").alias("own_rows"), F.count_if(~F.col("is_own")).alias("parent_rows"))
     )
-    totals = (f"zeroifnull(sum(if(test = {number}, {test.failures}, 0)))" for number, test in enumerate(tests.values()))
-    lines = (F.struct(F.lit(name).alias("test_name"), F.expr(sql).alias("failures")) for name, sql in zip(tests, totals))
-    report = counts.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    lines = (
+        f"struct({name!r} AS test_name, zeroifnull(sum(if(test = {number}, {test.failures}, 0))) AS failures)"
+        for number, (name, test) in enumerate(tests.items())
+    )
+    report = counts.agg(F.array(*map(F.expr, lines)).alias("lines")).select(F.inline("lines"))
     return report.withColumn("passed", F.col("failures") == 0)

@@ -25,11 +25,12 @@ _RULES = {
     "bad_amount_rows": gate.AMOUNT_RANGE,
     "bad_category_rows": gate.CATEGORY,
 }
+_RULE_COLUMNS = ", ".join(f"{name} bigint not null" for name in _RULES)
 _CRITICAL = [name for name, rule in _RULES.items() if rule.severity == gate.CRITICAL]
 
 DAILY_CHECKS = TableSpec(
     "ops.daily_checks",
-    f"""event_date date not null, bronze_rows bigint not null, {", ".join(f"{name} bigint not null" for name in _RULES)},
+    f"""event_date date not null, bronze_rows bigint not null, {_RULE_COLUMNS},
     gate_passed boolean not null, payment_count bigint not null, deviation_sigma double,
     is_anomalous boolean not null""",
 )
@@ -57,9 +58,10 @@ def check_dates(warehouse: Warehouse, first: date, last: date, baseline: Baselin
     """
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
-    bronze, table, in_range = warehouse[BRONZE_PAYMENTS], warehouse[DAILY_CHECKS], F.col("event_date").between(first, last)
+    bronze, table = warehouse[BRONZE_PAYMENTS], warehouse[DAILY_CHECKS]
+    dates, in_range = bronze.dates(first, last), F.col("event_date").between(first, last)
     failures = [F.count("*").alias("bronze_rows"), *(rule.failures().alias(name) for name, rule in _RULES.items())]
-    quality = bronze.inspect(lambda rows: materialize(rows.groupBy("event_date").agg(*failures)), bronze.dates(first, last))
+    quality = bronze.inspect(lambda rows: materialize(rows.groupBy("event_date").agg(*failures)), dates)
     results = materialize(
         _scored(_payment_counts(warehouse[FCT_PAYMENTS], first, last, baseline.length), baseline)
         .where(in_range)
@@ -100,14 +102,14 @@ def _payment_counts(fact: Table, first: date, last: date, weeks: int) -> DataFra
 
 def _scored(counts: DataFrame, baseline: Baseline) -> DataFrame:
     """Score each date against the nearest earlier ones of its weekday that had payments."""
-    count = F.col("payment_count")
-    earlier = Window.partitionBy(iso_weekday("event_date")).orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    day, count = F.col("event_date"), F.col("payment_count")
+    earlier = Window.partitionBy(iso_weekday(day)).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     usual = F.slice(F.reverse(F.collect_list(F.nullifzero(count)).over(earlier)), 1, baseline.length)
     deviation = F.try_divide(count - F.avg("usual"), F.when(F.min("usual") < F.max("usual"), F.stddev_samp("usual")))
     return (
         counts.withColumn("usual", usual)
         .withColumn("usual", F.explode_outer("usual"))
-        .groupBy("event_date", count)
+        .groupBy(day, count)
         .agg(deviation.alias("deviation_sigma"))
         .withColumn("is_anomalous", F.coalesce(settled(F.abs("deviation_sigma")) > baseline.sigmas, F.lit(False)))
     )

@@ -79,7 +79,8 @@ def replay_log(log: SharedPath, workspace: SharedPath, batches: int = 1, where:
     own_range = F.expr(" ".join(["CASE", *(f"WHEN message_id <= {end} THEN '{label}_{end}'" for end in ends), "END"]))
     # One row per micro-batch.
     due = log.spark.readStream.option("maxFilesPerTrigger", 1).text(str(workspace)).toDF("range")
-    return spread_for_parsing(messages.withColumn("range", own_range).join(F.broadcast(due), "range").drop("range"), log)
+    in_range = messages.withColumn("range", own_range).join(F.broadcast(due), "range").drop("range")
+    return spread_for_parsing(in_range, log)
 
 
 def _range_ends(messages: DataFrame, workspace: SharedPath, label: str, batches: int) -> list[int]:

@@ -29,7 +29,10 @@ def test_a_check_reads_only_its_dates_and_their_baselines_and_alerts_once(wareho
     bronze.append(payments(*history, *today, payment("sunday", after(days=-1))))
     fact.replace(payment_fact_of(bronze.read()))
     fact.replace(fact.read([]), ["2026-02-23"])
-    with patch.object(bronze, "_scan", wraps=bronze._scan) as raw, patch.object(fact, "_scan", wraps=fact._scan) as gold:
+    with (
+        patch.object(bronze, "_scan", wraps=bronze._scan) as raw,
+        patch.object(fact, "_scan", wraps=fact._scan) as gold,
+    ):
         checked = check_dates(warehouse, MONDAY, MONDAY)
     read = [sorted(day for call in scans.call_args_list for day in call.args[0]) for scans in (raw, gold)]
     assert read == [[str(MONDAY)], [str(after(days=-7 * week).date()) for week in range(14, -1, -1)]]
@@ -49,7 +52,7 @@ def test_freshness_needs_no_scan_once_ingestion_has_noted_a_time(warehouse):
         checked = PAYMENT_FEED.triage(frame("payment_messages", log_of(content)))
         store_payments(warehouse, checked, SALT, Run(clock=lambda now=moment: now), Batch(number))
     with patch.object(warehouse[BRONZE_PAYMENTS], "_scan", side_effect=AssertionError):
-        assert [monitor_warehouse(warehouse, after(seconds)).first().is_stale for seconds in (60, 3660)] == [False, True]
+        assert [monitor_warehouse(warehouse, after(delay)).first().is_stale for delay in (60, 3660)] == [False, True]
 
 
 def test_a_catch_up_in_order_loses_nothing_to_a_watermark():

@@ -94,7 +94,8 @@ def broker_records(spark, *records):
 @pytest.mark.parametrize("batches", [[[0, 1]], [[0], [1]], [[1], [0]]])
 def test_a_later_correction_on_another_partition_wins_whichever_lags(spark, warehouse, batches):
     sent = [(0, 900, bar("AAA"), NOON), (1, 5, bar("AAA", close=11.0, is_correction=True), after(0.000001))]
-    messages = from_kafka_records(broker_records(spark, *((*at, as_json(fields).encode(), t) for *at, fields, t in sent)))
+    records = ((*place, as_json(fields).encode(), time) for *place, fields, time in sent)
+    messages = from_kafka_records(broker_records(spark, *records))
     assert values(messages, "message_key") == [ANN, ANN]
     for number, partitions in enumerate(batches):
         due = messages.where(messages["partition_id"].isin(partitions))

@@ -180,8 +180,8 @@ def test_results_are_the_same_in_one_four_and_over_forty_batches(spark, tmp_path
 
 
 def test_a_batch_of_profiles_reads_no_table_and_writes_only_its_customers(topics_of):
-    senders = [*map(str, range(6)), *["3"] * 6]
-    topics = topics_of(2, payment_messages=log_of(*(sent_payment(f"t{n}", sender=name) for n, name in enumerate(senders))))
+    sent = [sent_payment(f"t{number}", sender=sender) for number, sender in enumerate("012345333333")]
+    topics = topics_of(2, payment_messages=log_of(*sent))
     table = topics.warehouse[profiles.LIVE_PROFILES]
     topics.deliver(0, 1)
     with patch.object(table, "_scan", side_effect=AssertionError):

@@ -85,8 +85,9 @@ def test_compaction_cuts_a_large_date_into_files_of_the_target_size(spark, wareh
 
 @pytest.mark.parametrize("fill", [0.5, 0.7, 0.9])
 def test_the_files_of_one_write_are_packed_too_if_fewer_would_do(spark, warehouse, bronze, fill):
+    rows = payments(*(payment(hashed(str(number))) for number in range(8400)))
     with overridden(spark, "spark.sql.files.maxRecordsPerFile", "700"):
-        bronze.replace(payments(*(payment(hashed(str(number))) for number in range(8400))).coalesce(1), keep_layout=True)
+        bronze.replace(rows.coalesce(1), keep_layout=True)
     _, files, size = file_inventory(warehouse, BRONZE_PAYMENTS).first()
     target = math.ceil(size / files / fill)
     assert compact(warehouse, BRONZE_PAYMENTS, target) == [MONDAY]
