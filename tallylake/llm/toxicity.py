@@ -25,6 +25,7 @@ from tallylake.llm.corpus import whole_text
 from tallylake.llm.crf import Chains, Crf
 from tallylake.llm.fitting import balanced_sample, collect_texts, minimize, sigmoid
 from tallylake.llm.workers import map_column, strings
+from tallylake.operators.versions import oldest
 
 _STOPS = ".!?\n。"
 _SENTENCE_END = re.compile(f"[{_STOPS}]")
@@ -138,13 +139,13 @@ class ToxicityModel:
         """Learn from documents that ``labels`` marks with ``toxic`` 1 or 0, within both bounds on the sample.
 
         Labels that are null or name no document are ignored, and a document marked both ways is toxic.
-        Without toxic examples, nothing is found toxic.
+        Of texts that share an id, the least is learned from. Without toxic examples, nothing is found toxic.
         """
         marked = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
         marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("label"))
         chosen = F.broadcast(balanced_sample(marked, F.col("doc_id"), sample_documents))
         sample = documents.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-        return cls.fit_texts(*collect_texts(sample, sample_bytes))
+        return cls.fit_texts(*collect_texts(oldest(sample, ["doc_id"], "text"), sample_bytes))
 
     @classmethod
     def fit_texts(cls, texts: Sequence[str], toxic: Sequence[bool], folds: int = 3) -> "ToxicityModel":
