@@ -35,10 +35,9 @@ def reach_onward(transfers: DataFrame, within_seconds: int, few: int = 32) -> Da
     transfers = transfers.select("id", "source", "target", F.unix_micros("time").alias("at"), "is_origin")
     receivers = per_key(transfers.select(F.col("target").alias("source")), ["source"])
     departures = materialize(transfers.where("NOT is_origin").drop("is_origin").join(receivers, "source", "left_semi"))
-    dealt = departures.withColumn("block", floor_div("at", period)).repartition(*_PLACE).sortWithinPartitions(_PLACE)
     frontier = materialize(transfers.where("is_origin").select("id", "target", "at", F.col("id").alias("origin")))
     reached = frontier.withColumn("hops", F.lit(0))
-    with cached(dealt):
+    with cached(_dealt_out(departures, period)) as dealt:
         for hops in count(1):
             arrivals = frontier.selectExpr("target AS source", "at", "origin").dropna(subset="source")
             per_source = arrivals.groupBy("source").agg(F.count("*").alias("arrivals"), F.min("at").alias("at"))
@@ -52,6 +51,10 @@ def reach_onward(transfers: DataFrame, within_seconds: int, few: int = 32) -> Da
                 reached = materialize(reached)
 
 
+def _dealt_out(departures: DataFrame, period: int) -> DataFrame:
+    return departures.withColumn("block", floor_div("at", period)).repartition(*_PLACE).sortWithinPartitions(_PLACE)
+
+
 def _in_blocks(arrivals: DataFrame, period: int) -> DataFrame:
     """Each arrival in both blocks of time that its period can touch."""
     return arrivals.withColumn("block", F.explode(F.array(*(floor_div("at", period) + step for step in (0, 1)))))

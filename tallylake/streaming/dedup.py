@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylake.functions.clock import seconds_between
 from tallylake.ingest.feeds import PAYMENT_FEED
 from tallylake.ingest.payments import mask_personal_data
+from tallylake.operators.joins import per_key
 from tallylake.operators.running import Running, running
 from tallylake.sources.scratch import cached
 from tallylake.sources.table import Batch, TableSpec, by_date_of
@@ -81,7 +82,7 @@ def start_bounded_deduplication(
 
     def load(payments: DataFrame, batch: Batch) -> None:
         remembered = open_transactions.read().where(F.col("batch_id") < batch.number)
-        seen = remembered.groupBy("transaction_id").agg(F.max("event_timestamp").alias("remembered"))
+        seen = per_key(remembered, ["transaction_id"], F.max("event_timestamp").alias("remembered"))
         marked, before, after = mark.advance(payments, batch)
         with cached(marked.where(F.zeroifnull("seconds_behind") <= watermark_seconds)) as timely:
             copies = running(timely, ["transaction_id"], ["log_position"], "slice", last_seen, strictly_before=True)

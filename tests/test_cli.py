@@ -8,9 +8,19 @@ from tallylake.models.incremental import CUSTOMER_PROFILES
 from tallylake.plans.listing import all_jobs
 from tallylake.quality.gate import GATE_REPORTS
 from tallylake.quality.trail import AUDIT_TRAIL
+from tallylake.sources.table import Table
 from tallylake.streaming.scoring import FRAUD_SCORES
 from tallylake.streaming.watch import LIVE_STREAMS
-from tallylake.tables import BRONZE_PAYMENTS, DIM_RISK_HISTORY, FCT_DAILY_RETURNS, FCT_PAYMENTS, QUARANTINE, SENDER
+from tallylake.tables import (
+    BRONZE_PAYMENTS,
+    BRONZE_PRICES,
+    DIM_RISK_HISTORY,
+    FCT_DAILY_RETURNS,
+    FCT_PAYMENTS,
+    QUARANTINE,
+    SENDER,
+)
+from tallylake.upkeep.compaction import compact
 from tallylake.upkeep.erasure import RECEIPTS
 from tests.rows import (
     ANN,
@@ -97,6 +107,22 @@ def test_a_cycle_that_stopped_is_run_again_and_its_warehouse_is_audited(run, inb
         assert values(warehouse[spec].read(), "customer_hash", "risk_tier") == [(hashed(BOB, SECRET_SALT), "LOW")]
 
 
+@pytest.mark.parametrize("command", [("publish", "prices"), ("sql", "SELECT * FROM bronze_prices", "--save")])
+def test_a_reading_command_survives_a_compaction(run, warehouse, tmp_path, monkeypatch, command):
+    for ticker in ("AAA", "BBB"):
+        warehouse[BRONZE_PRICES].append(frame("bronze_prices", [bar(ticker)]))
+    settled, packed = Table.settled, []
+
+    def listed_and_then_compacted(*arguments, **options):
+        rows = settled(*arguments, **options)
+        packed.append(compact(warehouse, BRONZE_PRICES))
+        return rows
+
+    monkeypatch.setattr(Table, "settled", listed_and_then_compacted)
+    assert run(*command, tmp_path / "result") == 0
+    assert (packed, len(pq.read_table(tmp_path / "result"))) == ([["2026-03-02"], []], 2)
+
+
 def test_a_ready_made_job_takes_the_public_salt_only_when_asked(run, warehouse, tmp_path, monkeypatch):
     extract = write_extract(tmp_path / "extract", payment_messages=log_of(sent_payment("a")))
     assert run("job", "ingest_payments_stream", extract) == 0

@@ -1,6 +1,7 @@
 """The properties that let the jobs grow: narrow scans, few shuffles, split hot keys and repeatable tasks."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallylake.fraud.rules import AMOUNT_SPIKE, VELOCITY_BURST
 from tallylake.ingest.feeds import PAYMENT_FEED
 from tallylake.models import gold, silver
+from tallylake.operators import onward
 from tallylake.plans.extract import Extract
 from tallylake.plans.listing import all_jobs
 from tallylake.session import apply_defaults
@@ -76,6 +78,21 @@ def test_a_result_scans_no_input_table_twice(miniature, sample, job, scans):
     assert sum("FileScan" in step and sample in step for step in steps) == scans
 
 
+def test_a_hop_shuffles_its_frontier_but_not_the_departures(miniature):
+    chains = miniature.range(3000).selectExpr("id", "id AS source", "if(id % 3 < 2, id + 1, -1) AS target")
+    transfers = chains.selectExpr("*", "timestamp_seconds(id) AS time", "id = 0 AS is_origin")
+    plans = []
+
+    def noting(rows: DataFrame) -> DataFrame:
+        plans.append(plan(rows))
+        return materialize(rows)
+
+    with patch.object(onward, "materialize", noting):
+        assert values(onward.reach_onward(transfers, 60), "hops") == [0, 1, 2]
+    above_the_departures = plans[-1].partition("InMemoryTableScan")[0]
+    assert "InMemoryTableScan" in plans[-1] and "Exchange" not in above_the_departures.rpartition("Join")[2]
+
+
 def test_masking_parses_only_the_personal_fields(miniature, sample):
     assert "amount_thb" not in plan(all_jobs()["mask_payment_pii"](miniature, sample))
 
