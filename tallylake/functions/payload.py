@@ -5,7 +5,8 @@ things, which are then settled from the payload's own text. The readers are put
 columns each would take a thousand calls to the JVM.
 """
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
+# A field name that no sender can know. Its value has no bearing on any result.
+_SEAL = f"seal{secrets.token_hex(8)}"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A bracket, a comma, or all that lies between two of them.
 _STRETCH = rf'(?:{_STRING}|[^"{{}}\[\],]++)++|.'
@@ -39,48 +42,58 @@ def decode(column: str, fields: Mapping[str, str]) -> Column:
     Any other value in a string field reads as its JSON text. All fields are null unless the text is exactly
     one JSON object, in which a bare NaN is allowed.
     """
-    texts = [f"get(_first.body, 1).`{name}`" for name, kind in fields.items() if kind == "string"]
+    texts = [f"get(_first.{_SEAL}, 0).`{name}`" for name, kind in fields.items() if kind == "string"]
     is_doubtful = f"""_first.fault IS NOT NULL OR {_mentions_infinity(column)}
         OR concat_ws(char(0), {", ".join(["''", *texts])}) RLIKE r'{_REWORDED}'"""
     exact = {
-        name: _let("_json", f"try_element_at(filter(_members, _m -> _m.key = '{name}'), -1).value", _typed(kind))
+        name: _let("_json", f"get(_members.value, int(array_position(_members.key, '{name}')) - 1)", _typed(kind))
         for name, kind in fields.items()
     }
-    quick = {name: f"_object.`{name}`" for name in fields}
-    exact_reading = _let("_members", _members(column), _struct(exact))
-    quick_reading = _let("_object", _only_object("_first", column), _struct(quick))
-    values = _let("_first", _envelope(column, fields), f"if({is_doubtful}, {exact_reading}, {quick_reading})")
+    exact_reading = _let("_members", f"reverse({_members(column)})", _struct({**exact, _SEAL: "true"}))
+    either_reading = f"if({is_doubtful}, {exact_reading}, {_only_object('_first')})"
+    values = _let("_first", _envelope(column, _struct_type(fields)), either_reading)
     cleaned = _struct({name: _finite(f"_read.`{name}`", kind) for name, kind in fields.items()})
     return F.expr(_let("_read", values, cleaned))
 
 
-def top_level_entries(column: str) -> Column:
-    """Each ``key`` of a payload with its last ``value`` as JSON text; null unless it is one whole object."""
-    is_last = "array_position(_members.key, _member.key) = _index + 1"
-    return F.expr(_let("_members", f"reverse({_members(column)})", f"filter(_members, (_member, _index) -> {is_last})"))
+def top_level_types(column: str) -> Column:
+    """Each ``key`` of a payload with the ``json_type`` of its last value; null unless it is one whole object.
 
+    The types are string, number, boolean, null, object and array.
+    """
+
+    def typed(members: str, sign: str, signs: Iterable[str]) -> str:
+        kinds = zip(signs, ("string", "null", "object", "array", "boolean", "boolean"))
+        names = ", ".join(f"'{each}', '{kind}'" for each, kind in kinds)
+        json_type = f"coalesce(try_element_at(map({names}), {sign}), 'number')"
+        return f"transform({members}, _member -> named_struct('key', _member.key, 'json_type', {json_type}))"
 
-def json_type(column: str) -> Column:
-    """Name the type of a JSON text: string, number, boolean, null, object or array."""
-    names = """map('"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', '{', 'object', '[', 'array')"""
-    return F.expr(f"coalesce(try_element_at({names}, left(`{column}`, 1)), 'number')")
+    family = "substring_index(coalesce(schema_of_variant(_member.value), 'VOID'), '<', 1)"
+    quick = typed(f"map_entries({_only_object('_first')})", family, ["STRING", "VOID", "OBJECT", "ARRAY", "BOOLEAN"])
+    exact = typed(_members(column), "left(_member.value, 1)", '"n{[tf')
+    either = f"reverse(if(_first.fault IS NOT NULL OR {_mentions_infinity(column)}, {exact}, {quick}))"
+    last_of_each = """if(size(array_distinct(_all.key)) = size(_all), _all,
+        filter(_all, (_member, _index) -> array_position(_all.key, _member.key) = _index + 1))"""
+    return F.expr(_let("_all", _let("_first", _envelope(column, "map<string, variant>"), either), last_of_each))
 
 
-def _envelope(column: str, fields: Mapping[str, str]) -> str:
-    """Parse text in a list, between two seals.
+def _envelope(column: str, object_type: str) -> str:
+    """Parse text as the first item of a list, with a seal as the second.
 
     ``from_json`` stops at the end of the first value and ignores what follows. Here the payload has to be read
-    to its end before the second seal is reached. A seal holds the payload's hash, so the payload cannot bring one.
+    to its end before the seal is reached. Not knowing its name, a payload can neither forge it nor reopen the list.
     """
-    seal = f"""'{{"_seal":"', xxhash64(`{column}`), '"}}'"""
-    enclosed = f"""concat('{{"body":[', {seal}, ',', `{column}`, ',', {seal}, ']}}')"""
-    members = ", ".join(f"`{name}` {kind}" for name, kind in {**fields, "_seal": "string"}.items())
-    return f"from_json({enclosed}, 'body array<struct<{members}>>, fault string', {_READ_OPTIONS})"
+    enclosed = f"""concat('{{"{_SEAL}":[', `{column}`, ',{{"{_SEAL}":true}}]}}')"""
+    return f"from_json({enclosed}, '{_SEAL} array<{object_type}>, fault string', {_READ_OPTIONS})"
+
+
+def _only_object(envelope: str) -> str:
+    items = f"{envelope}.{_SEAL}"
+    return f"if(size({items}) = 2 AND {items}[1].{_SEAL} IS NOT NULL, {items}[0], NULL)"
 
 
-def _only_object(envelope: str, column: str) -> str:
-    sealed = (f"get({envelope}.body, {place})._seal = string(xxhash64(`{column}`))" for place in (0, 2))
-    return f"if(size({envelope}.body) = 3 AND {' AND '.join(sealed)}, {envelope}.body[1], NULL)"
+def _struct_type(fields: Mapping[str, str]) -> str:
+    return "struct<" + ", ".join(f"`{name}` {kind}" for name, kind in {**fields, _SEAL: "boolean"}.items()) + ">"
 
 
 def _mentions_infinity(column: str) -> str:
@@ -89,7 +102,7 @@ def _mentions_infinity(column: str) -> str:
 
 def _members(column: str) -> str:
     """The top-level members of a payload in order, found by cutting it at the commas outside any inner bracket."""
-    is_object = _let("_envelope", _envelope(column, {}), f"{_only_object('_envelope', column)} IS NOT NULL")
+    is_object = _let("_envelope", _envelope(column, _struct_type({})), f"{_only_object('_envelope')} IS NOT NULL")
     # Spark cannot allow a bare NaN without also allowing a bare infinity.
     has_infinity = f"{_mentions_infinity(column)} AND contains(regexp_replace(`{column}`, r'{_STRING}', ''), 'I')"
     cuts = f"""aggregate(

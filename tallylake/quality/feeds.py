@@ -40,11 +40,11 @@ def null_rates(feed: Feed, messages: DataFrame, baseline: Baseline = TWO_SIGMA)
 def schema_drift(feed: Feed, messages: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type that the feed has carried, with when and how often."""
     return (
-        messages.select("arrived_at", F.inline(payload.top_level_entries("payload")))
+        messages.select("arrived_at", F.inline(payload.top_level_types("payload")))
         .groupBy(
             F.lit(feed.topic).alias("source_topic"),
             F.col("key").alias("field_name"),
-            payload.json_type("value").alias("json_type"),
+            "json_type",
         )
         .agg(
             F.count("*").alias("message_count"),
