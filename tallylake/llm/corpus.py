@@ -27,6 +27,7 @@ def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     Of rows with the same id and text, that whose other columns come first as JSON stays. Such repeats are
     thinned in each task, and the texts are then shuffled once, by a key that no group of copies shares.
     """
-    keyed = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # With the very type of the other side, the join needs no cast, and so no shuffle of its own.
+    keyed = documents.select(row_key().cast(keys.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
     once = oldest(keyed.withColumn("rest", F.to_json(F.col("row").dropFields("text"))), ["key"], "rest")
     return once.join(keys, "key", "left_semi").select("row.*")

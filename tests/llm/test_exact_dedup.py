@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import exact_dedup
 from tallylake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from tallylake.session import overridden
+from tallylake.sources.scratch import materialize
 from tests.llm.support import documents, odd_rows, plan_of, same_rows
 
 ROWS = [
@@ -58,3 +60,9 @@ def test_eight_runs_take_three_sorted_merges_and_no_python(spark):
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_dropping_shuffles_the_texts_once(spark):
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(drop_exact_duplicates(materialize(documents(spark, ROWS[:5]))))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
