@@ -18,6 +18,7 @@ from tallylake.sources.scratch import scratch_folder
 Batches = Iterator[pa.RecordBatch]
 
 _SLICE_BYTES = 2**21
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -25,13 +26,13 @@ _shipped_to: set[str] = set()
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the Arrow batches of each partition through a function."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def map_column(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: str, column: Column) -> Column:
     """Pass a column through a function, one Arrow array at a time."""
-    ship_library(spark)
+    _prepare(spark)
 
     def apply(values: pa.Array) -> pa.Array:
         return function(values)
@@ -53,7 +54,14 @@ def strings(texts: Iterable[pa.Scalar]) -> Iterator[str]:
     return (text.as_py() for text in texts)
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    # A worker holds several copies of a batch, and with whole texts Spark's default lets one reach 64 MB.
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * _SLICE_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on every executor, present and future, without installing it there."""
     context = spark.sparkContext
     package = Path(tallylake.__file__).parent
