@@ -70,6 +70,8 @@ def decode(spark: SparkSession, ids: Column, model_path: str) -> Column:
 def _encode_in_chunks(texts: DataFrame, model: bytes, chunk_characters: int) -> DataFrame:
     chunk = "number int, text string, start int, end int"
     cut = map_batches(texts, partial(_cut, model, chunk_characters), f"{_KEY}, {chunk}")
+    # The join below would add this filter to only one of the chunks' two uses, which then could not share a shuffle.
+    cut = cut.where("key IS NOT NULL AND number IS NOT NULL")
     # Repeats of a row are encoded once. This also deals the chunks of a document over all tasks.
     chunks = cut.groupBy("key", "number").agg(
         *(F.any_value(name).alias(name) for name in ("text", "start", "end")), F.count("*").alias("copies")
