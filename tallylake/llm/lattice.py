@@ -6,9 +6,9 @@ if its piece may follow the one before it and minus infinity if not, and the sam
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,8 @@ _VERBATIM = b"\x1a\x04\x18\x00\x20\x00"
 # How far below its worst piece the library scores an unknown character.
 _UNKNOWN_PENALTY = 10
 _SLOT_BITS = 21
+# The most lattice cells that one search holds. A run of blanks has a hundred ways into every chunk.
+_CELLS = 2**23
 
 
 class State(NamedTuple):
@@ -37,9 +39,20 @@ class State(NamedTuple):
     ahead: int
 
 
+class _Stretch(NamedTuple):
+    """A text to search once from each of some states at its start."""
+
+    text: str
+    entries: Sequence[State]
+
+
 class _Paths(NamedTuple):
-    """For each place in some texts, the best path up to it: its weight, its last piece and that one's length."""
+    """The best path up to each place in some texts: its weight, its last piece and that one's length.
+
+    These three have ``lanes`` consecutive values per place, one for each state in which the text is entered.
+    """
 
+    lanes: int
     origins: np.ndarray
     points: np.ndarray
     weight: np.ndarray
@@ -83,21 +96,9 @@ class PieceLattice(WordEncoder):
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Find the best path through each word and trace it back."""
-        paths = self._search(words, np.full(len(words), self.unknown))
-        on_path = np.zeros(len(paths.last), bool)
-        at = paths.origins[1:] - 1
-        while len(at := at[paths.length[at] > 0]):
-            on_path[at] = True
-            at = at - paths.length[at]
-        ends = np.flatnonzero(on_path)
-        ids, sizes = paths.last[ends], np.ones(len(ends), int)
-        if self.has_byte_pieces:
-            unknown = ids == self.unknown
-            spelled = [chr(point).encode() for point in paths.points[ends[unknown] - 1]]
-            sizes[unknown] = [len(each) for each in spelled]
-            ids = np.repeat(ids, sizes)
-            ids[ids == self.unknown] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-        return split_ids(ids, np.diff(bounds_of(sizes)[np.searchsorted(ends, paths.origins)]))
+        start = [State(self.unknown, 0, 0)]
+        groups = self._groups(_Stretch(word, start) for word in words)
+        return [ids for group in groups for ids in self._trace_back(self._search(group))]
 
     def states(self, text: str, cut: int) -> list[State]:
         """The ways in which a path can cross a cut. At either end of a text there is one, without a piece."""
@@ -117,23 +118,22 @@ class PieceLattice(WordEncoder):
         A matrix is given up to a constant: all paths agree between the first and the last place where a word
         ends, so that stretch is left out.
         """
-        texts, before, plans = [], [], []
-        for text, start, end in chunks:
-            entries, exits = self.states(text, start), self.states(text, end)
+        distinct, stretches, exits, matrices = list(dict.fromkeys(chunks)), [], [], []
+        for text, start, end in distinct:
             inner = start + self.longest
             cuts = inner + 1 + np.flatnonzero(self._separates(code_points(text[inner : max(end - self.longest, 0)])))
             core = text[start : cuts[0]] + _GAP + text[cuts[-1] : end] if len(cuts) else text[start:end]
-            plans.append((len(texts) + np.arange(len(entries)), exits))
-            texts += [core[entry.ahead :] for entry in entries]
-            before += [entry.piece for entry in entries]
-        paths = self._search(texts, np.array(before))
-        matrices = []
-        for rows, exits in plans:
-            pieces, behind, _ = np.array(exits).T
-            at = (paths.origins[rows + 1, None] - 1 - behind).ravel()
-            weights = paths.weight[at] + self._weights(paths.last[at], np.tile(pieces, len(rows)))
-            matrices.append((weights.reshape(len(rows), len(exits)), exits))
-        return matrices
+            stretches.append(_Stretch(core, self.states(text, start)))
+            exits.append(self.states(text, end))
+        for group in self._groups(stretches):
+            paths = self._search(group)
+            for stretch, end in zip(group, paths.origins[1:] - 1):
+                pieces, behind, _ = np.array(exits[len(matrices)]).T
+                at = (end - behind) * paths.lanes + np.arange(len(stretch.entries))[:, None]
+                closing = self._weights(paths.last[at].ravel(), np.tile(pieces, len(at)))
+                matrices.append(paths.weight[at] + closing.reshape(at.shape))
+        found = dict(zip(distinct, zip(matrices, exits)))
+        return [found[chunk] for chunk in chunks]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that lists of ids stand for, without the space that normalizing puts before a text."""
@@ -146,26 +146,63 @@ class PieceLattice(WordEncoder):
     def _separates(self, points: np.ndarray) -> np.ndarray:
         return ~self._joinable[_slots(points[:-1], points[1:])]
 
-    def _search(self, texts: Sequence[str], before: np.ndarray) -> _Paths:
-        """The max-plus recurrence over many texts at once, each after a given piece."""
-        origins = bounds_of([len(text) + 1 for text in texts])
-        points = code_points("".join(text + _GAP for text in texts))
+    def _groups(self, stretches: Iterable[_Stretch]) -> Iterator[list[_Stretch]]:
+        """Consecutive stretches that fit in one search. A place takes a cell per lane, and two per piece at most."""
+        group, places, lanes = [], 0, 0
+        for stretch in stretches:
+            places, lanes = places + len(stretch.text), max(lanes, len(stretch.entries))
+            if group and places * (lanes + 2 * self.longest) > _CELLS:
+                yield group
+                group, places, lanes = [], len(stretch.text), len(stretch.entries)
+            group.append(stretch)
+        if group:
+            yield group
+
+    def _search(self, stretches: Sequence[_Stretch]) -> _Paths:
+        """The max-plus recurrence, over all stretches and all their entries at once."""
+        texts, entries = zip(*stretches)
+        origins, counts = bounds_of([len(text) + 1 for text in texts]), np.fromiter(map(len, entries), int)
+        points = code_points(_GAP.join([*texts, ""]))
         place = np.arange(len(points)) - np.repeat(origins[:-1], np.diff(origins))
         ends, lengths, pieces = self._matches(points, np.flatnonzero(place[1:] > 0))
-        steps = place[ends].astype(np.min_scalar_type(place.max(initial=0)))
+        steps = place[ends].astype(np.min_scalar_type(place.max()))
         order = np.argsort(steps, kind="stable")
-        weight, last = np.full(len(points), -np.inf), np.full(len(points), self.unknown, np.int32)
-        length = np.zeros(len(points), np.int16)
-        weight[origins[:-1]], last[origins[:-1]] = 0, before
+
+        lanes = int(counts.max())
+        weight, last = np.full(len(points) * lanes, -np.inf), np.full(len(points) * lanes, self.unknown, np.int32)
+        length = np.zeros(len(weight), np.int16)
+        before, _, ahead = np.fromiter(chain.from_iterable(chain.from_iterable(entries)), int).reshape(-1, 3).T
+        lane = np.arange(len(ahead)) - np.repeat(bounds_of(counts)[:-1], counts)
+        entered = (np.repeat(origins[:-1], counts) + ahead) * lanes + lane
+        weight[entered], last[entered] = 0, before
         for first, beyond in pairwise(bounds_of(np.bincount(steps))):
             edges = order[first:beyond]
-            end, piece, size = ends[edges], pieces[edges], lengths[edges]
-            total = weight[end - size] + self._weights(last[end - size], piece)
-            np.maximum.at(weight, end, total)
+            source = (((ends[edges] - lengths[edges]) * lanes)[:, None] + np.arange(lanes)).ravel()
+            reached = np.flatnonzero(weight[source] > -np.inf)
+            source, edges = source[reached], edges[reached // lanes]
+            target, piece = ends[edges] * lanes + reached % lanes, pieces[edges]
+            total = weight[source] + self._weights(last[source], piece)
+            np.maximum.at(weight, target, total)
             # Edges come shortest first, so of equal paths the one with the longest last piece stays.
-            won = np.flatnonzero(total == weight[end])
-            last[end[won]], length[end[won]] = piece[won], size[won]
-        return _Paths(origins, points, weight, last, length)
+            won = np.flatnonzero(total == weight[target])
+            last[target[won]], length[target[won]] = piece[won], lengths[edges[won]]
+        return _Paths(lanes, origins, points, weight, last, length)
+
+    def _trace_back(self, paths: _Paths) -> list[bytes]:
+        on_path = np.zeros(len(paths.last), bool)
+        at = paths.origins[1:] - 1
+        while len(at := at[paths.length[at] > 0]):
+            on_path[at] = True
+            at = at - paths.length[at]
+        ends = np.flatnonzero(on_path)
+        ids, sizes = paths.last[ends], np.ones(len(ends), int)
+        if self.has_byte_pieces:
+            unknown = ids == self.unknown
+            spelled = [chr(point).encode() for point in paths.points[ends[unknown] - 1]]
+            sizes[unknown] = [len(each) for each in spelled]
+            ids = np.repeat(ids, sizes)
+            ids[ids == self.unknown] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
+        return split_ids(ids, np.diff(bounds_of(sizes)[np.searchsorted(ends, paths.origins)]))
 
     def _matches(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The end, length and id of every piece at the given places. A character that is no piece is unknown."""

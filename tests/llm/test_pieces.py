@@ -1,5 +1,6 @@
 import random
 import struct
+import tracemalloc
 from functools import reduce
 from itertools import product
 from pathlib import Path
@@ -74,6 +75,18 @@ def test_the_end_of_a_text_can_decide_how_a_unigram_model_splits_its_start(spark
         assert sum(map(library.get_score, found[doc_id])) == sum(map(library.get_score, expected))
 
 
+def test_chunks_that_can_be_entered_in_very_many_ways_take_bounded_memory(bpe):
+    lattice = load_lattice(Path(bpe).read_bytes())
+    chunks = [("▁" * (2100 + number), 16, 2084 + number) for number in range(30)]
+    tracemalloc.start()
+    try:
+        found = lattice.transfer_matrices(chunks)
+        assert tracemalloc.get_traced_memory()[1] < 300e6
+    finally:
+        tracemalloc.stop()
+    assert all(len(matrix) > 100 for matrix, _ in found)
+
+
 @pytest.mark.parametrize("chunks", range(1, 8))
 def test_combining_pairwise_finds_the_best_of_all_paths(chunks):
     draw = np.random.default_rng(chunks)
