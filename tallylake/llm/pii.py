@@ -13,7 +13,7 @@ import re
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -86,7 +86,7 @@ class PiiModel:
         return found
 
     def _accepted(self, proposed: Sequence[Candidate]) -> list[tuple]:
-        chances = sigmoid(np.array([self.weights[_features(span, _votes(span))].sum() for span in proposed])).tolist()
+        chances = sigmoid(np.array([self.weights[_described(span)[1]].sum() for span in proposed])).tolist()
         covered, accepted = bytearray(max(span.end for span in proposed)), []
         for index in sorted(range(len(proposed)), key=lambda index: (not proposed[index].kind.base, -chances[index])):
             span = proposed[index]
@@ -134,11 +134,14 @@ def _train(sample: pa.Table, vote_weights: np.ndarray, bias: float) -> np.ndarra
     return start
 
 
-def _votes(span: Candidate) -> list[int]:
-    return [labeler(span) for labeler in LABELERS]
+def _described(span: Candidate) -> tuple[list[int], list[int]]:
+    """A span's votes and features. Neither depends on its place, and boilerplate proposes the same spans often."""
+    return _votes_and_features(span._replace(start=0, end=0))
 
 
-def _features(span: Candidate, votes: Sequence[int]) -> list[int]:
+@lru_cache(maxsize=1024)
+def _votes_and_features(span: Candidate) -> tuple[list[int], list[int]]:
+    votes = [labeler(span) for labeler in LABELERS]
     shape = re.sub("[0-9]+", "9", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", span.text)))
     traits = [
         f"shape {shape[:12]} {len(span.text).bit_length()}",
@@ -147,18 +150,18 @@ def _features(span: Candidate, votes: Sequence[int]) -> list[int]:
     ]
     hashes = (zlib.crc32(f"{span.kind.name} {trait}".encode()) for trait in traits)
     cast = [index + len(LABELERS) * (vote < 0) for index, vote in enumerate(votes) if vote]
-    return [*cast, _CONSTANT, *(_CONSTANT + 1 + each % (_FEATURES - _CONSTANT - 1) for each in hashes)]
+    return votes, [*cast, _CONSTANT, *(_CONSTANT + 1 + each % (_FEATURES - _CONSTANT - 1) for each in hashes)]
 
 
 def _vote(batches: Batches) -> Batches:
     for batch in sliced(batches):
         spans = [span for _, span in candidates(batch["text"])]
-        votes = [_votes(span) for span in spans]
+        described = list(map(_described, spans))
         yield pa.record_batch(
             {
                 "label": pa.array([span.kind.name for span in spans], pa.string()),
-                "votes": pa.array(votes, pa.list_(pa.int8())),
-                "features": pa.array(map(_features, spans, votes), pa.list_(pa.int32())),
+                "votes": pa.array([votes for votes, _ in described], pa.list_(pa.int8())),
+                "features": pa.array([features for _, features in described], pa.list_(pa.int32())),
                 "key": pa.array([zlib.crc32(f"{span.before}{span.text}".encode()) for span in spans], pa.int64()),
             }
         )

@@ -59,8 +59,8 @@ class Candidate(NamedTuple):
     start: int
     end: int
     text: str
-    before: list[str]
-    after: list[str]
+    before: tuple[str, ...]
+    after: tuple[str, ...]
 
 
 def _digits(text: str) -> str:
@@ -261,4 +261,4 @@ def _proposed(kind: Kind, line: str, origin: int) -> Iterator[Candidate]:
         if not kind.base or kind.check(match[0]):
             before = _WORD.findall(line[max(start - _CONTEXT_CHARACTERS, 0) : start].lower())[-3:]
             after = _WORD.findall(line[end : end + _CONTEXT_CHARACTERS].lower())[:2]
-            yield Candidate(kind, origin + start, origin + end, line[start:end], before, after)
+            yield Candidate(kind, origin + start, origin + end, line[start:end], tuple(before), tuple(after))
