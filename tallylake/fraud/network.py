@@ -14,7 +14,7 @@ from tallylake.functions.measures import sum_if
 from tallylake.operators.components import connected_components
 from tallylake.operators.onward import reach_onward
 from tallylake.operators.versions import oldest
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import distil, materialize
 
 
 def account_rings(payments: DataFrame, salt: str) -> DataFrame:
@@ -25,7 +25,7 @@ def account_rings(payments: DataFrame, salt: str) -> DataFrame:
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
-    members = materialize(connected_components(links))
+    members = distil(connected_components, links)
     senders = links.select(F.col("a").alias("node"), F.lit(True).alias("sends")).distinct()
     rings = materialize(
         members.join(senders, "node", "left")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import Relay, distil, materialize
 
 
 def connected_components(edges: DataFrame, few_edges: int = 200_000) -> DataFrame:
@@ -23,11 +23,11 @@ def connected_components(edges: DataFrame, few_edges: int = 200_000) -> DataFram
     Edges from a node to itself are ignored. ``few_edges`` is the most that are left to one task.
     """
     edges = edges.select("a", "b").where(F.col("a") != F.col("b"))
-    merges = []
+    merges, remaining = [], Relay()
     for seed in count():
-        merged = materialize(_merge_with_neighbours(edges, seed))
+        merged = distil(_merge_with_neighbours, edges, seed)
         merges.append(merged)
-        edges = materialize(_between_merged_nodes(edges, merged))
+        edges = remaining.advance(_between_merged_nodes, edges, merged)
         if (left := edges.count()) <= few_edges:
             break
     labels = materialize(_settle_remainder(edges)) if left else merges.pop()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.clock import MICROS, floor_div
 from tallylake.operators.joins import per_key
 from tallylake.operators.running import SLICE_SECONDS, Running, running
-from tallylake.sources.scratch import cached, materialize
+from tallylake.sources.scratch import Relay, cached, materialize
 
 _PLACE = ["source", "block"]
 # The hops so far are stored as one table now and then, which keeps the plans of a long chain small.
@@ -36,7 +36,7 @@ def reach_onward(transfers: DataFrame, within_seconds: int, few: int = 32) -> Da
     receivers = per_key(transfers.select(F.col("target").alias("source")), ["source"])
     departures = materialize(transfers.where("NOT is_origin").drop("is_origin").join(receivers, "source", "left_semi"))
     frontier = materialize(transfers.where("is_origin").select("id", "target", "at", F.col("id").alias("origin")))
-    reached = frontier.withColumn("hops", F.lit(0))
+    reached, copies = frontier.withColumn("hops", F.lit(0)), Relay()
     with cached(_dealt_out(departures, period)) as dealt:
         for hops in count(1):
             arrivals = frontier.selectExpr("target AS source", "at", "origin").dropna(subset="source")
@@ -46,9 +46,11 @@ def reach_onward(transfers: DataFrame, within_seconds: int, few: int = 32) -> Da
                 return reached.select("id", "hops", "origin")
             followers = (_followers_by_join if busiest <= few else _followers_by_sweep)(arrivals, dealt, period)
             frontier = materialize(followers.join(reached.where(F.col("at") > earliest), "id", "left_anti"))
-            reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
-            if hops % _HOPS_PER_COPY == 0:
-                reached = materialize(reached)
+            added = frontier.withColumn("hops", F.lit(hops))
+            if hops % _HOPS_PER_COPY:
+                reached = reached.unionByName(added)
+            else:
+                reached = copies.advance(reached.unionByName, added)
 
 
 def _dealt_out(departures: DataFrame, period: int) -> DataFrame:

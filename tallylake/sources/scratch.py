@@ -1,14 +1,18 @@
 """Scratch space in the cluster's shared checkpoint folder, and lineage cuts that survive lost executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.session import is_local
 from tallylake.sources.files import OwnPath, SharedPath
 
+# The scratch tables of the step that this thread is running for a relay, if it is running one.
+_tables_of_step: ContextVar[list[OwnPath]] = ContextVar("tables_of_step")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnPath:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -24,9 +28,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does, but the copy is compressed, can be read by column,
     and tells the optimizer its true size when a join strategy is chosen.
     """
-    folder = str(scratch_folder(rows.sparkSession, "rows"))
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(rows.sparkSession, "rows")
+    _tables_of_step.get([]).append(folder)
+    rows.write.mode("append").parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+class Relay:
+    """A scratch table that steps replace in turn, so that a chain of any length needs the disk of two results."""
+
+    def __init__(self) -> None:
+        self._held: list[OwnPath] = []
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Materialize what a step returns, then remove the relay's last result and the step's own scratch tables.
+
+        Nothing may read those afterwards. If the step fails, the last result stays, and the step can be tried again.
+        """
+        made: list[OwnPath] = []
+        outer = _tables_of_step.set(made)
+        try:
+            result = materialize(step(*arguments))
+            made, self._held = self._held + made[:-1], made[-1:]
+        finally:
+            _tables_of_step.reset(outer)
+            for folder in made:
+                folder.remove()
+        _tables_of_step.get([]).extend(self._held)
+        return result
+
+
+def distil(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize what a step returns, and remove the scratch tables that it made on the way."""
+    return Relay().advance(step, *arguments)
 
 
 @contextmanager
