@@ -14,7 +14,7 @@ from tallylake.llm.packing import pack
 from tallylake.llm.pii import PiiModel
 from tallylake.llm.simhash import drop_near_duplicates
 from tallylake.llm.tokenizer import tokenizer_file
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import Relay
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages. Each result is written as Parquet and read again."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    """Take the folder's documents through all stages. Each result is written as Parquet and read again.
+
+    Once a stage is written, its scratch tables and the result before it are removed.
+    """
+    docs, results = jobs.read_table(spark, sf_dir, "documents"), Relay()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.advance(stage, spark, docs, sf_dir)
     return docs
