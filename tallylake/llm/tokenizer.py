@@ -9,15 +9,17 @@ import json
 import os
 import re
 from abc import ABC, abstractmethod
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallylake.llm.characters import Block, blocks, bounds_of
 
@@ -25,6 +27,8 @@ ID_BYTES = 4
 
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 64
+# The library takes hundreds of bytes for each byte of one call, so a call gets about this many characters.
+_CALL_CHARACTERS = 2**14
 
 _UNSEEN, _LETTER, _NUMBER, _SYMBOL, _BLANK = range(5)
 # The endings that a byte-level pre-tokenizer keeps with their apostrophe.
@@ -73,7 +77,7 @@ class WordEncoder(ABC):
         return words.dictionary_encode(), np.searchsorted(np.flatnonzero(starts), block.bounds)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of each whole text."""
+        """The ids of each whole normalized text."""
         encoded: dict[int, list[bytes]] = {}
         for block in blocks(texts, self.boundary):
             words, bounds = self.words(block)
@@ -105,8 +109,9 @@ class ByteLevelTokenizer(WordEncoder):
 
     boundary = re.compile(r"[\w!-~](?=[ \n])")
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, call_characters: int = _CALL_CHARACTERS):
         super().__init__()
+        self._call_characters = call_characters
         settings = json.loads(definition)
         _require_byte_level(settings)
         self._library = Tokenizer.from_buffer(definition)
@@ -142,12 +147,44 @@ class ByteLevelTokenizer(WordEncoder):
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         encoded = []
-        for start in range(0, len(words), 1000):
-            some = words[start : start + 1000]
-            found = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            encoded += split_ids(found.ids, np.bincount(found.word_ids, minlength=len(some)))
+        for is_long, run in groupby(words, self._is_long):
+            encoded += map(self._encode_long_word, run) if is_long else self._encode_short_words(list(run))
         return encoded
 
+    def _is_long(self, word: str) -> bool:
+        return len(word) > self._call_characters and not self._special.fullmatch(word)
+
+    def _encode_short_words(self, words: list[str]) -> list[bytes]:
+        encoded, calls = [], np.cumsum(list(map(len, words))) // self._call_characters
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(calls)) + 1, len(words)]):
+            found = self._library.encode(words[start:end], is_pretokenized=True, add_special_tokens=False)
+            encoded += split_ids(found.ids, np.bincount(found.word_ids, minlength=end - start))
+        return encoded
+
+    def _encode_long_word(self, word: str) -> bytes:
+        """Encode a word a window at a time, each together with the last few pieces before it.
+
+        A BPE encoding is the only segmentation in which every two neighbours, encoded alone, stay those two. So
+        it is enough to try the two pieces at the seam, and to go further back for as long as they fail.
+        """
+        ids, spelling = array("I"), ByteLevel(add_prefix_space=False, use_regex=False)
+        for start in range(0, len(word), self._call_characters):
+            ((window, _),) = spelling.pre_tokenize_str(word[start : start + self._call_characters])
+            redone = 2
+            while True:
+                kept = max(len(ids) - redone, 0)
+                tail = self._merged(ids[kept:], window)
+                if not kept or self._merged(seam := [ids[kept - 1], tail[0]]) == seam:
+                    break
+                redone *= 2
+            ids[kept:] = array("I", tail)
+        return np.asarray(ids, "<u4").tobytes()
+
+    def _merged(self, ids: Iterable[int], following: str = "") -> list[int]:
+        """The encoding of what some pieces spell, followed by more characters of the byte-level alphabet."""
+        spelled = "".join(map(self._library.id_to_token, ids)) + following
+        return [piece.id for piece in self._library.model.tokenize(spelled)]
+
     def _classify(self, points: np.ndarray) -> np.ndarray:
         classes = self._classes.take(points)
         if classes.all():

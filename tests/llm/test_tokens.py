@@ -1,4 +1,7 @@
-"""Tokenizing, counting and packing, each against the tokenizers library on whole texts."""
+"""Tokenizing, counting and packing, each against the tokenizer libraries on whole texts."""
+
+import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tallylake.llm.packing import pack, sequences
 from tallylake.llm.token_counts import count_tokens, piece_counts
-from tallylake.llm.tokenizer import load_tokenizer, read_definition, tokenizer_file
+from tallylake.llm.tokenizer import ByteLevelTokenizer, load_tokenizer, read_definition, tokenizer_file
 from tests.llm.support import documents, odd_rows, plan_of, prose, same_rows
 from tests.support import records
 
@@ -31,6 +34,12 @@ def ids_of(vocabulary):
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module", params=[1, 7])
+def narrow(definition, request):
+    """A tokenizer for which nearly every word is a long one."""
+    return ByteLevelTokenizer(definition, call_characters=request.param)
+
+
 def unpacked(ids):
     return np.frombuffer(ids, "<u4").tolist()
 
@@ -41,6 +50,21 @@ def test_encoding_by_words_gives_the_ids_of_the_library(definition, ids_of, text
     assert list(map(unpacked, load_tokenizer(definition).encode(texts))) == list(map(ids_of, texts))
 
 
+@settings(max_examples=150, deadline=None)
+@given(runs=st.lists(st.tuples(st.sampled_from([*FRAGMENTS, *"-=*_", "in", "er", "tion"]), st.integers(1, 70))))
+def test_encoding_in_windows_gives_the_ids_of_whole_words(narrow, ids_of, runs):
+    text = "".join(fragment * times for fragment, times in runs)
+    assert unpacked(*narrow.encode([text])) == ids_of(text)
+
+
+@pytest.mark.parametrize("alphabet", [" ", "=", "ACGT", "日本語"])
+def test_a_giant_pre_token_never_reaches_the_library_whole(definition, ids_of, alphabet):
+    text, tokenizer = "".join(random.Random(0).choices(alphabet, k=70_001)), load_tokenizer(definition)
+    with patch.object(tokenizer, "_merged", wraps=tokenizer._merged) as merged:
+        assert unpacked(*tokenizer.encode([text])) == ids_of(text)
+    assert 0 < max(sum(map(len, call.args)) for call in merged.call_args_list) < len(text.encode()) / 4
+
+
 def test_a_tokenizer_with_other_pre_tokens_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_definition(tokenizer_file("word_bpe_49k.json"))
