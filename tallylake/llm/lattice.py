@@ -20,6 +20,7 @@ from tallylake.llm.characters import Block, bounds_of, code_points
 from tallylake.llm.tokenizer import WordEncoder, split_ids
 
 _SPACE = "▁"
+_WORD_END = re.compile(f"[^{_SPACE}](?={_SPACE})")
 # A noncharacter, which no piece holds.
 _GAP = "\U0010ffff"
 # Appended to a serialized model, these protobuf fields switch off its dummy prefix and its trimming of blanks.
@@ -63,8 +64,6 @@ class _Paths(NamedTuple):
 class PieceLattice(WordEncoder):
     """Encodes normalized text. A word ends wherever two neighbouring characters stand together in no piece."""
 
-    boundary = re.compile("(?!)")
-
     def __init__(self, model: bytes):
         super().__init__()
         self._library = library = SentencePieceProcessor(model_proto=model)
@@ -76,6 +75,7 @@ class PieceLattice(WordEncoder):
         self.has_byte_pieces = bool(len(self._byte_ids))
         self._pieces = {self._names[piece]: piece for piece in self._reachable_pieces()}
         self.longest = max(map(len, self._pieces))
+        self.boundary = re.compile("(?!)") if any(map(_WORD_END.search, self._pieces)) else _WORD_END
         self._scores = np.array([library.get_score(piece) for piece in range(len(self._names))])
         self._scores[self.unknown] = self._scores[list(self._pieces.values())].min() - _UNKNOWN_PENALTY
         self._edges, self._piece_at_node = _trie(self._pieces)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.characters import bounds_of
 from tallylake.llm.corpus import whole_text
-from tallylake.llm.tokenizer import ID_BYTES, load_tokenizer, read_definition
+from tallylake.llm.tokenizer import ID_BYTES
+from tallylake.llm.vocabularies import load_tokenizer, read_definition
 from tallylake.llm.workers import Batches, map_batches, sliced, strings
 from tallylake.sources.scratch import materialize
 
@@ -71,8 +72,9 @@ def sequences(pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0) -
 
 def _tokenize(definition: bytes, end_id: int, batches: Batches) -> Batches:
     end, part, total = end_id.to_bytes(ID_BYTES, "little"), TaskContext.get().partitionId(), 0
+    tokenizer = load_tokenizer(definition)
     for batch in sliced(batches):
-        ids = [text_ids + end for text_ids in load_tokenizer(definition).encode(strings(batch["text"]))]
+        ids = [text_ids + end for text_ids in tokenizer.encode(map(tokenizer.normalize, strings(batch["text"])))]
         counts = [len(each) // ID_BYTES for each in ids]
         yield pa.record_batch(
             {

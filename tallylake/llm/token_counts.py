@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.characters import blocks, bounds_of
 from tallylake.llm.corpus import whole_text
-from tallylake.llm.tokenizer import ID_BYTES, load_tokenizer, read_definition
+from tallylake.llm.tokenizer import ID_BYTES
+from tallylake.llm.vocabularies import load_tokenizer, read_definition
 from tallylake.llm.workers import Batches, map_batches, map_column, sliced, strings
 from tallylake.sources.scratch import materialize
 
@@ -30,6 +31,7 @@ _LONGEST_BROADCAST_BYTES = 32
 def count_tokens(documents: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int = 500_000) -> DataFrame:
     """Per row: ``doc_id``, the text's ``n_bytes`` in UTF-8, and its ``n_tokens``. Both are 0 for a null text.
 
+    The tokenizer is a byte-level BPE in JSON, or a SentencePiece model with byte pieces.
     At most ``broadcast_pre_tokens`` pre-tokens of up to 32 bytes are broadcast. That changes no count.
     """
     definition = read_definition(tokenizer_path)
@@ -58,7 +60,7 @@ def piece_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def occurrences(batches: Batches) -> Batches:
         tokenizer = load_tokenizer(definition)
-        texts = (text for batch in batches for text in strings(batch["text"]))
+        texts = (tokenizer.normalize(text) for batch in batches for text in strings(batch["text"]))
         for block in blocks(texts, tokenizer.boundary, _BLOCK_CHARACTERS):
             words, _ = tokenizer.words(block)
             yield pa.record_batch({"pre_token": words.dictionary, "times": np.bincount(words.indices.to_numpy())})
@@ -86,7 +88,7 @@ def _tally(definition: bytes, frequent: Broadcast, batches: Batches) -> Batches:
     tokenizer = load_tokenizer(definition)
     for batch in sliced(batches):
         frequent_tokens, rare_counts, rare = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), []
-        for block in blocks(strings(batch["text"]), tokenizer.boundary, _BLOCK_CHARACTERS):
+        for block in blocks(map(tokenizer.normalize, strings(batch["text"])), tokenizer.boundary, _BLOCK_CHARACTERS):
             words, bounds = tokenizer.words(block)
             occurrences = np.repeat(block.rows, np.diff(bounds)) << 32 | words.indices.to_numpy()
             pairs, frequency = np.unique(occurrences, return_counts=True)

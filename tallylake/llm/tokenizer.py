@@ -11,7 +11,6 @@ import re
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import groupby, islice, pairwise
 from pathlib import Path
 
@@ -58,6 +57,10 @@ class WordEncoder(ABC):
     def __init__(self) -> None:
         self._known: dict[str, bytes] = {}
 
+    def normalize(self, text: str) -> str:
+        """A whole text in the form in which it is split into words."""
+        return text
+
     @abstractmethod
     def word_starts(self, block: Block) -> np.ndarray:
         """For each character of a block, whether a word begins there. One begins with every part."""
@@ -113,7 +116,7 @@ class ByteLevelTokenizer(WordEncoder):
         super().__init__()
         self._call_characters = call_characters
         settings = json.loads(definition)
-        _require_byte_level(settings)
+        require_byte_level(settings)
         self._library = Tokenizer.from_buffer(definition)
         self._library.no_truncation()
         self._library.no_padding()
@@ -201,25 +204,13 @@ class ByteLevelTokenizer(WordEncoder):
         return _BLANK
 
 
-def read_definition(path: str) -> bytes:
-    """The content of a tokenizer's JSON file, which then travels with the tasks that need it."""
-    definition = Path(path).read_bytes()
-    _require_byte_level(json.loads(definition))
-    return definition
-
-
-@lru_cache(maxsize=1)
-def load_tokenizer(definition: bytes) -> ByteLevelTokenizer:
-    """The tokenizer of a definition, which a worker keeps from one task to the next."""
-    return ByteLevelTokenizer(definition)
-
-
-def _require_byte_level(settings: dict) -> None:
+def require_byte_level(settings: dict) -> None:
+    """Refuse the settings of a tokenizer whose words :class:`ByteLevelTokenizer` would not find."""
     splitter = settings["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     greedy = any(
         token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\S\s", token["content"])
         for token in settings["added_tokens"]
     )
-    if not plain or greedy or settings["normalizer"]:
-        raise ValueError("the tokenizer must be byte-level, without a normalizer or special tokens that take in blanks")
+    if not plain or greedy or settings["normalizer"] or "merges" not in settings["model"]:
+        raise ValueError("only byte-level BPE is supported, without a normalizer or special tokens that take in blanks")

@@ -15,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tallylake.llm.lattice import best_states, load_lattice
 from tallylake.llm.pieces import decode, encode
 from tallylake.llm.tokenizer import tokenizer_file
+from tallylake.llm.vocabularies import read_definition
 from tests.llm.support import documents, odd_rows, prose, same_rows
 
 # In these no word ever ends, so where a path crosses one cut depends on every chunk before it.
@@ -108,3 +109,8 @@ def test_control_pieces_broken_bytes_and_null_decode_to_defined_texts(spark, bpe
 
 def test_an_empty_table_has_no_ids(spark, bpe):
     assert encode(documents(spark, []), bpe).isEmpty()
+
+
+def test_a_model_without_byte_pieces_is_not_encoded_word_by_word(unigram):
+    with pytest.raises(ValueError, match="byte pieces"):
+        read_definition(unigram)

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallylake.llm.packing import pack, sequences
 from tallylake.llm.token_counts import count_tokens, piece_counts
-from tallylake.llm.tokenizer import ByteLevelTokenizer, load_tokenizer, read_definition, tokenizer_file
+from tallylake.llm.tokenizer import ByteLevelTokenizer, tokenizer_file
+from tallylake.llm.vocabularies import load_tokenizer, read_definition
 from tests.llm.support import documents, odd_rows, plan_of, prose, same_rows
 from tests.support import records
 
@@ -65,6 +67,15 @@ def test_a_giant_pre_token_never_reaches_the_library_whole(definition, ids_of, a
     assert 0 < max(sum(map(len, call.args)) for call in merged.call_args_list) < len(text.encode()) / 4
 
 
+def test_a_sentencepiece_model_counts_and_packs_as_its_library_encodes(spark):
+    model, rows = tokenizer_file("piece_bpe_32k.model"), odd_rows(400_000)
+    encode = SentencePieceProcessor(model_file=model).encode
+    expected = [(doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in rows]
+    assert same_rows(count_tokens(documents(spark, rows), model, broadcast_pre_tokens=100), expected)
+    whole = [(doc_id, np.array([*encode(text or ""), 2], "<u4").tobytes()) for doc_id, text in odd_rows(50)]
+    assert same_rows(pack(documents(spark, odd_rows(50)), model, 10**6, end_id=2).select("doc_id", "ids"), whole)
+
+
 def test_a_tokenizer_with_other_pre_tokens_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_definition(tokenizer_file("word_bpe_49k.json"))
