@@ -5,7 +5,7 @@ reads back only the times and senders that it touches, and brings their alerts u
 without waiting for a window to close.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,6 @@ from tallylake.functions.masking import salted_hash
 from tallylake.ingest.feeds import PAYMENT_FEED
 from tallylake.ingest.payments import mask_personal_data
 from tallylake.operators.joins import per_key
-from tallylake.operators.running import SLICE_SECONDS
 from tallylake.sources.scratch import cached
 from tallylake.sources.table import Batch, TableSpec, by_date_of
 from tallylake.sources.warehouse import Warehouse
@@ -59,6 +58,9 @@ OPENING_BUCKETS = TableSpec(
     lineage="batch_id bigint",
 )
 
+# So many consecutive windows share one long, a bit each.
+_WINDOWS_PER_MASK = 62
+
 
 def start_amount_alerts(
     warehouse: Warehouse,
@@ -93,8 +95,8 @@ def start_velocity_alerts(
     Nothing is forgotten, since a partition that lags may still add to any window. Instead, the small files of
     what has been seen are packed every ``compact_every`` batches.
     """
-    if rule.seconds % step_seconds or SLICE_SECONDS % step_seconds:
-        raise ValueError(f"the step must divide both the window and {SLICE_SECONDS} seconds")
+    if rule.seconds % step_seconds:
+        raise ValueError("the step must divide the window")
     recent = warehouse[RECENT_PAYMENTS]
 
     def load(payments: DataFrame, batch: Batch) -> None:
@@ -157,31 +159,35 @@ def start_dormant_alerts(
 def _busy_windows(seen: DataFrame, rule: VelocityBurst, step_seconds: int) -> DataFrame:
     """The sliding windows that hold a new payment and enough different transactions.
 
-    Windows are handled in slices of their start times, so a busy sender is spread over many tasks. A value
-    counts in a window through its first occurrence there, which needs no set of values to be kept.
+    Each of a sender's transactions and receivers gets a bit for every window that it occurs in, and the bits are
+    then counted. Both steps combine rows before their shuffle, so a sender is spread over all tasks even if all
+    payments fall in the same second.
     """
-    second, start = F.col("second"), F.col("start")
-    earliest_start = second - (rule.seconds - step_seconds)
-    slices = F.sequence(floor_div(earliest_start, SLICE_SECONDS), floor_div(second, SLICE_SECONDS))
-    counted = {"payment_count": "transaction_id", "receiver_count": "receiver_hash"}
-    last_occurrences = {
-        name: F.lag(second).over(Window.partitionBy(SENDER, "slice", column).orderBy(second))
-        for name, column in counted.items()
-    }
+    last = floor_div(F.unix_seconds("step_start"), step_seconds)
+    first = last - (rule.seconds // step_seconds - 1)
+    bases = F.sequence(first - F.pmod(first, _WINDOWS_PER_MASK), last, F.lit(_WINDOWS_PER_MASK))
+    base, mask = F.col("base"), F.expr("shiftleft(2L, int(high)) - shiftleft(1L, int(low))")
+    counted = {"payment_count": F.col("transaction_id").cast("binary"), "receiver_count": F.col("receiver_hash")}
+    occurrences = (
+        seen.withColumn("base", F.explode(bases))
+        .withColumn("low", F.greatest(first - base, F.lit(0)))
+        .withColumn("high", F.least(last - base, F.lit(_WINDOWS_PER_MASK - 1)))
+        .select("*", F.posexplode(F.array(*counted.values())).alias("kind", "value"))
+        .groupBy(SENDER, base, "kind", "value")
+        .agg(
+            F.bit_or(mask).alias("windows"),
+            F.bit_or(F.when(F.col("is_new"), mask)).alias("new_windows"),
+            F.sequence(F.min("low"), F.max("high")).alias("bits"),
+        )
+    )
     return (
-        seen.withColumn("second", F.unix_seconds("step_start"))
-        .withColumn("slice", F.explode(slices))
-        .repartition(SENDER, "slice")
-        .withColumn("rows", F.count("*").over(Window.partitionBy(SENDER, "slice")))
-        .where(F.col("rows") >= rule.at_least)
-        .withColumns(last_occurrences)
-        .withColumn("start", F.explode(F.sequence(earliest_start, second, F.lit(step_seconds))))
-        .where(floor_div(start, SLICE_SECONDS) == F.col("slice"))
-        .groupBy(SENDER, "slice", start)
+        occurrences.withColumn("bit", F.explode(F.col("bits").cast("array<int>")))
+        .where(F.getbit("windows", "bit") == 1)
+        .groupBy(SENDER, F.timestamp_seconds((base + F.col("bit")) * step_seconds).alias("window_start"))
         .agg(
-            *(F.count_if(F.isnull(name) | (F.col(name) < start)).alias(name) for name in counted),
-            F.bool_or("is_new").alias("changed"),
+            *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(counted)),
+            F.bool_or(F.getbit("new_windows", "bit") == 1).alias("changed"),
         )
         .where(F.col("changed") & (F.col("payment_count") >= rule.at_least))
-        .select(SENDER, F.timestamp_seconds(start).alias("window_start"), *counted)
+        .drop("changed")
     )
