@@ -25,7 +25,7 @@ from tallylake.llm.corpus import keep_rows, row_key, whole_text
 from tallylake.llm.workers import Batches, map_batches, map_column, strings
 from tallylake.operators.components import connected_components
 from tallylake.operators.joins import per_key
-from tallylake.sources.scratch import materialize
+from tallylake.sources.scratch import distil, materialize
 
 _POSITIONS = 8
 _SEED = 42
@@ -41,7 +41,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints at most ``max_distance`` bits apart are linked, and the component is named by the smallest id
     that links reach; it is null if all of those are. A text without words has the fingerprint 0.
     """
-    members = materialize(_members(documents, shingle_words, max_distance))
+    members = distil(_members, documents, shingle_words, max_distance)
     names = per_key(members, ["component"], F.min("key.doc_id").alias("component_id"))
     return members.join(names, "component").select("key.doc_id", "fingerprint", "component_id")
 
@@ -88,7 +88,7 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
     printed = map_column(documents.sparkSession, fingerprints, "long", whole_text())
     rows = materialize(documents.select(row_key().alias("key"), printed.alias("fingerprint")))
-    edges = materialize(links(materialize(rows.select("fingerprint").distinct()), max_distance))
+    edges = distil(lambda: links(materialize(rows.select("fingerprint").distinct()), max_distance))
     labelled = rows.join(connected_components(edges).toDF("fingerprint", "component"), "fingerprint", "left")
     return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
