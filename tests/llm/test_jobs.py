@@ -17,6 +17,7 @@ from tallylake.llm import jobs, jobs_sql
 from tallylake.llm.packing import pack
 from tallylake.llm.tokenizer import tokenizer_file
 from tallylake.llm.warc import read_records, write_archives
+from tallylake.sources import scratch
 from tallylake.sources.scratch import materialize
 from tests.llm.support import documents, odd_rows, same_rows
 from tests.support import assert_close, run_together, values
@@ -131,6 +132,12 @@ def test_every_stage_copes_with_odd_rows_and_keeps_their_columns(spark, sample):
     assert same_rows(corpus_pipeline.pack_sequences(spark, docs, sample).where("start = 0").select("doc_id"), survivors)
 
 
+def test_the_pipeline_leaves_only_its_result_in_scratch_space(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda spark: str(tmp_path))
+    assert not corpus_pipeline.run(spark, sample).isEmpty()
+    assert len(list(tmp_path.glob("rows-*"))) == 1
+
+
 def test_empty_tables_give_empty_results(spark, sample, result, tmp_path):
     for name in ("documents", "labels", "pages", "embeddings"):
         pq.write_table(pq.read_schema(f"{sample}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
