@@ -58,7 +58,7 @@ class Refresh:
             raise ValueError(f"unknown layers: {sorted(unknown)}")
         stored = self.warehouse
         if "silver" in layers:
-            _built(self.silver_payments, bronze_payments)
+            _built(partial(self.silver_payments, by_date=isinstance(bronze_payments, Table)), bronze_payments)
             _built(self.silver_customers, stored[SILVER_PAYMENTS])
             _built(self.silver_prices, bronze_prices)
         if "gold" in layers:
@@ -80,8 +80,11 @@ class Refresh:
         """Rebuild the returns fact and everything it depends on."""
         return self.fct_daily_returns(self.silver_prices(bronze_prices).read(), self.dim_ticker(companies).read())
 
-    def silver_payments(self, bronze_payments: DataFrame) -> Table:
-        return self._store("silver_payments", SILVER_PAYMENTS, silver.payments(bronze_payments))
+    def silver_payments(self, bronze_payments: DataFrame, by_date: bool = False) -> Table:
+        """If Bronze is stored ``by_date`` already, only the transactions that may have several copies are moved."""
+        single, chosen = silver.sifted_copies(self.warehouse.pinned(bronze_payments))
+        rows = silver.masked(single.unionByName(chosen.hint("rebalance", "event_date") if by_date else chosen))
+        return self._store("silver_payments", SILVER_PAYMENTS, rows, keep_layout=by_date)
 
     def silver_customers(self, payments: DataFrame) -> Table:
         return self._store("silver_customers", SILVER_CUSTOMERS, silver.customers(payments))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.sieves import repeats
 from tallylake.operators.versions import newest
 from tallylake.tables import BAR_KEY, SENDER, SILVER_PAYMENTS, SILVER_PRICES
 
@@ -16,9 +17,23 @@ def newest_copies(bronze: DataFrame) -> DataFrame:
     return newest(bronze, ["transaction_id"], *order)
 
 
+def sifted_copies(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`newest_copies` in two parts: rows that have no other copy and so are never shuffled, and the rest.
+
+    Bronze is read at once and again for each part, and must give the same rows every time.
+    """
+    repeated = repeats(bronze, "transaction_id")
+    return repeated.clear(bronze), newest_copies(repeated.suspect(bronze))
+
+
 def payments(bronze: DataFrame) -> DataFrame:
     """The newest copy of each transaction. If that copy is unmasked the transaction is left out altogether."""
-    return newest_copies(bronze).where("is_pii_masked").select(SILVER_PAYMENTS.schema.fieldNames())
+    return masked(newest_copies(bronze))
+
+
+def masked(copies: DataFrame) -> DataFrame:
+    """Those of some newest copies that belong in Silver, with its columns."""
+    return copies.where("is_pii_masked").select(SILVER_PAYMENTS.schema.fieldNames())
 
 
 def customers(silver_payments: DataFrame) -> DataFrame:

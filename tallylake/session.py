@@ -32,6 +32,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Split a hot join key even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A task that writes to few partitions needs no sort, which would spill its rows to disk.
+        "spark.sql.maxConcurrentOutputFileWriters": "16",
         # List partition folders in one wave of tasks rather than one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # Deduplication state outgrows the executors' heaps.

@@ -89,7 +89,9 @@ class FolderTable(Table):
         return [staging for staging in folders if staging.names("_{SUCCESS,RECOVERED}") == ["_SUCCESS"]]
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.mode(mode).partitionBy(self.partition_column)
+        # Most bytes are ids and hashes in hex, which Zstandard halves and Spark's default codec leaves as they are.
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        return rows.write.mode(mode).option("compression", codec).partitionBy(self.partition_column)
 
     def _subfolder(self, value: str) -> str:
         return f"{self.partition_column}={value}"

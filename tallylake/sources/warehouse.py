@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.ml.util import MLWritable
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources.catalog_table import CatalogTable
 from tallylake.sources.files import SharedPath
 from tallylake.sources.folder_table import FolderTable
+from tallylake.sources.scratch import materialize
 from tallylake.sources.table import Table, TableSpec, by_hash
 
 
@@ -42,6 +43,10 @@ class Warehouse:
         for spec in specs:
             self[spec].settled().createOrReplaceTempView(spec.view_name)
 
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        """Rows of a table in a form that every pass finds the same. A folder's files are listed once, so they are."""
+        return rows
+
     def folder_of(self, spec: TableSpec) -> SharedPath:
         """The folder that holds a table's files."""
         return self.root / spec.name.replace(".", "/")
@@ -110,5 +115,9 @@ class CatalogWarehouse(Warehouse):
         self.catalog = catalog
         self.table_format = table_format
 
+    def pinned(self, rows: DataFrame) -> DataFrame:
+        # A catalog may show each pass what other writers have added since the last.
+        return materialize(rows)
+
     def _open(self, spec: TableSpec) -> Table:
         return CatalogTable(spec, self.folder_of(spec), self.catalog, self.table_format)

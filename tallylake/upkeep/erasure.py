@@ -22,6 +22,9 @@ RECEIPTS = TableSpec(
 )
 PENDING_RECEIPTS = TableSpec("state.pending_receipts", f"{_COUNTS}, counted_at timestamp not null")
 
+# The most people, at about 200 bytes each, whose names are broadcast.
+_BROADCAST_PEOPLE = 250_000
+
 
 class IncompleteErasure(RuntimeError):
     """Rows of an erased person are or may be still stored: written meanwhile, or left behind by a killed write."""
@@ -164,7 +167,13 @@ def _counts(requests: DataFrame, found: Mapping[Target, DataFrame]) -> DataFrame
 
 def _delete(warehouse: Warehouse, target: Target, names: DataFrame, found: DataFrame) -> None:
     table = warehouse[target.spec]
-    table.rewrite(table.partitions_of(found), lambda stored: target.survivors(stored, names))
+    if not (partitions := table.partitions_of(found)):
+        return
+    # A broadcast leaves the surviving rows in their partitions, so they are written back without a shuffle.
+    in_place = isinstance(target, KeyedByPerson) and found.select("person").distinct().count() <= _BROADCAST_PEOPLE
+    if in_place:
+        names = F.broadcast(names.join(found, "person", "left_semi"))
+    table.rewrite(partitions, lambda stored: target.survivors(stored, names), keep_layout=in_place)
 
 
 def _is_rid_of(target: Target, names: DataFrame, rows: DataFrame) -> bool:

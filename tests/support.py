@@ -1,5 +1,6 @@
 """Reading and comparing results."""
 
+import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ from unittest.mock import DEFAULT, patch
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.extract import INPUT_COLUMNS
 from tallylake.sources.table import TableSpec
@@ -73,6 +74,22 @@ def untouched(before: dict[str, set[str]], warehouse: Warehouse, spec: TableSpec
     return sorted(name for name, files in data_files(warehouse, spec).items() if files == before.get(name))
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that the jobs of some work, and of the streams that it starts, write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    listed = (stage for stage in stages if context.statusTracker().getStageInfo(stage))
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in listed)
+
+
 class Crash(Exception):
     """Stands for the death of an application."""
 
