@@ -70,9 +70,9 @@ class Refresh:
             self.verdict = _built(partial(run_gate, self.warehouse), bronze_payments)
         return self.verdict
 
-    def payments_to_gold(self, bronze_payments: DataFrame) -> Table:
-        """Rebuild the payment fact and everything it depends on."""
-        payments = self.silver_payments(bronze_payments).read()
+    def payments_to_gold(self, bronze_payments: DataFrame, by_date: bool = False) -> Table:
+        """Rebuild the payment fact and everything it depends on. ``by_date`` is as in :meth:`silver_payments`."""
+        payments = self.silver_payments(bronze_payments, by_date).read()
         customers = self.silver_customers(payments).read()
         return self.fct_payments(payments, self.dim_customer_risk(customers).read())
 

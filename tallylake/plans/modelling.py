@@ -84,7 +84,7 @@ def payment_feed_to_gold(
     bronze = extract.stored("bronze_payments")
     run = Run.after(bronze.read())
     await_all(start_payment_ingestion(extract.warehouse, extract.stream("payment_messages"), salt, run, UNTIL_DRAINED))
-    fact = Refresh(extract.warehouse).payments_to_gold(bronze.read(lineage=True)).read()
+    fact = Refresh(extract.warehouse).payments_to_gold(bronze.read(lineage=True), by_date=True).read()
     from_feed = (F.col("run_id") == run.id).alias("from_feed")
     return fact.select("transaction_id", SENDER, "amount_thb", "event_timestamp", from_feed, "risk_tier")
 

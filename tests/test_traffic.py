@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.models import silver
 from tallylake.models.refresh import Refresh
 from tallylake.operators import sieves
+from tallylake.plans import modelling
 from tallylake.plans.extract import Extract
 from tallylake.session import apply_defaults
 from tallylake.tables import BRONZE_PAYMENTS, SENDER, SILVER_PAYMENTS
@@ -74,3 +75,10 @@ def test_the_newest_copies_are_the_same_however_full_the_sieve_is(words):
     with patch.object(sieves, "_WORDS", words):
         single, chosen = silver.sifted_copies(bronze)
     assert values(single.union(chosen)) == values(silver.newest_copies(bronze))
+
+
+def test_a_feed_reaches_gold_without_a_shuffle_of_the_stored_history(extract, folder, shuffles):
+    extract.stored("bronze_payments")
+    output = str(extract.warehouse.root)
+    assert shuffles(lambda: modelling.payment_feed_to_gold(extract.spark, folder, output=output)) < 0.3
+    assert values(extract.warehouse[SILVER_PAYMENTS].read()) == values(extract.payments())
