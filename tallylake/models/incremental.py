@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.clock import latest_instant
 from tallylake.functions.risk import STANDARD_THRESHOLDS, RiskThresholds
 from tallylake.models import gold, profiles, silver
+from tallylake.operators.sieves import Sieve, fingerprints
 from tallylake.sources.scratch import materialize
 from tallylake.sources.table import Table, TableSpec, by_hash
 from tallylake.sources.warehouse import Warehouse
@@ -40,7 +41,7 @@ class _DateIndex:
         self.table.append(payments.select(F.xxhash64(self.column).alias("fingerprint"), "event_date").distinct())
 
     def dates_of(self, payments: DataFrame) -> DataFrame:
-        wanted = payments.select(F.xxhash64(self.column).alias("fingerprint")).distinct()
+        wanted = fingerprints(payments, self.column).distinct()
         return self.table.read(self.table.partitions_of(wanted)).join(wanted, "fingerprint", "left_semi")
 
 
@@ -51,6 +52,7 @@ class IncrementalSilver:
     Every step can be repeated safely and the progress mark moves last, so after a stop at any point
     the next call does the same increment again and finishes it. Of Silver, an increment reads only the dates
     of its transactions and, for a recount, those of the senders concerned; two narrow tables tell which.
+    Stored and new payments are matched by fingerprint, and only the likely matches are joined whole.
     """
 
     warehouse: Warehouse
@@ -75,14 +77,11 @@ class IncrementalSilver:
         A masked copy inserts or updates its transaction, even under another date; an unmasked one deletes it.
         """
         table = self.warehouse[SILVER_PAYMENTS]
-        changes = materialize(silver.newest_copies(increment))
-        if changes.isEmpty():
+        increment = self.warehouse.pinned(increment)
+        if increment.isEmpty():
             return
-        arriving = changes.where("is_pii_masked").select(table.columns)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return stored.join(changes, "transaction_id", "left_anti").unionByName(arriving)
-
+        changes = silver.newest_in_place(increment)
+        arriving = silver.masked(changes)
         by_transaction = _DateIndex(self.warehouse[TRANSACTION_DATES], "transaction_id")
         by_sender = _DateIndex(self.warehouse[SENDER_DATES], SENDER)
         with table.exclusive():
@@ -90,8 +89,16 @@ class IncrementalSilver:
                 index.add(arriving if index.table.partitions() else arriving.union(table.read()))
             # A full refresh may have stored any copy from this increment, without telling the indexes.
             dates = {*table.partitions_of(by_transaction.dates_of(changes)), *table.partitions_of(increment)}
-            replaced = table.read(dates).join(changes, "transaction_id", "left_semi")
-            replaced = materialize(replaced.select(SENDER, "event_date"))
+            concerned = table.read(dates)
+            old, new = (fingerprints(rows, "transaction_id") for rows in (concerned, changes))
+            restated = Sieve(old.join(new, "fingerprint", "left_semi"), "transaction_id")
+            replaced = restated.suspect(concerned).join(restated.suspect(changes), "transaction_id", "left_semi")
+            replaced = materialize(replaced.select("transaction_id", SENDER, "event_date"))
+
+            def merged(stored: DataFrame) -> DataFrame:
+                standing = restated.suspect(stored).join(replaced, "transaction_id", "left_anti")
+                return restated.clear(stored).unionByName(standing).unionByName(arriving)
+
             if self.keep_profiles:
                 their_dates = table.partitions_of(by_sender.dates_of(replaced))
                 self._update_profiles(arriving, replaced, merged(table.read(their_dates)))

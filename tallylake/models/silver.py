@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.sieves import repeats
 from tallylake.operators.versions import newest
+from tallylake.sources.scratch import materialize
 from tallylake.tables import BAR_KEY, SENDER, SILVER_PAYMENTS, SILVER_PRICES
 
 
@@ -26,6 +27,12 @@ def sifted_copies(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     return repeated.clear(bronze), newest_copies(repeated.suspect(bronze))
 
 
+def newest_in_place(bronze: DataFrame) -> DataFrame:
+    """Both :func:`sifted_copies` for any number of passes. Each scans Bronze and a scratch table of the rest."""
+    single, chosen = sifted_copies(bronze)
+    return single.unionByName(materialize(chosen.hint("rebalance", "event_date")))
+
+
 def payments(bronze: DataFrame) -> DataFrame:
     """The newest copy of each transaction. If that copy is unmasked the transaction is left out altogether."""
     return masked(newest_copies(bronze))

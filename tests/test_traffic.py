@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.models import silver
+from tallylake.models.incremental import IncrementalSilver
 from tallylake.models.refresh import Refresh
 from tallylake.operators import sieves
 from tallylake.plans import modelling
@@ -82,3 +83,19 @@ def test_a_feed_reaches_gold_without_a_shuffle_of_the_stored_history(extract, fo
     output = str(extract.warehouse.root)
     assert shuffles(lambda: modelling.payment_feed_to_gold(extract.spark, folder, output=output)) < 0.3
     assert values(extract.warehouse[SILVER_PAYMENTS].read()) == values(extract.payments())
+
+
+def test_an_increment_shuffles_the_payments_that_it_writes_only_once(extract, shuffles):
+    updater, bronze = IncrementalSilver(extract.warehouse), extract.read("bronze_payments")
+    assert shuffles(lambda: updater.advance(bronze, after(days=100))) < 1.8
+    assert shuffles(lambda: updater.advance(bronze)) < 1.8
+    assert values(extract.warehouse[SILVER_PAYMENTS].read()) == values(extract.payments())
+
+
+def test_an_increment_keeps_the_payments_that_a_full_sieve_suspects_wrongly(warehouse):
+    first = [payment(str(number)) for number in range(300)]
+    bronze = payments(*first, *(payment(str(n), after(days=1), is_pii_masked=n % 4 > 0) for n in range(0, 400, 2)))
+    with patch.object(sieves, "_WORDS", 1):
+        for before in (after(days=1), None):
+            IncrementalSilver(warehouse).advance(bronze, before)
+    assert values(warehouse[SILVER_PAYMENTS].read()) == values(silver.payments(bronze))
