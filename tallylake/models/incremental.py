@@ -114,9 +114,15 @@ class IncrementalSilver:
         table = self.warehouse[CUSTOMER_PROFILES]
         ingested = F.col("ingestion_timestamp").alias("ingested_through")
         losers = materialize(replaced.select(F.col(SENDER).alias("customer_hash")).distinct())
+        newest = F.max("ingested_through").alias("ingested_through")
         gains = profiles.as_totals(arriving, ingested)
+        # Payments past every profile's mark are all new, so they are added up before they meet the profiles.
+        reached = F.lit(latest_instant(table.read(table.partitions_of(gains)), "ingested_through")).cast("timestamp")
+        if_seen = F.when(F.col("ingested_through") <= reached, F.col("ingested_through"))
+        gains = materialize(profiles.add_up(gains, self.thresholds, newest, per=[if_seen]).select(gains.columns))
         affected = materialize(gains.select("customer_hash").union(losers).distinct())
-        recounted = profiles.as_totals(their_payments, ingested).join(losers, "customer_hash", "left_semi")
+        recounted = profiles.add_up(profiles.as_totals(their_payments, ingested), self.thresholds, newest)
+        recounted = recounted.select(gains.columns).join(losers, "customer_hash")
 
         def updated(stored: DataFrame) -> DataFrame:
             marks = stored.select("customer_hash", F.col("ingested_through").alias("included"))
@@ -124,7 +130,7 @@ class IncrementalSilver:
             standing = stored.join(affected, "customer_hash", "left_semi")
             added = standing.select(gains.columns).union(unseen.select(gains.columns))
             totals = added.join(losers, "customer_hash", "left_anti").unionByName(recounted)
-            fresh = profiles.add_up(totals, self.thresholds, F.max("ingested_through").alias("ingested_through"))
+            fresh = profiles.add_up(totals, self.thresholds, newest)
             return stored.join(affected, "customer_hash", "left_anti").select(table.columns).unionByName(fresh)
 
         table.rewrite(table.partitions_of(affected), updated)

@@ -1,5 +1,7 @@
 """Customer totals in a form that can be added up, so that profiles can be kept current piece by piece."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,12 @@ def as_totals(payments: DataFrame, *extra_columns: Column) -> DataFrame:
     )
 
 
-def add_up(totals: DataFrame, thresholds: RiskThresholds, *extra_aggregates: Column) -> DataFrame:
-    """Combine totals over separate sets of payments into one profile and tier per customer."""
+def add_up(
+    totals: DataFrame, thresholds: RiskThresholds, *extra_aggregates: Column, per: Sequence[Column] = ()
+) -> DataFrame:
+    """Combine totals over separate sets of payments into one profile and tier per customer, and any further keys."""
     return (
-        totals.groupBy("customer_hash")
+        totals.groupBy("customer_hash", *per)
         .agg(
             F.sum("transaction_count").alias("transaction_count"),
             F.sum("total_amount_thb").alias("total_amount_thb"),

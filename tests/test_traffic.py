@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.models import silver
-from tallylake.models.incremental import IncrementalSilver
+from tallylake.models.incremental import CUSTOMER_PROFILES, IncrementalSilver
 from tallylake.models.refresh import Refresh
 from tallylake.operators import sieves
 from tallylake.plans import modelling
@@ -99,3 +99,15 @@ def test_an_increment_keeps_the_payments_that_a_full_sieve_suspects_wrongly(ware
         for before in (after(days=1), None):
             IncrementalSilver(warehouse).advance(bronze, before)
     assert values(warehouse[SILVER_PAYMENTS].read()) == values(silver.payments(bronze))
+
+
+def test_profiles_are_updated_from_totals_rather_than_from_shuffled_payments(extract, shuffles):
+    updater, bronze = IncrementalSilver(extract.warehouse, keep_profiles=True), extract.read("bronze_payments")
+    update, moved = IncrementalSilver._update_profiles, []
+    with patch.object(IncrementalSilver, "_update_profiles", lambda *to: moved.append(shuffles(lambda: update(*to)))):
+        for before in (after(days=50), None):
+            updater.advance(bronze, before)
+    assert len(moved) == 2 and max(moved) < 0.2
+    figures = "transaction_count", "avg_amount_thb", "first_seen", "last_seen"
+    expected = values(silver.customers(extract.payments()), SENDER, *figures)
+    assert values(extract.warehouse[CUSTOMER_PROFILES].read(), "customer_hash", *figures) == expected
