@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.clock import utc_instant
 from tallylake.functions.measures import relative_change
-from tallylake.functions.risk import STANDARD_THRESHOLDS, RiskThresholds
+from tallylake.functions.risk import RISK_TIERS, STANDARD_THRESHOLDS, RiskThresholds
+from tallylake.operators.sieves import with_label
 from tallylake.tables import DIM_TICKER, SENDER
 
 OPEN_ENDED = date(9999, 12, 31)
 RETURN_DISTANCES = (7, 30)
+BROADCAST_CUSTOMERS = 250_000
 
 
 def customer_risk(customers: DataFrame, thresholds: RiskThresholds = STANDARD_THRESHOLDS) -> DataFrame:
@@ -41,6 +43,34 @@ def payment_fact(payments: DataFrame, risk: DataFrame) -> DataFrame:
     return matched.select(*payments.columns, "risk_tier")
 
 
+def payment_fact_in_place(
+    payments: DataFrame, risk: DataFrame, broadcast_customers: int = BROADCAST_CUSTOMERS
+) -> DataFrame:
+    """:func:`payment_fact`, such that payments that are gathered by date stay so and can be written as they lie.
+
+    A dimension of up to ``broadcast_customers`` rows is broadcast. A larger one is joined to the senders rather
+    than to their payments, which then get their tier from filters of bounded size. Only the payments that those
+    leave in doubt are shuffled. Both inputs are read several times, and must give the same rows every time.
+    """
+    if risk.count() <= broadcast_customers:
+        return payment_fact(payments, F.broadcast(risk))
+    timed = payments.where(F.col("event_timestamp").isNotNull())
+    tiered = with_label(timed, _sole_tiers(timed, risk), SENDER, "risk_tier", RISK_TIERS)
+    in_doubt = F.col("risk_tier").isNull()
+    joined = payment_fact(tiered.where(in_doubt).drop("risk_tier"), risk)
+    return tiered.where(~in_doubt).unionByName(joined.hint("rebalance", "event_date"))
+
+
+def _sole_tiers(payments: DataFrame, risk: DataFrame) -> DataFrame:
+    """Every sender, with a ``risk_tier`` only if they have one dimension row and it covers all their payments."""
+    time = F.col("event_timestamp")
+    spans = payments.groupBy(SENDER).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    covers = (F.col("first") >= F.col("valid_from")) & (F.col("last") <= utc_instant("valid_to"))
+    tier = F.when(F.count("*") == 1, F.max(F.when(covers, F.col("risk_tier"))))
+    matched = spans.join(risk, F.col(SENDER) == F.col("customer_hash"), "left")
+    return matched.groupBy(SENDER).agg(tier.alias("risk_tier"))
+
+
 def daily_returns(prices: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each listed ticker's close with its returns over 7 and 30 bars, as fractions."""
     return listed_closes(prices, tickers).withColumns(trailing_returns("ticker"))

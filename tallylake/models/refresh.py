@@ -39,7 +39,7 @@ class Refresh:
     warehouse: Warehouse
     thresholds: RiskThresholds = STANDARD_THRESHOLDS
     keep_corrections: bool = False
-    broadcast_customers: int = 250_000
+    broadcast_customers: int = gold.BROADCAST_CUSTOMERS
     built: dict[str, TableSpec] = field(default_factory=dict, init=False)
     verdict: Verdict | None = field(default=None, init=False)
 
@@ -99,10 +99,9 @@ class Refresh:
         return self._store("dim_ticker", DIM_TICKER, gold.ticker_dimension(companies))
 
     def fct_payments(self, payments: DataFrame, risk: DataFrame) -> Table:
-        # A broadcast leaves the payments in Silver's date partitions, so the fact needs no shuffle at all.
-        is_small = risk.count() <= self.broadcast_customers
-        fact = gold.payment_fact(payments, F.broadcast(risk) if is_small else risk)
-        return self._store("fct_payments", FCT_PAYMENTS, fact, keep_layout=is_small)
+        payments, risk = map(self.warehouse.pinned, (payments, risk))
+        fact = gold.payment_fact_in_place(payments, risk, self.broadcast_customers)
+        return self._store("fct_payments", FCT_PAYMENTS, fact, keep_layout=True)
 
     def fct_daily_returns(self, prices: DataFrame, tickers: DataFrame) -> Table:
         return self._store("fct_daily_returns", FCT_DAILY_RETURNS, gold.daily_returns(prices, tickers))

@@ -4,16 +4,17 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.models import silver
+from tallylake.models import gold, silver
 from tallylake.models.incremental import CUSTOMER_PROFILES, IncrementalSilver
 from tallylake.models.refresh import Refresh
 from tallylake.operators import sieves
 from tallylake.plans import modelling
 from tallylake.plans.extract import Extract
 from tallylake.session import apply_defaults
-from tallylake.tables import BRONZE_PAYMENTS, SENDER, SILVER_PAYMENTS
+from tallylake.tables import BRONZE_PAYMENTS, DIM_CUSTOMER_RISK, FCT_PAYMENTS, SENDER, SILVER_PAYMENTS
 from tallylake.upkeep.erasure import erase
 from tests.rows import SALT, after, hashed, payment, payments, write_extract
 from tests.support import shuffled_bytes, values
@@ -50,6 +51,10 @@ def shuffles(session, folder):
     return lambda work: shuffled_bytes(session, work) / once
 
 
+def joined_fact(silver_payments: DataFrame) -> DataFrame:
+    return gold.payment_fact(silver_payments, gold.customer_risk(silver.customers(silver_payments)))
+
+
 def test_silver_is_refreshed_from_stored_bronze_without_shuffling_single_copies(extract, shuffles):
     inputs = extract.stored("bronze_payments"), extract.read("bronze_prices"), extract.read("tickers")
     assert shuffles(lambda: Refresh(extract.warehouse).run(*inputs, ["silver"])) < 0.3
@@ -111,3 +116,32 @@ def test_profiles_are_updated_from_totals_rather_than_from_shuffled_payments(ext
     figures = "transaction_count", "avg_amount_thb", "first_seen", "last_seen"
     expected = values(silver.customers(extract.payments()), SENDER, *figures)
     assert values(extract.warehouse[CUSTOMER_PROFILES].read(), "customer_hash", *figures) == expected
+
+
+def test_a_dimension_too_large_to_broadcast_costs_no_shuffle_of_the_payments(extract, shuffles):
+    refresh = Refresh(extract.warehouse, broadcast_customers=10)
+    stored = refresh.silver_payments(extract.read("bronze_payments")).read()
+    risk = refresh.dim_customer_risk(silver.customers(stored)).read()
+    assert shuffles(lambda: refresh.fct_payments(stored, risk)) < 0.1
+    assert values(extract.warehouse[FCT_PAYMENTS].read()) == values(joined_fact(extract.payments()))
+
+
+@pytest.mark.parametrize("words", [1, 4, 2**19])
+def test_tiers_from_filters_equal_the_join_for_any_dimension(spark, words):
+    rows = [payment(f"{sender} {day}", after(days=day), str(sender)) for sender in range(240) for day in (0, 2)]
+    paid = payments(*rows, payment("untimed", sender="0", event_timestamp=None), payment("nobody", **{SENDER: None}))
+    histories = [
+        *([(tier, 0, 9)] for tier in ("LOW", "MEDIUM", "HIGH", "UNHEARD OF")),
+        [("LOW", 1, 9)],
+        [("HIGH", 0, 1)],
+        [("LOW", 0, 9), ("HIGH", 1, 9)],
+        [],
+    ]
+    versions = [
+        (hashed(str(sender)), tier, after(days=start), after(days=end).date(), True)
+        for sender in range(240)
+        for tier, start, end in histories[sender % len(histories)]
+    ]
+    risk = spark.createDataFrame(versions, DIM_CUSTOMER_RISK.schema)
+    with patch.object(sieves, "_WORDS", words):
+        assert values(gold.payment_fact_in_place(paid, risk, 0)) == values(gold.payment_fact(paid, risk))
