@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions import ColumnOrName, as_column
-from tallylake.functions.clock import DAY, seconds_between, slot_of, utc_hour
+from tallylake.functions.clock import DAY, floor_div, seconds_between, slot_of, utc_hour
 from tallylake.functions.measures import finite
 from tallylake.operators.nearby import Nearby, nearby
 from tallylake.operators.running import SLICE_SECONDS, Running, running_over_time
@@ -17,6 +17,8 @@ from tallylake.tables import MERCHANT_CATEGORIES, SENDER
 _UNKNOWN = -1e6
 _SPANS_IN_SECONDS = (2, 10, 30, 90)
 _DELIVERY_GAPS = {f"to_delivery_{back}": back for back in (1, 2, 3, 5, 8)}
+_PAYMENTS_PER_SHARE = 20_000
+_SLICES_PER_BLOCK = 6
 
 # Payments further apart in event time say nothing about each other.
 GAP_REACH_SECONDS = SLICE_SECONDS // 2
@@ -51,31 +53,50 @@ def delivery_slices() -> Column:
     return F.array(*(slot_of(F.col("event_timestamp") + offset, SLICE_SECONDS) for offset in (-reach, reach)))
 
 
-def with_delivery_gaps(payments: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_delivery_gaps(payments: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Add how far in time each payment, given once, lies from some that were delivered before it in ``order``.
 
     Slices of event time keep a busy sender spread over many tasks, and keep a late payment from hiding a burst.
     Each borrows what is within reach from its neighbours, so it doesn't matter where a burst falls on the clock.
+    A long history is dealt to a given number of ``tasks`` in blocks of slices, which borrow at their edges only.
     """
-    delivered = Window.partitionBy(SENDER, "_slice").orderBy(*order)
+    slices, parts = delivery_slices(), ["_slice"]
+    if tasks:
+        blocks = F.array_distinct(F.transform(slices, _block_of))
+        payments = payments.withColumn("_block", F.explode(blocks)).repartition(tasks, SENDER, "_block")
+        slices, parts = F.filter(slices, lambda number: _block_of(number) == F.col("_block")), ["_block", "_slice"]
+    delivered = Window.partitionBy(SENDER, *parts).orderBy(*order)
 
     def gap(back: int) -> Column:
         seconds = F.abs(seconds_between(F.lag("event_timestamp", back).over(delivered), "event_timestamp"))
         return F.when(seconds <= GAP_REACH_SECONDS, seconds)
 
     return (
-        payments.withColumn("_slice", F.explode(delivery_slices()))
+        payments.withColumn("_slice", F.explode(slices))
         .withColumns({name: gap(back) for name, back in _DELIVERY_GAPS.items()})
         .where(F.col("_slice") == slot_of("event_timestamp", SLICE_SECONDS))
-        .drop("_slice")
+        .drop(*parts)
     )
 
 
-def from_deliveries(payments: DataFrame, habits: DataFrame) -> DataFrame:
-    """Add ``features`` to payments :func:`with_delivery_gaps`, using only those gaps and the stored habits."""
+def from_deliveries(payments: DataFrame, habits: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add ``features`` to payments :func:`with_delivery_gaps`, using only those gaps and the stored habits.
+
+    A busy sender's payments are cut into shares, each of which meets its own copy of the habits in one of ``tasks``.
+    """
     surprise = F.col("to_delivery_1") * _daily_rate()
     vector = _vector(*_against_habits(), *_DELIVERY_GAPS, surprise)
-    return payments.join(habits, SENDER, "left").select(*payments.columns, vector)
+    shares = F.ceil(F.col("payments") / _PAYMENTS_PER_SHARE)
+    busy = habits.where(shares > 1).select(SENDER, shares.alias("_shares"))
+    own_share = F.zeroifnull(F.pmod(F.xxhash64("event_timestamp", "amount_thb"), "_shares"))
+    shared = payments.join(F.broadcast(busy), SENDER, "left").withColumn("_share", own_share)
+    copies = habits.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt = shared.repartition(tasks, SENDER, "_share") if tasks else shared
+    return dealt.join(copies, [SENDER, "_share"], "left").select(*payments.columns, vector)
+
+
+def _block_of(slice_number: Column) -> Column:
+    return floor_div(slice_number, _SLICES_PER_BLOCK)
 
 
 def _habits() -> dict[str, Running]:

@@ -52,6 +52,10 @@ class Extract:
         """The Silver payments that follow from the extract's Bronze."""
         return silver.payments(self.read("bronze_payments"))
 
+    def payments_in_place(self) -> DataFrame:
+        """:meth:`payments` for jobs that pass over them several times. Only repeated transactions are shuffled."""
+        return silver.masked(silver.newest_in_place(self.read("bronze_payments")))
+
     def messages(self, name: str) -> DataFrame:
         """A whole message log, ready to be parsed."""
         return spread_for_parsing(self.read(name), self._folder / f"{name}.parquet")

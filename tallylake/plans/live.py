@@ -107,7 +107,7 @@ def stream_fraud_scoring(
 ) -> DataFrame:
     """Learn a fraud model from the stored payments, and score every incoming message with it."""
     extract = Extract(spark, data_dir, output)
-    scoring.train_live_detector(extract.warehouse, extract.payments())
+    scoring.train_live_detector(extract.warehouse, extract.payments_in_place())
     messages = extract.stream("payment_messages", batches)
     await_all(scoring.start_fraud_scoring(extract.warehouse, messages, salt, UNTIL_DRAINED))
     scores = extract.warehouse[scoring.FRAUD_SCORES].read()

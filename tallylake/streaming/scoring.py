@@ -1,5 +1,7 @@
 """Scoring payments with a learned model as they arrive."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from tallylake.ingest.feeds import PAYMENT_FEED
 from tallylake.ingest.payments import mask_personal_data
 from tallylake.operators.joins import per_key
 from tallylake.operators.running import SLICE_SECONDS
+from tallylake.session import overridden
 from tallylake.sources.scratch import materialize
 from tallylake.sources.table import Batch, TableSpec, by_date_of
 from tallylake.sources.topics import LOG_POSITION, with_log_position
@@ -34,15 +37,27 @@ SENDER_HABITS = TableSpec(
 
 _IDENTITY = ["transaction_id", SENDER, "event_timestamp"]
 _INPUTS = (*_IDENTITY, "amount_thb", "merchant_category", "is_anomaly")
+_PAYMENTS_PER_TASK = 150_000
 
 
 def train_live_detector(warehouse: Warehouse, payments: DataFrame) -> None:
-    """Learn from stored payments, taken in the order they were ingested, and save the model and the habits."""
-    payments = materialize(payments.select(*_INPUTS, "ingestion_timestamp"))
+    """Learn from stored payments, taken in the order they were ingested, and save the model and the habits.
+
+    The payments are read twice. A long history gets more tasks rather than larger ones, whatever the session's
+    number of shuffle partitions.
+    """
+    payments = warehouse.pinned(payments.select(*_INPUTS, "ingestion_timestamp"))
     warehouse[SENDER_HABITS].replace(features.sender_habits(payments))
-    delivered = features.with_delivery_gaps(payments, ["ingestion_timestamp", "transaction_id"])
-    described = features.from_deliveries(delivered, warehouse[SENDER_HABITS].read())
-    warehouse.save_model(MODEL_NAME, train_detector(materialize(described.select("features", "is_anomaly"))))
+    habits = warehouse[SENDER_HABITS].read()
+    needed = habits.agg(F.ceil(F.zeroifnull(F.sum("payments")) / _PAYMENTS_PER_TASK)).first()[0]
+    tasks = needed if needed > warehouse.spark.sparkContext.defaultParallelism else None
+    delivered = features.with_delivery_gaps(payments, ["ingestion_timestamp", "transaction_id"], tasks)
+    described = features.from_deliveries(delivered, habits, tasks)
+    examples = materialize(described.select("features", "is_anomaly"))
+    # Training keeps all examples of a scan task in memory, at several times their stored size.
+    with overridden(examples.sparkSession, "spark.sql.files.minPartitionNum", str(tasks)) if tasks else nullcontext():
+        model = train_detector(examples)
+    warehouse.save_model(MODEL_NAME, model)
 
 
 def start_fraud_scoring(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.fraud import features
 from tallylake.models import gold, silver
 from tallylake.models.incremental import CUSTOMER_PROFILES, IncrementalSilver
 from tallylake.models.refresh import Refresh
@@ -14,6 +15,7 @@ from tallylake.operators import sieves
 from tallylake.plans import modelling
 from tallylake.plans.extract import Extract
 from tallylake.session import apply_defaults
+from tallylake.streaming import scoring
 from tallylake.tables import BRONZE_PAYMENTS, DIM_CUSTOMER_RISK, FCT_PAYMENTS, SENDER, SILVER_PAYMENTS
 from tallylake.upkeep.erasure import erase
 from tests.rows import SALT, after, hashed, payment, payments, write_extract
@@ -51,6 +53,10 @@ def shuffles(session, folder):
     return lambda work: shuffled_bytes(session, work) / once
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts().field("counts").to_pylist()
+
+
 def joined_fact(silver_payments: DataFrame) -> DataFrame:
     return gold.payment_fact(silver_payments, gold.customer_risk(silver.customers(silver_payments)))
 
@@ -145,3 +151,35 @@ def test_tiers_from_filters_equal_the_join_for_any_dimension(spark, words):
     risk = spark.createDataFrame(versions, DIM_CUSTOMER_RISK.schema)
     with patch.object(sieves, "_WORDS", words):
         assert values(gold.payment_fact_in_place(paid, risk, 0)) == values(gold.payment_fact(paid, risk))
+
+
+def test_the_live_detector_learns_from_one_busy_sender_in_tasks_of_bounded_size(extract):
+    history = extract.payments().withColumn(SENDER, F.length(SENDER).cast("string"))
+    train, steps = scoring.train_detector, []
+
+    def noting(examples: DataFrame):
+        steps.append(rows_per_task(examples.select("is_anomaly")))
+        return train(examples)
+
+    with (
+        patch.object(scoring, "_PAYMENTS_PER_TASK", 1000),
+        patch.object(features, "_PAYMENTS_PER_SHARE", 50),
+        patch.object(scoring, "materialize", wraps=scoring.materialize) as store,
+        patch.object(scoring, "train_detector", noting),
+    ):
+        scoring.train_live_detector(extract.warehouse, history)
+    steps.append(rows_per_task(store.call_args.args[0].select(F.hash("features"))))
+    assert list(map(sum, steps)) == [ROWS, ROWS] and max(map(max, steps)) < 2000
+
+
+def test_delivery_features_are_the_same_in_blocks_and_shares(extract):
+    history = extract.payments().withColumn(SENDER, F.substring(SENDER, 1, 1))
+
+    def described(tasks: int | None) -> list:
+        delivered = features.with_delivery_gaps(history, ["transaction_id"], tasks)
+        rows = features.from_deliveries(delivered, features.sender_habits(history.where(F.col(SENDER) > "3")), tasks)
+        return values(rows.select("transaction_id", F.col("features").cast("string")))
+
+    plain = described(None)
+    with patch.object(features, "_PAYMENTS_PER_SHARE", 50):
+        assert described(5) == plain
