@@ -39,6 +39,11 @@ class Sieve:
         """The rows that are not :meth:`clear`: all with a wanted key, and all of a few other keys."""
         return self._where(rows, _claims(0))
 
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that tells whether a row is :meth:`suspect`."""
+        is_suspect = _claims(0).alias(name)
+        return _with_words(rows, self._fingerprint, self._words).select(*rows.columns, is_suspect)
+
     def _where(self, rows: DataFrame, condition: Column) -> DataFrame:
         return _with_words(rows, self._fingerprint, self._words).where(condition).select(rows.columns)
 

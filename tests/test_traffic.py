@@ -14,6 +14,7 @@ from tallylake.models.refresh import Refresh
 from tallylake.operators import sieves
 from tallylake.plans import modelling
 from tallylake.plans.extract import Extract
+from tallylake.quality.gate import quality_report, run_gate
 from tallylake.session import apply_defaults
 from tallylake.streaming import scoring
 from tallylake.tables import BRONZE_PAYMENTS, DIM_CUSTOMER_RISK, FCT_PAYMENTS, SENDER, SILVER_PAYMENTS
@@ -183,3 +184,19 @@ def test_delivery_features_are_the_same_in_blocks_and_shares(extract):
     plain = described(None)
     with patch.object(features, "_PAYMENTS_PER_SHARE", 50):
         assert described(5) == plain
+
+
+def test_a_whole_refresh_shuffles_the_payments_only_to_gather_them_by_date(extract, shuffles):
+    refresh = Refresh(extract.warehouse, broadcast_customers=10)
+    inputs = map(extract.read, ("bronze_payments", "bronze_prices", "tickers"))
+    assert shuffles(lambda: refresh.run(*inputs)) < 1.6
+    assert refresh.verdict.critical_failures == [f"{ROWS // 100} records have duplicate transaction_id"]
+    assert values(extract.warehouse[FCT_PAYMENTS].read()) == values(joined_fact(extract.payments()))
+
+
+@pytest.mark.parametrize(("words", "null_ids"), [(1, 1), (2**19, 1), (2**19, 3)])
+def test_the_gate_counts_the_same_duplicates_however_full_the_sieve_is(warehouse, words, null_ids):
+    rows = [payment(str(number)) for number in range(300)]
+    bronze = payments(*rows, *rows[::3], *rows[::5], *[payment(None)] * null_ids)
+    with patch.object(sieves, "_WORDS", words):
+        assert values(run_gate(warehouse, bronze).report) == values(quality_report(bronze))
