@@ -137,9 +137,13 @@ class IncrementalSilver:
 
 
 def payment_fact_of(bronze: DataFrame, thresholds: RiskThresholds = STANDARD_THRESHOLDS) -> DataFrame:
-    """The payment fact straight from Bronze rows, leaving the stored Silver tables and dimension alone."""
-    payments = materialize(silver.payments(bronze))
-    return gold.payment_fact(payments, materialize(gold.customer_risk(silver.customers(payments), thresholds)))
+    """The payment fact straight from Bronze rows, leaving the stored Silver tables and dimension alone.
+
+    Bronze is read several times, and must give the same rows every time. If it is gathered by date, so is the fact.
+    """
+    payments = silver.masked(silver.newest_in_place(bronze))
+    risk = materialize(gold.customer_risk(silver.customers(payments), thresholds))
+    return gold.payment_fact_in_place(payments, risk)
 
 
 def backfill_payment_fact(
@@ -152,6 +156,6 @@ def backfill_payment_fact(
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     table = warehouse[FCT_PAYMENTS]
-    rows = payment_fact_of(bronze, thresholds).where(F.col("event_date").between(first, last))
+    rows = payment_fact_of(warehouse.pinned(bronze), thresholds).where(F.col("event_date").between(first, last))
     with table.exclusive():
         table.replace(rows, table.dates(first, last))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.fraud import features
 from tallylake.models import gold, silver
-from tallylake.models.incremental import CUSTOMER_PROFILES, IncrementalSilver
+from tallylake.models.incremental import CUSTOMER_PROFILES, IncrementalSilver, backfill_payment_fact
 from tallylake.models.refresh import Refresh
 from tallylake.operators import sieves
 from tallylake.plans import modelling
@@ -200,3 +200,10 @@ def test_the_gate_counts_the_same_duplicates_however_full_the_sieve_is(warehouse
     bronze = payments(*rows, *rows[::3], *rows[::5], *[payment(None)] * null_ids)
     with patch.object(sieves, "_WORDS", words):
         assert values(run_gate(warehouse, bronze).report) == values(quality_report(bronze))
+
+
+def test_a_backfill_shuffles_only_the_payments_of_its_range(extract, shuffles):
+    bronze, day = extract.read("bronze_payments"), after().date()
+    assert shuffles(lambda: backfill_payment_fact(extract.warehouse, bronze, day, day)) < 0.7
+    expected = joined_fact(extract.payments()).where(F.col("event_date") == day)
+    assert values(extract.warehouse[FCT_PAYMENTS].read()) == values(expected)
