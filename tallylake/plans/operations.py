@@ -70,7 +70,7 @@ def scheduled_checks(
     extract = Extract(spark, data_dir, output)
     bronze, fact = extract.stored("bronze_payments"), extract.warehouse[tables.FCT_PAYMENTS]
     if not fact.partitions():
-        fact.replace(payment_fact_of(bronze.read(lineage=True)))
+        fact.replace(payment_fact_of(bronze.read(lineage=True)), keep_layout=True)
     checked = check_dates(extract.warehouse, first, last)
     if enforce:
         checked.enforce()

@@ -12,7 +12,7 @@ from tallylake.models import gold, silver
 from tallylake.models.incremental import CUSTOMER_PROFILES, IncrementalSilver, backfill_payment_fact
 from tallylake.models.refresh import Refresh
 from tallylake.operators import sieves
-from tallylake.plans import modelling
+from tallylake.plans import modelling, operations
 from tallylake.plans.extract import Extract
 from tallylake.quality.gate import quality_report, run_gate
 from tallylake.session import apply_defaults
@@ -207,3 +207,10 @@ def test_a_backfill_shuffles_only_the_payments_of_its_range(extract, shuffles):
     assert shuffles(lambda: backfill_payment_fact(extract.warehouse, bronze, day, day)) < 0.7
     expected = joined_fact(extract.payments()).where(F.col("event_date") == day)
     assert values(extract.warehouse[FCT_PAYMENTS].read()) == values(expected)
+
+
+def test_the_scheduled_checks_build_their_fact_without_a_shuffle_of_stored_bronze(extract, folder, shuffles):
+    extract.stored("bronze_payments")
+    settings = {"output": str(extract.warehouse.root), "first": after().date(), "last": after().date()}
+    assert shuffles(lambda: operations.scheduled_checks(extract.spark, folder, **settings)) < 0.6
+    assert values(extract.warehouse[FCT_PAYMENTS].read()) == values(joined_fact(extract.payments()))
