@@ -72,7 +72,7 @@ def fraud_classifier(
 ) -> DataFrame:
     """Learn from earlier payments which are anomalous, and score the later ones; save the model and its metrics."""
     extract = Extract(spark, data_dir, output)
-    described = features.from_past(extract.payments())
+    described = features.from_past(extract.payments_in_place())
     training, later = _split(described, training_ends, "is_anomaly")
     model = classifiers.train_detector(training)
     extract.warehouse.save_model("fraud_detector", model)
@@ -106,6 +106,7 @@ def novel_fraud_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split(described: DataFrame, training_ends: datetime, *labels: str) -> tuple[DataFrame, DataFrame]:
     """Store the features once, since training passes over them several times, and cut them in two by time."""
-    stored = materialize(described.select("transaction_id", "event_timestamp", "features", *labels))
     is_training = F.col("event_timestamp") < training_ends
+    scored_id = F.when(~is_training, F.col("transaction_id")).alias("transaction_id")
+    stored = materialize(described.select(scored_id, "event_timestamp", "features", *labels))
     return stored.where(is_training), stored.where(~is_training)

@@ -12,7 +12,7 @@ from tallylake.models import gold, silver
 from tallylake.models.incremental import CUSTOMER_PROFILES, IncrementalSilver, backfill_payment_fact
 from tallylake.models.refresh import Refresh
 from tallylake.operators import sieves
-from tallylake.plans import modelling, operations
+from tallylake.plans import detection, modelling, operations
 from tallylake.plans.extract import Extract
 from tallylake.quality.gate import quality_report, run_gate
 from tallylake.session import apply_defaults
@@ -214,3 +214,7 @@ def test_the_scheduled_checks_build_their_fact_without_a_shuffle_of_stored_bronz
     settings = {"output": str(extract.warehouse.root), "first": after().date(), "last": after().date()}
     assert shuffles(lambda: operations.scheduled_checks(extract.spark, folder, **settings)) < 0.6
     assert values(extract.warehouse[FCT_PAYMENTS].read()) == values(joined_fact(extract.payments()))
+
+
+def test_the_fraud_classifier_shuffles_single_copies_only_for_their_features(session, folder, shuffles):
+    assert shuffles(lambda: detection.fraud_classifier(session, folder)) < 3.2
