@@ -16,6 +16,9 @@ from tallylake.tables import BRONZE_PAYMENTS, BRONZE_PRICES, DIM_TICKER, QUARANT
 # The public salt of sample extracts. Real data needs a secret one.
 DEMO_SALT = "demo-salt"
 
+# Shuffling a smaller Bronze table is too cheap to be worth the extra passes that avoid it.
+_SIFTED_FROM_BYTES = 16 * 2**20
+
 _WAREHOUSE_TABLES = {
     "bronze_payments": BRONZE_PAYMENTS,
     "bronze_prices": BRONZE_PRICES,
@@ -53,7 +56,9 @@ class Extract:
         return silver.payments(self.read("bronze_payments"))
 
     def payments_in_place(self) -> DataFrame:
-        """:meth:`payments` for jobs that pass over them several times. Only repeated transactions are shuffled."""
+        """:meth:`payments` for jobs that pass over them several times. Of many, only repeated ones are shuffled."""
+        if (self._folder / "bronze_payments.parquet").size() < _SIFTED_FROM_BYTES:
+            return self.payments()
         return silver.masked(silver.newest_in_place(self.read("bronze_payments")))
 
     def messages(self, name: str) -> DataFrame:

@@ -217,4 +217,5 @@ def test_the_scheduled_checks_build_their_fact_without_a_shuffle_of_stored_bronz
 
 
 def test_the_fraud_classifier_shuffles_single_copies_only_for_their_features(session, folder, shuffles):
-    assert shuffles(lambda: detection.fraud_classifier(session, folder)) < 3.2
+    with patch("tallylake.plans.extract._SIFTED_FROM_BYTES", 0):
+        assert shuffles(lambda: detection.fraud_classifier(session, folder)) < 3.2
