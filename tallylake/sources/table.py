@@ -241,7 +241,7 @@ class Table(ABC):
             self._overwrite(rows, self.partitions() if partitions is None else partitions)
 
     def rewrite(
-        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], *, keep_layout: bool = False
+        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], keep_layout: bool = False
     ) -> None:
         """:meth:`replace` the named partitions by ``change`` of their rows, which must fall in these partitions."""
         if not partitions:

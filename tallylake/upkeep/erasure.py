@@ -170,10 +170,10 @@ def _delete(warehouse: Warehouse, target: Target, names: DataFrame, found: DataF
     if not (partitions := table.partitions_of(found)):
         return
     # A broadcast leaves the surviving rows in their partitions, so they are written back without a shuffle.
-    in_place = isinstance(target, KeyedByPerson) and found.select("person").distinct().count() <= _BROADCAST_PEOPLE
-    if in_place:
+    keep_layout = isinstance(target, KeyedByPerson) and found.select("person").distinct().count() <= _BROADCAST_PEOPLE
+    if keep_layout:
         names = F.broadcast(names.join(found, "person", "left_semi"))
-    table.rewrite(partitions, lambda stored: target.survivors(stored, names), keep_layout=in_place)
+    table.rewrite(partitions, lambda stored: target.survivors(stored, names), keep_layout)
 
 
 def _is_rid_of(target: Target, names: DataFrame, rows: DataFrame) -> bool:
