@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.risk import STANDARD_THRESHOLDS, RiskThresholds
 from tallylake.models import gold, silver
+from tallylake.operators.sieves import FindRepeats, repeats, shared_repeats
 from tallylake.quality.gate import Verdict, run_gate
 from tallylake.sources.table import Result, Table, TableSpec, retried
 from tallylake.sources.warehouse import Warehouse
@@ -53,12 +54,14 @@ class Refresh:
         """Run the chosen layers in order, stopping at the first error, and return the gate's verdict if it ran.
 
         Tables may be written to meanwhile. A step whose input files are replaced starts again, and no other.
+        Silver and the gate share one search for repeated transactions, unless Bronze changes between them.
         """
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"unknown layers: {sorted(unknown)}")
-        stored = self.warehouse
+        stored, find_repeats = self.warehouse, shared_repeats()
         if "silver" in layers:
-            _built(partial(self.silver_payments, by_date=isinstance(bronze_payments, Table)), bronze_payments)
+            by_date = isinstance(bronze_payments, Table)
+            _built(partial(self.silver_payments, by_date=by_date, find_repeats=find_repeats), bronze_payments)
             _built(self.silver_customers, stored[SILVER_PAYMENTS])
             _built(self.silver_prices, bronze_prices)
         if "gold" in layers:
@@ -67,7 +70,7 @@ class Refresh:
             _built(self.fct_payments, stored[SILVER_PAYMENTS], stored[DIM_CUSTOMER_RISK])
             _built(self.fct_daily_returns, stored[SILVER_PRICES], stored[DIM_TICKER])
         if "check" in layers:
-            self.verdict = _built(partial(run_gate, self.warehouse), bronze_payments)
+            self.verdict = _built(partial(run_gate, self.warehouse, find_repeats=find_repeats), bronze_payments)
         return self.verdict
 
     def payments_to_gold(self, bronze_payments: DataFrame, by_date: bool = False) -> Table:
@@ -80,9 +83,11 @@ class Refresh:
         """Rebuild the returns fact and everything it depends on."""
         return self.fct_daily_returns(self.silver_prices(bronze_prices).read(), self.dim_ticker(companies).read())
 
-    def silver_payments(self, bronze_payments: DataFrame, by_date: bool = False) -> Table:
+    def silver_payments(
+        self, bronze_payments: DataFrame, by_date: bool = False, find_repeats: FindRepeats = repeats
+    ) -> Table:
         """If Bronze is stored ``by_date`` already, only the transactions that may have several copies are moved."""
-        single, chosen = silver.sifted_copies(self.warehouse.pinned(bronze_payments))
+        single, chosen = silver.sifted_copies(self.warehouse.pinned(bronze_payments), find_repeats)
         rows = silver.masked(single.unionByName(chosen.hint("rebalance", "event_date") if by_date else chosen))
         return self._store("silver_payments", SILVER_PAYMENTS, rows, keep_layout=by_date)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.sieves import repeats
+from tallylake.operators.sieves import FindRepeats, repeats
 from tallylake.operators.versions import newest
 from tallylake.sources.scratch import materialize
 from tallylake.tables import BAR_KEY, SENDER, SILVER_PAYMENTS, SILVER_PRICES
@@ -18,12 +18,12 @@ def newest_copies(bronze: DataFrame) -> DataFrame:
     return newest(bronze, ["transaction_id"], *order)
 
 
-def sifted_copies(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sifted_copies(bronze: DataFrame, find_repeats: FindRepeats = repeats) -> tuple[DataFrame, DataFrame]:
     """:func:`newest_copies` in two parts: rows that have no other copy and so are never shuffled, and the rest.
 
     Bronze is read at once and again for each part, and must give the same rows every time.
     """
-    repeated = repeats(bronze, "transaction_id")
+    repeated = find_repeats(bronze, "transaction_id")
     return repeated.clear(bronze), newest_copies(repeated.suspect(bronze))
 
 

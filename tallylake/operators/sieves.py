@@ -7,7 +7,7 @@ exact step, so more keys cost more shuffling and never a wrong result.
 Rows are read once to fill a filter and again to pass it, and must be the same both times.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +53,22 @@ def repeats(rows: DataFrame, key: str) -> Sieve:
     return Sieve(fingerprints(rows, key).groupBy("fingerprint").count().where(F.col("count") > 1), key)
 
 
+FindRepeats = Callable[[DataFrame, str], Sieve]
+
+
+def shared_repeats() -> FindRepeats:
+    """:func:`repeats` for steps that each read all of one table. It searches again unless the files are the same."""
+    known: dict[tuple[str, frozenset[str]], Sieve] = {}
+
+    def find(rows: DataFrame, key: str) -> Sieve:
+        files = frozenset(rows.inputFiles())
+        if not files or (key, files) not in known:
+            known[key, files] = repeats(rows, key)
+        return known[key, files]
+
+    return find
+
+
 def with_label(rows: DataFrame, labelled: DataFrame, key: str, name: str, labels: Sequence[str]) -> DataFrame:
     """Add the column ``name`` of ``labelled``, which must have one row for every key of ``rows``.
 

@@ -10,6 +10,7 @@ from unittest.mock import DEFAULT, patch
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans.extract import INPUT_COLUMNS
@@ -76,6 +77,15 @@ def untouched(before: dict[str, set[str]], warehouse: Warehouse, spec: TableSpec
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     """The bytes that the jobs of some work, and of the streams that it starts, write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the jobs of some work, and of the streams that it starts, read from tables and scratch space."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list[JavaObject]:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -87,7 +97,7 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
     listed = (stage for stage in stages if context.statusTracker().getStageInfo(stage))
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in listed)
+    return [core.statusStore().lastStageAttempt(stage) for stage in listed]
 
 
 class Crash(Exception):
