incremental_customer_risk: reuse what a pass over an increment has found

Symptom: Building and updating the profiles read about twenty times as many rows as Bronze holds.
Evidence: Over 1.55 million payments on three executors: 31,094,321 rows read, 110 scans, 151 stages, 454 MB shuffled. Each list of dates or buckets, the progress mark and the recount scanned the increment again, and the merge and the recount each scanned Silver twice.
Fix: Each intermediate result is computed once. One aggregate gives the dates, buckets and mark, one join finds the restated payments, and the recount and merge reuse its outcome and the new totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1225 -> 823 s, shuffle 4.48 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 6.34 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 152 MB; at 6 GB of input CPU 3865 -> 2812 s, shuffle 27.55 -> 25.16 GB, spill 0.00 -> 0.00 GB, read 54.90 -> 37.99 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 575 MB; with hot keys, at 1 GB of input CPU 1142 -> 966 s, shuffle 4.31 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 6.04 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 235 -> 146 MB.

@@ -1,9 +1,10 @@
 """Keeping Silver payments, customer profiles and the payment fact current without a full rebuild."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallylake.functions.clock import latest_instant
@@ -31,14 +32,17 @@ TRANSACTION_DATES, SENDER_DATES = (
 class _DateIndex:
     """Under which dates Silver may hold a value of ``column``, by the value's hash.
 
-    Entries are only ever added. One that is outdated or repeated costs a look at one more date.
+    Entries are only ever added. One that is outdated costs a pass over one more date.
     """
 
     table: Table
     column: str
 
+    def entries_for(self, payments: DataFrame) -> DataFrame:
+        return payments.select(F.xxhash64(self.column).alias("fingerprint"), "event_date")
+
     def add(self, payments: DataFrame) -> None:
-        self.table.append(payments.select(F.xxhash64(self.column).alias("fingerprint"), "event_date").distinct())
+        self.table.append(self.entries_for(payments).distinct())
 
     def dates_of(self, payments: DataFrame) -> DataFrame:
         wanted = fingerprints(payments, self.column).distinct()
@@ -78,38 +82,73 @@ class IncrementalSilver:
         """
         table = self.warehouse[SILVER_PAYMENTS]
         increment = self.warehouse.pinned(increment)
-        if increment.isEmpty():
+        extent = self._extent_of(increment)
+        if not extent.rows:
             return
         changes = silver.newest_in_place(increment)
         arriving = silver.masked(changes)
         by_transaction = _DateIndex(self.warehouse[TRANSACTION_DATES], "transaction_id")
         by_sender = _DateIndex(self.warehouse[SENDER_DATES], SENDER)
         with table.exclusive():
+            likely = self._likely_restated(changes, extent, by_transaction)
             for index in (by_transaction, by_sender):
                 index.add(arriving if index.table.partitions() else arriving.union(table.read()))
-            # A full refresh may have stored any copy from this increment, without telling the indexes.
-            dates = {*table.partitions_of(by_transaction.dates_of(changes)), *table.partitions_of(increment)}
-            concerned = table.read(dates)
-            old, new = (fingerprints(rows, "transaction_id") for rows in (concerned, changes))
-            restated = Sieve(old.join(new, "fingerprint", "left_semi"), "transaction_id")
-            replaced = restated.suspect(concerned).join(restated.suspect(changes), "transaction_id", "left_semi")
-            replaced = materialize(replaced.select("transaction_id", SENDER, "event_date"))
-
-            def merged(stored: DataFrame) -> DataFrame:
-                standing = restated.suspect(stored).join(replaced, "transaction_id", "left_anti")
-                return restated.clear(stored).unionByName(standing).unionByName(arriving)
+            restated, restated_dates = Sieve(likely, "transaction_id"), table.partitions_of(likely)
+            dates = {*restated_dates, *extent.masked_dates}
+            restating = restated.suspect(changes) if restated_dates else changes.limit(0)
+            newer = restating.select("transaction_id", F.lit(True).alias("is_replaced"))
+            suspects = materialize(restated.suspect(table.read(dates)).join(newer, "transaction_id", "left"))
+            replaced = suspects.where("is_replaced")
+            standing = suspects.where("is_replaced IS NULL").drop("is_replaced")
 
-            if self.keep_profiles:
-                their_dates = table.partitions_of(by_sender.dates_of(replaced))
-                self._update_profiles(arriving, replaced, merged(table.read(their_dates)))
-            table.rewrite(table.partitions_of(replaced.unionByName(arriving.select(replaced.columns))), merged)
-            self.warehouse[SILVER_PROGRESS].replace(changes.agg(F.max("ingestion_timestamp").alias("ingested_through")))
+            def kept(stored: DataFrame) -> DataFrame:
+                return restated.clear(stored).unionByName(standing)
 
-    def _update_profiles(self, arriving: DataFrame, replaced: DataFrame, their_payments: DataFrame) -> None:
+            if self.keep_profiles:
+                their_dates = set(table.partitions_of(by_sender.dates_of(replaced)))
+                staying = kept(table.read(their_dates & dates)).unionByName(table.read(their_dates - dates))
+                self._update_profiles(arriving, extent.profile_buckets, replaced, staying)
+            table.rewrite(sorted(dates), lambda stored: kept(stored).unionByName(arriving))
+            mark = F.timestamp_micros(F.lit(extent.newest_micros).cast("bigint")).alias("ingested_through")
+            self.warehouse[SILVER_PROGRESS].replace(table.spark.range(1, numPartitions=1).select(mark))
+
+    def _extent_of(self, increment: DataFrame) -> Row:
+        """An increment's size, its newest ingestion and the partitions that it falls in, from a single pass."""
+        payments = self.warehouse[SILVER_PAYMENTS]
+        figures = [
+            F.count("*").alias("rows"),
+            F.unix_micros(F.max("ingestion_timestamp")).alias("newest_micros"),
+            payments.partitions_among().alias("dates"),
+            payments.partitions_among("is_pii_masked").alias("masked_dates"),
+            self.warehouse[TRANSACTION_DATES].partitions_among().alias("index_buckets"),
+        ]
+        if self.keep_profiles:
+            figures.append(self.warehouse[CUSTOMER_PROFILES].partitions_among("is_pii_masked").alias("profile_buckets"))
+        keyed = increment.withColumns({"fingerprint": F.xxhash64("transaction_id"), "customer_hash": F.col(SENDER)})
+        return keyed.agg(*figures).first()
+
+    def _likely_restated(self, changes: DataFrame, extent: Row, index: _DateIndex) -> DataFrame:
+        """The fingerprint and date of every stored payment that the changes may replace."""
+        table = self.warehouse[SILVER_PAYMENTS]
+        if index.table.partitions():
+            # A full refresh may have stored any copy from this increment, without telling the index.
+            on_own_dates = index.entries_for(table.read(extent.dates))
+            elsewhere = index.table.read(extent.index_buckets).where(~F.col("event_date").isin(extent.dates))
+            stored = on_own_dates.unionByName(elsewhere)
+        else:
+            stored = index.entries_for(table.read())
+            if stored.isEmpty():
+                return stored
+        # Spark would run a semi join once for each part of the union, and sort the changes twice.
+        return materialize(stored.join(fingerprints(changes, "transaction_id"), "fingerprint"))
+
+    def _update_profiles(
+        self, arriving: DataFrame, arriving_buckets: Collection[str], replaced: DataFrame, staying: DataFrame
+    ) -> None:
         """Add new payments to their customers' totals, and recount the customers who lose a payment.
 
-        A first or last time cannot be subtracted, hence the recount. A profile remembers the newest
-        ingestion it includes, so the same payments are never added twice.
+        A first or last time cannot be subtracted, hence the recount, for which ``staying`` must hold their other stored
+        payments. A profile remembers the newest ingestion it includes, so the same payments are never added twice.
         """
         table = self.warehouse[CUSTOMER_PROFILES]
         ingested = F.col("ingestion_timestamp").alias("ingested_through")
@@ -117,11 +156,11 @@ class IncrementalSilver:
         newest = F.max("ingested_through").alias("ingested_through")
         gains = profiles.as_totals(arriving, ingested)
         # Payments past every profile's mark are all new, so they are added up before they meet the profiles.
-        reached = F.lit(latest_instant(table.read(table.partitions_of(gains)), "ingested_through")).cast("timestamp")
+        reached = F.lit(latest_instant(table.read(arriving_buckets), "ingested_through")).cast("timestamp")
         if_seen = F.when(F.col("ingested_through") <= reached, F.col("ingested_through"))
         gains = materialize(profiles.add_up(gains, self.thresholds, newest, per=[if_seen]).select(gains.columns))
         affected = materialize(gains.select("customer_hash").union(losers).distinct())
-        recounted = profiles.add_up(profiles.as_totals(their_payments, ingested), self.thresholds, newest)
+        recounted = profiles.add_up(profiles.as_totals(staying, ingested).unionByName(gains), self.thresholds, newest)
         recounted = recounted.select(gains.columns).join(losers, "customer_hash")
 
         def updated(stored: DataFrame) -> DataFrame:

@@ -185,6 +185,12 @@ class Table(ABC):
         values = rows.select(self.partition_column).distinct().dropna()
         return sorted(row[0] for row in values.select(F.col(self.partition_column).cast("string")).collect())
 
+    def partitions_among(self, condition: str = "true") -> Column:
+        """Aggregate: the partitions of the rows that meet a SQL condition, for a pass that finds out more besides."""
+        derive = self.spec.partitioning.derive
+        value = derive() if derive else F.col(self.partition_column)
+        return F.collect_set(F.when(F.expr(condition), value)).cast("array<string>")
+
     def written_before(self, batch: Batch, beside: DataFrame) -> DataFrame:
         """What earlier batches appended to the partitions that ``beside`` falls in."""
         rows = self.read(self.partitions_of(beside) if batch.number else [], lineage=True)

@@ -4,10 +4,13 @@ from unittest.mock import patch
 
 import pytest
 
+from tallylake.models import silver
+from tallylake.models.incremental import CUSTOMER_PROFILES, IncrementalSilver
 from tallylake.models.refresh import Refresh
+from tallylake.operators import sieves
 from tallylake.plans.extract import Extract
 from tallylake.quality.gate import quality_report
-from tallylake.tables import BRONZE_PAYMENTS, SILVER_PAYMENTS
+from tallylake.tables import BRONZE_PAYMENTS, SENDER, SILVER_PAYMENTS
 from tests.rows import after, frame, payment, payments, write_extract
 from tests.support import rows_read, values
 
@@ -38,6 +41,14 @@ def no_prices():
     return frame("bronze_prices", []), frame("tickers", [])
 
 
+def assert_holds(warehouse, expected):
+    """Silver has just the expected payments, and the profiles are those of a full rebuild from them."""
+    figures = "transaction_count", "avg_amount_thb", "first_seen", "last_seen"
+    assert values(warehouse[SILVER_PAYMENTS].read()) == values(expected)
+    profiles = values(warehouse[CUSTOMER_PROFILES].read(), "customer_hash", *figures)
+    assert profiles == values(silver.customers(expected), SENDER, *figures)
+
+
 def test_silver_and_the_gate_search_for_repeated_transactions_once(extract, passes, no_prices):
     bronze, refresh = extract.stored("bronze_payments"), Refresh(extract.warehouse)
     assert passes(lambda: refresh.run(bronze, *no_prices, ["silver", "check"])) < 5.5
@@ -58,3 +69,33 @@ def test_the_gate_counts_null_empty_and_repeated_ids_that_silver_leaves_out(spar
     verdict = Refresh(warehouse).run(bronze, *no_prices, ["silver", "check"])
     assert values(verdict.report) == values(quality_report(bronze))
     assert values(warehouse[SILVER_PAYMENTS].read(), "transaction_id") == ["a"]
+
+
+def test_an_increment_is_not_read_again_for_each_of_its_figures(extract, passes):
+    updater, bronze = IncrementalSilver(extract.warehouse, keep_profiles=True), extract.read("bronze_payments")
+    assert passes(lambda: updater.advance(bronze, after(days=50))) < 7.5
+    assert passes(lambda: updater.advance(bronze)) < 13
+    assert_holds(extract.warehouse, extract.payments())
+
+
+def test_a_recount_takes_each_payment_once_among_odd_rows_and_false_suspects(warehouse):
+    first = [*(payment(f"t{n}", after(days=n % 3), str(n % 2)) for n in range(300)), payment("", sender="leaves")]
+    later = {"ingestion_timestamp": after(days=9)}
+    moved = [payment(f"t{n}", after(days=1), amount_thb=8.0, **later) for n in range(0, 240, 3)]
+    hidden = [payment(name, is_pii_masked=False, event_date=None, **{SENDER: None}, **later) for name in ("", None)]
+    bronze = payments(*first, *moved, *moved, *hidden, payment("t1", is_pii_masked=None, **later))
+    with patch.object(sieves, "_WORDS", 1):
+        for before in (after(days=-1), after(days=9), None):
+            IncrementalSilver(warehouse, keep_profiles=True).advance(bronze, before)
+    assert_holds(warehouse, silver.payments(bronze))
+
+
+@pytest.mark.parametrize("indexed", [False, True])
+def test_an_increment_replaces_the_copies_that_a_full_refresh_has_stored(warehouse, indexed):
+    rows, updater = [payment("a"), payment("b", after(days=1))], IncrementalSilver(warehouse)
+    moved = [payment("a", after(days=2)), payment("b", after(days=3))]
+    if indexed:
+        updater.apply(payments(rows[0]))
+    warehouse[SILVER_PAYMENTS].replace(silver.payments(payments(*rows)))
+    updater.apply(payments(rows[1], *moved))
+    assert values(warehouse[SILVER_PAYMENTS].read()) == values(silver.payments(payments(*moved)))
