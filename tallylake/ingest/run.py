@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.clock import EPOCH, latest_instant
 
+_TICK = timedelta(microseconds=1)
+
 
 def utc_now() -> datetime:
     return datetime.now(UTC)
@@ -31,13 +33,18 @@ class Run:
 
     @classmethod
     def after(cls, bronze_payments: DataFrame, clock: Callable[[], datetime] = utc_now) -> Run:
-        """A run whose rows are newer than all stored ones, whatever the clocks of earlier runs said."""
-        return cls(clock=clock, since=latest_instant(bronze_payments, "ingestion_timestamp") or EPOCH)
+        """A run whose rows are newer than all stored ones, whatever the clocks of earlier runs said.
+
+        It stamps nothing before its own start, so only rows from then on matter, and the scan skips older files.
+        """
+        start = clock()
+        ahead = bronze_payments.where(F.col("ingestion_timestamp") >= start)
+        return cls(clock=clock, since=latest_instant(ahead, "ingestion_timestamp") or start - _TICK)
 
     def next_write(self) -> datetime:
         """The time of a write, in UTC."""
         with self._lock:
-            self._last_write = max(self._clock(), self._last_write + timedelta(microseconds=1))
+            self._last_write = max(self._clock(), self._last_write + _TICK)
             return self._last_write.astimezone(UTC)
 
     def stamps(self, time_column: str, at: datetime | None = None) -> dict[str, Column]:
